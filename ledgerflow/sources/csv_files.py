@@ -17,11 +17,12 @@ from ledgerflow.errors import BatchRejected
 from ledgerflow.runtime import cached, materialize, small_frame
 from ledgerflow.sources import csv_text
 from ledgerflow.sources.folders import Folder
-from ledgerflow.specs import Feed
+from ledgerflow.specs import Feed, ddl
 
 log = logging.getLogger(__name__)
 
-FILE = ("file_id", "feed")
+_FILE_COLUMNS = {"file_id": "bigint", "feed": "string"}
+FILE = tuple(_FILE_COLUMNS)
 
 _INBOX_FILE = re.compile(r"/feed=([^/]+)/file_id=(-?[0-9]+)/[^/]+$")
 
@@ -88,14 +89,16 @@ class Inbox:
         if not Folder(spark, folder).exists():
             raise BatchRejected(f"there is no folder {folder}")
         wanted = F.col("feed").isin([feed.name for feed in feeds])
-        text = _read_text(spark, str(folder), schema="text string, feed string, file_id bigint")
-        with _ordered_lines(text.where(wanted)) as lines:
+        text = _read_text(spark, str(folder))
+        paths = text.inputFiles()
+        origin = {name: (F.col(name) if paths else F.lit(None)).cast(kind) for name, kind in _FILE_COLUMNS.items()}
+        with _ordered_lines(text.withColumns(origin).where(wanted)) as lines:
             records = csv_text.assemble_records(lines, FILE).select(*FILE, "record_no", "text")
             records = materialize(records, "csv-records")
 
         # Files come from the listing, because an empty file has no line to be found by.
-        found = {(int(match[2]), match[1]) for match in map(_INBOX_FILE.search, text.inputFiles()) if match}
-        listed = small_frame(spark, found, "file_id bigint, feed string").where(wanted)
+        found = {(int(match[2]), match[1]) for match in map(_INBOX_FILE.search, paths) if match}
+        listed = small_frame(spark, found, ddl(_FILE_COLUMNS)).where(wanted)
         described = listed.join(csv_text.describe_files(records, FILE), list(FILE), "left")
         files = csv_text.with_refusal(described, declared_headers(feeds)).select(*FILE, "header", "refusal")
         return cls(materialize(files, "csv-files"), records)
@@ -118,9 +121,9 @@ def log_refusals(files: DataFrame) -> None:
         log.warning("refused %s file %d: %s", file.feed, file.file_id, file.refusal)
 
 
-def _read_text(spark: SparkSession, *paths: str, schema: str = "text string") -> DataFrame:
+def _read_text(spark: SparkSession, *paths: str) -> DataFrame:
     # Splitting at LF alone keeps a CR inside a quoted field. The reader drops a leading byte order mark.
-    return spark.read.schema(schema).text(list(paths), lineSep="\n")
+    return spark.read.schema("text string").text(list(paths), lineSep="\n")
 
 
 @contextmanager

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +52,12 @@ def summary_table(spark: SparkSession, warehouse_folder: str) -> MonthlyTable:
     return MonthlyTable(spark, f"{warehouse_folder}/{SUMMARY}", columns, ["country"], SUMMARY_MONTH)
 
 
+def rebuild_summary(table: MonthlyTable, tables: TableSource, run: datetime | None = None) -> SummaryReceipt:
+    """Recompute a stored summary and publish it, so that its readers don't have to scan the facts."""
+    table.replace(summarize(tables), run=run)
+    return publish_summary(table.read())
+
+
 def refresh_months(
     table: MonthlyTable, months: Collection[date], fact_rows: DataFrame, dimensions: TableSource
 ) -> None:

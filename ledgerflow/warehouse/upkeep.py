@@ -12,7 +12,9 @@ from ledgerflow.operators.dimensions import add_audit_columns
 from ledgerflow.operators.maintenance import collapse_versions, misfiled_rows
 from ledgerflow.runtime import for_each_table, union_all
 from ledgerflow.specs import LOADED_AT, UPDATED_AT, FactSpec
+from ledgerflow.warehouse.report import REPORT, report_table
 from ledgerflow.warehouse.store import Warehouse
+from ledgerflow.warehouse.summary import summary_table
 
 log = logging.getLogger(__name__)
 
@@ -55,3 +57,10 @@ def audit_layout(warehouse: Warehouse) -> DataFrame:
         misfiled_rows(warehouse.table(spec.name), spec).select(F.lit(spec.name).alias("fact"), "*") for spec in FACTS
     )
     return partitions.withColumn("layout_ok", F.max("misfiled_rows").over(Window.partitionBy("fact")) == 0)
+
+
+def superseded_paths(warehouse: Warehouse) -> list[str]:
+    """The folders of replaced table versions. Nothing removes them; that is for a retention policy to decide."""
+    spark, folder = warehouse.spark, warehouse.folder.path
+    outputs = [summary_table(spark, folder), report_table(spark, f"{folder}/{REPORT}")]
+    return [path for table in [*map(warehouse.table, warehouse.specs), *outputs] for path in table.superseded_paths()]
