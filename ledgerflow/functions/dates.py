@@ -1,5 +1,6 @@
 """Calendar expressions. None of them depends on the session's time zone."""
 
+from collections.abc import Iterable
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -36,7 +37,12 @@ def utc_date(instant: Column | str) -> Column:
 
 def date_literal(day: date) -> Column:
     """A date as a literal. Going through text keeps days before 1582 in the Gregorian calendar."""
-    return F.lit(day.isoformat()).cast("date")
+    return F.expr(f"DATE '{day.isoformat()}'")
+
+
+def in_months(month: str, months: Iterable[date]) -> Column:
+    """Whether a column of first days holds one of the given ones. On a partition column this prunes."""
+    return F.col(month).isin([date_literal(first_day) for first_day in months])
 
 
 def instant_from_micros(micros: int) -> datetime:

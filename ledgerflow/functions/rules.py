@@ -52,8 +52,8 @@ class WholeNumber:
     maximum: int = LONG_MAX
 
     def value(self, text: Column) -> Column:
-        number = text.try_cast("long")
-        return F.when(matches(text, _INTEGER) & number.between(self.minimum, self.maximum), number)
+        number = F.when(matches(text, _INTEGER), text).try_cast("long")
+        return F.when(number.between(self.minimum, self.maximum), number)
 
     def message(self, text: Column) -> Column:
         too_small = F.coalesce(text.try_cast("long") < self.minimum, text.startswith("-"))
@@ -82,9 +82,9 @@ class ExactDecimal:
     def value(self, text: Column) -> Column:
         everyday = matches(text, rf"[0-9]++\.?[0-9]{{0,{self.scale}}}")
         unusual = matches(text, _DECIMAL) & _written_scale(text).between(-self.precision, self.scale)
-        number = text.try_cast(f"decimal({self.precision},{self.scale})")
-        large_enough = F.lit(True) if self.minimum is None else number >= F.lit(self.minimum)
-        return F.when((everyday | unusual) & large_enough, number)
+        number = F.when(everyday | unusual, text).try_cast(f"decimal({self.precision},{self.scale})")
+        largest = Decimal(f"{'9' * self.precision}E-{self.scale}")
+        return F.when(number.between(self.minimum or largest.copy_negate(), largest), number)
 
     def message(self, text: Column) -> Column:
         message = F.when(matches(text, _NON_FINITE), NOT_FINITE).when(~matches(text, _DECIMAL), NOT_DECIMAL)

@@ -12,8 +12,12 @@ DOTLESS_I = "\N{LATIN SMALL LETTER DOTLESS I}"
 
 
 def trimmed(text: Column) -> Column:
-    """The text without white space at either end; null counts as empty."""
-    return F.btrim(F.coalesce(text, F.lit("")), F.lit(WHITE_SPACE))
+    """The text without white space at either end; null counts as empty.
+
+    Most texts begin and end with visible ASCII, which is much cheaper to see than to trim.
+    """
+    bare = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(bare, text).otherwise(F.btrim(F.coalesce(text, F.lit("")), F.lit(WHITE_SPACE)))
 
 
 def matches(text: Column, pattern: str) -> Column:

@@ -4,10 +4,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.errors import LedgerError
+from ledgerflow.functions.dates import in_months
 from ledgerflow.functions.money import total
 from ledgerflow.operators.joins import is_orphan, look_up_parents
 from ledgerflow.runtime import union_all
@@ -41,13 +42,29 @@ class MonthRefused(LedgerError):
         self.receipt = receipt
 
 
+@dataclass(frozen=True)
+class Reach:
+    """The months that some incoming rows touch, and their least and greatest id and date."""
+
+    months: list[date]
+    ids: list
+    dates: list[date]
+
+    @classmethod
+    def of(cls, incoming: DataFrame, spec: FactSpec) -> "Reach":
+        ranges = (F.array(F.min(column), F.max(column)) for column in (spec.id_column, spec.date_column))
+        return cls(*incoming.agg(F.collect_set(MONTH), *ranges).first())
+
+
 def merge_rows(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """The incoming rows, plus the stored rows whose key isn't among them."""
     retained = stored.join(incoming.select(*key), list(key), "left_anti")
     return retained.unionByName(incoming.select(*stored.columns))
 
 
-def month_verdicts(incoming: DataFrame, stored: DataFrame, spec: FactSpec, parents: TableSource) -> DataFrame:
+def month_verdicts(
+    incoming: DataFrame, reach: Reach, stored: DataFrame, spec: FactSpec, parents: TableSource
+) -> DataFrame:
     """Judge the months of one or more batches, each batch alone, without writing anything.
 
     Batches are told apart by ``loaded_at`` and hold each id once. Per batch and month this gives
@@ -55,7 +72,7 @@ def month_verdicts(incoming: DataFrame, stored: DataFrame, spec: FactSpec, paren
     "moved_id" if an incoming id is stored in another month, else "no_<parent>" for the first foreign key
     that a row of the merged month breaks, else "ok".
     """
-    entries = look_up_parents(_merge_entries(incoming, stored, spec), spec.foreign_keys, parents)
+    entries = look_up_parents(_merge_entries(incoming, reach, stored, spec), spec.foreign_keys, parents)
     orphans = {f"no_{key.name}": total("weight", is_orphan(key)) for key in spec.foreign_keys}
     tallies = entries.groupBy(LOADED_AT, MONTH).agg(
         F.count("is_incoming").alias("incoming_rows"),
@@ -96,13 +113,8 @@ def merge_batch(
     and written together.
     """
     incoming = with_event_month(batch.select(*spec.columns), spec).withColumn(LOADED_AT, F.lit(loaded_at))
-    span = incoming.agg(
-        F.collect_set(MONTH).alias("months"),
-        F.array(F.min(spec.id_column), F.max(spec.id_column)).alias("ids"),
-        F.array(F.min(spec.date_column), F.max(spec.date_column)).alias("dates"),
-    ).first()
-
-    verdicts = month_verdicts(incoming, _rows_in_reach(table, spec, span), spec, parents).collect()
+    stored, reach = table.read(), Reach.of(incoming, spec)
+    verdicts = month_verdicts(incoming, reach, stored, spec, parents).collect()
     expected = {month[MONTH]: month.incoming_rows + month.retained_rows for month in verdicts}
     failures = {
         month[MONTH]: f"{month.verdict} ({month.failing_rows} rows)" for month in verdicts if month.verdict != OK
@@ -112,7 +124,8 @@ def merge_batch(
         return [month for month in sorted(expected) if month < min(failures, default=date.max)]
 
     if months := publishable():
-        merged = merge_rows(table.read(months), incoming.where(f"{MONTH} <= '{months[-1]}'"), spec.key)
+        chosen = in_months(MONTH, months)
+        merged = merge_rows(stored.where(chosen), incoming.where(chosen), spec.key)
         with table.stage(merged, loaded_at) as staging:
             staged = dict(staging.rows.groupBy(MONTH).count().collect())
             for month in months:
@@ -126,7 +139,7 @@ def merge_batch(
     published_rows = sum(expected[month] for month in months)
     failed_month = min(failures, default=None)
     receipt = FactReceipt(
-        spec.name, loaded_at, source_rows, published_rows, tuple(months), failed_month, *span.dates
+        spec.name, loaded_at, source_rows, published_rows, tuple(months), failed_month, *reach.dates
     )
     if failed_month:
         raise MonthRefused(failures[failed_month], receipt)
@@ -154,16 +167,7 @@ def apply_changes(table: MonthlyTable, changes: DataFrame, key: Sequence[str], k
         table.replace(untouched.unionByName(changes.where(keep).select(*table.columns)), months)
 
 
-def _rows_in_reach(table: MonthlyTable, spec: FactSpec, span: Row) -> DataFrame:
-    """The stored rows that can bear on a batch: its months, and rows elsewhere within its range of ids.
-
-    Ids mostly rise with time, so Parquet's statistics let the scan skip most of the other months.
-    """
-    elsewhere = table.read(set(table.partitions()) - set(span.months))
-    return table.read(span.months).union(elsewhere.where(F.col(spec.id_column).between(*span.ids)))
-
-
-def _merge_entries(incoming: DataFrame, stored: DataFrame, spec: FactSpec) -> DataFrame:
+def _merge_entries(incoming: DataFrame, reach: Reach, stored: DataFrame, spec: FactSpec) -> DataFrame:
     """A merge as bookkeeping: rows with a ``weight`` that add up to the merged months.
 
     Stored rows count once for all batches, under a null ``loaded_at``. Each batch adds its own rows and
@@ -171,12 +175,16 @@ def _merge_entries(incoming: DataFrame, stored: DataFrame, spec: FactSpec) -> Da
     comes in under another month weighs nothing and is only noted in ``moved_id``.
     """
     keys = sorted({column for key in spec.foreign_keys for column in key.columns})
-    same_month = F.col("stored_month") == F.col(MONTH)
+    touched = stored.where(in_months(MONTH, reach.months)).drop(LOADED_AT)
+    # Ids mostly rise with time, so Parquet's statistics let the id range skip most of the other months.
+    elsewhere = stored.where(~in_months(MONTH, reach.months) & F.col(spec.id_column).between(*reach.ids))
     resent = (
-        stored.drop(LOADED_AT)
+        union_all([touched, elsewhere.select(spec.id_column, MONTH)])
         .withColumnRenamed(MONTH, "stored_month")
         .join(incoming.select(spec.id_column, LOADED_AT, MONTH), spec.id_column)
     )
+
+    same_month = F.col("stored_month") == F.col(MONTH)
     taken_back = F.when(same_month, -1).otherwise(0).alias("weight")
     moved_id = F.when(~same_month, F.col(spec.id_column)).alias(MOVED_ID)
     once = F.lit(1).alias("weight")
@@ -184,6 +192,6 @@ def _merge_entries(incoming: DataFrame, stored: DataFrame, spec: FactSpec) -> Da
         [
             incoming.select(LOADED_AT, MONTH, *keys, once, F.lit(True).alias("is_incoming")),
             resent.select(LOADED_AT, MONTH, *keys, taken_back, moved_id),
-            stored.select(MONTH, *keys, once),
+            touched.select(MONTH, *keys, once),
         ]
     )

@@ -13,26 +13,28 @@ from ledgerflow.specs import LOADED_AT, MONTH
 # Later batches win, and within a batch later lines.
 ARRIVAL_ORDER = ("batch_at", "line")
 
+# The fact feeds agree on the rule for each column, and this one has every column.
+_WIDEST_FACT_FEED = ARCHIVED_FEEDS[BETS.name]
+
 
 def parse_fact_records(records: DataFrame) -> DataFrame:
     """Parse the records of all three fact feeds in one pass, and say whether each is ``valid``.
 
     The result has the fact tables' shared shape, with ``feed`` as ``fact`` and ``batch_at`` as load time.
     """
-    fields = ARCHIVED_FEEDS[BETS.name].fields
     is_bet = F.col("feed") == BETS.name
-    common_valid = all_valid(field for field in fields if field.column != "game_id")
+    common_valid = all_valid(column for column in _WIDEST_FACT_FEED.headers if column != "game_id")
     derived = {
         "valid": common_valid & (F.col("game_id").isNotNull() | ~is_bet),
         "game_id": F.when(is_bet, F.col("game_id")),
         MONTH: month_start("event_date"),
         LOADED_AT: F.col("batch_at"),
     }
-    return parse(records, fields).withColumns(derived).withColumnRenamed("feed", "fact")
+    return parse(records, _WIDEST_FACT_FEED.fields).withColumns(derived).withColumnRenamed("feed", "fact")
 
 
 def valid_fact_records(records: DataFrame) -> DataFrame:
-    return where_parsed(parse_fact_records(records), F.col("valid")).drop("valid")
+    return where_parsed(parse_fact_records(records), F.col("valid"), [*_WIDEST_FACT_FEED.headers, MONTH]).drop("valid")
 
 
 def latest_fact_records(records: DataFrame) -> DataFrame:

@@ -4,20 +4,19 @@ Records hold text columns named as the feed's fields, and their number in ``line
 ``batch`` judge many batches at once, told apart by those columns.
 """
 
-import operator
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
-from functools import cache, reduce
+from collections.abc import Callable, Collection, Iterable, Sequence
+from contextlib import AbstractContextManager
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.money import total
 from ledgerflow.functions.periods import ALL_TIME, Period
 from ledgerflow.functions.rules import Rule
 from ledgerflow.functions.text import caseless_key, trimmed
 from ledgerflow.operators.keys import first_per_key, later_copies
-from ledgerflow.runtime import union_all
+from ledgerflow.runtime import cached, union_all
 from ledgerflow.specs import Feed, Field, NoRepeat
 
 
@@ -27,20 +26,36 @@ def parse(records: DataFrame, fields: Iterable[Field]) -> DataFrame:
     return records.withColumns(texts).withColumns(values)
 
 
-def all_valid(fields: Iterable[Field]) -> Column:
+def parse_keeping_raw(records: DataFrame, feed: Feed) -> DataFrame:
+    """Parse a feed's records, and keep their untouched fields in the struct ``raw``."""
+    return parse(records.withColumn("raw", F.struct(*feed.headers)), feed.fields)
+
+
+def parsed_once(records: DataFrame, feed: Feed) -> AbstractContextManager[DataFrame]:
+    """Parse a feed's records and cache them for the length of a block. Only invalid ones keep their ``raw``."""
+    parsed = parse_keeping_raw(records, feed)
+    return cached(parsed.withColumn("raw", F.when(~all_valid(feed.headers), F.col("raw"))))
+
+
+def all_valid(columns: Iterable[str]) -> Column:
     """Whether all the given fields of a parsed record are valid."""
-    return _all(F.col(field.column).isNotNull() for field in fields)
+    return F.expr(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
+
 
+def where_parsed(parsed: DataFrame, condition: Column, columns: Collection[str]) -> DataFrame:
+    """Filter records by their parsed ``columns``.
 
-def where_parsed(parsed: DataFrame, condition: Column) -> DataFrame:
-    """Filter on parsed values. A plain filter would be pushed below the parsing, and so repeat it."""
-    kept = F.explode(F.when(condition, F.array(F.lit(True)))).alias("kept")
-    return parsed.select("*", kept).drop("kept")
+    Spark would push a plain filter, and any later one on these columns, below the parsing and so parse
+    twice. It pushes nothing through a generator, so the columns are passed through one.
+    """
+    kept = F.inline(F.when(condition, F.array(F.struct(*columns))))
+    return parsed.select(*(name for name in parsed.columns if name not in columns), kept)
 
 
 def valid_records(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """The records whose given fields are all valid, with those parsed. Repeats aren't looked for."""
-    return where_parsed(parse(records, fields), all_valid(fields))
+    columns = [field.column for field in fields]
+    return where_parsed(parse(records, fields), all_valid(columns), columns)
 
 
 def field_verdicts(records: DataFrame, fields: Sequence[Field], batch: Sequence[str] = ()) -> DataFrame:
@@ -72,50 +87,47 @@ def batch_verdicts(
     A batch is sound exactly when ``violations`` finds nothing in it, but this needs neither the raw text
     nor line numbers.
     """
-    faulty = ~_all(
-        F.col(field.column).isNotNull() | ~_applies(field, feed, period) for field in feed.fields
-    )
-    tallies = [parsed.select(*batch, in_period(feed, period).alias("inside"), faulty.alias("faulty"))]
+    everywhere = [field.column for field in feed.fields if not feed.skips_outside_period(field)]
+    inside = in_period(feed, period)
+    faulty = ~all_valid(everywhere) | (inside & ~all_valid(feed.headers))
+    tallies = [parsed.select(*batch, inside.alias("inside"), faulty.alias("faulty"))]
     for check in feed.no_repeats:
         keys = _keys(parsed, check, feed, period).groupBy(*batch, *check.per, "key").count()
-        tallies.append(keys.where("count > 1").select(*batch, F.lit(True).alias("faulty")))
+        tallies.append(keys.where("count > 1").selectExpr(*batch, "true AS faulty"))
     return union_all(tallies).groupBy(*batch).agg(
         F.count("inside").alias("source_rows"),
         F.count_if("inside").alias("period_rows"),
-        (total(F.col("faulty").cast("int")) == 0).alias("sound"),
+        (F.count_if("faulty") == 0).alias("sound"),
     )
 
 
-def violations(
-    records: DataFrame, feed: Feed, period: Period = ALL_TIME, batch: Sequence[str] = ()
-) -> DataFrame:
-    """Every failed check of every record.
+def violations(parsed: DataFrame, feed: Feed, period: Period = ALL_TIME, batch: Sequence[str] = ()) -> DataFrame:
+    """Every failed check of every record from ``parse_keeping_raw`` or ``parsed_once``.
 
     Gives ``line``, ``check_no`` (the check's place in the feed), ``column_name``, ``problem`` ("invalid" or
-    "repeated"), the untouched ``raw_value`` and a ``message``.
+    "repeated"), the untouched ``raw_value`` and a ``message``. A repeat without ``raw`` shows its parsed value.
     """
-    parsed = parse(records.withColumn("raw", F.struct(*feed.headers)), feed.fields)
 
     def finding(check: Field | NoRepeat, problem: str) -> list[Column]:
         return [
             F.lit(feed.checks.index(check)).alias("check_no"),
             F.lit(check.column).alias("column_name"),
             F.lit(problem).alias("problem"),
-            F.col("raw")[check.column].alias("raw_value"),
+            F.expr(f"coalesce(raw.`{check.column}`, string(`{check.column}`)) AS raw_value"),
         ]
 
     def judged(field: Field) -> Column:
-        failed = F.col(field.column).isNull() & _applies(field, feed, period)
+        failed = F.isnull(field.column) & _applies(field, feed, period)
         return F.struct(*finding(field, "invalid"), failed.alias("failed"))
 
-    suspects = F.inline(F.when(~all_valid(feed.fields), F.array(*map(judged, feed.fields))))
+    suspects = F.inline(F.when(~all_valid(feed.headers), F.array(*map(judged, feed.fields))))
     invalid = parsed.select(*batch, "line", suspects).where("failed").withColumn("text", trimmed(F.col("raw_value")))
     found = [invalid.withColumn("message", _message(tuple(feed.fields)))]
     for check in feed.no_repeats:
-        repeats = later_copies(_keys(parsed, check, feed, period), [*batch, *check.per, "key"])
-        message = F.format_string("repeats line %d", "first_line").alias("message")
-        found.append(repeats.select(*batch, "line", *finding(check, "repeated"), message))
-    return union_all(found).drop("failed", "text")
+        key = [*batch, *check.per, "key"]
+        keyed = _keys(parsed, check, feed, period).select(*key, "line", *finding(check, "repeated"))
+        found.append(later_copies(keyed, key).withColumn("message", F.format_string("repeats line %d", "first_line")))
+    return union_all(found).select(*batch, "line", "check_no", "column_name", "problem", "raw_value", "message")
 
 
 def first_violations(found: DataFrame, batch: Sequence[str] = ()) -> DataFrame:
@@ -150,19 +162,11 @@ def _by_rule(fields: Iterable[Field], expression: Callable[[Rule], Column]) -> C
 
 
 def _applies(check: Field | NoRepeat, feed: Feed, period: Period) -> Column:
-    """Whether a record is subject to the check: those after the period column skip records outside it."""
-    earlier = feed.checks[: feed.checks.index(check)]
-    gated = any(isinstance(other, Field) and other.column == feed.period_column for other in earlier)
-    return in_period(feed, period) if gated else F.lit(True)
+    return in_period(feed, period) if feed.skips_outside_period(check) else F.lit(True)
 
 
 def _keys(parsed: DataFrame, check: NoRepeat, feed: Feed, period: Period) -> DataFrame:
     """The records that a uniqueness check covers, with the value to compare in ``key``."""
-    usable = _all(F.col(name).isNotNull() for name in (*check.per, check.column))
-    value = F.col(check.column)
-    covered = where_parsed(parsed, usable & _applies(check, feed, period))
+    columns, value = (*check.per, check.column), F.col(check.column)
+    covered = where_parsed(parsed, all_valid(columns) & _applies(check, feed, period), columns)
     return covered.withColumn("key", caseless_key(value) if check.caseless else value)
-
-
-def _all(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.and_, conditions)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.catalog import BETS, DEPOSITS, WITHDRAWALS
-from ledgerflow.functions.money import to_cents, to_usd, total
+from ledgerflow.functions.money import to_cents, to_usd
 from ledgerflow.operators.joins import fits_broadcast
 
 # The column that each fact table's USD total is reported in.
@@ -27,7 +27,10 @@ def priced(facts: DataFrame, exchange_rates: DataFrame) -> DataFrame:
 
 def measure_sums() -> list[Column]:
     """Aggregates that spread ``amount_usd`` over one column per fact table, 0 where it has no rows."""
-    return [total("amount_usd", F.col("fact") == fact).alias(name) for fact, name in MEASURES.items()]
+    return [
+        F.expr(f"coalesce(sum(amount_usd) FILTER (WHERE fact = '{fact}'), 0) AS {name}")
+        for fact, name in MEASURES.items()
+    ]
 
 
 def cut_to_cents(totals: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ WITH booked AS (
     WHERE fact <> 'game_transactions'
     GROUP BY event_month, currency
 ), closing AS (
-    SELECT date_trunc('month', rate_date)::DATE AS event_month, currency, arg_max(rate_to_usd, rate_date) AS closing_rate
+    SELECT date_trunc('month', rate_date)::DATE AS event_month, currency,
+           arg_max(rate_to_usd, rate_date) AS closing_rate
     FROM exchange_rates
     WHERE rate_to_usd > 0
     GROUP BY event_month, currency

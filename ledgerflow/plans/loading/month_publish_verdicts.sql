@@ -24,8 +24,9 @@ WITH incoming AS (
     GROUP BY feed, batch_at, event_month
 )
 SELECT feed, batch_at, event_month, incoming_rows, retained_rows,
-       CASE WHEN moved_id > 0 THEN 'moved_id' WHEN no_player > 0 THEN 'no_player' WHEN no_provider > 0 THEN 'no_provider'
-            WHEN no_game > 0 THEN 'no_game' WHEN no_rate > 0 THEN 'no_rate' ELSE 'ok' END AS verdict,
+       CASE WHEN moved_id > 0 THEN 'moved_id' WHEN no_player > 0 THEN 'no_player'
+            WHEN no_provider > 0 THEN 'no_provider' WHEN no_game > 0 THEN 'no_game'
+            WHEN no_rate > 0 THEN 'no_rate' ELSE 'ok' END AS verdict,
        coalesce([n FOR n IN [moved_id, no_player, no_provider, no_game, no_rate] IF n > 0][1], 0) AS failing_rows,
        bool_and(verdict = 'ok') OVER (PARTITION BY feed, batch_at ORDER BY event_month) AS would_publish
 FROM months

@@ -10,7 +10,7 @@ from ledgerflow.errors import TableError
 from ledgerflow.functions.dates import instant_from_micros, month_key
 from ledgerflow.functions.periods import Period
 from ledgerflow.operators.dimensions import compare_with_stored
-from ledgerflow.operators.facts import OK, merge_rows, month_verdicts
+from ledgerflow.operators.facts import OK, Reach, merge_rows, month_verdicts
 from ledgerflow.operators.feed_records import (
     first_in_batch,
     latest_fact_records,
@@ -69,12 +69,12 @@ def month_publish_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     incoming = materialize(first_in_batch(records, "fact", "id"), "incoming")
 
     def judge(spec: FactSpec) -> DataFrame:
-        stored = with_event_month(tables[spec.name], spec)
-        verdicts = month_verdicts(in_table_shape(incoming, spec), stored, spec, tables)
+        sent, stored = in_table_shape(incoming, spec), with_event_month(tables[spec.name], spec)
+        verdicts = month_verdicts(sent, Reach.of(sent, spec), stored, spec, tables)
         return verdicts.select(F.lit(spec.name).alias("feed"), "*").withColumnRenamed(LOADED_AT, "batch_at")
 
     all_ok_so_far = F.bool_and(F.col("verdict") == OK).over(Window.partitionBy(*BATCH).orderBy(MONTH))
-    return union_all(map(judge, FACTS)).withColumn("would_publish", all_ok_so_far)
+    return union_all(for_each_table(spark, FACTS, judge).values()).withColumn("would_publish", all_ok_so_far)
 
 
 def feed_store_diff(spark: SparkSession, data_dir: str) -> DataFrame:

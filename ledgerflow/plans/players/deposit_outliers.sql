@@ -1,5 +1,6 @@
 WITH medians AS (
-    SELECT player_id, currency, list(amount ORDER BY amount)[(count(*) + 1) // 2] AS median_amount, count(*) AS group_rows
+    SELECT player_id, currency, list(amount ORDER BY amount)[(count(*) + 1) // 2] AS median_amount,
+           count(*) AS group_rows
     FROM deposits
     GROUP BY player_id, currency
 )

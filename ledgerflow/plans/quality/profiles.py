@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import month_label
+from ledgerflow.runtime import materialize
 from ledgerflow.sources.tables import Tables, facts
 from ledgerflow.specs import MONTH
 
@@ -55,12 +56,20 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str, percents: Sequen
 def audit_sample(spark: SparkSession, data_dir: str, size: int = 20, seed: int = 0) -> DataFrame:
     """Draw a repeatable random sample of ids from every fact table, month and currency, for manual audit.
 
-    The ids with the lowest seeded hash are drawn, so row order and repeats play no part. Spark keeps only
-    each task's best candidates before it shuffles them, so no stratum has to fit one task.
+    The ids with the lowest seeded hash are drawn, so row order and repeats play no part. To find them without
+    sorting a stratum, its ids are dealt into ``size`` piles. If no pile is empty, the highest of the piles'
+    lowest hashes is a bar that at least ``size`` ids meet, and few others.
     """
-    ids = facts(Tables(spark, data_dir)).select(*STRATUM, "id").distinct()
-    lottery = Window.partitionBy(*STRATUM).orderBy(F.xxhash64(F.lit(seed), *STRATUM, "id"), "id")
-    drawn = ids.withColumn("draw", F.row_number().over(lottery)).where(F.col("draw") <= size).drop("draw")
-    sizes = ids.groupBy(*STRATUM).agg(F.count("*").alias("stratum_ids"))
-    weight = F.col("stratum_ids") / F.least("stratum_ids", F.lit(size))
-    return drawn.join(sizes, STRATUM).withColumn("sample_weight", weight)
+    ticket = F.xxhash64(F.lit(seed), *STRATUM, "id").alias("ticket")
+    tickets = facts(Tables(spark, data_dir)).select(*STRATUM, "id", ticket)
+    piles = tickets.groupBy(*STRATUM, F.pmod("ticket", F.lit(size))).agg(
+        F.count_distinct("id").alias("ids"), F.min("ticket").alias("lowest")
+    )
+    strata = piles.groupBy(*STRATUM).agg(
+        F.sum("ids").alias("stratum_ids"), F.when(F.count("*") == size, F.max("lowest")).alias("bar")
+    )
+
+    finalists = tickets.join(materialize(strata, "strata"), STRATUM).where("bar IS NULL OR ticket <= bar").distinct()
+    draw = F.row_number().over(Window.partitionBy(*STRATUM).orderBy("ticket", "id"))
+    weight = (F.col("stratum_ids") / F.least("stratum_ids", F.lit(size))).alias("sample_weight")
+    return finalists.withColumn("draw", draw).where(F.col("draw") <= size).select(*STRATUM, "id", "stratum_ids", weight)

@@ -7,14 +7,15 @@ or a parallel export leaves them. Lines end in LF or CRLF.
 import logging
 import re
 from collections.abc import Collection, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.errors import BatchRejected
-from ledgerflow.runtime import cached, materialize, small_frame
+from ledgerflow.runtime import cached, materialize, small_frame, union_all
 from ledgerflow.sources import csv_text
 from ledgerflow.sources.folders import Folder
 from ledgerflow.specs import Feed, ddl
@@ -24,6 +25,7 @@ log = logging.getLogger(__name__)
 _FILE_COLUMNS = {"file_id": "bigint", "feed": "string"}
 FILE = tuple(_FILE_COLUMNS)
 
+_MAX_PIECE_BYTES = 2**42
 _INBOX_FILE = re.compile(r"/feed=([^/]+)/file_id=(-?[0-9]+)/[^/]+$")
 
 
@@ -33,37 +35,37 @@ class Delivery:
     def __init__(self, spark: SparkSession, path: str, feed: Feed):
         if not Folder(spark, path).exists():
             raise BatchRejected(f"there is no file {path}")
-        self.spark = spark
-        self.path = str(path)
         self.feed = feed
+        self._text = _read_text(spark, str(path))
+        self._pieces = sorted(self._text.inputFiles())
 
     def lines_as_records(self) -> DataFrame | None:
-        """Read the file in one pass, on the guess that it is sound and has one record per line.
+        """Read the file in one pass without a shuffle, on the guess that each line is one well-formed record.
 
-        Gives None if the header doesn't fit. A line that proves the guess wrong comes out with all its
-        fields empty, so that it can't pass validation; ``numbered_records`` then has the exact answer.
+        Gives None if the header doesn't fit. A line that proves the guess wrong is marked ``misread`` and has
+        only empty fields, so that it can't pass validation; ``numbered_records`` then has the exact answer.
+        Records carry their ``block`` and ``position`` for ``with_line_numbers``.
         """
-        pieces = sorted(_read_text(self.spark, self.path).inputFiles())
-        if not pieces:
-            return None
         text = F.col("text")
-        opening = _read_text(self.spark, pieces[0]).where(csv_text.is_filled(text))
+        opening, *later = (_with_blocks(part, self._pieces).where(csv_text.is_filled(text)) for part in self._parts())
         first_line = opening.select(csv_text.header_names(text)).first()
         if not first_line or sorted(first_line[0]) != sorted(self.feed.headers.values()):
             return None
 
-        lines = opening.where(F.monotonically_increasing_id() > 0)
-        if pieces[1:]:
-            lines = lines.union(_read_text(self.spark, *pieces[1:]).where(csv_text.is_filled(text)))
-        split = lines.select(F.when(~csv_text.flips_quoting(text), csv_text.split_fields(text)).alias("all"))
-        fitting = F.when(F.array_size("all") <= len(self.feed.headers), F.col("all")).alias("fields")
-        return csv_text.bind_by_name(split.select(fitting), F.lit(first_line[0]), self.feed.headers)
+        lines = union_all([opening.where(F.monotonically_increasing_id() > 0), *later])
+        misread = csv_text.flips_quoting(text) | (F.array_size("fields") > len(self.feed.headers))
+        records = (
+            lines.withColumns({"position": F.monotonically_increasing_id(), "fields": csv_text.split_fields(text)})
+            .withColumn("misread", misread)
+            .select("block", "position", "misread", F.when(~F.col("misread"), F.col("fields")).alias("fields"))
+        )
+        return csv_text.bind_by_name(records, F.lit(first_line[0]), self.feed.headers)
 
     @contextmanager
     def numbered_records(self) -> Iterator[DataFrame]:
         """The file's records with their number in ``line``. Raises BatchRejected if its structure is broken."""
         with (
-            _ordered_lines(_read_text(self.spark, self.path)) as lines,
+            _ordered_lines(self._text, self._pieces) as lines,
             cached(csv_text.assemble_records(lines).select("record_no", "text")) as records,
         ):
             declared = F.lit(list(self.feed.headers.values()))
@@ -72,6 +74,25 @@ class Delivery:
                 raise BatchRejected(file.refusal, file.data_records)
             yield csv_text.bind_by_name(_data_fields(records), F.lit(file.header), self.feed.headers)
 
+    def _parts(self) -> list[DataFrame]:
+        """The lines of the piece that holds the header, and then those of any other pieces."""
+        if len(self._pieces) <= 1:
+            return [self._text]
+        first, *others = map(unquote, self._pieces)
+        return [_read_text(self._text.sparkSession, first), _read_text(self._text.sparkSession, *others)]
+
+
+def with_line_numbers(records: DataFrame) -> DataFrame:
+    """Number the records from ``lines_as_records`` in ``line``, from 2. They must have been cached since.
+
+    Positions are consecutive within a block, so it is enough to shift each block by the records before it.
+    That takes one row per file split, few enough to order in one task and to broadcast.
+    """
+    blocks = records.groupBy("block").agg(F.count("*").alias("records"), F.max("position").alias("last_position"))
+    last_line = F.sum("records").over(Window.orderBy("block")) + 1
+    shifts = F.broadcast(blocks.select("block", (last_line - F.col("last_position")).alias("shift")))
+    return records.join(shifts, "block").withColumn("line", F.col("position") + F.col("shift"))
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -92,7 +113,7 @@ class Inbox:
         text = _read_text(spark, str(folder))
         paths = text.inputFiles()
         origin = {name: (F.col(name) if paths else F.lit(None)).cast(kind) for name, kind in _FILE_COLUMNS.items()}
-        with _ordered_lines(text.withColumns(origin).where(wanted)) as lines:
+        with _ordered_lines(text.withColumns(origin).where(wanted), paths) as lines:
             records = csv_text.assemble_records(lines, FILE).select(*FILE, "record_no", "text")
             records = materialize(records, "csv-records")
 
@@ -126,12 +147,24 @@ def _read_text(spark: SparkSession, *paths: str) -> DataFrame:
     return spark.read.schema("text string").text(list(paths), lineSep="\n")
 
 
-@contextmanager
-def _ordered_lines(text: DataFrame) -> Iterator[DataFrame]:
+def _with_blocks(text: DataFrame, paths: Collection[str]) -> DataFrame:
+    """Add ``block``, a number that tells a file's splits apart and rises along the file and its pieces."""
+    start = F.col("_metadata.file_block_start")
+    pieces = [path.rpartition("/") for path in paths]
+    if len({folder for folder, _, _ in pieces}) == len(pieces):
+        return text.withColumn("block", start)
+
+    # One row per listed file, so no larger than the listing itself.
+    names = sorted({name for _, _, name in pieces})
+    offsets = [(name, number * _MAX_PIECE_BYTES) for number, name in enumerate(names)]
+    known = F.broadcast(small_frame(text.sparkSession, offsets, "piece string, piece_offset bigint"))
+    placed = text.withColumns({"block": start, "piece": F.col("_metadata.file_name")}).join(known, "piece", "left")
+    return placed.withColumn("block", F.col("block") + F.col("piece_offset")).drop("piece", "piece_offset")
+
+
+def _ordered_lines(text: DataFrame, paths: Collection[str]) -> AbstractContextManager[DataFrame]:
     """Add each line's place in its file. Caching makes every later pass see the same file splits."""
-    block = F.struct("_metadata.file_name", "_metadata.file_block_start")
-    with cached(text.withColumns({"block": block, "position": F.monotonically_increasing_id()})) as lines:
-        yield lines
+    return cached(_with_blocks(text, paths).withColumn("position", F.monotonically_increasing_id()))
 
 
 def _data_fields(records: DataFrame) -> DataFrame:

@@ -147,6 +147,10 @@ class Feed:
         by_name = {field.column: field for field in self.fields}
         return [by_name[column] for column in columns]
 
+    def skips_outside_period(self, check: Field | NoRepeat) -> bool:
+        earlier = self.checks[: self.checks.index(check)]
+        return any(isinstance(other, Field) and other.column == self.period_column for other in earlier)
+
     def renamed(self, old: str, new: str) -> "Feed":
         """The same feed for records that hold one of its columns under another name."""
 

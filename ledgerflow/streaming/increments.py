@@ -1,15 +1,18 @@
 """What the streaming jobs share: replaying a table as a stream, and handling a stream increment by increment."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.runtime import scratch_folder
 
 DEFAULT_INCREMENTS = 3
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def replay_as_stream(rows: DataFrame, increments: int = DEFAULT_INCREMENTS) -> DataFrame:
     """Spool a table to files, and read those as a stream that brings them in about so many increments."""
@@ -33,4 +36,27 @@ def start(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint_dir)
-    return writer.foreachBatch(handle).trigger(**trigger).start()
+    with _state_defaults(stream.sparkSession):
+        return writer.foreachBatch(handle).trigger(**trigger).start()
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Settings for a query that starts inside the block, where the session hasn't chosen its own.
+
+    State goes to disk rather than to the heap. Its partitions can't adapt to the data as a batch job's do, and
+    each costs a commit per increment, so there is one per core.
+    """
+    defaults = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+    }
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

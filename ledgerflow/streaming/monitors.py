@@ -1,7 +1,7 @@
 """Stateful monitors on streams: the quality of the fact feeds, and weekly deposit limits.
 
 Both must recognise a repeat however late it comes, so they set no watermark and their state grows with the
-stream. Run them with Spark's RocksDB state store, which keeps it on disk.
+stream, on disk.
 """
 
 from decimal import Decimal

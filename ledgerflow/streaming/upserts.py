@@ -73,10 +73,11 @@ class LivePlayers:
         """Give each player the values of their latest valid record, and quarantine invalid records."""
         spark = self.table.spark
         quarantine = Quarantine(spark, f"{self.folder}/quarantine", records.schema)
-        fields = FEEDS[PLAYERS.name].fields
+        feed = FEEDS[PLAYERS.name]
 
         def upsert(increment: DataFrame, _: int) -> None:
-            with cached(parse(_keeping_raw(increment), fields).withColumn("valid", all_valid(fields))) as parsed:
+            typed = parse(_keeping_raw(increment), feed.fields)
+            with cached(typed.withColumn("valid", all_valid(feed.headers))) as parsed:
                 concurrently(spark, partial(_set_aside, parsed, quarantine), partial(self._upsert, parsed))
 
         return start(records, upsert, f"{self.folder}/checkpoint", every=every)

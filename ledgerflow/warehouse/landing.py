@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.catalog import FACTS, FEEDS
 from ledgerflow.operators.keys import last_per_key
-from ledgerflow.operators.validation import describe_violation, first_violations, parse, violations
+from ledgerflow.operators.validation import describe_violation, first_violations, parsed_once, violations
 from ledgerflow.runtime import for_each_table, materialize, union_all
 from ledgerflow.sources.csv_files import FILE, Inbox, log_refusals
 from ledgerflow.sources.csv_text import bind_by_name
@@ -35,12 +35,11 @@ def land_fact_files(spark: SparkSession, inbox_folder: str, output_folder: str)
 def _land(inbox: Inbox, spec: FactSpec, output_folder: str) -> DataFrame:
     feed = FEEDS[spec.name]
     own = inbox.accepted_records().where(F.col("feed") == feed.name)
-    records = bind_by_name(own, F.col("header"), feed.headers)
+    with parsed_once(bind_by_name(own, F.col("header"), feed.headers).drop("header"), feed) as parsed:
+        first_errors = first_violations(violations(parsed, feed, batch=FILE), FILE)
+        refusals = materialize(first_errors.select(*FILE, describe_violation().alias("refusal")), "refusals")
 
-    first_errors = first_violations(violations(records, feed, batch=FILE), FILE)
-    refusals = materialize(first_errors.select(*FILE, describe_violation().alias("refusal")), "refusals")
-
-    accepted = parse(records.join(refusals, "file_id", "left_anti"), feed.fields)
-    latest = last_per_key(accepted.select(*spec.columns, "file_id"), spec.key, ["file_id"])
-    landed_table(records.sparkSession, output_folder, spec).replace(with_event_month(latest, spec))
+        accepted = parsed.join(refusals, "file_id", "left_anti").select(*spec.columns, "file_id")
+        latest = last_per_key(accepted, spec.key, ["file_id"])
+        landed_table(own.sparkSession, output_folder, spec).replace(with_event_month(latest, spec))
     return refusals

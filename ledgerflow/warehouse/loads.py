@@ -1,19 +1,29 @@
 """Loading a feed: read a batch, validate all of it, then merge the records inside the period."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import logging
+from collections.abc import Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Row
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from ledgerflow.errors import BatchRejected
 from ledgerflow.functions.periods import ALL_TIME, Period
 from ledgerflow.operators import validation
-from ledgerflow.runtime import cached
-from ledgerflow.sources.csv_files import Delivery
+from ledgerflow.operators.facts import MonthRefused
+from ledgerflow.sources.csv_files import Delivery, with_line_numbers
 from ledgerflow.specs import Feed
 from ledgerflow.warehouse.store import Receipt, Warehouse
 
+log = logging.getLogger(__name__)
+
+# A rejected batch has no receipt. That of a partly published one names its failed month.
+LoadResult = Receipt | BatchRejected
+
+_BATCHES_IN_FLIGHT = 4
+
 
 def load_file(
     warehouse: Warehouse, feed: Feed, path: str, period: Period = ALL_TIME, loaded_at: datetime | None = None
@@ -23,56 +33,79 @@ def load_file(
     Raises BatchRejected with the file's first error, having changed nothing, or MonthRefused if a fact batch
     was only partly published.
     """
-    with accepted_file(Delivery(warehouse.spark, path, feed), period) as batch:
+    with accepted_file(warehouse.spark, path, feed, period) as batch:
         return warehouse.merge(feed.name, batch, loaded_at)
 
 
-def load_records(
-    warehouse: Warehouse,
-    feed: Feed,
-    records: DataFrame,
-    period: Period = ALL_TIME,
-    loaded_at: datetime | None = None,
-) -> Receipt:
-    """Like ``load_file``, for a batch that is already split into text fields and numbered in ``line``."""
-    with accepted_records(records, feed, period) as batch:
-        return warehouse.merge(feed.name, batch, loaded_at)
+def load_backlog(
+    warehouse: Warehouse, table: str, batches: Mapping[datetime, AbstractContextManager[DataFrame]]
+) -> dict[datetime, LoadResult]:
+    """Load several batches, each an ``accepted_file`` or ``accepted_records`` under its load time, oldest first.
+
+    Validation doesn't depend on the table, so the next few batches are validated while one is merged. A refused
+    batch is logged and doesn't stop the later ones.
+    """
+
+    @inheritable_thread_target(warehouse.spark)
+    def load(loaded_at: datetime, earlier: list[Future]) -> LoadResult:
+        try:
+            with batches[loaded_at] as batch:
+                for future in earlier:
+                    future.result()
+                receipt = warehouse.merge(table, batch, loaded_at)
+        except BatchRejected as error:
+            log.warning("%s batch of %s rejected: %s", table, loaded_at, error)
+            return error
+        except MonthRefused as error:
+            log.warning("%s", error)
+            receipt = error.receipt
+        log.info("%s", receipt)
+        return receipt
+
+    loads = {}
+    with ThreadPoolExecutor(_BATCHES_IN_FLIGHT) as pool:
+        for loaded_at in sorted(batches):
+            loads[loaded_at] = pool.submit(load, loaded_at, list(loads.values()))
+    return {loaded_at: future.result() for loaded_at, future in loads.items()}
 
 
 @contextmanager
-def accepted_file(delivery: Delivery, period: Period = ALL_TIME) -> Iterator[DataFrame]:
+def accepted_file(spark: SparkSession, path: str, feed: Feed, period: Period = ALL_TIME) -> Iterator[DataFrame]:
     """Validate a file and hold its typed rows inside the period for the length of a block.
 
-    Most files are sound and have one record per line, and are read once without a shuffle. Only the others
-    pay for assembling and numbering their records.
+    Most files have one record per line and are read just once. Only the others pay for assembling records.
     """
-    feed = delivery.feed
+    delivery = Delivery(spark, path, feed)
     if (records := delivery.lines_as_records()) is not None:
-        with _judged(records, feed, period) as (parsed, verdict):
-            if verdict.sound and verdict.source_rows:
+        with validation.parsed_once(records, feed) as parsed:
+            verdict = validation.batch_verdicts(parsed, feed, period).first()
+            if verdict.sound:
                 yield _rows_inside(parsed, verdict, feed, period)
                 return
+            if parsed.where("misread").isEmpty():
+                raise _rejection(with_line_numbers(parsed), verdict, feed, period)
     with delivery.numbered_records() as records, accepted_records(records, feed, period) as batch:
         yield batch
 
 
 @contextmanager
 def accepted_records(records: DataFrame, feed: Feed, period: Period = ALL_TIME) -> Iterator[DataFrame]:
-    """Validate numbered records and hold their typed rows inside the period for the length of a block."""
-    with _judged(records, feed, period) as (parsed, verdict):
+    """Like ``accepted_file``, for a batch that is already split into text fields and numbered in ``line``."""
+    with validation.parsed_once(records.select("line", *feed.headers), feed) as parsed:
+        verdict = validation.batch_verdicts(parsed, feed, period).first()
         if not verdict.sound:
-            first = validation.first_violations(validation.violations(records, feed, period))
-            raise BatchRejected(first.select(validation.describe_violation()).first()[0], verdict.source_rows)
+            raise _rejection(parsed, verdict, feed, period)
         yield _rows_inside(parsed, verdict, feed, period)
 
 
-@contextmanager
-def _judged(records: DataFrame, feed: Feed, period: Period) -> Iterator[tuple[DataFrame, Row]]:
-    with cached(validation.parse(records.select(*feed.headers), feed.fields)) as parsed:
-        yield parsed, validation.batch_verdicts(parsed, feed, period).first()
+def _rejection(parsed: DataFrame, verdict: Row, feed: Feed, period: Period) -> BatchRejected:
+    first = validation.first_violations(validation.violations(parsed, feed, period))
+    return BatchRejected(first.select(validation.describe_violation()).first()[0], verdict.source_rows)
 
 
 def _rows_inside(parsed: DataFrame, verdict: Row, feed: Feed, period: Period) -> DataFrame:
+    if not verdict.source_rows:
+        raise BatchRejected("no records after the header", 0)
     if not verdict.period_rows:
         raise BatchRejected(f"no records in the period {period}", verdict.source_rows)
-    return parsed.where(validation.in_period(feed, period))
+    return parsed.where(validation.in_period(feed, period)).select(*feed.headers)

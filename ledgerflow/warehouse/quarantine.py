@@ -11,13 +11,13 @@ from ledgerflow.functions.dates import month_start, utc_date
 from ledgerflow.operators.facts import apply_changes
 from ledgerflow.operators.feed_records import first_in_batch, parse_fact_records, valid_fact_records
 from ledgerflow.operators.joins import is_orphan, look_up_parents
-from ledgerflow.runtime import concurrently, materialize
+from ledgerflow.runtime import concurrently, materialize, union_all
 from ledgerflow.sources.tables import TableSource, facts, in_table_shape
 from ledgerflow.sources.versioned import MonthlyTable
 from ledgerflow.specs import MONTH
 from ledgerflow.warehouse.store import Warehouse
 
-INVALID, REPEATED, MOVED_ID, ORPHAN = QUARANTINED = ("invalid", "repeated", "moved_id", "orphan")
+INVALID, REPEATED, MOVED_ID, ORPHAN = "invalid", "repeated", "moved_id", "orphan"
 SUPERSEDED, PUBLISHED = "superseded", "published"
 
 
@@ -41,22 +41,25 @@ def load_with_quarantine(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     Only the months with a published record are replaced. Running it again doubles nothing.
     """
     judged = materialize(_judge_first_copies(records, warehouse), "judged-records")
+    place = ["feed", "batch_at", "line"]
+    verdicts = judged.withColumnRenamed("fact", "feed").select(*place, "id", "outcome")
+    is_sound = F.col("outcome").isin(SUPERSEDED, PUBLISHED)
 
-    place = ["fact", "batch_at", "line"]
-    parsed = parse_fact_records(records.withColumn("raw", F.struct(*records.columns)))
+    # Only the records that are set aside are parsed a second time, to tell repeated ones from invalid ones.
+    unsound = records.join(verdicts.drop("id"), place, "left").where(F.col("outcome").isNull() | ~is_sound)
     outcome = F.coalesce("outcome", F.when(F.col("valid"), REPEATED).otherwise(INVALID)).alias("outcome")
-    everything = parsed.join(judged.select(*place, "outcome"), place, "left").select("raw", "id", outcome)
-    outcomes = materialize(everything, "outcomes")
+    parsed = parse_fact_records(unsound.withColumn("raw", F.struct(*records.columns)))
+    held = materialize(parsed.select("raw", "id", outcome), "held-records")
 
-    reason = F.when(F.col("outcome").isin(*QUARANTINED), F.col("outcome")).alias("reason")
     quarantine = Quarantine(warehouse.spark, f"{warehouse.folder.path}/fact_quarantine", records.schema)
+    updates = union_all([held.selectExpr("raw.*", "outcome AS reason"), verdicts.where(is_sound).select(*place)])
     published = judged.where(F.col("outcome") == PUBLISHED)
     merges = [
         partial(apply_changes, warehouse.table(spec.name), in_table_shape(published, spec), spec.key, F.lit(True))
         for spec in FACTS
     ]
-    concurrently(warehouse.spark, partial(quarantine.update, outcomes.select("raw.*", reason)), *merges)
-    return outcomes.select("raw.feed", "raw.batch_at", "raw.line", "id", "outcome")
+    concurrently(warehouse.spark, partial(quarantine.update, updates), *merges)
+    return verdicts.where(is_sound).union(held.select(*(F.col("raw")[name] for name in place), "id", "outcome"))
 
 
 def _judge_first_copies(records: DataFrame, tables: TableSource) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.errors import EmptySummary
-from ledgerflow.functions.dates import date_literal
+from ledgerflow.functions.dates import in_months
 from ledgerflow.functions.money import CENTS
 from ledgerflow.functions.periods import ALL_TIME, Period
 from ledgerflow.operators.valuation import MEASURES, cut_to_cents, measure_sums, priced, sum_by_country
@@ -64,7 +64,7 @@ def refresh_months(
     """Recompute some months of a stored summary. A month whose activity is gone loses its rows."""
     if months:
         span = Period(min(months), max(months)).whole_months()
-        chosen = F.col(MONTH).isin([date_literal(month) for month in months]) & span.contains("event_date")
+        chosen = in_months(MONTH, months) & span.contains("event_date")
         table.replace(cut_to_cents(exact_totals(fact_rows.where(chosen), dimensions)), months)
 
 

@@ -11,7 +11,7 @@ from ledgerflow.functions.dates import load_time
 from ledgerflow.operators.dimensions import add_audit_columns
 from ledgerflow.operators.maintenance import collapse_versions, misfiled_rows
 from ledgerflow.runtime import for_each_table, union_all
-from ledgerflow.specs import LOADED_AT, UPDATED_AT, FactSpec
+from ledgerflow.specs import LOADED_AT, UPDATED_AT, DimensionSpec, FactSpec
 from ledgerflow.warehouse.report import REPORT, report_table
 from ledgerflow.warehouse.store import Warehouse
 from ledgerflow.warehouse.summary import summary_table
@@ -36,7 +36,11 @@ def migrate_facts(warehouse: Warehouse) -> dict[str, str]:
 def migrate_dimensions(warehouse: Warehouse, now: datetime | None = None) -> dict[str, list[str]]:
     """Give dimensions of an older layout their audit columns, and tell per table which ones were added."""
     now = load_time(now)
-    results = for_each_table(warehouse.spark, DIMENSIONS, lambda spec: add_audit_columns(warehouse.table(spec.name), now))
+
+    def migrate(spec: DimensionSpec) -> list[str]:
+        return add_audit_columns(warehouse.table(spec.name), now)
+
+    results = for_each_table(warehouse.spark, DIMENSIONS, migrate)
     log.info("audit columns added: %s", results)
     return results
 

@@ -56,9 +56,9 @@ def write_tables(folder: Path, **rows: list[dict]) -> str:
     """Write every table of a data folder. Tables that aren't given are empty, and stored columns have defaults."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, columns in _COLUMNS.items():
-        defaults = _DEFAULTS if name in TABLES else {}
+        filled = [{**(_DEFAULTS if name in TABLES else {}), **row} for row in rows.get(name, [])]
         arrays = {
-            column: pa.array([_typed({**defaults, **row}.get(column), kind) for row in rows.get(name, [])], _ARROW_TYPES[kind])
+            column: pa.array([_typed(row.get(column), kind) for row in filled], _ARROW_TYPES[kind])
             for column, kind in columns.items()
         }
         pq.write_table(pa.table(arrays), folder / f"{name}.parquet")
@@ -129,13 +129,15 @@ class _OddTables:
 
     def stored_facts(self, date_column: str) -> list[dict]:
         faults = [
-            {}, {}, {"player_id": -5}, {"player_id": 2**63 - 1}, {"provider_id": 77}, {"game_id": 88}, {"currency": "usd"},
-            {"currency": ""}, {"amount": "-7.35"}, {"amount": "0.00"}, {"amount": "-9999999999999999.99"},
+            {}, {}, {"player_id": -5}, {"player_id": 2**63 - 1}, {"provider_id": 77}, {"game_id": 88},
+            {"currency": "usd"}, {"currency": ""},
+            {"amount": "-7.35"}, {"amount": "0.00"}, {"amount": "-9999999999999999.99"},
         ]
         rows = [self.fact(n, date_column) for n in range(1, 120)]
         for n in range(200, 300):
             rows.append({**self.fact(n, date_column), date_column: self.pick(self.EARLY_DAYS), **self.pick(faults)})
-        changes = [{}, {"amount": "3.33"}, {"provider_id": 3}, {"player_id": 9}, {"loaded_at": STORED_AT.replace(month=3)}]
+        earlier = STORED_AT.replace(month=3)
+        changes = [{}, {"amount": "3.33"}, {"provider_id": 3}, {"player_id": 9}, {"loaded_at": earlier}]
         rows += [{**self.pick(rows), **self.pick(changes)} for _ in range(60)]
         return rows + [rows[0]] * 30
 

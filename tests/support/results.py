@@ -55,4 +55,5 @@ def _plain(value):
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    """Names and types, without the time zone that timestamps happen to be shown in."""
+    return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
