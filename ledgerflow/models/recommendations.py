@@ -5,16 +5,18 @@ from math import ceil
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.catalog import BETS
+from ledgerflow.catalog import BETS, TO_GAME, TO_PLAYER
 from ledgerflow.functions.dates import date_literal
-from ledgerflow.runtime import materialize, small_frame, union_all
-from ledgerflow.sources.tables import Tables
+from ledgerflow.operators.factors import column_factors, weighted_factors
+from ledgerflow.operators.joins import is_orphan, look_up_parents
+from ledgerflow.runtime import materialize, union_all
+from ledgerflow.sources.tables import Tables, TableSource
 
 HISTORY_END = date(2025, 5, 1)
+RANK = 16
 
 # About how many games' factors are broadcast together. A larger catalog is scored in several slices.
 GAMES_PER_SLICE = 50_000
@@ -26,28 +28,19 @@ def game_recommendations(
 ) -> DataFrame:
     """For each player, the best games that they haven't tried, learnt from the bets dated before a day.
 
-    Tastes come from an implicit-feedback matrix factorisation of who played what, and how often.
+    Tastes come from a truncated singular value decomposition of who played what, and how often. Every player's
+    row has length 1, so the busiest accounts don't shape everyone's suggestions.
     """
-    tables = Tables(spark, data_dir)
-    games = _with_index(tables["games"].selectExpr("id AS game_id"), "game_id", "item")
-    plays = tables[BETS.name].where(F.col("game_date") < date_literal(before)).groupBy("player_id", "game_id").count()
-    # The catalog bounds each player's list.
-    libraries = plays.join(games, "game_id").groupBy("player_id").agg(
-        F.collect_list(F.struct("game_id", "item", F.log1p("count").alias("rating"))).alias("played")
+    plays = materialize(_play_matrix(Tables(spark, data_dir), before), "plays")
+    traits = column_factors(plays, RANK)
+    # The catalog bounds each player's list of tried games.
+    tastes = plays.join(traits, "column").groupBy(F.col("row").alias("player_id")).agg(
+        weighted_factors(RANK), F.collect_list("column").alias("tried")
     )
-    known = libraries.join(tables["players"].selectExpr("id AS player_id"), "player_id")
-    players = materialize(_with_index(known, "player_id", "user"), "libraries")
-    if players.isEmpty():
-        return small_frame(spark, [], "player_id bigint, list_position int, game_id bigint, score double")
 
-    learner = ALS(rank=16, maxIter=5, regParam=0.1, implicitPrefs=True, seed=0)
-    model = learner.setNumBlocks(spark.sparkContext.defaultParallelism).fit(players.select("user", F.inline("played")))
-
-    tastes = players.join(model.userFactors.toDF("user", "features"), "user")
-    traits = games.join(model.itemFactors.toDF("item", "features"), "item")
-    slices = ceil(games.count() / GAMES_PER_SLICE)
+    slices = traits.count() // GAMES_PER_SLICE + 1
     shortlists = union_all(
-        _best_untried(tastes, traits.where(F.pmod(F.xxhash64("game_id"), F.lit(slices)) == number), list_length)
+        _best_untried(tastes, traits.where(F.pmod(F.xxhash64("column"), F.lit(slices)) == number), list_length)
         for number in range(slices)
     )
     position = F.row_number().over(Window.partitionBy("player_id").orderBy(F.desc("score"), "game_id"))
@@ -55,18 +48,20 @@ def game_recommendations(
     return ranked.where(F.col("list_position") <= list_length)
 
 
-def _with_index(rows: DataFrame, key: str, name: str, buckets: int = 4096) -> DataFrame:
-    """Number unique 64-bit keys with the 32-bit integers that ALS needs, in many small windows."""
-    bucket = F.pmod(F.xxhash64(key), F.lit(buckets))
-    index = F.row_number().over(Window.partitionBy(bucket).orderBy(key)) * buckets + bucket
-    return rows.withColumn(name, index.cast("int"))
+def _play_matrix(tables: TableSource, before: date) -> DataFrame:
+    """Stored players as rows and stored games as columns."""
+    counts = tables[BETS.name].where(F.col("game_date") < date_literal(before)).groupBy("player_id", "game_id").count()
+    known = look_up_parents(counts, [TO_GAME, TO_PLAYER], tables).where(~is_orphan(TO_GAME, TO_PLAYER))
+    interest = F.log1p("count")
+    length = F.sqrt(F.sum(interest**2).over(Window.partitionBy("player_id")))
+    return known.select("player_id", "game_id", interest / length).toDF("row", "column", "value")
 
 
 def _best_untried(tastes: DataFrame, traits: DataFrame, list_length: int) -> DataFrame:
     """Each player's best untried games of one catalog slice, scored by matrix products inside the tasks."""
-    games = traits.select("game_id", "features").toArrow().sort_by("game_id").to_pydict()
-    catalog = tastes.sparkSession.sparkContext.broadcast((pd.Index(games["game_id"]), np.array(games["features"])))
-    players_at_once = ceil(_SCORES_AT_ONCE / max(len(games["game_id"]), 1))
+    games = traits.toArrow().sort_by("column").to_pydict()
+    catalog = tastes.sparkSession.sparkContext.broadcast((pd.Index(games["column"]), np.array(games["factors"])))
+    players_at_once = ceil(_SCORES_AT_ONCE / max(len(games["column"]), 1))
 
     # Defined here so that it is sent by value, and executors don't need this package installed.
     def shortlist(batches):
@@ -74,7 +69,7 @@ def _best_untried(tastes: DataFrame, traits: DataFrame, list_length: int) -> Dat
         for batch in batches if len(game_ids) else ():
             for start in range(0, len(batch), players_at_once):
                 players = batch.iloc[start : start + players_at_once]
-                scores = np.stack(players.features) @ factors.T
+                scores = np.stack(players.factors) @ factors.T
                 rows = np.repeat(np.arange(len(players)), players.tried.map(len))
                 columns = game_ids.get_indexer(np.concatenate(players.tried.to_numpy()))
                 scores[rows[columns >= 0], columns[columns >= 0]] = -np.inf
@@ -87,5 +82,4 @@ def _best_untried(tastes: DataFrame, traits: DataFrame, list_length: int) -> Dat
                 }
                 yield pd.DataFrame(found)[np.isfinite(found["score"])]
 
-    players = tastes.select("player_id", "features", F.col("played.game_id").alias("tried"))
-    return players.mapInPandas(shortlist, "player_id bigint, game_id bigint, score double")
+    return tastes.mapInPandas(shortlist, "player_id bigint, game_id bigint, score double")

@@ -1,14 +1,15 @@
 """The change-aware upsert of dimension tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.errors import BatchRejected
 from ledgerflow.operators.constraints import constraint_failures
+from ledgerflow.operators.keys import merge_rows
 from ledgerflow.sources.tables import TableSource
 from ledgerflow.sources.versioned import SnapshotTable
 from ledgerflow.specs import LOADED_AT, UPDATED_AT, DimensionSpec
@@ -28,27 +29,14 @@ class DimensionReceipt:
     unchanged_rows: int
 
 
-def compare_with_stored(batch: DataFrame, stored: DataFrame, spec: DimensionSpec, how: str = "left") -> DataFrame:
-    """Join a batch to the table and add each row's ``change_kind`` and ``changed_columns``.
-
-    The matching row is in the struct ``stored``. With a full join, rows that the batch omits appear too,
-    with a null ``change_kind``.
-    """
+def compare_with_stored(batch: DataFrame, stored: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Add to each batch row its ``change_kind``, its ``changed_columns`` and, as a struct, the ``stored`` row."""
     current = stored.select(*spec.key, F.struct(*spec.stored_columns).alias("stored"))
-    differing = (F.when(~F.col(name).eqNullSafe(F.col("stored")[name]), name) for name in spec.mutable)
-    kind = (
-        F.when(F.col("stored").isNull(), INSERTED)
-        .when(F.col("changed_columns") != "", UPDATED)
-        .when(F.col("sent"), UNCHANGED)
-    )
-    matched = F.col("sent") & F.col("stored").isNotNull()
-    return (
-        batch.withColumn("sent", F.lit(True))
-        .join(current, list(spec.key), how)
-        .withColumn("changed_columns", F.when(matched, F.concat_ws(",", *differing)).otherwise(""))
-        .withColumn("change_kind", kind)
-        .drop("sent")
-    )
+    is_new = F.isnull("stored")
+    differing = (F.when(~is_new & ~F.col(name).eqNullSafe(F.col("stored")[name]), name) for name in spec.mutable)
+    kind = F.when(is_new, INSERTED).when(F.col("changed_columns") != "", UPDATED).otherwise(UNCHANGED)
+    compared = batch.join(current, list(spec.key), "left").withColumn("changed_columns", F.concat_ws(",", *differing))
+    return compared.withColumn("change_kind", kind)
 
 
 def upsert(
@@ -61,23 +49,23 @@ def upsert(
 ) -> DimensionReceipt:
     """Insert a batch's new keys and update its changed ones, all or nothing. Keys must be unique in it.
 
-    The merged table is staged and checked against the declared constraints. It is published only if it
-    passes and differs from the stored one, so loading a batch again changes nothing.
+    The merged table is staged, and published only if it meets the declared constraints. A batch without a
+    change writes nothing, so loading one again is harmless.
     """
     add_audit_columns(table, loaded_at)
-    changes = Observation()
-    counts = (F.count_if(F.col("change_kind") == kind).alias(kind) for kind in CHANGE_KINDS)
-    compared = compare_with_stored(batch, table.read(), spec, "full").observe(changes, *counts)
-
-    with table.stage(compared.select(*_merged_columns(spec, loaded_at)), loaded_at) as staging:
-        inserted, updated, unchanged = (changes.get[kind] for kind in CHANGE_KINDS)
-        source_rows = inserted + updated + unchanged
-        if inserted or updated:
+    stored = table.read()
+    compared = compare_with_stored(batch, stored, spec)
+    counts = compared.agg(F.count("*"), *(F.count_if(F.col("change_kind") == kind) for kind in CHANGE_KINDS)).first()
+    receipt = DimensionReceipt(spec.name, loaded_at, *counts)
+
+    if receipt.inserted_rows or receipt.updated_rows:
+        changes = compared.where(F.col("change_kind") != UNCHANGED).select(*_changed_row(spec, loaded_at))
+        with table.stage(merge_rows(stored, changes, spec.key), loaded_at) as staging:
             if broken := _broken_constraints(staging.rows, spec, parents):
-                raise BatchRejected(f"{spec.name} would break {', '.join(broken)}", source_rows)
+                raise BatchRejected(f"{spec.name} would break {', '.join(broken)}", receipt.source_rows)
             before_publish()
             table.publish(staging)
-    return DimensionReceipt(spec.name, loaded_at, source_rows, inserted, updated, unchanged)
+    return receipt
 
 
 def add_audit_columns(table: SnapshotTable, now: datetime) -> list[str]:
@@ -89,16 +77,13 @@ def add_audit_columns(table: SnapshotTable, now: datetime) -> list[str]:
     return missing
 
 
-def _merged_columns(spec: DimensionSpec, loaded_at: datetime) -> list[Column]:
-    inserted = F.col("change_kind") == INSERTED
-    written = F.col("change_kind") != UNCHANGED
-
-    def merged(name: str) -> Column:
-        sent = F.lit(loaded_at) if name in (LOADED_AT, UPDATED_AT) else F.col(name)
-        takes_sent = written if name in (*spec.mutable, UPDATED_AT) else inserted
-        return F.when(takes_sent, sent).otherwise(F.col("stored")[name]).alias(name)
-
-    return [merged(name) for name in spec.stored_columns]
+def _changed_row(spec: DimensionSpec, loaded_at: datetime) -> Iterator[Column]:
+    """A new row takes every column from the batch; an updated one only its mutable columns and ``updated_at``."""
+    for name in spec.stored_columns:
+        value = F.lit(loaded_at) if name in (LOADED_AT, UPDATED_AT) else F.col(name)
+        if name not in (*spec.key, *spec.mutable, UPDATED_AT):
+            value = F.when(F.isnull("stored"), value).otherwise(F.col("stored")[name])
+        yield value.alias(name)
 
 
 def _broken_constraints(rows: DataFrame, spec: DimensionSpec, parents: TableSource) -> list[str]:

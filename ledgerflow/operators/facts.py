@@ -11,6 +11,7 @@ from ledgerflow.errors import LedgerError
 from ledgerflow.functions.dates import in_months
 from ledgerflow.functions.money import total
 from ledgerflow.operators.joins import is_orphan, look_up_parents
+from ledgerflow.operators.keys import merge_rows
 from ledgerflow.runtime import union_all
 from ledgerflow.sources.tables import TableSource, with_event_month
 from ledgerflow.sources.versioned import MonthlyTable
@@ -56,12 +57,6 @@ class Reach:
         return cls(*incoming.agg(F.collect_set(MONTH), *ranges).first())
 
 
-def merge_rows(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The incoming rows, plus the stored rows whose key isn't among them."""
-    retained = stored.join(incoming.select(*key), list(key), "left_anti")
-    return retained.unionByName(incoming.select(*stored.columns))
-
-
 def month_verdicts(
     incoming: DataFrame, reach: Reach, stored: DataFrame, spec: FactSpec, parents: TableSource
 ) -> DataFrame:

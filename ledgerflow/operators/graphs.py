@@ -12,7 +12,7 @@ from ledgerflow.functions.money import total
 from ledgerflow.operators.joins import join_per_key
 from ledgerflow.runtime import materialize
 
-_STEPS_PER_PASS = 6
+_STEPS_PER_PASS = 10
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """The PageRank ``score`` of each ``node``, following edges in proportion to their ``weight``.
 
     Jumps are uniform, also from nodes without outgoing edges. Every node therefore gets the same share of

@@ -1,6 +1,6 @@
-"""Picking and finding rows that share a key.
+"""Picking, finding and replacing rows by key.
 
-All of these aggregate before they shuffle, so a key with very many copies doesn't end up in one task.
+These use aggregates and joins rather than windows, so a key with very many copies doesn't end up in one task.
 """
 
 from collections.abc import Callable, Sequence
@@ -33,6 +33,12 @@ def later_copies(rows: DataFrame, key: Sequence[str], *about_first: Column) -> D
     return join_per_key(rows, repeated, key).where("line > first_line")
 
 
+def merge_rows(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The incoming rows, plus the stored rows whose key isn't among them."""
+    retained = stored.join(incoming.select(*key), list(key), "left_anti")
+    return retained.unionByName(incoming.select(*stored.columns))
+
+
 def _pick(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], extreme: Callable[[Column], Column]
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from ledgerflow.catalog import DEPOSITS, EXCHANGE_RATES, WITHDRAWALS
 from ledgerflow.functions.dates import month_start
 from ledgerflow.functions.money import CENTS, to_usd, total
 from ledgerflow.operators.feed_records import ARRIVAL_ORDER, valid_feed_records
-from ledgerflow.operators.keys import last_per_key
+from ledgerflow.operators.keys import last_per_key, merge_rows
 from ledgerflow.operators.sequences import with_day_runs
 from ledgerflow.operators.valuation import RATE_KEY, priced, usable_rates
 from ledgerflow.sources.archive import Archive
@@ -18,8 +18,7 @@ from ledgerflow.specs import MONTH
 def rate_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the rates feed's corrections and additions would change the USD value of stored facts."""
     tables = Tables(spark, data_dir)
-    records = valid_feed_records(Archive(spark, data_dir), EXCHANGE_RATES.name)
-    sent = usable_rates(last_per_key(records, EXCHANGE_RATES.key, ARRIVAL_ORDER))
+    sent = _delivered_rates(Archive(spark, data_dir))
     stored = usable_rates(tables["exchange_rates"]).withColumnRenamed("rate_to_usd", "old_rate")
     revisions = sent.join(stored, RATE_KEY, "left").where("rate_to_usd IS DISTINCT FROM old_rate")
 
@@ -32,6 +31,27 @@ def rate_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return restated.withColumn("change_usd", F.col("new_usd") - F.col("old_usd"))
 
 
+def rate_jumps(spark: SparkSession, data_dir: str, max_percent: int = 2) -> DataFrame:
+    """Rates that differ sharply from the currency's previous one, once the rates feed is applied.
+
+    Validation accepts any positive rate, so an inverted or misplaced one would silently restate a day's money.
+    ``delivered`` tells whether the rate comes from the feed rather than from the stored table.
+    """
+    stored = usable_rates(Tables(spark, data_dir)["exchange_rates"]).withColumn("delivered", F.lit(False))
+    sent = _delivered_rates(Archive(spark, data_dir)).withColumn("delivered", F.lit(True))
+    history = Window.partitionBy("currency").orderBy("event_date")
+    steps = merge_rows(stored, sent, RATE_KEY).select(
+        "currency",
+        F.col("event_date").alias("rate_date"),
+        "rate_to_usd",
+        "delivered",
+        F.lag("event_date").over(history).alias("previous_date"),
+        F.lag("rate_to_usd").over(history).alias("previous_rate"),
+    )
+    rates = ("rate_to_usd", "previous_rate")
+    return steps.where(F.greatest(*rates) * 100 > F.least(*rates) * (100 + max_percent))
+
+
 def rate_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of days without a rate for a currency in use, and the facts that the summary loses in them."""
     tables = Tables(spark, data_dir)
@@ -108,3 +128,9 @@ def currency_revaluation(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("closing_usd", to_usd(F.col("net_amount"), F.col("closing_rate")))
         .withColumn("revaluation_usd", F.col("closing_usd") - F.col("booked_usd"))
     )
+
+
+def _delivered_rates(archive: Archive) -> DataFrame:
+    """What the rates feed now says: the last valid record of each date and currency."""
+    records = valid_feed_records(archive, EXCHANGE_RATES.name)
+    return usable_rates(last_per_key(records, EXCHANGE_RATES.key, ARRIVAL_ORDER))

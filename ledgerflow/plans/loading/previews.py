@@ -10,17 +10,18 @@ from ledgerflow.errors import TableError
 from ledgerflow.functions.dates import instant_from_micros, month_key
 from ledgerflow.functions.periods import Period
 from ledgerflow.operators.dimensions import compare_with_stored
-from ledgerflow.operators.facts import OK, Reach, merge_rows, month_verdicts
+from ledgerflow.operators.facts import OK, Reach, month_verdicts
 from ledgerflow.operators.feed_records import (
     first_in_batch,
     latest_fact_records,
     valid_fact_records,
     valid_feed_records,
 )
+from ledgerflow.operators.keys import merge_rows
 from ledgerflow.operators.validation import batch_verdicts, parse
 from ledgerflow.runtime import for_each_table, materialize, scratch_folder, small_frame, union_all
 from ledgerflow.sources.archive import ARCHIVED_FEEDS, BATCH, Archive
-from ledgerflow.sources.tables import Tables, facts, in_table_shape, with_event_month
+from ledgerflow.sources.tables import FACT_VALUES, Tables, facts, in_table_shape, with_event_month
 from ledgerflow.specs import LOADED_AT, MONTH, FactSpec
 from ledgerflow.warehouse.store import Warehouse
 
@@ -28,8 +29,6 @@ log = logging.getLogger(__name__)
 
 RELOAD_PERIOD = Period.requested("2025-04-10")
 
-_VALUES = ("player_id", "event_date", "provider_id", "amount", "currency", "game_id")
-
 
 def classify_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which players each batch would insert, update or leave unchanged, and in which columns."""
@@ -58,7 +57,7 @@ def prepare_facts_for_period(spark: SparkSession, data_dir: str, period: Period
     batches = small_frame(spark, accepted, "feed string, batch_at timestamp")
     rows = valid_fact_records(archive["fact_feed"].join(batches, list(BATCH), "left_semi"))
     return rows.where(period.contains("event_date")).select(
-        F.col("fact").alias("feed"), LOADED_AT, "id", *_VALUES, month_key("event_date").alias("month_key")
+        F.col("fact").alias("feed"), LOADED_AT, "id", *FACT_VALUES, month_key("event_date").alias("month_key")
     )
 
 
@@ -81,7 +80,7 @@ def feed_store_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the ids that the feeds' latest records would add, change, confirm or not touch, to size a reload."""
     sent = latest_fact_records(Archive(spark, data_dir)["fact_feed"]).withColumn("sent", F.lit(True))
     stored = facts(Tables(spark, data_dir)).withColumn("sent", F.lit(False))
-    versions = union_all([sent, stored]).groupBy("fact", "id", MONTH, *_VALUES).agg(
+    versions = union_all([sent, stored]).groupBy("fact", "id", MONTH, *FACT_VALUES).agg(
         F.bool_or("sent").alias("is_sent"), F.bool_or(~F.col("sent")).alias("is_stored")
     )
     is_sent, is_stored = F.col("is_sent"), F.col("is_stored")

@@ -12,9 +12,7 @@ from ledgerflow.sources.csv_files import FILE, Inbox, declared_headers, log_refu
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare every file's header with its feed's declared columns, before any value is read."""
-    lines = Archive(spark, data_dir).csv_lines()
-    described = csv_text.describe_files(csv_text.assemble_records(lines, FILE), FILE)
-    files = lines.select(*FILE).distinct().join(described, list(FILE), "left")
+    files = csv_text.describe_headers(Archive(spark, data_dir).csv_lines(), FILE)
     lists = (F.array_join(name, "|").alias(name) for name in ("repeated_names", "missing_names", "extra_names"))
     return csv_text.judge_headers(files, declared_headers(FEEDS.values())).select(*FILE, "verdict", *lists)
 

@@ -8,13 +8,13 @@ from ledgerflow.functions.dates import month_start, utc_date
 from ledgerflow.functions.money import total
 from ledgerflow.functions.text import trimmed
 from ledgerflow.operators.constraints import constraint_failures
-from ledgerflow.operators.facts import merge_rows
 from ledgerflow.operators.feed_records import first_in_batch, valid_feed_records
 from ledgerflow.operators.joins import is_orphan, join_per_key, look_up_parents
+from ledgerflow.operators.keys import merge_rows
 from ledgerflow.operators.validation import parse, valid_records
 from ledgerflow.runtime import union_all
 from ledgerflow.sources.archive import ARCHIVED_FEEDS, BATCH, Archive
-from ledgerflow.sources.tables import Tables, facts, with_event_month
+from ledgerflow.sources.tables import FACT_VALUES, Tables, facts, with_event_month
 from ledgerflow.specs import LOADED_AT, MONTH, DimensionSpec, FactSpec, Field
 
 
@@ -58,17 +58,33 @@ def moved_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     identity = ARCHIVED_FEEDS[BETS.name].fields_named("id", "event_date")
     incoming = valid_records(Archive(spark, data_dir)["fact_feed"], identity)
     stored = facts(Tables(spark, data_dir)).selectExpr("fact AS feed", "id", f"{MONTH} AS stored_month")
-    resent = stored.join(incoming, key, "left_semi").groupBy(*key, "stored_month").agg(
-        F.count("*").alias("stored_rows")
-    )
+    whereabouts = stored.groupBy(*key, "stored_month").agg(F.count("*").alias("stored_rows"))
     return (
         incoming.withColumn("incoming_month", month_start("event_date"))
-        .join(resent, key)
+        .join(whereabouts, key)
         .where("incoming_month <> stored_month")
         .select(*BATCH, "line", "stored_month", "id", "incoming_month", "stored_rows")
     )
 
 
+def repeated_fact_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids that a fact table holds more than once, which the summary counts each time.
+
+    ``repeat_kind`` tells what it takes to mend one. For "copies" nothing but the load time differs, and the
+    migration removes them. Other "versions" go when the id is sent again. An id in "several_months" can't be sent
+    again, because the monthly merge refuses it.
+    """
+    versions = facts(Tables(spark, data_dir)).groupBy("fact", "id", MONTH, *FACT_VALUES).count()
+    kind = F.when(F.min(MONTH) != F.max(MONTH), "several_months").when(F.count("*") > 1, "versions").otherwise("copies")
+    ids = versions.groupBy("fact", "id").agg(
+        kind.alias("repeat_kind"),
+        F.sum("count").alias("stored_rows"),
+        F.min("event_date").alias("first_date"),
+        F.max("event_date").alias("last_date"),
+    )
+    return ids.where("stored_rows > 1")
+
+
 def table_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows that would break each constraint if a catalog batch were merged as it stands."""
     tables, archive = Tables(spark, data_dir), Archive(spark, data_dir)

@@ -12,6 +12,7 @@ from ledgerflow.functions.dates import instant_from_micros
 from ledgerflow.runtime import scratch_folder, small_frame, union_all
 from ledgerflow.sources.csv_text import BYTE_ORDER_MARK, format_record
 from ledgerflow.sources.folders import Folder
+from ledgerflow.sources.tables import export_path
 from ledgerflow.specs import Feed
 
 # A batch is one delivered file; its arrival time is also its load time.
@@ -48,7 +49,6 @@ ARCHIVED_FEEDS: dict[str, Feed] = {
     name: feed.renamed(*_SHARED_NAME[name]) if name in _SHARED_NAME else feed for name, feed in FEEDS.items()
 }
 
-_LINES_PER_BLOCK = 100_000
 _LINES_PER_PIECE = 500_000
 
 
@@ -68,7 +68,7 @@ class Archive:
         self.folder = folder
 
     def __getitem__(self, table: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[table]).parquet(f"{self.folder}/{table}.parquet")
+        return self.spark.read.schema(SCHEMAS[table]).parquet(export_path(self.folder, table))
 
     def records(self, *feeds: str) -> DataFrame:
         """The records of one feed, or of several that share a table, with a ``feed`` column."""
@@ -90,7 +90,8 @@ class Archive:
         text = F.when(F.col("position") == F.col("start"), F.substr("text", F.lit(2))).otherwise(F.col("text"))
         unmarked = lines.where(has_mark).join(starts, ["file_id", "feed"]).withColumn("text", text)
         cleaned = lines.where(~has_mark).unionByName(unmarked.drop("start"))
-        return cleaned.withColumn("block", F.expr(f"position div {_LINES_PER_BLOCK}"))
+        # Blocks grow along a file, so that even in a huge one they are neither large nor many.
+        return cleaned.withColumn("block", F.expr("floor(sqrt(greatest(position, 0)) / 8)"))
 
     def restore_inbox(self, feeds: Collection[str]) -> str:
         """Write the given feeds' raw lines back as the files they came from, and return their folder."""

@@ -71,7 +71,7 @@ class Delivery:
             declared = F.lit(list(self.feed.headers.values()))
             file = csv_text.with_refusal(csv_text.describe_files(records), declared).first()
             if file.refusal:
-                raise BatchRejected(file.refusal, file.data_records)
+                raise BatchRejected(file.refusal)
             yield csv_text.bind_by_name(_data_fields(records), F.lit(file.header), self.feed.headers)
 
     def _parts(self) -> list[DataFrame]:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.money import or_zero
+from ledgerflow.runtime import materialize, union_all
 
 QUOTE = '"'
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -94,7 +95,7 @@ def assemble_records(lines: DataFrame, file: Sequence[str] = ()) -> DataFrame:
 
 
 def describe_files(records: DataFrame, file: Sequence[str] = ()) -> DataFrame:
-    """One row per file: its ``header`` names, ``data_records``, and where its structure first breaks.
+    """One row per file: its ``header`` names, whether it ``has_data``, and where its structure first breaks.
 
     ``first_too_long`` is the first record with more fields than the header, ``first_unclosed`` the first with
     an unclosed quote; each is null if there is none.
@@ -106,7 +107,7 @@ def describe_files(records: DataFrame, file: Sequence[str] = ()) -> DataFrame:
     )
     files = widths.groupBy(*file).agg(
         header_names(F.max("header")).alias("header"),
-        (F.sum("records") - 1).alias("data_records"),
+        (F.sum("records") > 1).alias("has_data"),
         F.min(F.when(F.col("width").isNull(), F.col("first_no"))).alias("first_unclosed"),
         F.collect_list(F.struct("width", "first_no")).alias("widths"),
     )
@@ -114,6 +115,24 @@ def describe_files(records: DataFrame, file: Sequence[str] = ()) -> DataFrame:
     return files.withColumn("first_too_long", F.array_min(too_long.first_no)).drop("widths")
 
 
+def describe_headers(lines: DataFrame, file: Sequence[str]) -> DataFrame:
+    """One row per file: its ``header`` names and whether it ``has_data``.
+
+    The first line that isn't empty is nearly always the whole header. Only the other files have their records
+    assembled.
+    """
+    filled = is_filled(F.col("text"))
+    openings = lines.groupBy(*file).agg(
+        F.min_by("text", F.when(filled, F.struct("block", "position"))).alias("opening"),
+        (F.count_if(filled) > 1).alias("has_data"),
+    )
+    openings = materialize(openings.withColumn("goes_on", flips_quoting(F.col("opening"))), "csv-openings")
+    parts = [openings.where("goes_on IS NOT TRUE").withColumn("header", header_names(F.col("opening")))]
+    if not (unfinished := openings.where("goes_on")).isEmpty():
+        parts.append(describe_files(assemble_records(lines.join(unfinished, list(file), "left_semi"), file), file))
+    return union_all(part.select(*file, "header", "has_data") for part in parts)
+
+
 def judge_headers(files: DataFrame, declared: Column) -> DataFrame:
     """Compare each file's ``header`` with the declared names, exactly but in any order.
 
@@ -131,7 +150,7 @@ def judge_headers(files: DataFrame, declared: Column) -> DataFrame:
     verdict = (
         F.when(F.array_size("repeated_names") > 0, "duplicate_columns")
         .when(F.array_size("missing_names") + F.array_size("extra_names") > 0, "schema_mismatch")
-        .when(F.col("data_records") > 0, "ok")
+        .when(F.col("has_data"), "ok")
         .otherwise("no_data")
     )
     return compared.withColumn("verdict", verdict)

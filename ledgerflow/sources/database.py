@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.specs import DimensionSpec
 
+_SETTINGS = "spark.ledgerflow.database"
 _RANGE_TYPES = ("int", "bigint", "date")
 
 
@@ -25,12 +26,19 @@ class Database:
     connections: int = 8
     text_type: str = "VARCHAR(4000)"
 
+    @classmethod
+    def configured(cls, spark: SparkSession) -> "Database | None":
+        """The database that the session names in ``spark.ledgerflow.database.url``, ``.user`` and ``.password``."""
+        values = {name: spark.conf.get(f"{_SETTINGS}.{name}", None) for name in ("url", "user", "password")}
+        url = values.pop("url")
+        return cls(url, {name: value for name, value in values.items() if value}) if url else None
+
     @classmethod
     def in_process(cls, spark: SparkSession) -> "Database":
         """A new in-memory database, on the Derby engine that ships with Spark. No server is involved."""
         master = spark.sparkContext.master
         if master != "local" and not master.startswith("local["):
-            raise RuntimeError("executors can't reach an in-process database; pass the URL of a shared one")
+            raise RuntimeError(f"executors can't reach an in-process database; name a shared one in {_SETTINGS}.url")
         return cls(f"jdbc:derby:memory:ledgerflow{uuid4().hex};create=true", connections=2)
 
     def export(self, rows: DataFrame, spec: DimensionSpec, mode: str = "errorifexists") -> None:

@@ -18,6 +18,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self.exists() and self._files.getFileStatus(self._path).isDirectory()
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it doesn't exist."""
         if not self.exists():

@@ -14,9 +14,9 @@ from ledgerflow.sources.versioned import MonthlyTable, SnapshotTable
 from ledgerflow.specs import MONTH, FactSpec, TableSpec, ddl
 
 # The columns of a fact row in the shape that all three fact tables share.
-FACT_ROW = (
-    "fact", "id", "player_id", "event_date", "provider_id", "game_id", "amount", "currency", "loaded_at",
-)
+FACT_ROW = ("fact", "id", "player_id", "event_date", "provider_id", "game_id", "amount", "currency", "loaded_at")
+# Those of them in which two versions of an id can differ.
+FACT_VALUES = ("player_id", "event_date", "provider_id", "amount", "currency", "game_id")
 
 
 class TableSource(Protocol):
@@ -37,7 +37,7 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         spec = TABLES[name]
-        exported = self.folder / f"{name}.parquet"
+        exported = Folder(self.spark, export_path(self.folder.path, name))
         if exported.exists():
             return self.spark.read.schema(ddl(spec.stored_columns)).parquet(exported.path)
         table = versioned_table(self.folder, spec)
@@ -46,6 +46,11 @@ class Tables:
         return table.read()
 
 
+def export_path(data_dir: str, name: str) -> str:
+    """The Parquet file or folder in which an export holds a table."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def versioned_table(warehouse: Folder, spec: TableSpec) -> SnapshotTable | MonthlyTable:
     """Where and how a warehouse folder stores a declared table."""
     path = f"{warehouse.path}/{spec.name}"

@@ -4,25 +4,46 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from math import ceil
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.runtime import scratch_folder
+from ledgerflow.sources.folders import Folder
 
 DEFAULT_INCREMENTS = 3
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def replay_as_stream(rows: DataFrame, increments: int = DEFAULT_INCREMENTS) -> DataFrame:
-    """Spool a table to files, and read those as a stream that brings them in about so many increments."""
+def replay_as_stream(rows: DataFrame, folder: str | None = None, increments: int = DEFAULT_INCREMENTS) -> DataFrame:
+    """Read a table as a stream of its Parquet files, in about so many increments.
+
+    A table whose own ``folder`` has enough files is read in place. Any other is first spooled to scratch space.
+    """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "spool")
-    rows.write.option("maxRecordsPerFile", ceil(rows.count() / increments)).parquet(folder)
-    files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
+    files = len(rows.inputFiles())
+    if not (folder and Folder(spark, folder).is_folder() and files >= increments):
+        folder = scratch_folder(spark, "spool")
+        rows.write.option("maxRecordsPerFile", ceil(rows.count() / increments)).parquet(folder)
+        files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
     return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", ceil(files / increments)).parquet(folder)
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Drop every row that the stream has brought before.
+
+    Streaming deduplication sends all copies of a row to one task, so each task first thins out its own.
+    """
+
+    # Defined here so that it is sent by value, and executors don't need this package installed.
+    def distinct_within(batches):
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct_within, stream.schema).dropDuplicates()
+
+
 def start(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],

@@ -18,9 +18,9 @@ from ledgerflow.operators.feed_records import parse_fact_records, valid_fact_rec
 from ledgerflow.operators.valuation import priced
 from ledgerflow.runtime import cached, scratch_folder, union_all
 from ledgerflow.sources.archive import Archive
-from ledgerflow.sources.tables import Tables, in_shared_shape
+from ledgerflow.sources.tables import Tables, export_path, in_shared_shape
 from ledgerflow.sources.versioned import MonthlyTable, SnapshotTable
-from ledgerflow.streaming.increments import DEFAULT_INCREMENTS, replay_as_stream, start
+from ledgerflow.streaming.increments import DEFAULT_INCREMENTS, first_sightings, replay_as_stream, start
 
 LOOKBACK_DAYS = 7
 WEEKLY_LIMIT_USD = Decimal(1000)
@@ -41,8 +41,8 @@ class FeedQuality:
         """Count a stream of fact records. A record is late if a load with this lookback would miss it."""
         age = F.when(F.col("valid"), F.datediff(utc_date("batch_at"), "event_date"))
         every_record = parse_fact_records(records).select("fact", "batch_at", "valid", age.alias("age"))
-        first_sightings = valid_fact_records(records).select("fact", "batch_at", "id").dropDuplicates()
-        counts = union_all([every_record, first_sightings]).groupBy(F.col("fact").alias("feed"), "batch_at").agg(
+        distinct_ids = first_sightings(valid_fact_records(records).select("fact", "batch_at", "id"))
+        counts = union_all([every_record, distinct_ids]).groupBy(F.col("fact").alias("feed"), "batch_at").agg(
             F.count("valid").alias("source_rows"),
             F.count_if(~F.col("valid")).alias("invalid_rows"),
             (F.count_if("valid") - F.count("id")).alias("repeated_rows"),
@@ -69,7 +69,7 @@ class DepositAlerts:
         every: str | None = None,
     ) -> StreamingQuery:
         """Total a stream of deposits by week. A deposit that comes again with only a new load time counts once."""
-        valued = priced(in_shared_shape(deposits.select(*DEPOSITS.columns).dropDuplicates(), DEPOSITS), exchange_rates)
+        valued = priced(in_shared_shape(first_sightings(deposits.select(*DEPOSITS.columns)), DEPOSITS), exchange_rates)
         weeks = valued.groupBy("player_id", week_start("event_date").alias("week_start")).agg(
             F.count("*").alias("deposit_rows"), F.sum("amount_usd").alias("deposits_usd")
         )
@@ -84,7 +84,8 @@ class DepositAlerts:
 def stream_feed_quality(spark: SparkSession, data_dir: str, increments: int = DEFAULT_INCREMENTS) -> DataFrame:
     """Watch the fact feeds as a stream, and return each batch's invalid, repeated, late and future records."""
     quality = FeedQuality(spark, scratch_folder(spark, "feed-quality"))
-    quality.follow(replay_as_stream(Archive(spark, data_dir)["fact_feed"], increments)).awaitTermination()
+    records = replay_as_stream(Archive(spark, data_dir)["fact_feed"], export_path(data_dir, "fact_feed"), increments)
+    quality.follow(records).awaitTermination()
     return quality.table.read()
 
 
@@ -94,6 +95,6 @@ def stream_deposit_limit_alerts(
     """Watch deposits as a stream, and return the weeks in which a player passed the limit."""
     tables = Tables(spark, data_dir)
     alerts = DepositAlerts(spark, scratch_folder(spark, "deposit-alerts"))
-    deposits = replay_as_stream(tables[DEPOSITS.name], increments)
+    deposits = replay_as_stream(tables[DEPOSITS.name], export_path(data_dir, DEPOSITS.name), increments)
     alerts.follow(deposits, tables["exchange_rates"], limit_usd).awaitTermination()
     return alerts.table.read().drop("week_month")

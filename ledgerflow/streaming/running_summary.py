@@ -7,7 +7,7 @@ from ledgerflow.catalog import FACTS
 from ledgerflow.functions.money import USD
 from ledgerflow.operators.valuation import MEASURES, cut_to_cents
 from ledgerflow.runtime import for_each_table, scratch_folder
-from ledgerflow.sources.tables import Tables, TableSource, facts
+from ledgerflow.sources.tables import Tables, TableSource, export_path, facts
 from ledgerflow.sources.versioned import SnapshotTable
 from ledgerflow.streaming.increments import DEFAULT_INCREMENTS, replay_as_stream, start
 from ledgerflow.warehouse.report import totals_by
@@ -43,7 +43,9 @@ class RunningSummary:
 def stream_monthly_summary(spark: SparkSession, data_dir: str, increments: int = DEFAULT_INCREMENTS) -> DataFrame:
     """Keep the monthly USD summary current while the three fact tables arrive as streams, and return it."""
     tables = Tables(spark, data_dir)
-    streams = for_each_table(spark, FACTS, lambda spec: replay_as_stream(tables[spec.name], increments))
+    streams = for_each_table(
+        spark, FACTS, lambda spec: replay_as_stream(tables[spec.name], export_path(data_dir, spec.name), increments)
+    )
     summary = RunningSummary(spark, scratch_folder(spark, "running-summary"))
     summary.follow(facts(streams), tables).awaitTermination()
     return summary.read()

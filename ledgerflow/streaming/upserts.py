@@ -18,7 +18,7 @@ from ledgerflow.operators.keys import last_per_key
 from ledgerflow.operators.validation import all_valid, parse
 from ledgerflow.runtime import cached, concurrently, scratch_folder
 from ledgerflow.sources.archive import Archive
-from ledgerflow.sources.tables import FACT_ROW, Tables, TableSource, facts, in_table_shape
+from ledgerflow.sources.tables import FACT_ROW, Tables, TableSource, export_path, facts, in_table_shape
 from ledgerflow.sources.versioned import SnapshotTable
 from ledgerflow.specs import FactSpec
 from ledgerflow.streaming.increments import DEFAULT_INCREMENTS, replay_as_stream, start
@@ -55,7 +55,8 @@ class LiveFacts:
     def _merge(self, spec: FactSpec, parsed: DataFrame) -> None:
         table = self.tables.table(spec.name)
         records = in_table_shape(parsed.where("valid"), spec).select(*table.columns)
-        with cached(_newer_than_stored(records, table.read())) as newer:
+        # Left partitioned by id, the records would keep Spark from splitting a stored id with many copies.
+        with cached(_newer_than_stored(records, table.read()).hint("rebalance")) as newer:
             replace_by_key(table, newer, spec.key)
 
 
@@ -90,20 +91,22 @@ class LivePlayers:
 def stream_fact_merge(spark: SparkSession, data_dir: str, increments: int = DEFAULT_INCREMENTS) -> DataFrame:
     """Merge the fact feeds by id into the monthly tables while they arrive as a stream, and return all rows."""
     live = LiveFacts(spark, scratch_folder(spark, "live-facts"))
-    _catch_up(live, Tables(spark, data_dir), Archive(spark, data_dir)["fact_feed"], increments)
+    _catch_up(spark, data_dir, live, "fact_feed", increments)
     return facts(live.tables).select(*FACT_ROW)
 
 
 def stream_player_upsert(spark: SparkSession, data_dir: str, increments: int = DEFAULT_INCREMENTS) -> DataFrame:
     """Keep the players current while their feed arrives as a stream, and return them."""
     live = LivePlayers(spark, scratch_folder(spark, "live-players"))
-    _catch_up(live, Tables(spark, data_dir), Archive(spark, data_dir)["player_feed"], increments)
+    _catch_up(spark, data_dir, live, "player_feed", increments)
     return live.table.read().select(*PLAYERS.columns, F.col("batch_at").alias("last_batch_at"))
 
 
-def _catch_up(live: LiveFacts | LivePlayers, stored: Tables, records: DataFrame, increments: int) -> None:
+def _catch_up(spark: SparkSession, data_dir: str, live: LiveFacts | LivePlayers, feed: str, increments: int) -> None:
     stream, _ = concurrently(
-        stored.spark, partial(replay_as_stream, records, increments), partial(live.start_from, stored)
+        spark,
+        partial(replay_as_stream, Archive(spark, data_dir)[feed], export_path(data_dir, feed), increments),
+        partial(live.start_from, Tables(spark, data_dir)),
     )
     live.follow(stream).awaitTermination()
 
