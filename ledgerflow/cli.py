@@ -1,13 +1,16 @@
 """The command line. Commands print their result as JSON, and exit with 1 if the data or request was refused."""
 
 import argparse
+import inspect
 import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, is_dataclass
-from datetime import datetime
+from datetime import date, datetime
+from decimal import Decimal
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 from ledgerflow.catalog import FEEDS
@@ -25,13 +28,17 @@ from ledgerflow.warehouse.report import write_report
 from ledgerflow.warehouse.store import Warehouse
 from ledgerflow.warehouse.summary import rebuild_summary, summarize, summary_table
 
+# How to read a job's argument from the command line, by its declared type.
+_FROM_TEXT = {int: int, float: float, Decimal: Decimal, date: date.fromisoformat, str: str, str | None: str}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("ledgerflow").setLevel(logging.INFO)
+    settings = SparkConf().setAppName("ledgerflow").setIfMissing("spark.ui.enabled", "false")
     try:
-        result = options.command(SparkSession.builder.appName("ledgerflow").getOrCreate(), options)
+        result = options.command(SparkSession.builder.config(conf=settings).getOrCreate(), options)
     except LedgerError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
@@ -87,7 +94,16 @@ def _superseded(spark: SparkSession, options: argparse.Namespace):
 
 def _job(spark: SparkSession, options: argparse.Namespace):
     """Run a ready-made job on a data folder, and show or write its result."""
-    result = JOBS[options.name](spark, options.data)
+    job = JOBS[options.name]
+    parameters = inspect.signature(job).parameters
+    arguments = {"period": _period(options)} if "period" in parameters else {}
+    for name, _, text in (setting.partition("=") for setting in options.set):
+        try:
+            arguments[name] = _FROM_TEXT[parameters[name].annotation](text)
+        except (KeyError, ValueError, ArithmeticError):
+            raise LedgerError(f"{options.name} can't take {name}={text}") from None
+
+    result = job(spark, options.data, **arguments)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -126,11 +142,12 @@ def _parser() -> argparse.ArgumentParser:
     add(_migrate, warehouse)
     add(_superseded, warehouse)
 
-    job = add(_job)
+    job = add(_job, period)
     job.formatter_class = argparse.RawDescriptionHelpFormatter
     job.epilog = "jobs:\n" + "\n".join(f"  {name}: {run.__doc__.splitlines()[0]}" for name, run in JOBS.items())
     job.add_argument("name", choices=JOBS, metavar="name")
     job.add_argument("--data", required=True, help="a warehouse, or a folder of exported tables")
+    job.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="another argument of the job")
     job.add_argument("--output", help="a new folder to write the result to, as Parquet")
     job.add_argument("--rows", type=int, default=50, help="how many rows to show without --output")
     return parser

@@ -30,6 +30,7 @@ OUT_OF_RANGE = "out of range"
 
 _INTEGER = r"[+-]?[0-9]++"
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_NOT_POSITIVE = r"-.*|\+?[0.]*+(?:[eE].*)?"
 _NON_FINITE = r"(?i)[+-]?(?:nan|inf|infinity)"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
 
@@ -161,9 +162,5 @@ def _is_below(number: Column, bound: Decimal) -> Column:
     digits = F.regexp_replace(number, r"\A[+-]?[0.]*|\.|[eE].*", "")
     magnitude = F.length(digits) - _written_scale(number) - 1
     bound_digits = "".join(map(str, bound.as_tuple().digits)).rstrip("0")
-    return (
-        number.startswith("-")
-        | (digits == "")
-        | (magnitude < bound.adjusted())
-        | ((magnitude == bound.adjusted()) & (digits < bound_digits))
-    )
+    smaller = F.struct(magnitude, digits) < F.struct(F.lit(float(bound.adjusted())), F.lit(bound_digits))
+    return matches(number, _NOT_POSITIVE) | smaller

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,11 +33,12 @@ def guard_batch(rows: DataFrame, spec: TableSpec) -> None:
 
 
 def constraint_failures(
-    rows: DataFrame, spec: DimensionSpec, parents: TableSource, by: Sequence[str] = ()
+    rows: DataFrame, spec: DimensionSpec, parents: TableSource, by: Sequence[str] = (), written: Column | None = None
 ) -> DataFrame:
     """Per declared constraint (``check_name``), the ``checked_rows`` and the ``failing_rows`` among them.
 
-    ``by`` tells apart several candidate tables in ``rows``. As in SQL, a null foreign key needs no parent.
+    ``by`` tells apart several candidate tables in ``rows``. ``written`` limits checks and foreign keys to the rows
+    that a load writes; uniqueness always concerns them all. As in SQL, a null foreign key needs no parent.
     """
     failing = {check.name: F.expr(f"({check.condition}) IS NOT TRUE") for check in spec.checks}
     for key in spec.foreign_keys:
@@ -45,7 +46,8 @@ def constraint_failures(
         failing[f"{key.name}_exists"] = filled & is_orphan(key)
 
     counts = F.map_from_arrays(F.lit(list(failing)), F.array(*map(F.count_if, failing.values())))
-    row_level = look_up_parents(rows, spec.foreign_keys, parents).groupBy(*by).agg(
+    checked = rows if written is None else rows.where(written)
+    row_level = look_up_parents(checked, spec.foreign_keys, parents).groupBy(*by).agg(
         F.count("*").alias("checked_rows"), counts.cast("map<string,bigint>").alias("counts")
     )
     results = [row_level.select(*by, F.explode("counts").alias("check_name", "failing_rows"), "checked_rows")]

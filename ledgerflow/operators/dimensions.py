@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from ledgerflow.errors import BatchRejected
 from ledgerflow.operators.constraints import constraint_failures
-from ledgerflow.operators.keys import merge_rows
 from ledgerflow.sources.tables import TableSource
 from ledgerflow.sources.versioned import SnapshotTable
 from ledgerflow.specs import LOADED_AT, UPDATED_AT, DimensionSpec
@@ -29,14 +28,21 @@ class DimensionReceipt:
     unchanged_rows: int
 
 
-def compare_with_stored(batch: DataFrame, stored: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """Add to each batch row its ``change_kind``, its ``changed_columns`` and, as a struct, the ``stored`` row."""
-    current = stored.select(*spec.key, F.struct(*spec.stored_columns).alias("stored"))
-    is_new = F.isnull("stored")
-    differing = (F.when(~is_new & ~F.col(name).eqNullSafe(F.col("stored")[name]), name) for name in spec.mutable)
-    kind = F.when(is_new, INSERTED).when(F.col("changed_columns") != "", UPDATED).otherwise(UNCHANGED)
-    compared = batch.join(current, list(spec.key), "left").withColumn("changed_columns", F.concat_ws(",", *differing))
-    return compared.withColumn("change_kind", kind)
+def compare_with_stored(batch: DataFrame, stored: DataFrame, spec: DimensionSpec, how: str = "left") -> DataFrame:
+    """Add to each batch row its ``change_kind``, its ``changed_columns`` and, as a struct, the ``stored_row``.
+
+    With ``how="full"``, the stored rows that the batch omits appear as well, as unchanged.
+    """
+    current = stored.select(*spec.key, F.struct(*spec.stored_columns).alias("stored_row"))
+    in_both = F.expr("in_batch AND stored_row IS NOT NULL")
+    differing = (F.when(in_both & F.expr(f"NOT `{name}` <=> stored_row.`{name}`"), name) for name in spec.mutable)
+    kind = F.when(F.isnull("stored_row"), INSERTED).when(F.col("changed_columns") != "", UPDATED).otherwise(UNCHANGED)
+    return (
+        batch.withColumn("in_batch", F.lit(True))
+        .join(current, list(spec.key), how)
+        .withColumn("changed_columns", F.concat_ws(",", *differing))
+        .withColumn("change_kind", kind)
+    )
 
 
 def upsert(
@@ -54,14 +60,14 @@ def upsert(
     """
     add_audit_columns(table, loaded_at)
     stored = table.read()
-    compared = compare_with_stored(batch, stored, spec)
-    counts = compared.agg(F.count("*"), *(F.count_if(F.col("change_kind") == kind) for kind in CHANGE_KINDS)).first()
-    receipt = DimensionReceipt(spec.name, loaded_at, *counts)
+    counts = (F.count_if(F.col("change_kind") == kind) for kind in CHANGE_KINDS)
+    changes = compare_with_stored(batch, stored, spec).agg(F.count("*"), *counts).first()
+    receipt = DimensionReceipt(spec.name, loaded_at, *changes)
 
     if receipt.inserted_rows or receipt.updated_rows:
-        changes = compared.where(F.col("change_kind") != UNCHANGED).select(*_changed_row(spec, loaded_at))
-        with table.stage(merge_rows(stored, changes, spec.key), loaded_at) as staging:
-            if broken := _broken_constraints(staging.rows, spec, parents):
+        merged = compare_with_stored(batch, stored, spec, "full").select(*_merged_row(spec, loaded_at))
+        with table.stage(merged, loaded_at) as staging:
+            if broken := _broken_constraints(staging.rows, spec, parents, loaded_at):
                 raise BatchRejected(f"{spec.name} would break {', '.join(broken)}", receipt.source_rows)
             before_publish()
             table.publish(staging)
@@ -77,17 +83,17 @@ def add_audit_columns(table: SnapshotTable, now: datetime) -> list[str]:
     return missing
 
 
-def _changed_row(spec: DimensionSpec, loaded_at: datetime) -> Iterator[Column]:
+def _merged_row(spec: DimensionSpec, loaded_at: datetime) -> Iterator[Column]:
     """A new row takes every column from the batch; an updated one only its mutable columns and ``updated_at``."""
+    is_new, is_changed = F.col("change_kind") == INSERTED, F.col("change_kind") != UNCHANGED
     for name in spec.stored_columns:
-        value = F.lit(loaded_at) if name in (LOADED_AT, UPDATED_AT) else F.col(name)
-        if name not in (*spec.key, *spec.mutable, UPDATED_AT):
-            value = F.when(F.isnull("stored"), value).otherwise(F.col("stored")[name])
-        yield value.alias(name)
+        sent = F.lit(loaded_at) if name in (LOADED_AT, UPDATED_AT) else F.col(name)
+        takes_sent = is_changed if name in (*spec.mutable, UPDATED_AT) else is_new
+        yield F.when(takes_sent, sent).otherwise(F.col(f"stored_row.`{name}`")).alias(name)
 
 
-def _broken_constraints(rows: DataFrame, spec: DimensionSpec, parents: TableSource) -> list[str]:
+def _broken_constraints(rows: DataFrame, spec: DimensionSpec, parents: TableSource, loaded_at: datetime) -> list[str]:
     if not (spec.checks or spec.uniques or spec.foreign_keys):
         return []
-    failures = constraint_failures(rows, spec, parents).where("failing_rows > 0").collect()
-    return [f"{failure.check_name} ({failure.failing_rows} rows)" for failure in failures]
+    checks = constraint_failures(rows, spec, parents, written=F.col(UPDATED_AT) == F.lit(loaded_at)).collect()
+    return [f"{check.check_name} ({check.failing_rows} rows)" for check in checks if check.failing_rows]

@@ -39,5 +39,6 @@ def _orthonormal(columns: DataFrame, rank: int) -> DataFrame:
 
     strengths, directions = np.linalg.eigh(gram)
     whitening = directions / np.sqrt(np.where(strengths > strengths.max() * 1e-12, strengths, np.inf))
-    mixes = (" + ".join(f"factors[{place}] * {weight}d" for place, weight in enumerate(mix)) for mix in whitening.T)
-    return columns.withColumn("factors", F.expr(f"array({', '.join(mixes)})"))
+    mixes = ", ".join("array(" + ", ".join(f"{weight}d" for weight in mix) + ")" for mix in whitening.T)
+    dot_product = "aggregate(zip_with(factors, mix, (a, b) -> a * b), 0d, (a, b) -> a + b)"
+    return columns.withColumn("factors", F.expr(f"transform(array({mixes}), mix -> {dot_product})"))

@@ -8,6 +8,7 @@ from ledgerflow.functions.dates import month_start
 from ledgerflow.operators.keys import first_per_key, last_per_key
 from ledgerflow.operators.validation import all_valid, parse, valid_records, where_parsed
 from ledgerflow.sources.archive import ARCHIVED_FEEDS, Archive
+from ledgerflow.sources.tables import FACT_KEY
 from ledgerflow.specs import LOADED_AT, MONTH
 
 # Later batches win, and within a batch later lines.
@@ -39,7 +40,7 @@ def valid_fact_records(records: DataFrame) -> DataFrame:
 
 def latest_fact_records(records: DataFrame) -> DataFrame:
     """What the fact feeds now say: the last valid record of each table and id."""
-    return last_per_key(valid_fact_records(records), ["fact", "id"], ARRIVAL_ORDER)
+    return last_per_key(valid_fact_records(records), FACT_KEY, ARRIVAL_ORDER)
 
 
 def valid_feed_records(archive: Archive, feed: str) -> DataFrame:
@@ -48,4 +49,4 @@ def valid_feed_records(archive: Archive, feed: str) -> DataFrame:
 
 def first_in_batch(records: DataFrame, *key: str) -> DataFrame:
     """Of the records that share a key within a batch, the one on the lowest line."""
-    return first_per_key(records, ["batch_at", *key], ["line"])
+    return first_per_key(records, [*key, "batch_at"], ["line"])

@@ -31,7 +31,7 @@ def look_up_parents(rows: DataFrame, foreign_keys: Iterable[ForeignKey], parents
     for key in foreign_keys:
         pairs = zip(key.parent_columns, key.columns, strict=True)
         known = parents[key.parent].selectExpr(
-            *(f"`{theirs}` AS `{ours}`" for theirs, ours in pairs), f"true AS `has_{key.name}`"
+            *(f"`{theirs}` AS `{ours}`" for theirs, ours in pairs), f"true AS `_has_{key.name}`"
         )
         rows = rows.join(known, list(key.columns), "left")
     return rows
@@ -39,4 +39,4 @@ def look_up_parents(rows: DataFrame, foreign_keys: Iterable[ForeignKey], parents
 
 def is_orphan(*keys: ForeignKey) -> Column:
     """Whether a row from ``look_up_parents`` lacks its parent under any of these keys. A null key has none."""
-    return F.expr(" OR ".join(f"`has_{key.name}` IS NULL" for key in keys) or "false")
+    return F.expr(" OR ".join(f"`_has_{key.name}` IS NULL" for key in keys) or "false")

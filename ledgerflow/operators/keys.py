@@ -1,6 +1,7 @@
 """Picking, finding and replacing rows by key.
 
 These use aggregates and joins rather than windows, so a key with very many copies doesn't end up in one task.
+Put a key's most varied column first: Spark sorts much faster when the first column decides most comparisons.
 """
 
 from collections.abc import Callable, Sequence

@@ -90,14 +90,12 @@ def batch_verdicts(
     everywhere = [field.column for field in feed.fields if not feed.skips_outside_period(field)]
     inside = in_period(feed, period)
     faulty = ~all_valid(everywhere) | (inside & ~all_valid(feed.headers))
-    tallies = [parsed.select(*batch, inside.alias("inside"), faulty.alias("faulty"))]
+    sound = F.count_if(faulty) == 0
     for check in feed.no_repeats:
-        keys = _keys(parsed, check, feed, period).groupBy(*batch, *check.per, "key").count()
-        tallies.append(keys.where("count > 1").selectExpr(*batch, "true AS faulty"))
-    return union_all(tallies).groupBy(*batch).agg(
-        F.count("inside").alias("source_rows"),
-        F.count_if("inside").alias("period_rows"),
-        (F.count_if("faulty") == 0).alias("sound"),
+        key = (*check.per, F.when(_applies(check, feed, period), _comparable(check)))
+        sound &= F.count_distinct(*key) == F.count_if(_covered(check, feed, period))
+    return parsed.groupBy(*batch).agg(
+        F.count("*").alias("source_rows"), F.count_if(inside).alias("period_rows"), sound.alias("sound")
     )
 
 
@@ -107,27 +105,23 @@ def violations(parsed: DataFrame, feed: Feed, period: Period = ALL_TIME, batch:
     Gives ``line``, ``check_no`` (the check's place in the feed), ``column_name``, ``problem`` ("invalid" or
     "repeated"), the untouched ``raw_value`` and a ``message``. A repeat without ``raw`` shows its parsed value.
     """
-
-    def finding(check: Field | NoRepeat, problem: str) -> list[Column]:
-        return [
-            F.lit(feed.checks.index(check)).alias("check_no"),
-            F.lit(check.column).alias("column_name"),
-            F.lit(problem).alias("problem"),
-            F.expr(f"coalesce(raw.`{check.column}`, string(`{check.column}`)) AS raw_value"),
-        ]
-
-    def judged(field: Field) -> Column:
-        failed = F.isnull(field.column) & _applies(field, feed, period)
-        return F.struct(*finding(field, "invalid"), failed.alias("failed"))
-
-    suspects = F.inline(F.when(~all_valid(feed.headers), F.array(*map(judged, feed.fields))))
-    invalid = parsed.select(*batch, "line", suspects).where("failed").withColumn("text", trimmed(F.col("raw_value")))
-    found = [invalid.withColumn("message", _message(tuple(feed.fields)))]
-    for check in feed.no_repeats:
-        key = [*batch, *check.per, "key"]
-        keyed = _keys(parsed, check, feed, period).select(*key, "line", *finding(check, "repeated"))
-        found.append(later_copies(keyed, key).withColumn("message", F.format_string("repeats line %d", "first_line")))
-    return union_all(found).select(*batch, "line", "check_no", "column_name", "problem", "raw_value", "message")
+    failed = (
+        F.when(F.isnull(field.column) & _applies(field, feed, period), feed.checks.index(field))
+        for field in feed.fields
+    )
+    suspects = F.explode(F.when(~all_valid(feed.headers), F.array(*failed))).alias("check_no")
+    check_no = F.col("check_no")
+    invalid = (
+        parsed.select(*batch, "line", "raw", suspects)
+        .where("check_no IS NOT NULL")
+        .withColumn("column_name", F.lit([check.column for check in feed.checks])[check_no])
+        .withColumn("raw_value", F.array(*(f"raw.`{check.column}`" for check in feed.checks))[check_no])
+        .withColumn("text", trimmed(F.col("raw_value")))
+    )
+    found = [invalid.withColumns({"problem": F.lit("invalid"), "message": _message(tuple(feed.fields))})]
+    found += [_repeats(parsed, check, feed, period, batch) for check in feed.no_repeats]
+    columns = (*batch, "line", "check_no", "column_name", "problem", "raw_value", "message")
+    return union_all(part.select(*columns) for part in found)
 
 
 def first_violations(found: DataFrame, batch: Sequence[str] = ()) -> DataFrame:
@@ -158,15 +152,32 @@ def _by_rule(fields: Iterable[Field], expression: Callable[[Rule], Column]) -> C
     columns = defaultdict(list)
     for field in fields:
         columns[field.rule].append(field.column)
+    if len(columns) == 1:
+        return expression(*columns)
     return F.coalesce(*(F.when(F.col("column_name").isin(names), expression(rule)) for rule, names in columns.items()))
 
 
+def _repeats(parsed: DataFrame, check: NoRepeat, feed: Feed, period: Period, batch: Sequence[str]) -> DataFrame:
+    key = ["key", *check.per, *batch]
+    covered = where_parsed(parsed, _covered(check, feed, period), check.columns).withColumn("key", _comparable(check))
+    keyed = covered.selectExpr(*key, "line", f"coalesce(raw.`{check.column}`, string(`{check.column}`)) AS raw_value")
+    finding = {
+        "check_no": F.lit(feed.checks.index(check)),
+        "column_name": F.lit(check.column),
+        "problem": F.lit("repeated"),
+        "message": F.format_string("repeats line %d", "first_line"),
+    }
+    return later_copies(keyed, key).withColumns(finding)
+
+
 def _applies(check: Field | NoRepeat, feed: Feed, period: Period) -> Column:
     return in_period(feed, period) if feed.skips_outside_period(check) else F.lit(True)
 
 
-def _keys(parsed: DataFrame, check: NoRepeat, feed: Feed, period: Period) -> DataFrame:
-    """The records that a uniqueness check covers, with the value to compare in ``key``."""
-    columns, value = (*check.per, check.column), F.col(check.column)
-    covered = where_parsed(parsed, all_valid(columns) & _applies(check, feed, period), columns)
-    return covered.withColumn("key", caseless_key(value) if check.caseless else value)
+def _covered(check: NoRepeat, feed: Feed, period: Period) -> Column:
+    """Whether a record takes part in a uniqueness check."""
+    return all_valid(check.columns) & _applies(check, feed, period)
+
+
+def _comparable(check: NoRepeat) -> Column:
+    return caseless_key(F.col(check.column)) if check.caseless else F.col(check.column)

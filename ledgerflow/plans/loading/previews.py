@@ -21,7 +21,7 @@ from ledgerflow.operators.keys import merge_rows
 from ledgerflow.operators.validation import batch_verdicts, parse
 from ledgerflow.runtime import for_each_table, materialize, scratch_folder, small_frame, union_all
 from ledgerflow.sources.archive import ARCHIVED_FEEDS, BATCH, Archive
-from ledgerflow.sources.tables import FACT_VALUES, Tables, facts, in_table_shape, with_event_month
+from ledgerflow.sources.tables import FACT_KEY, FACT_VALUES, Tables, facts, in_table_shape, with_event_month
 from ledgerflow.specs import LOADED_AT, MONTH, FactSpec
 from ledgerflow.warehouse.store import Warehouse
 
@@ -65,7 +65,7 @@ def month_publish_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dry-run each fact batch against the stored tables: per month, whether it would be published and why not."""
     tables = Tables(spark, data_dir)
     records = valid_fact_records(Archive(spark, data_dir)["fact_feed"])
-    incoming = materialize(first_in_batch(records, "fact", "id"), "incoming")
+    incoming = materialize(first_in_batch(records, *FACT_KEY), "incoming")
 
     def judge(spec: FactSpec) -> DataFrame:
         sent, stored = in_table_shape(incoming, spec), with_event_month(tables[spec.name], spec)
@@ -80,7 +80,7 @@ def feed_store_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the ids that the feeds' latest records would add, change, confirm or not touch, to size a reload."""
     sent = latest_fact_records(Archive(spark, data_dir)["fact_feed"]).withColumn("sent", F.lit(True))
     stored = facts(Tables(spark, data_dir)).withColumn("sent", F.lit(False))
-    versions = union_all([sent, stored]).groupBy("fact", "id", MONTH, *FACT_VALUES).agg(
+    versions = union_all([sent, stored]).groupBy(*FACT_KEY, MONTH, *FACT_VALUES).agg(
         F.bool_or("sent").alias("is_sent"), F.bool_or(~F.col("sent")).alias("is_stored")
     )
     is_sent, is_stored = F.col("is_sent"), F.col("is_stored")

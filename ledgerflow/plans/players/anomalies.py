@@ -39,7 +39,7 @@ def linked_player_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     Whole amounts coincide too easily and tie nobody. Everyone who shares a withdrawal is linked to the lowest
     player id among them, which connects the same accounts as linking every pair would.
     """
-    fingerprint = ["withdrawal_date", "provider_id", "currency", "amount"]
+    fingerprint = ["amount", "withdrawal_date", "provider_id", "currency"]
     withdrawals = Tables(spark, data_dir)["withdrawals"].where("amount <> floor(amount)")
     shared = withdrawals.groupBy(*fingerprint).agg(F.min("player_id").alias("target"), F.max("player_id").alias("last"))
     links = join_per_key(withdrawals, shared.where("target < last"), fingerprint)

@@ -41,5 +41,5 @@ def csv_contract_scan(spark: SparkSession, data_dir: str, inbox_dir: str | None
     inbox = Inbox.scan(spark, inbox_dir or Archive(spark, data_dir).restore_inbox(FEEDS), FEEDS.values())
     log_refusals(inbox.files)
     cells = inbox.accepted_records().select("*", F.posexplode("header").alias("place", "column_name"))
-    raw_value = F.coalesce(csv_text.unquote(F.get("fields", "place")), F.lit(""))
+    raw_value = F.coalesce(F.get("fields", "place"), F.lit(""))
     return cells.select(*FILE, F.col("line").alias("record_no"), "column_name", raw_value.alias("raw_value"))

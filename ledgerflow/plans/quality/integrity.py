@@ -54,7 +54,7 @@ def orphan_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def moved_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incoming fact records whose id is already stored in another month, which a monthly merge must refuse."""
-    key = ["feed", "id"]
+    key = ["id", "feed"]
     identity = ARCHIVED_FEEDS[BETS.name].fields_named("id", "event_date")
     incoming = valid_records(Archive(spark, data_dir)["fact_feed"], identity)
     stored = facts(Tables(spark, data_dir)).selectExpr("fact AS feed", "id", f"{MONTH} AS stored_month")
@@ -96,7 +96,7 @@ def table_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
         arrivals = records.agg(F.collect_set("batch_at")).scalar()
         stored = tables[spec.name].select(*spec.columns, arrivals.alias("arrivals"))
         per_batch = stored.select(*spec.columns, F.explode("arrivals").alias("batch_at"))
-        merged = merge_rows(per_batch, sent, ["batch_at", "id"]).withColumn("feed", F.lit(spec.name))
+        merged = merge_rows(per_batch, sent, ["id", "batch_at"]).withColumn("feed", F.lit(spec.name))
         return constraint_failures(merged, spec, tables, by=BATCH)
 
     return failures(PROVIDERS, "provider_name").union(failures(GAMES, "game_name"))

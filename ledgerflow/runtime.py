@@ -2,7 +2,7 @@
 
 import tempfile
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial, reduce
 from typing import Any
@@ -60,13 +60,24 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
 
 
+class ActionPool(ThreadPoolExecutor):
+    """Threads for Spark actions. They inherit the caller's job group and scheduler pool."""
+
+    def __init__(self, spark: SparkSession, threads: int):
+        super().__init__(threads)
+        self._spark = spark
+
+    def submit(self, action: Callable, /, *arguments) -> Future:
+        return super().submit(inheritable_thread_target(self._spark)(action), *arguments)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions side by side and return their results in order.
 
     All of them finish before the first error, if any, is raised.
     """
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    with ActionPool(spark, max(len(actions), 1)) as pool:
+        futures = [pool.submit(action) for action in actions]
     return [future.result() for future in futures]
 
 

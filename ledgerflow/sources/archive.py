@@ -91,7 +91,7 @@ class Archive:
         unmarked = lines.where(has_mark).join(starts, ["file_id", "feed"]).withColumn("text", text)
         cleaned = lines.where(~has_mark).unionByName(unmarked.drop("start"))
         # Blocks grow along a file, so that even in a huge one they are neither large nor many.
-        return cleaned.withColumn("block", F.expr("floor(sqrt(greatest(position, 0)) / 8)"))
+        return cleaned.withColumn("block", F.expr("coalesce(floor(sqrt(position) / 8), 0)"))
 
     def restore_inbox(self, feeds: Collection[str]) -> str:
         """Write the given feeds' raw lines back as the files they came from, and return their folder."""

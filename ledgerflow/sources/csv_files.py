@@ -1,12 +1,12 @@
 """Delivered CSV files, each read by its own header. Every value stays text.
 
 A delivery is a UTF-8 file, or a folder of pieces that form one file when read in name order, as ``split``
-or a parallel export leaves them. Lines end in LF or CRLF.
+leaves them: only the first has the header. Lines end in LF or CRLF.
 """
 
 import logging
 import re
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -48,7 +48,7 @@ class Delivery:
         """
         text = F.col("text")
         opening, *later = (_with_blocks(part, self._pieces).where(csv_text.is_filled(text)) for part in self._parts())
-        first_line = opening.select(csv_text.header_names(text)).first()
+        first_line = opening.select(csv_text.split_fields(text)).first()
         if not first_line or sorted(first_line[0]) != sorted(self.feed.headers.values()):
             return None
 
@@ -82,16 +82,16 @@ class Delivery:
         return [_read_text(self._text.sparkSession, first), _read_text(self._text.sparkSession, *others)]
 
 
-def with_line_numbers(records: DataFrame) -> DataFrame:
-    """Number the records from ``lines_as_records`` in ``line``, from 2. They must have been cached since.
+def with_line_numbers(records: DataFrame, file: Sequence[str] = (), first: int = 2) -> DataFrame:
+    """Number each file's one-line records in ``line``. They must have been cached since they got their ``position``.
 
     Positions are consecutive within a block, so it is enough to shift each block by the records before it.
     That takes one row per file split, few enough to order in one task and to broadcast.
     """
-    blocks = records.groupBy("block").agg(F.count("*").alias("records"), F.max("position").alias("last_position"))
-    last_line = F.sum("records").over(Window.orderBy("block")) + 1
-    shifts = F.broadcast(blocks.select("block", (last_line - F.col("last_position")).alias("shift")))
-    return records.join(shifts, "block").withColumn("line", F.col("position") + F.col("shift"))
+    blocks = records.groupBy(*file, "block").agg(F.count("*").alias("records"), F.max("position").alias("last"))
+    last_line = F.sum("records").over(Window.partitionBy(*file).orderBy("block")) + first - 1
+    shifts = F.broadcast(blocks.select(*file, "block", (last_line - F.col("last")).alias("shift")))
+    return records.join(shifts, [*file, "block"]).withColumn("line", F.col("position") + F.col("shift"))
 
 
 @dataclass(frozen=True)
@@ -113,9 +113,7 @@ class Inbox:
         text = _read_text(spark, str(folder))
         paths = text.inputFiles()
         origin = {name: (F.col(name) if paths else F.lit(None)).cast(kind) for name, kind in _FILE_COLUMNS.items()}
-        with _ordered_lines(text.withColumns(origin).where(wanted), paths) as lines:
-            records = csv_text.assemble_records(lines, FILE).select(*FILE, "record_no", "text")
-            records = materialize(records, "csv-records")
+        records = _stored_records(text.withColumns(origin).where(wanted), paths)
 
         # Files come from the listing, because an empty file has no line to be found by.
         found = {(int(match[2]), match[1]) for match in map(_INBOX_FILE.search, paths) if match}
@@ -125,7 +123,7 @@ class Inbox:
         return cls(materialize(files, "csv-files"), records)
 
     def accepted_records(self) -> DataFrame:
-        """The records of the sound files: ``line``, the quoted ``fields`` and their file's ``header``."""
+        """The records of the sound files: ``line``, ``fields`` and their file's ``header``."""
         accepted = self.files.where("refusal IS NULL").drop("refusal")
         return _data_fields(self.records).join(accepted, list(FILE))
 
@@ -167,6 +165,23 @@ def _ordered_lines(text: DataFrame, paths: Collection[str]) -> AbstractContextMa
     return cached(_with_blocks(text, paths).withColumn("position", F.monotonically_increasing_id()))
 
 
+def _stored_records(text: DataFrame, paths: Collection[str]) -> DataFrame:
+    """The numbered records of many files, in scratch space. Only files with line breaks in quotes are shuffled."""
+
+    def stored(records: DataFrame) -> DataFrame:
+        return materialize(records.select(*FILE, "record_no", "text"), "csv-records")
+
+    with _ordered_lines(text.where(csv_text.is_filled(F.col("text"))), paths) as lines:
+        file_ids = lines.where(csv_text.flips_quoting(F.col("text"))).agg(F.collect_set("file_id")).first()[0]
+        spans_lines = F.col("file_id").isin(file_ids)
+        numbered = with_line_numbers(lines.where(~spans_lines), FILE, first=1)
+        records = stored(numbered.withColumnRenamed("line", "record_no"))
+    if file_ids:
+        with _ordered_lines(text.where(spans_lines), paths) as lines:
+            records = records.union(stored(csv_text.assemble_records(lines, FILE)))
+    return records
+
+
 def _data_fields(records: DataFrame) -> DataFrame:
     data = records.where("record_no > 1").withColumnRenamed("record_no", "line")
     return data.withColumn("fields", csv_text.split_fields(F.col("text"))).drop("text")

@@ -33,19 +33,15 @@ def flips_quoting(line: Column) -> Column:
 
 
 def split_fields(record: Column) -> Column:
-    """A record's fields, still in their quotes."""
-    text = F.rtrim(record, F.lit("\r"))
-    quoted = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD_AND_COMMA))
-    return F.when(record.contains(QUOTE), quoted).otherwise(F.split(text, ","))
-
+    """A record's fields, without their quoting."""
 
-def unquote(field: Column) -> Column:
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit(QUOTE * 2), F.lit(QUOTE))
-    return F.when(field.startswith(QUOTE) & field.endswith(QUOTE), inner).otherwise(field)
+    def unquote(field: Column) -> Column:
+        inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit(QUOTE * 2), F.lit(QUOTE))
+        return F.when(field.startswith(QUOTE) & field.endswith(QUOTE), inner).otherwise(field)
 
-
-def header_names(record: Column) -> Column:
-    return F.transform(split_fields(record), unquote)
+    text = F.rtrim(record, F.lit("\r"))
+    quoted = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD_AND_COMMA))
+    return F.when(record.contains(QUOTE), F.transform(quoted, unquote)).otherwise(F.split(text, ","))
 
 
 def format_record(fields: Iterable[Column]) -> Column:
@@ -64,9 +60,8 @@ def bind_by_name(records: DataFrame, header: Column, headers: Mapping[str, Colum
     A field that a short record lacks is empty.
     """
     places = {column: F.array_position(header, name).cast("int") - 1 for column, name in headers.items()}
-    picked = records.withColumns({column: F.get("fields", place) for column, place in places.items()})
-    plain = {column: F.coalesce(unquote(F.col(column)), F.lit("")) for column in headers}
-    return picked.withColumns(plain).drop("fields")
+    texts = {column: F.coalesce(F.get("fields", place), F.lit("")) for column, place in places.items()}
+    return records.withColumns(texts).drop("fields")
 
 
 def assemble_records(lines: DataFrame, file: Sequence[str] = ()) -> DataFrame:
@@ -80,7 +75,7 @@ def assemble_records(lines: DataFrame, file: Sequence[str] = ()) -> DataFrame:
     blocks = _block_entries(marked, file)
     spans_lines = F.col("flips") | F.col("continues")
 
-    one_liners = _number_lines(marked, blocks, file).where(F.col("filled") & ~spans_lines)
+    one_liners = _number_lines(marked, blocks.where("NOT runaway"), file).where(F.col("filled") & ~spans_lines)
     ends = [F.col("position").alias(name) for name in ("first_position", "last_position")]
 
     pieces = _number_lines(marked, blocks.where("starts_quoted OR block_flips > 0"), file).where(spans_lines)
@@ -106,7 +101,7 @@ def describe_files(records: DataFrame, file: Sequence[str] = ()) -> DataFrame:
         F.first(F.when(F.col("record_no") == 1, F.col("text")), ignorenulls=True).alias("header"),
     )
     files = widths.groupBy(*file).agg(
-        header_names(F.max("header")).alias("header"),
+        split_fields(F.max("header")).alias("header"),
         (F.sum("records") > 1).alias("has_data"),
         F.min(F.when(F.col("width").isNull(), F.col("first_no"))).alias("first_unclosed"),
         F.collect_list(F.struct("width", "first_no")).alias("widths"),
@@ -127,7 +122,7 @@ def describe_headers(lines: DataFrame, file: Sequence[str]) -> DataFrame:
         (F.count_if(filled) > 1).alias("has_data"),
     )
     openings = materialize(openings.withColumn("goes_on", flips_quoting(F.col("opening"))), "csv-openings")
-    parts = [openings.where("goes_on IS NOT TRUE").withColumn("header", header_names(F.col("opening")))]
+    parts = [openings.where("goes_on IS NOT TRUE").withColumn("header", split_fields(F.col("opening")))]
     if not (unfinished := openings.where("goes_on")).isEmpty():
         parts.append(describe_files(assemble_records(lines.join(unfinished, list(file), "left_semi"), file), file))
     return union_all(part.select(*file, "header", "has_data") for part in parts)

@@ -1,7 +1,12 @@
 """Folder operations on whichever file system Spark uses for a path."""
 
+from datetime import date, datetime
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
+from ledgerflow.functions.dates import run_label
+
 
 class Folder:
     """A path on a Hadoop file system: local, HDFS or cloud storage."""
@@ -40,10 +45,6 @@ class Folder:
         if target.exists() or not self._files.rename(self._path, target._path):
             raise FileExistsError(f"cannot move {self.path} to {target.path}")
 
-    def remove(self) -> None:
-        """Delete the folder. Only for staging folders that the running load has made itself."""
-        self._files.delete(self._path, True)
-
     def add_file(self, name: str, text: str) -> None:
         """Add a small text file, which appears whole or not at all."""
         draft = self / f"_{name}.draft"
@@ -61,3 +62,20 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+
+class StagingFolder(Folder):
+    """A subfolder that a run makes for itself, and the only kind of path that this library deletes.
+
+    It is named after ``run``, the run's load time, or at random. If a run is killed, its retry thus takes over and
+    clears the folder that it left, and no run touches another's.
+    """
+
+    def __init__(self, table: Folder, run: datetime | None):
+        super().__init__(table.spark, f"{table.path}/staging-{run_label(run) if run else uuid4().hex}")
+
+    def discard(self) -> None:
+        self._files.delete(self._path, True)
+
+    def discard_month(self, column: str, month: date) -> None:
+        self._files.delete((self / f"{column}={month.isoformat()}")._path, True)

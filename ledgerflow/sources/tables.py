@@ -15,7 +15,9 @@ from ledgerflow.specs import MONTH, FactSpec, TableSpec, ddl
 
 # The columns of a fact row in the shape that all three fact tables share.
 FACT_ROW = ("fact", "id", "player_id", "event_date", "provider_id", "game_id", "amount", "currency", "loaded_at")
-# Those of them in which two versions of an id can differ.
+# Each table numbers its own ids.
+FACT_KEY = ["id", "fact"]
+# The columns in which two versions of an id can differ.
 FACT_VALUES = ("player_id", "event_date", "provider_id", "amount", "currency", "game_id")
 
 

@@ -1,7 +1,7 @@
 """Parquet tables that change all or nothing.
 
 Rows are written to a staging folder, checked there, and published by renaming that folder to the next
-``version=N``. Published files are never changed or removed, so a crash can't lose them, and a reader or a
+``table_version=N``. Published files are never changed or removed, so a crash can't lose them, and a reader or a
 retried task keeps seeing the version it started with. A table has one writer at a time, and its file system
 must rename folders atomically.
 """
@@ -11,22 +11,20 @@ from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, datetime
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from ledgerflow.errors import TableError
-from ledgerflow.functions.dates import run_label
 from ledgerflow.runtime import small_frame
-from ledgerflow.sources.folders import Folder
-from ledgerflow.specs import MONTH, Columns, ddl
+from ledgerflow.sources.folders import Folder, StagingFolder
+from ledgerflow.specs import MONTH, VERSION, Columns, ddl
 
 
 @dataclass(frozen=True)
 class Staging:
     """Written but unpublished rows, and the version that they would become."""
 
-    folder: Folder
+    folder: StagingFolder
     rows: DataFrame
     version: int
 
@@ -38,7 +36,7 @@ class _VersionedTable(ABC):
         self.columns = columns
 
     def versions(self) -> list[int]:
-        return sorted(map(int, self.folder.partition_values("version")))
+        return sorted(map(int, self.folder.partition_values(VERSION)))
 
     def exists(self) -> bool:
         return bool(self.versions())
@@ -50,22 +48,21 @@ class _VersionedTable(ABC):
     def stage(self, rows: DataFrame, run: datetime | None = None) -> Iterator[Staging]:
         """Write ``rows`` where readers can't see them, and drop them again unless the block publishes them.
 
-        The folder is named after ``run``, the load's time. If a run is killed, its retry takes over and
-        clears the folder that it left; no run touches another's.
+        ``run`` is the load time of the run that stages them, so that its retry can clear what a crash left.
         """
         version = max(self.versions(), default=0) + 1
-        folder = self.folder / f"staging-{run_label(run) if run else uuid4().hex}"
+        folder = StagingFolder(self.folder, run)
         try:
             writer = self._writer(rows.select(*self.columns))
             writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder.path)
             yield Staging(folder, self._scan(folder, [folder.path]), version)
         except Exception:
-            folder.remove()
+            folder.discard()
             raise
-        folder.remove()
+        folder.discard()
 
     def _version_folder(self, version: int) -> Folder:
-        return self.folder / f"version={version}"
+        return self.folder / f"{VERSION}={version}"
 
     def _commit(self, staging: Staging) -> None:
         try:
@@ -152,7 +149,7 @@ class MonthlyTable(_VersionedTable):
         staged = set(self._months_in(staging.folder))
         replaced = staged | set(self.partitions()) if months is None else set(months)
         for month in staged - replaced:
-            (staging.folder / f"{self.month_column}={month}").remove()
+            staging.folder.discard_month(self.month_column, month)
         for month in replaced - staged:
             (staging.folder / f"{self.month_column}={month}").create()
         self._commit(staging)
@@ -175,7 +172,7 @@ class MonthlyTable(_VersionedTable):
             if version not in self._months_by_version:
                 self._months_by_version[version] = self._months_in(self._version_folder(version))
             for month in self._months_by_version[version]:
-                yield month, f"{self.folder.path}/version={version}/{self.month_column}={month}"
+                yield month, f"{self.folder.path}/{VERSION}={version}/{self.month_column}={month}"
 
     def _months_in(self, version: Folder) -> list[date]:
         prefix = f"{self.month_column}="

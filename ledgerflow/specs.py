@@ -1,6 +1,6 @@
 """Declarations of tables and feeds. Every loader and check works from these alone."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, replace
 
 from ledgerflow.functions.rules import Rule
@@ -8,6 +8,11 @@ from ledgerflow.functions.rules import Rule
 MONTH = "event_month"
 LOADED_AT = "loaded_at"
 UPDATED_AT = "updated_at"
+VERSION = "table_version"
+
+# Columns that the loaders add to a table's rows, and that the readers add to a feed's records.
+_ADDED_TO_ROWS = {MONTH, LOADED_AT, VERSION, "stored_row", "in_batch", "change_kind", "changed_columns"}
+_ADDED_TO_RECORDS = {"line", "raw", "block", "position", "fields", "misread"}
 
 # Column names and their Spark SQL types, in table order.
 Columns = Mapping[str, str]
@@ -60,7 +65,8 @@ class DimensionSpec:
     foreign_keys: tuple[ForeignKey, ...] = ()
 
     def __post_init__(self):
-        _require_declared(self, (*self.key, *self.mutable))
+        used = (*self.key, *self.mutable, *_pointing_columns(self))
+        _check_names(self.name, self.columns, used, {*_ADDED_TO_ROWS, UPDATED_AT})
         if not self.key or set(self.key) & set(self.mutable):
             raise ValueError(f"{self.name} needs a key, and no key column can be mutable")
 
@@ -83,7 +89,8 @@ class FactSpec:
     def __post_init__(self):
         if not self.sort_key:
             object.__setattr__(self, "sort_key", (self.date_column, self.id_column))
-        _require_declared(self, (self.id_column, self.date_column, *self.sort_key))
+        used = (self.id_column, self.date_column, *self.sort_key, *_pointing_columns(self))
+        _check_names(self.name, self.columns, used, _ADDED_TO_ROWS)
         if self.columns[self.date_column].lower() != "date":
             raise ValueError(f"{self.name}.{self.date_column} must be declared as a date")
 
@@ -116,6 +123,10 @@ class NoRepeat:
     per: tuple[str, ...] = ()
     caseless: bool = False
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        return (*self.per, self.column)
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -130,6 +141,10 @@ class Feed:
     checks: tuple[Field | NoRepeat, ...]
     period_column: str | None = None
 
+    def __post_init__(self):
+        used = [column for check in self.no_repeats for column in check.columns]
+        _check_names(self.name, self.headers, filter(None, [*used, self.period_column]), _ADDED_TO_RECORDS)
+
     @property
     def fields(self) -> list[Field]:
         return [check for check in self.checks if isinstance(check, Field)]
@@ -156,7 +171,7 @@ class Feed:
 
         def rename(check: Field | NoRepeat) -> Field | NoRepeat:
             if isinstance(check, NoRepeat):
-                column, *per = (new if name == old else name for name in (check.column, *check.per))
+                *per, column = (new if name == old else name for name in check.columns)
                 return replace(check, column=column, per=tuple(per))
             return replace(check, column=new, header=check.header or old) if check.column == old else check
 
@@ -164,7 +179,12 @@ class Feed:
         return replace(self, checks=tuple(map(rename, self.checks)), period_column=period_column)
 
 
-def _require_declared(spec: TableSpec, names: Iterable[str]) -> None:
-    pointing = (column for key in spec.foreign_keys for column in key.columns)
-    if unknown := sorted({*names, *pointing} - set(spec.columns)):
-        raise ValueError(f"{spec.name} doesn't declare {', '.join(unknown)}")
+def _pointing_columns(spec: TableSpec) -> list[str]:
+    return [column for key in spec.foreign_keys for column in key.columns]
+
+
+def _check_names(table: str, declared: Collection[str], used: Iterable[str], reserved: set[str]) -> None:
+    if unknown := sorted(set(used).difference(declared)):
+        raise ValueError(f"{table} doesn't declare {', '.join(unknown)}")
+    if taken := sorted(reserved.intersection(declared)):
+        raise ValueError(f"{table} can't have a column named {', '.join(taken)}, which loading adds itself")

@@ -4,6 +4,8 @@ Each table remembers the batch and line that its rows came from. The latest reco
 arrival order, and handling an increment a second time changes nothing.
 """
 
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 from dataclasses import replace
 from functools import partial
 
@@ -46,7 +48,7 @@ class LiveFacts:
         quarantine = Quarantine(spark, f"{self.folder}/quarantine", records.schema)
 
         def merge(increment: DataFrame, _: int) -> None:
-            with cached(parse_fact_records(_keeping_raw(increment))) as parsed:
+            with _parsed_once(increment, parse_fact_records) as parsed:
                 merges = (partial(self._merge, spec, parsed) for spec in self.tables.specs.values())
                 concurrently(spark, partial(_set_aside, parsed, quarantine), *merges)
 
@@ -74,11 +76,9 @@ class LivePlayers:
         """Give each player the values of their latest valid record, and quarantine invalid records."""
         spark = self.table.spark
         quarantine = Quarantine(spark, f"{self.folder}/quarantine", records.schema)
-        feed = FEEDS[PLAYERS.name]
 
         def upsert(increment: DataFrame, _: int) -> None:
-            typed = parse(_keeping_raw(increment), feed.fields)
-            with cached(typed.withColumn("valid", all_valid(feed.headers))) as parsed:
+            with _parsed_once(increment, _parse_player_records) as parsed:
                 concurrently(spark, partial(_set_aside, parsed, quarantine), partial(self._upsert, parsed))
 
         return start(records, upsert, f"{self.folder}/checkpoint", every=every)
@@ -115,8 +115,15 @@ def _without_origin(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit(None).cast(data_type) for name, data_type in _ORIGIN.items()})
 
 
-def _keeping_raw(records: DataFrame) -> DataFrame:
-    return records.withColumn("raw", F.struct(*records.columns))
+def _parse_player_records(records: DataFrame) -> DataFrame:
+    feed = FEEDS[PLAYERS.name]
+    return parse(records, feed.fields).withColumn("valid", all_valid(feed.headers))
+
+
+def _parsed_once(records: DataFrame, parser: Callable[[DataFrame], DataFrame]) -> AbstractContextManager[DataFrame]:
+    """Parse an increment and cache it for the length of a block. Records that aren't ``valid`` keep their ``raw``."""
+    parsed = parser(records.withColumn("raw", F.struct(*records.columns)))
+    return cached(parsed.withColumn("raw", F.when(~F.col("valid"), F.col("raw"))))
 
 
 def _set_aside(parsed: DataFrame, quarantine: Quarantine) -> None:

@@ -2,17 +2,17 @@
 
 import logging
 from collections.abc import Iterator, Mapping
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future
 from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from ledgerflow.errors import BatchRejected
 from ledgerflow.functions.periods import ALL_TIME, Period
 from ledgerflow.operators import validation
 from ledgerflow.operators.facts import MonthRefused
+from ledgerflow.runtime import ActionPool
 from ledgerflow.sources.csv_files import Delivery, with_line_numbers
 from ledgerflow.specs import Feed
 from ledgerflow.warehouse.store import Receipt, Warehouse
@@ -46,7 +46,6 @@ def load_backlog(
     batch is logged and doesn't stop the later ones.
     """
 
-    @inheritable_thread_target(warehouse.spark)
     def load(loaded_at: datetime, earlier: list[Future]) -> LoadResult:
         try:
             with batches[loaded_at] as batch:
@@ -63,7 +62,7 @@ def load_backlog(
         return receipt
 
     loads = {}
-    with ThreadPoolExecutor(_BATCHES_IN_FLIGHT) as pool:
+    with ActionPool(warehouse.spark, _BATCHES_IN_FLIGHT) as pool:
         for loaded_at in sorted(batches):
             loads[loaded_at] = pool.submit(load, loaded_at, list(loads.values()))
     return {loaded_at: future.result() for loaded_at, future in loads.items()}

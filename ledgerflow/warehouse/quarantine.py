@@ -12,7 +12,7 @@ from ledgerflow.operators.facts import apply_changes
 from ledgerflow.operators.feed_records import first_in_batch, parse_fact_records, valid_fact_records
 from ledgerflow.operators.joins import is_orphan, look_up_parents
 from ledgerflow.runtime import concurrently, materialize, union_all
-from ledgerflow.sources.tables import TableSource, facts, in_table_shape
+from ledgerflow.sources.tables import FACT_KEY, TableSource, facts, in_table_shape
 from ledgerflow.sources.versioned import MonthlyTable
 from ledgerflow.specs import MONTH
 from ledgerflow.warehouse.store import Warehouse
@@ -41,7 +41,7 @@ def load_with_quarantine(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     Only the months with a published record are replaced. Running it again doubles nothing.
     """
     judged = materialize(_judge_first_copies(records, warehouse), "judged-records")
-    place = ["feed", "batch_at", "line"]
+    place = ["line", "batch_at", "feed"]
     verdicts = judged.withColumnRenamed("fact", "feed").select(*place, "id", "outcome")
     is_sound = F.col("outcome").isin(SUPERSEDED, PUBLISHED)
 
@@ -59,14 +59,13 @@ def load_with_quarantine(warehouse: Warehouse, records: DataFrame) -> DataFrame:
         for spec in FACTS
     ]
     concurrently(warehouse.spark, partial(quarantine.update, updates), *merges)
-    return verdicts.where(is_sound).union(held.select(*(F.col("raw")[name] for name in place), "id", "outcome"))
+    return held.select("raw.feed", "raw.batch_at", "raw.line", "id", "outcome").unionByName(verdicts.where(is_sound))
 
 
 def _judge_first_copies(records: DataFrame, tables: TableSource) -> DataFrame:
     """Give an outcome to each batch's first valid record of an id. An id has at most one per batch."""
-    key = ["fact", "id"]
-    stored = facts(tables).groupBy(*key).agg(F.min(MONTH).alias("earliest"), F.max(MONTH).alias("latest"))
-    firsts = first_in_batch(valid_fact_records(records), *key).join(stored, key, "left")
+    stored = facts(tables).groupBy(*FACT_KEY).agg(F.min(MONTH).alias("earliest"), F.max(MONTH).alias("latest"))
+    firsts = first_in_batch(valid_fact_records(records), *FACT_KEY).join(stored, FACT_KEY, "left")
 
     # The bets table has all four foreign keys, and only bets have a game.
     checked = look_up_parents(firsts.withColumn(BETS.date_column, F.col("event_date")), BETS.foreign_keys, tables)
@@ -75,6 +74,6 @@ def _judge_first_copies(records: DataFrame, tables: TableSource) -> DataFrame:
     moved = (F.col("earliest") != F.col(MONTH)) | (F.col("latest") != F.col(MONTH))
 
     fault = F.when(moved, MOVED_ID).when(orphan, ORPHAN)
-    last_sound = F.max(F.when(fault.isNull(), F.col("batch_at"))).over(Window.partitionBy(*key))
+    last_sound = F.max(F.when(fault.isNull(), F.col("batch_at"))).over(Window.partitionBy(*FACT_KEY))
     outcome = F.coalesce(fault, F.when(F.col("batch_at") < last_sound, SUPERSEDED).otherwise(PUBLISHED))
     return checked.select(*firsts.columns, outcome.alias("outcome")).drop("earliest", "latest")

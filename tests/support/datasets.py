@@ -99,6 +99,8 @@ class _OddTables:
             **{spec.name: self.stored_facts(spec.date_column) for spec in FACTS},
             "csv_lines": [line for file_id in range(1, 41) for line in self.csv_file(file_id)],
         }
+        for rate, unusable in zip(tables["exchange_rates"], ("0", "-1.5")):
+            rate["rate_to_usd"] = unusable
         for at in self.ARRIVALS:
             for table, records in self.delivery(at):
                 tables.setdefault(table, []).extend(records)

@@ -49,7 +49,7 @@ def test_only_new_and_changed_rows_are_written(warehouse):
 def test_loading_a_batch_again_publishes_nothing(warehouse):
     load(warehouse, MONDAY, (1, "north", 1), (2, "south", 1))
     assert load(warehouse, TUESDAY, (1, "north", 1), (2, "south", 1)) == (0, 0, 2)
-    assert warehouse.table("shops").folder.names() == ["version=1"]
+    assert warehouse.table("shops").folder.names() == ["table_version=1"]
 
 
 def test_two_rows_may_swap_a_unique_value(warehouse):
@@ -72,7 +72,13 @@ def test_a_bad_batch_changes_nothing(warehouse, rows, reason):
     load(warehouse, MONDAY, (1, "north", 1))
     with pytest.raises(BatchRejected, match=reason):
         load(warehouse, TUESDAY, *rows)
-    assert warehouse.table("shops").folder.names() == ["version=1"]
+    assert warehouse.table("shops").folder.names() == ["table_version=1"]
+
+
+def test_a_faulty_imported_row_does_not_block_later_loads(spark, warehouse):
+    imported = small_frame(spark, [(-1, "north", 99, MONDAY, MONDAY)], ddl(SHOPS.stored_columns))
+    warehouse.import_tables({"shops": imported})
+    assert load(warehouse, TUESDAY, (2, "south", 1)) == (1, 0, 0)
 
 
 def test_a_batch_with_other_columns_is_refused(spark, warehouse):
@@ -98,5 +104,7 @@ def test_a_load_first_adds_the_audit_columns_of_an_older_table(spark, warehouse,
 def test_declarations_are_checked():
     with pytest.raises(ValueError, match="doesn't declare name"):
         DimensionSpec("shops", {"id": "bigint"}, key=("id",), mutable=("name",))
+    with pytest.raises(ValueError, match="column named updated_at"):
+        DimensionSpec("shops", {"id": "bigint", "updated_at": "date"}, key=("id",), mutable=())
     with pytest.raises(ValueError, match="no key column can be mutable"):
         DimensionSpec("shops", {"id": "bigint"}, key=("id",), mutable=("id",))

@@ -64,7 +64,7 @@ def test_months_before_the_first_failure_are_published(warehouse):
         load(warehouse, (1, JANUARY, 1), (2, FEBRUARY, UNKNOWN_SHOP), (3, MARCH, 1))
     assert refusal.value.receipt == FactReceipt("sales", TUESDAY, 3, 1, (JANUARY,), FEBRUARY, JANUARY, MARCH)
     assert stored(warehouse) == [(1, JANUARY, 1, TUESDAY)]
-    assert warehouse.table("sales").folder.names() == ["version=1"]
+    assert warehouse.table("sales").folder.names() == ["table_version=1"]
 
 
 def test_an_id_that_tries_to_move_stays_in_its_published_month(warehouse):

@@ -36,7 +36,7 @@ def test_a_reader_keeps_its_version_while_the_table_moves_on(spark, snapshots, t
     earlier = snapshots.read()
     snapshots.replace(earlier.select((F.col("id") + 10).alias("id")))
     assert (ids(earlier), ids(snapshots.read())) == ([0, 1], [10, 11])
-    assert snapshots.superseded_paths() == [f"{tmp_path}/version=1"]
+    assert snapshots.superseded_paths() == [f"{tmp_path}/table_version=1"]
 
 
 def test_unpublished_rows_are_invisible_and_leave_nothing_behind(spark, snapshots):
@@ -45,7 +45,7 @@ def test_unpublished_rows_are_invisible_and_leave_nothing_behind(spark, snapshot
         assert (staging.rows.count(), ids(snapshots.read())) == (5, [0])
     with pytest.raises(ZeroDivisionError), snapshots.stage(spark.range(5)):
         raise ZeroDivisionError
-    assert snapshots.folder.names() == ["version=1"]
+    assert snapshots.folder.names() == ["table_version=1"]
 
 
 def test_a_second_writer_is_noticed(spark, snapshots):
@@ -62,7 +62,8 @@ def test_only_the_named_months_are_replaced(spark, monthly, tmp_path):
     assert ids(monthly.read()) == [3, 4]
     assert ids(monthly.read([FEBRUARY])) == ids(monthly.read([date(2030, 1, 1)])) == []
     assert monthly.partitions()[MARCH] == untouched
-    assert monthly.superseded_paths() == [f"{tmp_path}/version=1/event_month={month}" for month in (JANUARY, FEBRUARY)]
+    replaced = [f"{tmp_path}/table_version=1/event_month={month}" for month in (JANUARY, FEBRUARY)]
+    assert monthly.superseded_paths() == replaced
 
 
 def test_replacing_the_whole_table_drops_vanished_months(spark, monthly):
