@@ -14,7 +14,7 @@ from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 from ledgerflow.catalog import FEEDS
-from ledgerflow.errors import LedgerError
+from ledgerflow.errors import LedgerError, TableError
 from ledgerflow.functions.dates import load_time
 from ledgerflow.functions.periods import Period
 from ledgerflow.jobs import JOBS
@@ -87,6 +87,12 @@ def _migrate(spark: SparkSession, options: argparse.Namespace):
     return {"added_columns": upkeep.migrate_dimensions(warehouse), "facts": upkeep.migrate_facts(warehouse)}
 
 
+def _audit(spark: SparkSession, options: argparse.Namespace):
+    """Check that every stored fact lies in its event month's partition."""
+    if misfiled := upkeep.audit_layout(Warehouse(spark, options.warehouse)).where("misfiled_rows > 0").collect():
+        raise TableError("misfiled rows in " + ", ".join(f"{row.fact} {row.partition_month}" for row in misfiled))
+
+
 def _superseded(spark: SparkSession, options: argparse.Namespace):
     """List the folders of old table versions, which are safe to expire once no reader uses them."""
     return upkeep.superseded_paths(Warehouse(spark, options.warehouse))
@@ -140,6 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_summary, warehouse)
     add(_report, warehouse, period).add_argument("--output", required=True, help="the report's folder")
     add(_migrate, warehouse)
+    add(_audit, warehouse)
     add(_superseded, warehouse)
 
     job = add(_job, period)

@@ -133,9 +133,7 @@ def merge_batch(
     source_rows = sum(month.incoming_rows for month in verdicts)
     published_rows = sum(expected[month] for month in months)
     failed_month = min(failures, default=None)
-    receipt = FactReceipt(
-        spec.name, loaded_at, source_rows, published_rows, tuple(months), failed_month, *reach.dates
-    )
+    receipt = FactReceipt(spec.name, loaded_at, source_rows, published_rows, tuple(months), failed_month, *reach.dates)
     if failed_month:
         raise MonthRefused(failures[failed_month], receipt)
     return receipt
@@ -147,12 +145,10 @@ def affected_months(stored: DataFrame, incoming: DataFrame, key: Sequence[str],
     return sorted(replaced.select(month).union(incoming.select(month)).agg(F.collect_set(month)).first()[0])
 
 
-def replace_by_key(table: MonthlyTable, incoming: DataFrame, key: Sequence[str]) -> list[date]:
-    """Let each incoming row replace the stored rows of its key, in any month, and return the changed months."""
-    months = affected_months(table.read(), incoming, key, table.month_column)
-    if months:
+def replace_by_key(table: MonthlyTable, incoming: DataFrame, key: Sequence[str]) -> None:
+    """Let each incoming row replace the stored rows of its key, in any month."""
+    if months := affected_months(table.read(), incoming, key, table.month_column):
         table.replace(merge_rows(table.read(months), incoming, key), months)
-    return months
 
 
 def apply_changes(table: MonthlyTable, changes: DataFrame, key: Sequence[str], keep: Column) -> None:

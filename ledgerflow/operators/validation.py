@@ -79,9 +79,7 @@ def in_period(feed: Feed, period: Period) -> Column:
     return F.coalesce(period.contains(feed.period_column), F.lit(False))
 
 
-def batch_verdicts(
-    parsed: DataFrame, feed: Feed, period: Period = ALL_TIME, batch: Sequence[str] = ()
-) -> DataFrame:
+def batch_verdicts(parsed: DataFrame, feed: Feed, period: Period = ALL_TIME, batch: Sequence[str] = ()) -> DataFrame:
     """Per batch, its ``source_rows``, its ``period_rows`` and whether it is ``sound``.
 
     A batch is sound exactly when ``violations`` finds nothing in it, but this needs neither the raw text

@@ -1,11 +1,13 @@
 """The session and the data folders that tests run on."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from ledgerflow.jobs import JOBS
 from tests.support.datasets import odd_tables, write_tables
 
 
@@ -55,6 +57,27 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def job_runs(request, spark):
+    """Start every job that the module's selected tests want a ``result`` of, a few at a time."""
+
+    def run(job: str, folder: str):
+        return JOBS[job](spark.newSession(), folder).toArrow()
+
+    tests = [test for test in request.session.items if test.module is request.module and "result" in test.fixturenames]
+    parameters = [test.callspec.params for test in tests]
+    wanted = [(given["job"], request.getfixturevalue(given["data_dir"])) for given in parameters]
+    with ThreadPoolExecutor(4) as pool:
+        yield {job_and_folder: pool.submit(run, *job_and_folder) for job_and_folder in wanted}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(job_runs, job, data_dir):
+    """The rows that the test's ``job`` gives on its data folder."""
+    return job_runs[job, data_dir].result()
+
+
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings until the test ends."""

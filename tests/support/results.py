@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 
 
 def as_dicts(result: DataFrame | pa.Table) -> list[dict]:
-    table = result if isinstance(result, pa.Table) else result.toArrow()
-    return [{name: _plain(value) for name, value in row.items()} for row in table.to_pylist()]
+    return [{name: _plain(value) for name, value in row.items()} for row in _as_table(result).to_pylist()]
 
 
 def as_tuples(result: DataFrame | pa.Table) -> list[tuple]:
@@ -37,8 +36,8 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
-    actual, expected = result.toArrow(), run_sql(data_dir, statement)
+def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str, statement: str) -> None:
+    actual, expected = _as_table(result), run_sql(data_dir, statement)
     assert _columns(actual) == _columns(expected)
     surplus, missing = bag(actual) - bag(expected), bag(expected) - bag(actual)
     assert not surplus and not missing, f"surplus {list(surplus)[:3]}, missing {list(missing)[:3]}"
@@ -50,6 +49,10 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def _as_table(result: DataFrame | pa.Table) -> pa.Table:
+    return result if isinstance(result, pa.Table) else result.toArrow()
+
+
 def _plain(value):
     return value.astimezone(UTC) if isinstance(value, datetime) and value.tzinfo else value
 

@@ -9,9 +9,9 @@ import pytest
 
 from ledgerflow.catalog import FEEDS
 from ledgerflow.errors import BatchRejected
-from ledgerflow.runtime import small_frame
+from ledgerflow.runtime import cached, small_frame
 from ledgerflow.sources import archive, csv_text
-from ledgerflow.sources.csv_files import Delivery, Inbox
+from ledgerflow.sources.csv_files import Delivery, Inbox, with_line_numbers
 from ledgerflow.warehouse.loads import accepted_file
 from tests.support.results import bag
 
@@ -111,6 +111,19 @@ def test_first_error_is_numbered_across_splits(spark, tmp_path, settings, in_pie
         deliver("broken", [*ids[:200], 77, *ids[200:], "bad"])
 
 
+def test_line_numbers_survive_the_loss_of_cached_blocks(spark, tmp_path, settings):
+    path = write(tmp_path / "feed.csv", "id,provider_name\n" + "".join(f"{n},Name {n}\n" for n in range(2, 200)))
+    settings({"spark.sql.files.maxPartitionBytes": "300"})
+    with cached(Delivery(spark, path, PROVIDERS).lines_as_records()) as records:
+        records.count()
+        # What a lost executor leaves: no blocks, and a cluster on which the file would be split differently.
+        context = spark.sparkContext._jsc
+        for rdd_id in context.getPersistentRDDs():
+            context.sc().env().blockManager().master().removeRdd(rdd_id, True)
+        settings({"spark.sql.files.maxPartitionBytes": "700"})
+        assert bag(with_line_numbers(records).select("line", "id")) == bag((n, str(n)) for n in range(2, 200))
+
+
 def test_a_runaway_quote_is_refused_rather_than_gathered(spark, monkeypatch):
     monkeypatch.setattr(csv_text, "MAX_QUOTED_BYTES", 50)
     texts = ["a,b", '1,"opens', *["filler filler"] * 20, 'closes"', '2,"short', "x", 'one"']

@@ -12,21 +12,21 @@ STATED_JOBS = [name for name in JOBS if name in STATEMENTS]
 NEED_ACTIVITY = ["summary_rebuild", "report_export"]
 
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, STATEMENTS[name])
+@pytest.mark.parametrize("job", STATED_JOBS)
+def test_job_matches_its_sql(job, data_dir, result):
+    assert_matches_sql(result, data_dir, STATEMENTS[job])
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name not in NEED_ACTIVITY])
-def test_job_copes_with_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    if name in STATEMENTS:
-        assert_matches_sql(result, empty_dir, STATEMENTS[name])
+@pytest.mark.parametrize("data_dir", ["empty_dir"], indirect=True)
+@pytest.mark.parametrize("job", [name for name in JOBS if name not in NEED_ACTIVITY])
+def test_job_copes_with_empty_tables(job, data_dir, result):
+    if job in STATEMENTS:
+        assert_matches_sql(result, data_dir, STATEMENTS[job])
     else:
-        assert len(result.collect()) == (84 if name == "daily_volume_forecast" else 0)
+        assert len(result) == (84 if job == "daily_volume_forecast" else 0)
 
 
-@pytest.mark.parametrize("name", NEED_ACTIVITY)
-def test_empty_summary_is_an_error(spark, empty_dir, name):
+@pytest.mark.parametrize("job", NEED_ACTIVITY)
+def test_empty_summary_is_an_error(spark, empty_dir, job):
     with pytest.raises(EmptySummary):
-        JOBS[name](spark, empty_dir)
+        JOBS[job](spark, empty_dir)

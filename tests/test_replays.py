@@ -9,8 +9,7 @@ import pytest
 
 from ledgerflow.catalog import FEEDS, TABLES
 from ledgerflow.functions.periods import Period
-from ledgerflow.jobs import JOBS
-from ledgerflow.plans.loading import feeds, runs
+from ledgerflow.plans.loading.runs import BACKFILL_PERIOD
 from tests.support.results import bag, read_table
 from tests.support.row_model import DATE_COLUMNS, RowModel, parse_record
 
@@ -26,56 +25,62 @@ def amount_and_last_load(rows) -> tuple:
     return sum(row["amount"] for row in rows), max(row["loaded_at"] for row in rows)
 
 
-@pytest.mark.parametrize("table", TABLES)
-def test_feed_replay(spark, data_dir, table):
+@pytest.mark.parametrize(("job", "table"), [(f"load_{table}", table) for table in TABLES])
+def test_feed_replay(data_dir, result, table):
     model = RowModel(data_dir)
     model.replay(table)
     expected = [tuple(row[column] for column in TABLES[table].stored_columns) for row in model.tables[table]]
-    assert bag(JOBS[f"load_{table}"](spark, data_dir)) == bag(expected)
+    assert bag(result) == bag(expected)
 
 
-def test_lookback_reload(spark, data_dir):
+@pytest.mark.parametrize("job", ["reload_bets_lookback"])
+def test_lookback_reload(data_dir, result):
     model = RowModel(data_dir)
     model.replay("game_transactions", lambda at: Period(at.date() - timedelta(days=6), at.date()))
     days = grouped(model.tables["game_transactions"], lambda row: (row["game_date"], row["currency"]))
     expected = [(*key, len(rows), *amount_and_last_load(rows)) for key, rows in days.items()]
-    assert bag(feeds.reload_bets_lookback(spark, data_dir)) == bag(expected)
+    assert bag(result) == bag(expected)
 
 
-def test_dimension_receipts(spark, data_dir):
+@pytest.mark.parametrize("job", ["dimension_load_receipts"])
+def test_dimension_receipts(data_dir, result):
     model = RowModel(data_dir)
     expected = [
         (table, at, load.outcome, load.source_rows, *load.changes)
         for table in ("players", "exchange_rates")
         for at, load in model.replay(table).items()
     ]
-    assert bag(feeds.dimension_load_receipts(spark, data_dir)) == bag(expected)
+    assert bag(result) == bag(expected)
 
 
-def test_fact_receipts(spark, data_dir):
+@pytest.mark.parametrize("job", ["fact_load_receipts"])
+def test_fact_receipts(data_dir, result):
     model = RowModel(data_dir)
     expected = []
     for table in DATE_COLUMNS:
         for at, load in model.replay(table).items():
             published = (sum(load.published.values()), ",".join(f"{month:%Y%m}" for month in load.published))
             expected.append((table, at, load.outcome, load.source_rows, *published, load.failed_month, *load.span))
-    assert bag(feeds.fact_load_receipts(spark, data_dir)) == bag(expected)
+    assert bag(result) == bag(expected)
 
 
-def test_daily_runs(spark, data_dir):
+@pytest.mark.parametrize("job", ["warehouse_daily_run"])
+def test_daily_runs(data_dir, result):
     expected = RowModel(data_dir).run_all()
     assert {outcome for _, _, outcome, _ in expected} == {"success", "failed", "skipped"}
-    assert bag(runs.warehouse_daily_run(spark, data_dir)) == bag(expected)
+    assert bag(result) == bag(expected)
 
 
-def test_period_backfill(spark, data_dir):
+@pytest.mark.parametrize("job", ["warehouse_period_backfill"])
+def test_period_backfill(data_dir, result):
     model = RowModel(data_dir)
-    model.run_all(runs.BACKFILL_PERIOD)
+    model.run_all(BACKFILL_PERIOD)
     expected = [row for row in model.summary() if (row[0].year, row[0].month) in [(2025, 4), (2025, 5), (2025, 6)]]
-    assert bag(runs.warehouse_period_backfill(spark, data_dir)) == bag(expected)
+    assert bag(result) == bag(expected)
 
 
-def test_restart_ends_like_runs_that_never_stopped(spark, data_dir):
+@pytest.mark.parametrize("job", ["warehouse_restart"])
+def test_restart_ends_like_runs_that_never_stopped(data_dir, result):
     model = RowModel(data_dir)
     model.run_all()
     expected = [
@@ -83,10 +88,11 @@ def test_restart_ends_like_runs_that_never_stopped(spark, data_dir):
         for table, day in DATE_COLUMNS.items()
         for month, rows in grouped(model.tables[table], lambda row: row[day].replace(day=1)).items()
     ]
-    assert bag(runs.warehouse_restart(spark, data_dir)) == bag(expected)
+    assert bag(result) == bag(expected)
 
 
-def test_fact_landing(spark, data_dir):
+@pytest.mark.parametrize("job", ["csv_fact_landing"])
+def test_fact_landing(data_dir, result):
     lines = sorted(read_table(data_dir, "csv_lines"), key=lambda line: (line["file_id"], line["line_no"]))
     landed = {}
     for (file_id, feed), file in grouped(lines, lambda line: (line["file_id"], line["feed"])).items():
@@ -99,4 +105,4 @@ def test_fact_landing(spark, data_dir):
             columns = ("id", "player_id", DATE_COLUMNS[feed], "provider_id", "amount", "currency", "game_id")
             landed |= {(feed, row["id"]): (feed, *map(row.get, columns), file_id) for row in rows}
     assert landed
-    assert bag(feeds.csv_fact_landing(spark, data_dir)) == bag(landed.values())
+    assert bag(result) == bag(landed.values())
