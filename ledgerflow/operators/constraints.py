@@ -43,7 +43,7 @@ def constraint_failures(
     failing = {check.name: F.expr(f"({check.condition}) IS NOT TRUE") for check in spec.checks}
     for key in spec.foreign_keys:
         filled = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in key.columns))
-        failing[f"{key.name}_exists"] = filled & is_orphan(key)
+        failing[key.check_name] = filled & is_orphan(key)
 
     counts = F.map_from_arrays(F.lit(list(failing)), F.array(*map(F.count_if, failing.values())))
     checked = rows if written is None else rows.where(written)

@@ -15,27 +15,31 @@ from ledgerflow.specs import LOADED_AT, MONTH
 ARRIVAL_ORDER = ("batch_at", "line")
 
 # The fact feeds agree on the rule for each column, and this one has every column.
-_WIDEST_FACT_FEED = ARCHIVED_FEEDS[BETS.name]
+WIDEST_FACT_FEED = ARCHIVED_FEEDS[BETS.name]
+
+
+def as_widest_feed(records: DataFrame) -> DataFrame:
+    """Give payments a valid stand-in for the game they don't have, so that one pass checks all three fact feeds."""
+    return records.withColumn("game_id", F.when(F.col("feed") == BETS.name, F.col("game_id")).otherwise("1"))
 
 
 def parse_fact_records(records: DataFrame) -> DataFrame:
-    """Parse the records of all three fact feeds in one pass, and say whether each is ``valid``.
+    """Parse the records of all three fact feeds, and say whether each is ``valid``.
 
     The result has the fact tables' shared shape, with ``feed`` as ``fact`` and ``batch_at`` as load time.
     """
-    is_bet = F.col("feed") == BETS.name
-    common_valid = all_valid(column for column in _WIDEST_FACT_FEED.headers if column != "game_id")
     derived = {
-        "valid": common_valid & (F.col("game_id").isNotNull() | ~is_bet),
-        "game_id": F.when(is_bet, F.col("game_id")),
+        "valid": all_valid(WIDEST_FACT_FEED.headers),
+        "game_id": F.when(F.col("feed") == BETS.name, F.col("game_id")),
         MONTH: month_start("event_date"),
         LOADED_AT: F.col("batch_at"),
     }
-    return parse(records, _WIDEST_FACT_FEED.fields).withColumns(derived).withColumnRenamed("feed", "fact")
+    parsed = parse(as_widest_feed(records), WIDEST_FACT_FEED.fields)
+    return parsed.withColumns(derived).withColumnRenamed("feed", "fact")
 
 
 def valid_fact_records(records: DataFrame) -> DataFrame:
-    return where_parsed(parse_fact_records(records), F.col("valid"), [*_WIDEST_FACT_FEED.headers, MONTH]).drop("valid")
+    return where_parsed(parse_fact_records(records), F.col("valid"), [*WIDEST_FACT_FEED.headers, MONTH]).drop("valid")
 
 
 def latest_fact_records(records: DataFrame) -> DataFrame:

@@ -116,7 +116,7 @@ def violations(parsed: DataFrame, feed: Feed, period: Period = ALL_TIME, batch:
         .withColumn("raw_value", F.array(*(f"raw.`{check.column}`" for check in feed.checks))[check_no])
         .withColumn("text", trimmed(F.col("raw_value")))
     )
-    found = [invalid.withColumns({"problem": F.lit("invalid"), "message": _message(tuple(feed.fields))})]
+    found = [invalid.withColumns({"problem": F.lit(Field.problem), "message": _message(tuple(feed.fields))})]
     found += [_repeats(parsed, check, feed, period, batch) for check in feed.no_repeats]
     columns = (*batch, "line", "check_no", "column_name", "problem", "raw_value", "message")
     return union_all(part.select(*columns) for part in found)
@@ -162,7 +162,7 @@ def _repeats(parsed: DataFrame, check: NoRepeat, feed: Feed, period: Period, bat
     finding = {
         "check_no": F.lit(feed.checks.index(check)),
         "column_name": F.lit(check.column),
-        "problem": F.lit("repeated"),
+        "problem": F.lit(check.problem),
         "message": F.format_string("repeats line %d", "first_line"),
     }
     return later_copies(keyed, key).withColumns(finding)

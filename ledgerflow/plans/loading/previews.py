@@ -5,13 +5,15 @@ import logging
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.catalog import FACT_NAMES, FACTS, PLAYERS
+from ledgerflow.catalog import FACTS, PLAYERS
 from ledgerflow.errors import TableError
-from ledgerflow.functions.dates import instant_from_micros, month_key
+from ledgerflow.functions.dates import in_months, instant_from_micros, month_key
 from ledgerflow.functions.periods import Period
 from ledgerflow.operators.dimensions import compare_with_stored
 from ledgerflow.operators.facts import OK, Reach, month_verdicts
 from ledgerflow.operators.feed_records import (
+    WIDEST_FACT_FEED,
+    as_widest_feed,
     first_in_batch,
     latest_fact_records,
     valid_fact_records,
@@ -20,7 +22,7 @@ from ledgerflow.operators.feed_records import (
 from ledgerflow.operators.keys import merge_rows
 from ledgerflow.operators.validation import batch_verdicts, parse
 from ledgerflow.runtime import for_each_table, materialize, scratch_folder, small_frame, union_all
-from ledgerflow.sources.archive import ARCHIVED_FEEDS, BATCH, Archive
+from ledgerflow.sources.archive import BATCH, Archive
 from ledgerflow.sources.tables import FACT_KEY, FACT_VALUES, Tables, facts, in_table_shape, with_event_month
 from ledgerflow.specs import LOADED_AT, MONTH, FactSpec
 from ledgerflow.warehouse.store import Warehouse
@@ -39,11 +41,8 @@ def classify_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_facts_for_period(spark: SparkSession, data_dir: str, period: Period = RELOAD_PERIOD) -> DataFrame:
     """The typed rows that each fact batch would load for a period. Batches that would load none are logged."""
-    archive = Archive(spark, data_dir)
-    feeds = [ARCHIVED_FEEDS[name] for name in FACT_NAMES]
-    verdicts = union_all(
-        batch_verdicts(parse(archive.records(feed.name), feed.fields), feed, period, BATCH) for feed in feeds
-    )
+    records = Archive(spark, data_dir)["fact_feed"]
+    verdicts = batch_verdicts(parse(as_widest_feed(records), WIDEST_FACT_FEED.fields), WIDEST_FACT_FEED, period, BATCH)
     accepted = []
     for verdict in verdicts.withColumn("batch_at", F.unix_micros("batch_at")).collect():
         batch = (verdict.feed, instant_from_micros(verdict.batch_at))
@@ -55,7 +54,7 @@ def prepare_facts_for_period(spark: SparkSession, data_dir: str, period: Period
             accepted.append(batch)
 
     batches = small_frame(spark, accepted, "feed string, batch_at timestamp")
-    rows = valid_fact_records(archive["fact_feed"].join(batches, list(BATCH), "left_semi"))
+    rows = valid_fact_records(records.join(batches, list(BATCH), "left_semi"))
     return rows.where(period.contains("event_date")).select(
         F.col("fact").alias("feed"), LOADED_AT, "id", *FACT_VALUES, month_key("event_date").alias("month_key")
     )
@@ -78,22 +77,30 @@ def month_publish_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_store_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the ids that the feeds' latest records would add, change, confirm or not touch, to size a reload."""
-    sent = latest_fact_records(Archive(spark, data_dir)["fact_feed"]).withColumn("sent", F.lit(True))
-    stored = facts(Tables(spark, data_dir)).withColumn("sent", F.lit(False))
-    versions = union_all([sent, stored]).groupBy(*FACT_KEY, MONTH, *FACT_VALUES).agg(
-        F.bool_or("sent").alias("is_sent"), F.bool_or(~F.col("sent")).alias("is_stored")
-    )
-    is_sent, is_stored = F.col("is_sent"), F.col("is_stored")
+    sent = materialize(latest_fact_records(Archive(spark, data_dir)["fact_feed"]), "incoming")
+    stored = facts(Tables(spark, data_dir))
+
+    # Only the months that were sent can hold an equal row. From all others, id and month are enough.
+    def comparable(rows: DataFrame) -> DataFrame:
+        return rows.select(*FACT_KEY, F.struct(*FACT_VALUES).alias("values"))
+
+    recent = stored.where(in_months(MONTH, sent.agg(F.collect_set(MONTH)).first()[0]))
+    sightings = [
+        sent.selectExpr(*FACT_KEY, f"{MONTH} AS sent_month"),
+        stored.selectExpr(*FACT_KEY, f"{MONTH} AS stored_month"),
+        comparable(recent).join(comparable(sent), [*FACT_KEY, "values"]).selectExpr(*FACT_KEY, "true AS equal"),
+    ]
+    sent_month, stored_month = F.min("sent_month"), F.min("stored_month")
     diff_kind = (
-        F.when(~F.bool_or(is_stored), "new")
-        .when(~F.bool_or(is_sent), "not_sent")
-        .when(F.bool_or(is_sent & is_stored), "same")
+        F.when(stored_month.isNull(), "new")
+        .when(sent_month.isNull(), "not_sent")
+        .when(F.bool_or("equal"), "same")
         .otherwise("changed")
     )
-    ids = versions.groupBy(F.col("fact").alias("feed"), "id").agg(
-        F.coalesce(F.min(F.when(is_sent, F.col(MONTH))), F.min(MONTH)).alias(MONTH), diff_kind.alias("diff_kind")
+    ids = union_all(sightings).groupBy(*FACT_KEY).agg(
+        F.coalesce(sent_month, stored_month).alias(MONTH), diff_kind.alias("diff_kind")
     )
-    return ids.groupBy("feed", MONTH, "diff_kind").agg(F.count("*").alias("id_count"))
+    return ids.groupBy(F.col("fact").alias("feed"), MONTH, "diff_kind").agg(F.count("*").alias("id_count"))
 
 
 def staging_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.catalog import BETS
 from ledgerflow.functions.rules import Text
+from ledgerflow.operators.feed_records import WIDEST_FACT_FEED
 from ledgerflow.operators.validation import field_verdicts
 from ledgerflow.runtime import union_all
 from ledgerflow.sources.archive import ARCHIVED_FEEDS, BATCH, Archive
@@ -59,5 +60,4 @@ def _field(archive: Archive, feed: str, column: str) -> DataFrame:
 
 
 def _fact_fields(archive: Archive, *columns: str) -> DataFrame:
-    """The three fact feeds agree on the rule for each column, and the bets feed has every column."""
-    return field_verdicts(archive["fact_feed"], ARCHIVED_FEEDS[BETS.name].fields_named(*columns), BATCH)
+    return field_verdicts(archive["fact_feed"], WIDEST_FACT_FEED.fields_named(*columns), BATCH)

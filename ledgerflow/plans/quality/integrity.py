@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.catalog import BETS, FACTS, GAMES, ID, PROVIDERS
+from ledgerflow.catalog import FACTS, GAMES, ID, PROVIDERS, TABLES
 from ledgerflow.functions.dates import month_start, utc_date
 from ledgerflow.functions.money import total
 from ledgerflow.functions.text import trimmed
 from ledgerflow.operators.constraints import constraint_failures
-from ledgerflow.operators.feed_records import first_in_batch, valid_feed_records
+from ledgerflow.operators.feed_records import WIDEST_FACT_FEED, first_in_batch, valid_feed_records
 from ledgerflow.operators.joins import is_orphan, join_per_key, look_up_parents
 from ledgerflow.operators.keys import merge_rows
 from ledgerflow.operators.validation import parse, valid_records
-from ledgerflow.runtime import union_all
-from ledgerflow.sources.archive import ARCHIVED_FEEDS, BATCH, Archive
+from ledgerflow.runtime import small_frame, union_all
+from ledgerflow.sources.archive import BATCH, Archive
 from ledgerflow.sources.tables import FACT_VALUES, Tables, facts, with_event_month
 from ledgerflow.specs import LOADED_AT, MONTH, DimensionSpec, FactSpec, Field
 
@@ -55,7 +55,7 @@ def orphan_games(spark: SparkSession, data_dir: str) -> DataFrame:
 def moved_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incoming fact records whose id is already stored in another month, which a monthly merge must refuse."""
     key = ["id", "feed"]
-    identity = ARCHIVED_FEEDS[BETS.name].fields_named("id", "event_date")
+    identity = WIDEST_FACT_FEED.fields_named("id", "event_date")
     incoming = valid_records(Archive(spark, data_dir)["fact_feed"], identity)
     stored = facts(Tables(spark, data_dir)).selectExpr("fact AS feed", "id", f"{MONTH} AS stored_month")
     whereabouts = stored.groupBy(*key, "stored_month").agg(F.count("*").alias("stored_rows"))
@@ -74,11 +74,15 @@ def repeated_fact_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     migration removes them. Other "versions" go when the id is sent again. An id in "several_months" can't be sent
     again, because the monthly merge refuses it.
     """
-    versions = facts(Tables(spark, data_dir)).groupBy("fact", "id", MONTH, *FACT_VALUES).count()
-    kind = F.when(F.min(MONTH) != F.max(MONTH), "several_months").when(F.count("*") > 1, "versions").otherwise("copies")
-    ids = versions.groupBy("fact", "id").agg(
+    content = F.xxhash64(*FACT_VALUES)
+    kind = (
+        F.when(F.min(MONTH) != F.max(MONTH), "several_months")
+        .when(F.min(content) != F.max(content), "versions")
+        .otherwise("copies")
+    )
+    ids = facts(Tables(spark, data_dir)).groupBy("fact", "id").agg(
         kind.alias("repeat_kind"),
-        F.sum("count").alias("stored_rows"),
+        F.count("*").alias("stored_rows"),
         F.min("event_date").alias("first_date"),
         F.max("event_date").alias("last_date"),
     )
@@ -88,18 +92,21 @@ def repeated_fact_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows that would break each constraint if a catalog batch were merged as it stands."""
     tables, archive = Tables(spark, data_dir), Archive(spark, data_dir)
+    arrivals = archive.arrivals(PROVIDERS.name, GAMES.name)
 
     def failures(spec: DimensionSpec, name_column: str) -> DataFrame:
-        records = archive.records(spec.name)
-        keyed = first_in_batch(valid_records(records, [Field("id", ID)]), "id")
+        keyed = first_in_batch(valid_records(archive.records(spec.name), [Field("id", ID)]), "id")
         sent = parse(keyed, [Field("provider_id", ID)]).withColumn(name_column, trimmed(F.col("entry_name")))
-        arrivals = records.agg(F.collect_set("batch_at")).scalar()
-        stored = tables[spec.name].select(*spec.columns, arrivals.alias("arrivals"))
-        per_batch = stored.select(*spec.columns, F.explode("arrivals").alias("batch_at"))
-        merged = merge_rows(per_batch, sent, ["id", "batch_at"]).withColumn("feed", F.lit(spec.name))
+        times = F.lit([at for at, feed in arrivals if feed == spec.name]).cast("array<timestamp>")
+        stored_per_batch = tables[spec.name].select(*spec.columns, F.explode(times).alias("batch_at"))
+        merged = merge_rows(stored_per_batch, sent, ["id", "batch_at"]).withColumn("feed", F.lit(spec.name))
         return constraint_failures(merged, spec, tables, by=BATCH)
 
-    return failures(PROVIDERS, "provider_name").union(failures(GAMES, "game_name"))
+    # A batch gets its rows even if its merged table has none.
+    checks = [(feed, at, name) for at, feed in arrivals for name in TABLES[feed].constraint_names]
+    every_check = small_frame(spark, checks, "feed string, batch_at timestamp, check_name string")
+    found = failures(PROVIDERS, "provider_name").union(failures(GAMES, "game_name"))
+    return every_check.join(found, every_check.columns, "left").fillna(0)
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

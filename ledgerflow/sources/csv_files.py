@@ -53,7 +53,7 @@ class Delivery:
             return None
 
         lines = union_all([opening.where(F.monotonically_increasing_id() > 0), *later])
-        misread = csv_text.flips_quoting(text) | (F.array_size("fields") > len(self.feed.headers))
+        misread = csv_text.is_unfinished(text) | (F.array_size("fields") > len(self.feed.headers))
         records = (
             lines.withColumns({"position": F.monotonically_increasing_id(), "fields": csv_text.split_fields(text)})
             .withColumn("misread", misread)
@@ -172,7 +172,7 @@ def _stored_records(text: DataFrame, paths: Collection[str]) -> DataFrame:
         return materialize(records.select(*FILE, "record_no", "text"), "csv-records")
 
     with _ordered_lines(text.where(csv_text.is_filled(F.col("text"))), paths) as lines:
-        file_ids = lines.where(csv_text.flips_quoting(F.col("text"))).agg(F.collect_set("file_id")).first()[0]
+        file_ids = lines.where(csv_text.is_unfinished(F.col("text"))).agg(F.collect_set("file_id")).first()[0]
         spans_lines = F.col("file_id").isin(file_ids)
         numbered = with_line_numbers(lines.where(~spans_lines), FILE, first=1)
         records = stored(numbered.withColumnRenamed("line", "record_no"))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.money import or_zero
+from ledgerflow.functions.text import matches
 from ledgerflow.runtime import materialize, union_all
 
 QUOTE = '"'
@@ -18,7 +19,9 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # A quoted stretch longer than this is taken for an unclosed quote rather than gathered in one task.
 MAX_QUOTED_BYTES = 64 * 1024 * 1024
 
-_FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
+_OPEN_FIELD = r'"(?:[^"]++|"")*+'
+_FIELD_AND_COMMA = rf'({_OPEN_FIELD}"|[^,]*+),'
+_UNFINISHED_RECORD = rf'(?:(?:{_OPEN_FIELD}"|(?!"))[^,]*+,)*+{_OPEN_FIELD}'
 
 
 def is_filled(line: Column) -> Column:
@@ -26,10 +29,9 @@ def is_filled(line: Column) -> Column:
     return ~line.isin("", "\r")
 
 
-def flips_quoting(line: Column) -> Column:
-    """Whether a line has an odd number of quotes, and so opens or closes a field that spans lines."""
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(QUOTE)))
-    return line.contains(QUOTE) & (quotes % 2 == 1)
+def is_unfinished(line: Column) -> Column:
+    """Whether a line that starts a record ends inside a quoted field."""
+    return line.contains(QUOTE) & matches(line, _UNFINISHED_RECORD)
 
 
 def split_fields(record: Column) -> Column:
@@ -71,7 +73,7 @@ def assemble_records(lines: DataFrame, file: Sequence[str] = ()) -> DataFrame:
     unit of work and may start anywhere, even inside quotes. The result has the ``file`` columns,
     ``record_no``, ``first_position``, ``last_position`` and ``text``, which is null for an unclosed quote.
     """
-    marked = lines.withColumns({"flips": flips_quoting(F.col("text")), "filled": is_filled(F.col("text"))})
+    marked = lines.withColumns({"flips": _flips_quoting(F.col("text")), "filled": is_filled(F.col("text"))})
     blocks = _block_entries(marked, file)
     spans_lines = F.col("flips") | F.col("continues")
 
@@ -121,7 +123,7 @@ def describe_headers(lines: DataFrame, file: Sequence[str]) -> DataFrame:
         F.min_by("text", F.when(filled, F.struct("block", "position"))).alias("opening"),
         (F.count_if(filled) > 1).alias("has_data"),
     )
-    openings = materialize(openings.withColumn("goes_on", flips_quoting(F.col("opening"))), "csv-openings")
+    openings = materialize(openings.withColumn("goes_on", is_unfinished(F.col("opening"))), "csv-openings")
     parts = [openings.where("goes_on IS NOT TRUE").withColumn("header", split_fields(F.col("opening")))]
     if not (unfinished := openings.where("goes_on")).isEmpty():
         parts.append(describe_files(assemble_records(lines.join(unfinished, list(file), "left_semi"), file), file))
@@ -168,6 +170,12 @@ def with_refusal(files: DataFrame, declared: Column) -> DataFrame:
     return judge_headers(files, declared).select(*files.columns, refusal.alias("refusal"))
 
 
+def _flips_quoting(line: Column) -> Column:
+    """Whether a line has an odd number of quotes, and so opens or closes a field that spans lines."""
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(QUOTE)))
+    return line.contains(QUOTE) & (quotes % 2 == 1)
+
+
 def _so_far_in_block(file: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*file, "block").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
 
@@ -194,7 +202,7 @@ def _block_entries(marked: DataFrame, file: Sequence[str]) -> DataFrame:
             F.sum("bytes").alias("bytes"),
         )
     )
-    in_file = Window.partitionBy(*file or [F.lit(0)])
+    in_file = Window.partitionBy(*file)
     earlier = in_file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     same_stretch = in_file.orderBy("flips_before").rangeBetween(0, 0)
     starts_quoted = F.col("flips_before") % 2 == 1

@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, replace
+from typing import ClassVar
 
 from ledgerflow.functions.rules import Rule
 
@@ -35,6 +36,10 @@ class ForeignKey:
     parent: str
     parent_columns: tuple[str, ...] = ("id",)
 
+    @property
+    def check_name(self) -> str:
+        return f"{self.name}_exists"
+
 
 @dataclass(frozen=True)
 class Check:
@@ -74,6 +79,10 @@ class DimensionSpec:
     def stored_columns(self) -> Columns:
         return {**self.columns, LOADED_AT: "timestamp", UPDATED_AT: "timestamp"}
 
+    @property
+    def constraint_names(self) -> list[str]:
+        return [rule.name for rule in (*self.checks, *self.uniques)] + [key.check_name for key in self.foreign_keys]
+
 
 @dataclass(frozen=True, eq=False)
 class FactSpec:
@@ -110,6 +119,8 @@ TableSpec = DimensionSpec | FactSpec
 class Field:
     """A feed column and the rule it must meet. ``header`` is its name in files, if that differs."""
 
+    problem: ClassVar[str] = "invalid"
+
     column: str
     rule: Rule
     header: str | None = None
@@ -119,6 +130,8 @@ class Field:
 class NoRepeat:
     """A parsed value may occur once per batch, or once per value of the ``per`` columns."""
 
+    problem: ClassVar[str] = "repeated"
+
     column: str
     per: tuple[str, ...] = ()
     caseless: bool = False

@@ -42,6 +42,8 @@ def write_in_pieces(folder, text: str, lines_per_piece: int):
         ("id,provider_name\n1,Acme", ["Acme"]),
         ('\N{BYTE ORDER MARK}"provider_name",id\r\nAcme,1\r\n\r\n"B, ""Inc""",2\r\n', ["Acme", 'B, "Inc"']),
         ('\n\nid,provider_name\n1,The "Best" One\n', ['The "Best" One']),
+        ('id,provider_name\n"1",12" Slots\n2,7" Dice\n', ['12" Slots', '7" Dice']),
+        ('id,provider_name\n"1","Ends in ""\n"""\n', ['Ends in "\n"']),
         ('id,provider_name\r\n1,"Two\r\n\r\nLines"\r\n2,back\\slash\r\n', ["Two\r\n\r\nLines", "back\\slash"]),
         ('id,provider_name\n1,"Looks like\n2,a record"\n', ["Looks like\n2,a record"]),
     ],
@@ -79,6 +81,11 @@ def test_missing_files_are_errors(spark, tmp_path):
         Inbox.scan(spark, tmp_path / "absent", [PROVIDERS])
 
 
+def test_a_very_long_field_full_of_quotes(spark, tmp_path):
+    quoted = '"' + 'a"",' * 50_000 + '"'
+    assert accepted(spark, write(tmp_path / "feed.csv", f"id,provider_name\n1,{quoted}")) == {1: 'a",' * 50_000}
+
+
 def test_compressed_file(spark, tmp_path):
     (tmp_path / "feed.csv.gz").write_bytes(gzip.compress(b"id,provider_name\n1,Acme\n"))
     assert accepted(spark, tmp_path / "feed.csv.gz") == {1: "Acme"}

@@ -4,11 +4,13 @@ import pytest
 
 from ledgerflow.errors import BatchRejected
 from ledgerflow.operators.dimensions import add_audit_columns
+from ledgerflow.plans.quality.integrity import table_constraints
 from ledgerflow.runtime import small_frame
 from ledgerflow.sources.versioned import SnapshotTable
 from ledgerflow.specs import Check, DimensionSpec, ForeignKey, Unique, ddl
 from ledgerflow.warehouse.declared import load_batches
 from ledgerflow.warehouse.store import Warehouse
+from tests.support.datasets import write_tables
 from tests.support.results import as_tuples
 
 MONDAY, TUESDAY, WEDNESDAY = (datetime(2025, 6, day, tzinfo=UTC) for day in (2, 3, 4))
@@ -108,3 +110,11 @@ def test_declarations_are_checked():
         DimensionSpec("shops", {"id": "bigint", "updated_at": "date"}, key=("id",), mutable=())
     with pytest.raises(ValueError, match="no key column can be mutable"):
         DimensionSpec("shops", {"id": "bigint"}, key=("id",), mutable=("id",))
+
+
+def test_a_batch_that_merges_into_nothing_still_has_its_constraints_counted(spark, tmp_path):
+    folder = write_tables(tmp_path, catalog_feed=[{"batch_at": MONDAY, "feed": "providers", "line": 2}])
+    assert sorted(as_tuples(table_constraints(spark, folder))) == [
+        ("providers", MONDAY, "name_not_blank", 0, 0),
+        ("providers", MONDAY, "name_unique", 0, 0),
+    ]
