@@ -19,6 +19,7 @@ from ledgerflow.functions.dates import load_time
 from ledgerflow.functions.periods import Period
 from ledgerflow.jobs import JOBS
 from ledgerflow.runtime import cached
+from ledgerflow.sources.archive import Archive, Drop
 from ledgerflow.sources.tables import Tables
 from ledgerflow.warehouse import upkeep
 from ledgerflow.warehouse.daily_run import resume_warehouse, run_warehouse
@@ -69,15 +70,20 @@ def _import(spark: SparkSession, options: argparse.Namespace):
     Warehouse(spark, options.warehouse).import_tables(Tables(spark, options.source))
 
 
+def _archive(spark: SparkSession, options: argparse.Namespace):
+    """Keep a delivery's files in the archive, for the jobs that audit, preview and replay deliveries."""
+    return Archive(spark, options.warehouse).add(Drop(load_time(options.at), options.feeds))
+
+
 def _summary(spark: SparkSession, options: argparse.Namespace):
     """Rebuild the stored monthly summary."""
-    return rebuild_summary(summary_table(spark, options.warehouse), Warehouse(spark, options.warehouse))
+    return rebuild_summary(summary_table(spark, options.warehouse), Tables(spark, options.warehouse))
 
 
 def _report(spark: SparkSession, options: argparse.Namespace):
     """Write the finance report for a period from the current tables."""
     period = _period(options)
-    with cached(summarize(Warehouse(spark, options.warehouse))) as summary:
+    with cached(summarize(Tables(spark, options.warehouse))) as summary:
         return write_report(summary, options.output, period, options.at)
 
 
@@ -123,11 +129,14 @@ def _period(options: argparse.Namespace) -> Period:
 def _parser() -> argparse.ArgumentParser:
     warehouse = argparse.ArgumentParser(add_help=False)
     warehouse.add_argument("--warehouse", required=True, help="the warehouse folder")
-    period = argparse.ArgumentParser(add_help=False)
+    feeds = argparse.ArgumentParser(add_help=False)
+    feeds.add_argument("--feeds", required=True, help="the folder with the seven CSV files")
+    clock = argparse.ArgumentParser(add_help=False)
+    clock.add_argument("--at", type=datetime.fromisoformat, help="the time to use as now; UTC unless it names a zone")
+    period = argparse.ArgumentParser(add_help=False, parents=[clock])
     period.add_argument("--date-from", metavar="YYYY-MM-DD", help="the period's first day")
     period.add_argument("--date-to", metavar="YYYY-MM-DD", help="the period's last day")
     period.add_argument("--lookback-days", metavar="N", help="the last N days instead of dates; 0 means all")
-    period.add_argument("--at", type=datetime.fromisoformat, help="the run's time, in UTC unless it names a zone")
 
     parser = argparse.ArgumentParser(prog="ledgerflow", description="A finance warehouse for online gaming.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -137,12 +146,13 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    add(_run, warehouse, period).add_argument("--feeds", required=True, help="the folder with the seven CSV files")
+    add(_run, warehouse, feeds, period)
     add(_resume, warehouse)
     load = add(_load, warehouse, period)
     load.add_argument("table", choices=FEEDS)
     load.add_argument("file")
     add(_import, warehouse).add_argument("--source", required=True, help="the folder with <table>.parquet")
+    add(_archive, warehouse, feeds, clock)
     add(_summary, warehouse)
     add(_report, warehouse, period).add_argument("--output", required=True, help="the report's folder")
     add(_migrate, warehouse)

@@ -4,12 +4,14 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.catalog import FACTS, FEEDS
+from ledgerflow.errors import BatchRejected, TableError
 from ledgerflow.functions.dates import instant_from_micros
 from ledgerflow.runtime import scratch_folder, small_frame, union_all
+from ledgerflow.sources.csv_files import Delivery
 from ledgerflow.sources.csv_text import BYTE_ORDER_MARK, format_record
 from ledgerflow.sources.folders import Folder
 from ledgerflow.sources.tables import export_path
@@ -68,7 +70,22 @@ class Archive:
         self.folder = folder
 
     def __getitem__(self, table: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[table]).parquet(export_path(self.folder, table))
+        path = export_path(self.folder, table)
+        if not Folder(self.spark, path).exists():
+            raise TableError(f"{self.folder} has no archive table {table}")
+        return self.spark.read.schema(SCHEMAS[table]).parquet(path)
+
+    def add(self, drop: Drop) -> dict[str, str]:
+        """Keep a drop's files, unless they are kept already, and tell which table holds each.
+
+        A file is kept as records, valid or not. If its structure is too broken for that, its raw lines are kept
+        instead, with the arrival time in microseconds as ``file_id``.
+        """
+        for table in SCHEMAS:
+            Folder(self.spark, export_path(self.folder, table)).create()
+        names = Folder(self.spark, drop.folder).names()
+        delivered = [feed for feed in ARCHIVED_FEEDS.values() if feed.file_name in names]
+        return {feed.file_name: self._add_file(drop, feed) for feed in delivered}
 
     def records(self, *feeds: str) -> DataFrame:
         """The records of one feed, or of several that share a table, with a ``feed`` column."""
@@ -121,6 +138,26 @@ class Archive:
             drops.append(Drop(instant_from_micros(micros), folder.path))
         return drops
 
+    def _add_file(self, drop: Drop, feed: Feed) -> str:
+        delivery = Delivery(self.spark, f"{drop.folder}/{feed.file_name}", feed)
+        arrived_at = F.lit(drop.arrived_at)
+        try:
+            with delivery.numbered_records() as records:
+                return self._append_once(_TABLE_OF[feed.name], records, feed=F.lit(feed.name), batch_at=arrived_at)
+        except BatchRejected:
+            with delivery.physical_lines() as lines:
+                file = {"feed": F.lit(feed.name), "file_id": F.unix_micros(arrived_at)}
+                return self._append_once("csv_lines", lines.toDF("line_no", "line_text"), **file)
+
+    def _append_once(self, table: str, rows: DataFrame, **identity: Column) -> str:
+        kept = self[table]
+        for column in identity.keys() & kept.columns:
+            kept = kept.where(F.col(column) == identity[column])
+        if kept.isEmpty():
+            complete = union_all([kept.limit(0), rows.withColumns(identity)]).select(*kept.columns)
+            complete.write.mode("append").parquet(export_path(self.folder, table))
+        return table
+
 
 def _write_files(lines: DataFrame, folder: str, *file: str) -> None:
     """Write ``text`` in ``line`` order, nulls first, to one subfolder per file.

@@ -74,6 +74,12 @@ class Delivery:
                 raise BatchRejected(file.refusal)
             yield csv_text.bind_by_name(_data_fields(records), F.lit(file.header), self.feed.headers)
 
+    @contextmanager
+    def physical_lines(self) -> Iterator[DataFrame]:
+        """Every line of the file, whatever it holds: its ``text``, and its number in ``line``."""
+        with _ordered_lines(self._text, self._pieces) as lines:
+            yield with_line_numbers(lines, first=1).select("line", "text")
+
     def _parts(self) -> list[DataFrame]:
         """The lines of the piece that holds the header, and then those of any other pieces."""
         if len(self._pieces) <= 1:

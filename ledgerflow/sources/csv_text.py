@@ -1,7 +1,7 @@
 """From lines of CSV text to numbered records and fields, without giving any file to a single task.
 
 Spark's own reader can't split a file whose quoted fields hold line breaks, hides duplicate headers and
-treats short and long records alike. Feeds need all three, so they are read as plain text and parsed here.
+treats short and long records alike. So feeds are read as plain text, and split by the expressions here.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -41,7 +41,7 @@ def split_fields(record: Column) -> Column:
         inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit(QUOTE * 2), F.lit(QUOTE))
         return F.when(field.startswith(QUOTE) & field.endswith(QUOTE), inner).otherwise(field)
 
-    text = F.rtrim(record, F.lit("\r"))
+    text = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
     quoted = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD_AND_COMMA))
     return F.when(record.contains(QUOTE), F.transform(quoted, unquote)).otherwise(F.split(text, ","))
 
@@ -56,7 +56,7 @@ def format_record(fields: Iterable[Column]) -> Column:
     return F.concat_ws(",", *map(quote, fields))
 
 
-def bind_by_name(records: DataFrame, header: Column, headers: Mapping[str, Column | str]) -> DataFrame:
+def bind_by_name(records: DataFrame, header: Column, headers: Mapping[str, str]) -> DataFrame:
     """Replace the array ``fields`` with one column per entry of ``headers``, found by its name in ``header``.
 
     A field that a short record lacks is empty.
@@ -97,10 +97,9 @@ def describe_files(records: DataFrame, file: Sequence[str] = ()) -> DataFrame:
     ``first_too_long`` is the first record with more fields than the header, ``first_unclosed`` the first with
     an unclosed quote; each is null if there is none.
     """
-    widths = records.groupBy(*file, F.array_size(split_fields(F.col("text"))).alias("width")).agg(
-        F.count("*").alias("records"),
-        F.min("record_no").alias("first_no"),
-        F.first(F.when(F.col("record_no") == 1, F.col("text")), ignorenulls=True).alias("header"),
+    width = F.array_size(split_fields(F.col("text"))).alias("width")
+    widths = records.groupBy(*file, width, F.when(F.col("record_no") == 1, F.col("text")).alias("header")).agg(
+        F.count("*").alias("records"), F.min("record_no").alias("first_no")
     )
     files = widths.groupBy(*file).agg(
         split_fields(F.max("header")).alias("header"),

@@ -71,8 +71,10 @@ class StagingFolder(Folder):
     clears the folder that it left, and no run touches another's.
     """
 
+    PREFIX = "staging-"
+
     def __init__(self, table: Folder, run: datetime | None):
-        super().__init__(table.spark, f"{table.path}/staging-{run_label(run) if run else uuid4().hex}")
+        super().__init__(table.spark, f"{table.path}/{self.PREFIX}{run_label(run) if run else uuid4().hex}")
 
     def discard(self) -> None:
         self._files.delete(self._path, True)

@@ -19,6 +19,9 @@ from ledgerflow.runtime import small_frame
 from ledgerflow.sources.folders import Folder, StagingFolder
 from ledgerflow.specs import MONTH, VERSION, Columns, ddl
 
+# How the names of markers and checksums begin.
+_HIDDEN = ("_", ".")
+
 
 @dataclass(frozen=True)
 class Staging:
@@ -100,6 +103,7 @@ class SnapshotTable(_VersionedTable):
         self._commit(staging)
 
     def replace(self, rows: DataFrame, run: datetime | None = None) -> None:
+        """Stage and publish in one step."""
         with self.stage(rows, run) as staging:
             self.publish(staging)
 
@@ -123,18 +127,19 @@ class MonthlyTable(_VersionedTable):
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        columns: Columns,
-        sort_key: Sequence[str] = (),
-        month_column: str = MONTH,
+        self, spark: SparkSession, path: str, columns: Columns, sort_key: Sequence[str] = (), month_column: str = MONTH
     ):
         super().__init__(spark, path, {**columns, month_column: "date"})
         self.sort_key = sort_key
         self.month_column = month_column
         self._months_by_version: dict[int, list[date]] = {}
 
+    def versions(self) -> list[int]:
+        """Refuses a folder that holds data in any other layout, which would otherwise be overlooked."""
+        if not all(name.startswith((f"{VERSION}=", StagingFolder.PREFIX, *_HIDDEN)) for name in self.folder.names()):
+            raise TableError(f"{self.folder.path} is not a versioned table partitioned by {self.month_column}")
+        return super().versions()
+
     def partitions(self) -> dict[date, str]:
         """The current folder of each month."""
         return dict(self._month_folders())
@@ -154,9 +159,8 @@ class MonthlyTable(_VersionedTable):
             (staging.folder / f"{self.month_column}={month}").create()
         self._commit(staging)
 
-    def replace(
-        self, rows: DataFrame, months: Collection[date] | None = None, run: datetime | None = None
-    ) -> None:
+    def replace(self, rows: DataFrame, months: Collection[date] | None = None, run: datetime | None = None) -> None:
+        """Stage and publish in one step."""
         with self.stage(rows, run) as staging:
             self.publish(staging, months)
 
@@ -176,7 +180,7 @@ class MonthlyTable(_VersionedTable):
 
     def _months_in(self, version: Folder) -> list[date]:
         prefix = f"{self.month_column}="
-        entries = [name for name in version.names() if not name.startswith(("_", "."))]
+        entries = [name for name in version.names() if not name.startswith(_HIDDEN)]
         if not all(name.startswith(prefix) for name in entries):
             raise TableError(f"{self.folder.path} is not partitioned by {self.month_column}")
         return [date.fromisoformat(name.removeprefix(prefix)) for name in entries]

@@ -89,3 +89,9 @@ def test_a_table_without_month_partitions_is_refused(spark, snapshots, monthly):
     snapshots.replace(spark.range(1))
     with pytest.raises(TableError, match="not partitioned by event_month"):
         monthly.read()
+
+
+def test_plain_parquet_in_a_tables_folder_is_refused(spark, monthly):
+    spark.range(1).write.mode("append").parquet(monthly.folder.path)
+    with pytest.raises(TableError, match="not a versioned table"):
+        monthly.replace(dated(spark, (1, JANUARY)))
