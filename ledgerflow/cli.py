@@ -10,15 +10,14 @@ from dataclasses import asdict, is_dataclass
 from datetime import date, datetime
 from decimal import Decimal
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 from ledgerflow.catalog import FEEDS
 from ledgerflow.errors import LedgerError, TableError
 from ledgerflow.functions.dates import load_time
-from ledgerflow.functions.periods import Period
+from ledgerflow.functions.periods import ALL_TIME, Period
 from ledgerflow.jobs import JOBS
-from ledgerflow.runtime import cached
+from ledgerflow.runtime import cached, open_session
 from ledgerflow.sources.archive import Archive, Drop
 from ledgerflow.sources.tables import Tables
 from ledgerflow.warehouse import upkeep
@@ -37,9 +36,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("ledgerflow").setLevel(logging.INFO)
-    settings = SparkConf().setAppName("ledgerflow").setIfMissing("spark.ui.enabled", "false")
     try:
-        result = options.command(SparkSession.builder.config(conf=settings).getOrCreate(), options)
+        result = options.command(open_session(), options)
     except LedgerError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
@@ -108,7 +106,11 @@ def _job(spark: SparkSession, options: argparse.Namespace):
     """Run a ready-made job on a data folder, and show or write its result."""
     job = JOBS[options.name]
     parameters = inspect.signature(job).parameters
-    arguments = {"period": _period(options)} if "period" in parameters else {}
+    arguments = {}
+    if "period" in parameters:
+        arguments["period"] = _period(options)
+    elif _period(options) != ALL_TIME:
+        raise LedgerError(f"{options.name} takes no period")
     for name, _, text in (setting.partition("=") for setting in options.set):
         try:
             arguments[name] = _FROM_TEXT[parameters[name].annotation](text)

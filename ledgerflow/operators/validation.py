@@ -31,10 +31,10 @@ def parse_keeping_raw(records: DataFrame, feed: Feed) -> DataFrame:
     return parse(records.withColumn("raw", F.struct(*feed.headers)), feed.fields)
 
 
-def parsed_once(records: DataFrame, feed: Feed) -> AbstractContextManager[DataFrame]:
+def parsed_once(records: DataFrame, feed: Feed, eager: bool = False) -> AbstractContextManager[DataFrame]:
     """Parse a feed's records and cache them for the length of a block. Only invalid ones keep their ``raw``."""
     parsed = parse_keeping_raw(records, feed)
-    return cached(parsed.withColumn("raw", F.when(~all_valid(feed.headers), F.col("raw"))))
+    return cached(parsed.withColumn("raw", F.when(~all_valid(feed.headers), F.col("raw"))), eager)
 
 
 def all_valid(columns: Iterable[str]) -> Column:

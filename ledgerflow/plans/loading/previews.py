@@ -47,7 +47,7 @@ def prepare_facts_for_period(spark: SparkSession, data_dir: str, period: Period
     for verdict in verdicts.withColumn("batch_at", F.unix_micros("batch_at")).collect():
         batch = (verdict.feed, instant_from_micros(verdict.batch_at))
         if not verdict.sound:
-            log.warning("%s batch of %s is rejected: it has an invalid record or a repeated id", *batch)
+            log.warning("%s batch of %s is rejected; the first_violation job names its error", *batch)
         elif not verdict.period_rows:
             log.warning("%s batch of %s has no record in the period %s", *batch, period)
         else:
@@ -80,10 +80,10 @@ def feed_store_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     sent = materialize(latest_fact_records(Archive(spark, data_dir)["fact_feed"]), "incoming")
     stored = facts(Tables(spark, data_dir))
 
-    # Only the months that were sent can hold an equal row. From all others, id and month are enough.
     def comparable(rows: DataFrame) -> DataFrame:
         return rows.select(*FACT_KEY, F.struct(*FACT_VALUES).alias("values"))
 
+    # Only the months that were sent can hold an equal row. From all others, id and month are enough.
     recent = stored.where(in_months(MONTH, sent.agg(F.collect_set(MONTH)).first()[0]))
     sightings = [
         sent.selectExpr(*FACT_KEY, f"{MONTH} AS sent_month"),

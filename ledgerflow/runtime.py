@@ -9,13 +9,31 @@ from typing import Any
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgerflow.specs import TableSpec
 
+# For sessions that run the warehouse. A load is many short queries, so what each costs to plan and compile counts.
+SESSION_DEFAULTS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
+
+def open_session() -> SparkSession:
+    """The running session, or a new one with the defaults wherever the cluster's configuration is silent."""
+    # The configuration can only be read once the JVM is up.
+    SparkContext._ensure_initialized()
+    settings = SparkConf().setAppName("ledgerflow")
+    for name, value in SESSION_DEFAULTS.items():
+        settings.setIfMissing(name, value)
+    return SparkSession.getActiveSession() or SparkSession.builder.config(conf=settings).getOrCreate()
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder under ``spark.checkpoint.dir``, which every executor can reach.
@@ -40,10 +58,16 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the length of a block. Lineage is kept, so lost partitions are recomputed."""
+def cached(rows: DataFrame, eager: bool = False) -> Iterator[DataFrame]:
+    """Cache ``rows`` for the length of a block. Lineage is kept, so lost partitions are recomputed.
+
+    ``eager`` fills the cache first, so that readers who start together don't each compute the rows.
+    """
+    rows.persist()
     try:
-        yield rows.persist()
+        if eager:
+            rows.count()
+        yield rows
     finally:
         rows.unpersist()
 

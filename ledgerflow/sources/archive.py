@@ -123,7 +123,7 @@ class Archive:
         headers = [(name, at, None, ",".join(FEEDS[name].headers.values())) for at, name in arrivals]
         texts = [small_frame(self.spark, headers, "feed string, batch_at timestamp, line bigint, text string")]
         for name in feeds:
-            record = format_record(map(F.col, ARCHIVED_FEEDS[name].headers))
+            record = format_record(F.array(*ARCHIVED_FEEDS[name].headers))
             texts.append(self.records(name).select(*BATCH, "line", record.alias("text")))
 
         root = Folder(self.spark, scratch_folder(self.spark, "drops"))

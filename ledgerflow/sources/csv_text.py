@@ -4,7 +4,7 @@ Spark's own reader can't split a file whose quoted fields hold line breaks, hide
 treats short and long records alike. So feeds are read as plain text, and split by the expressions here.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -46,14 +46,12 @@ def split_fields(record: Column) -> Column:
     return F.when(record.contains(QUOTE), F.transform(quoted, unquote)).otherwise(F.split(text, ","))
 
 
-def format_record(fields: Iterable[Column]) -> Column:
-    """Text fields as one CSV record, quoted where needed; null becomes an empty field."""
-
-    def quote(field: Column) -> Column:
-        quoted = F.concat(F.lit(QUOTE), F.replace(field, F.lit(QUOTE), F.lit(QUOTE * 2)), F.lit(QUOTE))
-        return F.coalesce(F.when(field.rlike(f'[",\r\n{BYTE_ORDER_MARK}]'), quoted), field, F.lit(""))
-
-    return F.concat_ws(",", *map(quote, fields))
+def format_record(fields: Column) -> Column:
+    """An array of texts as one CSV record; null becomes an empty field. If any field needs quotes, all get them."""
+    needs_quotes = F.array_join(fields, "").rlike(f'[",\r\n{BYTE_ORDER_MARK}]')
+    escaped = F.transform(fields, lambda field: F.replace(field, F.lit(QUOTE), F.lit(QUOTE * 2)))
+    quoted = F.concat(F.lit(QUOTE), F.array_join(escaped, '","', ""), F.lit(QUOTE))
+    return F.when(needs_quotes, quoted).otherwise(F.array_join(fields, ",", ""))
 
 
 def bind_by_name(records: DataFrame, header: Column, headers: Mapping[str, str]) -> DataFrame:

@@ -58,7 +58,7 @@ class LiveFacts:
         table = self.tables.table(spec.name)
         records = in_table_shape(parsed.where("valid"), spec).select(*table.columns)
         # Left partitioned by id, the records would keep Spark from splitting a stored id with many copies.
-        with cached(_newer_than_stored(records, table.read()).hint("rebalance")) as newer:
+        with cached(_newer_than_stored(records, table.read()).hint("rebalance"), eager=True) as newer:
             replace_by_key(table, newer, spec.key)
 
 
@@ -123,7 +123,7 @@ def _parse_player_records(records: DataFrame) -> DataFrame:
 def _parsed_once(records: DataFrame, parser: Callable[[DataFrame], DataFrame]) -> AbstractContextManager[DataFrame]:
     """Parse an increment and cache it for the length of a block. Records that aren't ``valid`` keep their ``raw``."""
     parsed = parser(records.withColumn("raw", F.struct(*records.columns)))
-    return cached(parsed.withColumn("raw", F.when(~F.col("valid"), F.col("raw"))))
+    return cached(parsed.withColumn("raw", F.when(~F.col("valid"), F.col("raw"))), eager=True)
 
 
 def _set_aside(parsed: DataFrame, quarantine: Quarantine) -> None:

@@ -35,7 +35,7 @@ def land_fact_files(spark: SparkSession, inbox_folder: str, output_folder: str)
 def _land(inbox: Inbox, spec: FactSpec, output_folder: str) -> DataFrame:
     feed = FEEDS[spec.name]
     own = inbox.accepted_records().where(F.col("feed") == feed.name)
-    with parsed_once(bind_by_name(own, F.col("header"), feed.headers).drop("header"), feed) as parsed:
+    with parsed_once(bind_by_name(own, F.col("header"), feed.headers).drop("header"), feed, eager=True) as parsed:
         first_errors = first_violations(violations(parsed, feed, batch=FILE), FILE)
         refusals = materialize(first_errors.select(*FILE, describe_violation().alias("refusal")), "refusals")
 

@@ -67,7 +67,10 @@ class Warehouse:
         for_each_table(self.spark, self.specs.values(), copy)
 
     def load(self, name: str, batch: DataFrame, loaded_at: datetime | None = None) -> Receipt:
-        """Check a batch of typed rows and merge it into a table, which is created if absent."""
+        """Check a batch of typed rows and merge it into a table, which is created if absent.
+
+        The batch is read several times, so cache it if it is costly to compute.
+        """
         guard_batch(batch, self.specs[name])
         return self.merge(name, batch, loaded_at)
 

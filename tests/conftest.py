@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from ledgerflow.jobs import JOBS
+from ledgerflow.runtime import SESSION_DEFAULTS
 from tests.support.datasets import odd_tables, write_tables
 
 
@@ -17,6 +18,7 @@ def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=SESSION_DEFAULTS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.checkpoint.dir", str(scratch / "checkpoints"))

@@ -3,13 +3,14 @@
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerflow.catalog import FEEDS
 from ledgerflow.cli import main
 from ledgerflow.errors import TableError
 from ledgerflow.plans.quality.batches import feed_violations
 from ledgerflow.plans.quality.files import csv_ragged_rows
-from ledgerflow.sources.archive import Archive, Drop
+from ledgerflow.sources.archive import ARCHIVED_FEEDS, Archive, Drop
 from ledgerflow.sources.csv_files import Delivery
 from tests.support.deliveries import write_delivery
 from tests.support.results import as_tuples, bag
@@ -42,6 +43,20 @@ def test_a_restored_file_has_the_records_that_were_delivered(spark, tmp_path):
     assert (restored.arrived_at, records(restored.folder)) == (ARRIVED_AT, records(tmp_path))
 
 
+def test_a_long_batch_is_restored_in_pieces_that_read_as_one_file(spark, odd_dir, settings, monkeypatch):
+    monkeypatch.setattr("ledgerflow.sources.archive._LINES_PER_PIECE", 10)
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "20"})
+    archive, feed = Archive(spark, odd_dir), ARCHIVED_FEEDS["deposits"]
+    drop = archive.restore_drops(feed.name)[1]
+    path = f"{drop.folder}/{feed.file_name}"
+    assert len(spark.read.text(path).inputFiles()) > 2
+
+    kept = archive.records(feed.name).where(F.col("batch_at") == drop.arrived_at).fillna("")
+    with Delivery(spark, path, feed).numbered_records() as restored:
+        in_order = [records.orderBy("line").select(*feed.headers).collect() for records in (restored, kept)]
+    assert in_order[0] == in_order[1]
+
+
 def test_a_folder_without_an_archive_is_an_error(spark, tmp_path):
     with pytest.raises(TableError, match="no archive table"):
         feed_violations(spark, str(tmp_path))

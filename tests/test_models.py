@@ -166,3 +166,11 @@ def test_planted_suspects_get_the_top_risk_scores(spark, tmp_path):
 def test_the_risk_queue_is_short(spark, sample_dir):
     rows = player_risk_scores(spark, sample_dir).collect()
     assert 0 < sum(row.flagged for row in rows) < 0.05 * len(rows)
+
+
+def test_every_active_player_gets_a_finite_risk_score(spark, data_dir):
+    totals = as_dicts(run_sql(data_dir, SqlStatements()["player_lifetime_totals"]))
+    rows = player_risk_scores(spark, data_dir).collect()
+    assert sorted(row.player_id for row in rows) == sorted(row["player_id"] for row in totals if row["active_days"])
+    assert all(0 <= row.risk_score < float("inf") for row in rows)
+    assert all((row.main_reason is None) == (row.risk_score == 0) for row in rows)
