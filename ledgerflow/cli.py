@@ -17,7 +17,7 @@ from ledgerflow.errors import LedgerError, TableError
 from ledgerflow.functions.dates import load_time
 from ledgerflow.functions.periods import ALL_TIME, Period
 from ledgerflow.jobs import JOBS
-from ledgerflow.runtime import cached, open_session
+from ledgerflow.runtime import materialize, open_session
 from ledgerflow.sources.archive import Archive, Drop
 from ledgerflow.sources.tables import Tables
 from ledgerflow.warehouse import upkeep
@@ -81,8 +81,8 @@ def _summary(spark: SparkSession, options: argparse.Namespace):
 def _report(spark: SparkSession, options: argparse.Namespace):
     """Write the finance report for a period from the current tables."""
     period = _period(options)
-    with cached(summarize(Tables(spark, options.warehouse))) as summary:
-        return write_report(summary, options.output, period, options.at)
+    summary = materialize(summarize(Tables(spark, options.warehouse)), "summary")
+    return write_report(summary, options.output, period, options.at)
 
 
 def _migrate(spark: SparkSession, options: argparse.Namespace):

@@ -142,12 +142,12 @@ class Archive:
         delivery = Delivery(self.spark, f"{drop.folder}/{feed.file_name}", feed)
         arrived_at = F.lit(drop.arrived_at)
         try:
-            with delivery.numbered_records() as records:
-                return self._append_once(_TABLE_OF[feed.name], records, feed=F.lit(feed.name), batch_at=arrived_at)
+            records = delivery.numbered_records()
         except BatchRejected:
             with delivery.physical_lines() as lines:
                 file = {"feed": F.lit(feed.name), "file_id": F.unix_micros(arrived_at)}
                 return self._append_once("csv_lines", lines.toDF("line_no", "line_text"), **file)
+        return self._append_once(_TABLE_OF[feed.name], records, feed=F.lit(feed.name), batch_at=arrived_at)
 
     def _append_once(self, table: str, rows: DataFrame, **identity: Column) -> str:
         kept = self[table]

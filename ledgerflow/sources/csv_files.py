@@ -61,18 +61,15 @@ class Delivery:
         )
         return csv_text.bind_by_name(records, F.lit(first_line[0]), self.feed.headers)
 
-    @contextmanager
-    def numbered_records(self) -> Iterator[DataFrame]:
+    def numbered_records(self) -> DataFrame:
         """The file's records with their number in ``line``. Raises BatchRejected if its structure is broken."""
-        with (
-            _ordered_lines(self._text, self._pieces) as lines,
-            cached(csv_text.assemble_records(lines).select("record_no", "text")) as records,
-        ):
-            declared = F.lit(list(self.feed.headers.values()))
-            file = csv_text.with_refusal(csv_text.describe_files(records), declared).first()
-            if file.refusal:
-                raise BatchRejected(file.refusal)
-            yield csv_text.bind_by_name(_data_fields(records), F.lit(file.header), self.feed.headers)
+        with _ordered_lines(self._text, self._pieces) as lines:
+            records = materialize(csv_text.assemble_records(lines).select("record_no", "text"), "csv-records")
+        declared = F.lit(list(self.feed.headers.values()))
+        file = csv_text.with_refusal(csv_text.describe_files(records), declared).first()
+        if file.refusal:
+            raise BatchRejected(file.refusal)
+        return csv_text.bind_by_name(_data_fields(records), F.lit(file.header), self.feed.headers)
 
     @contextmanager
     def physical_lines(self) -> Iterator[DataFrame]:

@@ -39,6 +39,8 @@ class Database:
         master = spark.sparkContext.master
         if master != "local" and not master.startswith("local["):
             raise RuntimeError(f"executors can't reach an in-process database; name a shared one in {_SETTINGS}.url")
+        # Derby would otherwise leave a log file in the working folder; its errors still arrive as exceptions.
+        spark.sparkContext.setSystemProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         return cls(f"jdbc:derby:memory:ledgerflow{uuid4().hex};create=true", connections=2)
 
     def export(self, rows: DataFrame, spec: DimensionSpec, mode: str = "errorifexists") -> None:

@@ -83,7 +83,7 @@ def accepted_file(spark: SparkSession, path: str, feed: Feed, period: Period = A
                 return
             if parsed.where("misread").isEmpty():
                 raise _rejection(with_line_numbers(parsed), verdict, feed, period)
-    with delivery.numbered_records() as records, accepted_records(records, feed, period) as batch:
+    with accepted_records(delivery.numbered_records(), feed, period) as batch:
         yield batch
 
 

@@ -33,8 +33,7 @@ def test_a_restored_file_has_the_records_that_were_delivered(spark, tmp_path):
     feed = FEEDS["games"]
 
     def records(folder):
-        with Delivery(spark, f"{folder}/{feed.file_name}", feed).numbered_records() as found:
-            return bag(found)
+        return bag(Delivery(spark, f"{folder}/{feed.file_name}", feed).numbered_records())
 
     (tmp_path / feed.file_name).write_text('provider_id,id,game_name\n1, 007 ,"A, ""B""\n\nC"\n,,\n2\n')
     archive = Archive(spark, str(tmp_path / "store"))
@@ -52,8 +51,8 @@ def test_a_long_batch_is_restored_in_pieces_that_read_as_one_file(spark, odd_dir
     assert len(spark.read.text(path).inputFiles()) > 2
 
     kept = archive.records(feed.name).where(F.col("batch_at") == drop.arrived_at).fillna("")
-    with Delivery(spark, path, feed).numbered_records() as restored:
-        in_order = [records.orderBy("line").select(*feed.headers).collect() for records in (restored, kept)]
+    restored = Delivery(spark, path, feed).numbered_records()
+    in_order = [records.orderBy("line").select(*feed.headers).collect() for records in (restored, kept)]
     assert in_order[0] == in_order[1]
 
 

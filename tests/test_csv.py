@@ -100,8 +100,8 @@ def test_records_do_not_depend_on_how_a_file_is_split(spark, tmp_path, settings,
     path = write_in_pieces(tmp_path, text.getvalue(), 70) if in_pieces else write(tmp_path / "f.csv", text.getvalue())
 
     settings({"spark.sql.files.maxPartitionBytes": "100"})
-    with Delivery(spark, path, PROVIDERS).numbered_records() as found:
-        assert bag(found) == bag((line, *record) for line, record in enumerate(records, start=2))
+    found = Delivery(spark, path, PROVIDERS).numbered_records()
+    assert bag(found) == bag((line, *record) for line, record in enumerate(records, start=2))
 
 
 @pytest.mark.parametrize("in_pieces", [False, True])
