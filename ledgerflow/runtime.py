@@ -4,7 +4,8 @@ import tempfile
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import partial, reduce
+from functools import cache, partial, reduce
+from threading import Lock
 from typing import Any
 from uuid import uuid4
 
@@ -24,6 +25,8 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
+_LOCAL_SCRATCH_LOCK = Lock()
+
 
 def open_session() -> SparkSession:
     """The running session, or a new one with the defaults wherever the cluster's configuration is silent."""
@@ -35,21 +38,30 @@ def open_session() -> SparkSession:
     return SparkSession.getActiveSession() or SparkSession.builder.config(conf=settings).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs its tasks in its own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave that setting out; it then gets a temporary folder.
+    Only a local session may leave that setting out. It then gets a temporary folder that goes when the process ends.
     """
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="ledgerflow-")
-        context.setCheckpointDir(root)
+        with _LOCAL_SCRATCH_LOCK:
+            root = _local_scratch().name
     return f"{root.rstrip('/')}/{purpose}-{uuid4().hex[:12]}"
 
 
+@cache
+def _local_scratch() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="ledgerflow-", ignore_cleanup_errors=True)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to scratch space and read them back: computed once, and safe from lost executors."""
     path = scratch_folder(rows.sparkSession, purpose)

@@ -8,11 +8,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerflow.runtime import scratch_folder
+from ledgerflow.runtime import is_local, scratch_folder
 from ledgerflow.sources.folders import Folder
 
 DEFAULT_INCREMENTS = 3
+# A cluster may have only a few of its executors when a stream first starts.
+MIN_STATE_PARTITIONS = 200
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -50,34 +53,41 @@ def start(
     checkpoint_dir: str,
     output_mode: str = "append",
     every: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Pass each increment and its number to ``handle``, which after a restart may be given the last one again.
 
-    The query ends once it has caught up, unless ``every`` names an interval such as "1 minute".
+    The query ends once it has caught up, unless ``every`` names an interval such as "1 minute". Its first start fixes
+    ``state_partitions`` for good, so choose them for the size that the state will reach. The default is the session's
+    shuffle partitions if it sets them, and else one per core but at least MIN_STATE_PARTITIONS on a cluster.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint_dir)
-    with _state_defaults(stream.sparkSession):
+    with _state_settings(stream.sparkSession, state_partitions):
         return writer.foreachBatch(handle).trigger(**trigger).start()
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Settings for a query that starts inside the block, where the session hasn't chosen its own.
-
-    State goes to disk rather than to the heap. Its partitions can't adapt to the data as a batch job's do, and
-    each costs a commit per increment, so there is one per core.
-    """
+def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Settings for a query that starts inside the block. State goes to disk unless the session has chosen otherwise."""
+    context = spark.sparkContext
+    least = 1 if is_local(spark) else MIN_STATE_PARTITIONS
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        _PARTITIONS: str(max(context.defaultParallelism, least)),
     }
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
+    before = {name: spark.conf.get(name, None) for name in defaults}
+    changes = {name: value for name, value in defaults.items() if before[name] is None}
+    if partitions:
+        changes[_PARTITIONS] = str(partitions)
+    for name, value in changes.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name in changes:
+            if before[name] is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, before[name])
