@@ -20,6 +20,10 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The path in full, with its file system."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
