@@ -3,13 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.chunked_bpe import encode_documents
 from ledgerflow.llm.credentials import find_secrets
 from ledgerflow.llm.exact_dedup import exact_duplicates
+from ledgerflow.llm.packing import pack_batches, token_counts
 from ledgerflow.llm.pii import PiiDetector
+from ledgerflow.llm.quality import judge_quality
 from ledgerflow.llm.simhash import near_duplicates
 from ledgerflow.llm.spans import listed
+from ledgerflow.llm.token_files import read_token_files, write_token_files
+from ledgerflow.llm.toxicity import ToxicityFilter
 from ledgerflow.llm.url_filter import ALLOW, BLOCK, judge_urls
-from ledgerflow.runtime import small_frame
+from ledgerflow.runtime import scratch_folder, small_frame
 from ledgerflow.sources.tables import export_path
 
 URL_RULES = (
@@ -25,6 +30,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
     return spark.read.parquet(export_path(data_dir, name))
 
 
+def held_out() -> Column:
+    """The fifth of the ids whose labels are never learned from, so that they can measure the classifier."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_filter(spark: SparkSession, data_dir: str) -> ToxicityFilter:
+    """A filter trained on the folder's documents and those of its labels that aren't held out."""
+    return ToxicityFilter.fit(read_table(spark, data_dir), read_table(spark, data_dir, "labels").where(~held_out()))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score, its prediction at 0.5, and its verdict at its language's threshold."""
+    scored = toxicity_filter(spark, data_dir).score(read_table(spark, data_dir))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out().alias("held_out"), "score", predicted, "threshold", "rejected")
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's host and path, the longest of URL_RULES that fits, and whether it is allowed."""
     rules = small_frame(spark, URL_RULES, "host string, path string, verdict string")
@@ -37,17 +59,47 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(found, F.filter("spans", lambda span: span.strong), ["assign", "access", "hex"])
 
 
+def packed_batches(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Every sequence of every document, with its length bucket and its place in a batch."""
+    return pack_batches(token_counts(read_table(spark, data_dir), tokenizer_path))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the least id among its near duplicates."""
     found = near_duplicates(read_table(spark, data_dir))
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Per document, its number of tokens, the digests of their ids and of their decoded text, and the bytes reused."""
+    return encode_documents(read_table(spark, data_dir), tokenizer_path, with_decoded=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "shared_bytes",
+    )
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays of those with its text, and how many they are."""
     return exact_duplicates(read_table(spark, data_dir)).drop("locator")
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality measures and perplexity, and whether it is kept."""
+    return judge_quality(read_table(spark, data_dir))
+
+
+def token_file_round_trip(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_path: str | None = None
+) -> DataFrame:
+    """Write all documents as token files, and read back each one's position, length and checksum."""
+    output_dir = output_dir or scratch_folder(spark, "tokens")
+    write_token_files(read_table(spark, data_dir), output_dir, tokenizer_path)
+    return read_token_files(spark, output_dir, with_ids=False)
+
+
 def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the counts and the digest of its certain personal data, and all spans, classified ones included."""
     docs = read_table(spark, data_dir)
