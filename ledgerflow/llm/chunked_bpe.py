@@ -66,7 +66,7 @@ def decoded(ids: Column | str, vocabulary: Broadcast) -> Column:
     """The text of an array of token ids, special tokens included. A null array is empty."""
 
     def by_batch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = ByteBpe(vocabulary.value)
+        tokenizer = ByteBpe(vocabulary)
         for lists in batches:
             yield tokenizer.decode(lists.flatten().to_numpy(), bounds_of(lists.value_lengths().fill_null(0).to_numpy()))
 
@@ -165,7 +165,7 @@ def _pieces(cut, want_shared: bool, batches: Iterator[pa.RecordBatch]) -> Iterat
 
 def _encode_once(vocabulary: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each chunk by its packed ids. Equal chunks arrive side by side and are compared by their bytes."""
-    tokenizer = ByteBpe(vocabulary.value)
+    tokenizer = ByteBpe(vocabulary)
     for batch in batches:
         distinct = batch["content"].dictionary_encode()
         chunks, packed = TextBlock.of(distinct.dictionary), []
@@ -177,7 +177,7 @@ def _encode_once(vocabulary: Broadcast, batches: Iterator[pa.RecordBatch]) -> It
 
 def _stitch(vocabulary: Broadcast, finish, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Encode what only one document has, put all its pieces in order, and repair the joins."""
-    tokenizer = ByteBpe(vocabulary.value)
+    tokenizer = ByteBpe(vocabulary)
     for batch in batches:
         counts = bounds_of(batch["pieces"].value_lengths().to_numpy())
         sizes = bounds_of(batch["pieces"].flatten().field("size").to_numpy())
@@ -202,7 +202,7 @@ def _stitch(vocabulary: Broadcast, finish, batches: Iterator[pa.RecordBatch]) ->
 
 
 def _encode_unshared(vocabulary: Broadcast, cut, finish, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tokenizer = ByteBpe(vocabulary.value)
+    tokenizer = ByteBpe(vocabulary)
     for batch, texts in text_batches(batches):
         alone = np.flatnonzero(~cut(texts)[2])
         ids, bounds = tokenizer.encode(texts.take(alone))

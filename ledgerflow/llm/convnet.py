@@ -32,7 +32,8 @@ _FIRST_TAPS = bounds_of(WIDTHS)[:-1]
 _BATCH_TEXTS = 32
 _MIN_STEPS = 400
 _DENSE_RATE, _EMBEDDING_RATE = 0.01, 0.05
-_WORD_DROPOUT = 0.1
+# Rows are dropped one by one. Dropping a text's only telling word would make the net memorise its others.
+_ROW_DROPOUT = 0.1
 _FOLDS = 5
 _EVIDENCE_STEPS = 8
 # Each row counts as seen in so many more negative texts, and so large a share of labels may have no reason.
@@ -106,7 +107,7 @@ class ConvNet:
                 net.embeddings[:, 0] = known
                 for batch in np.array_split(random.permutation(fold), -(-len(fold) // _BATCH_TEXTS)):
                     some = HashedTexts.joined([each[i] for i in batch])
-                    some.rows[random.random(len(some.rows)) < _WORD_DROPOUT] = _NO_WORD
+                    some.rows[random.random(some.rows.shape) < _ROW_DROPOUT] = _NO_WORD
                     *gradients, (rows, row_gradients) = net.gradients(some, labels[batch])
                     dense.step(gradients)
                     np.add.at(sparse, rows, (row_gradients**2).mean(axis=1))

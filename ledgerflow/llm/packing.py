@@ -28,7 +28,7 @@ def token_counts(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
     vocabulary = share_vocabulary(docs.sparkSession, tokenizer_path)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = ByteBpe(vocabulary.value)
+        tokenizer = ByteBpe(vocabulary)
         for batch, texts in text_batches(batches):
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": np.diff(tokenizer.encode(texts)[1]) + 1})
 

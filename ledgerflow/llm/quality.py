@@ -18,7 +18,7 @@ MIN_WORDS = 10
 REPEAT_WINDOW = 5
 MAX_REPEATED_PERCENT = 20
 # How many standard deviations of log perplexity a band reaches to each side of its language's median.
-BAND_WIDTH = 4.0
+BAND_WIDTH = 3.5
 # A language with fewer documents has no band.
 MIN_LANGUAGE_DOCS = 30
 

@@ -153,7 +153,7 @@ def _tokenized(
     vocabulary: Broadcast, end_id: int, shard_tokens: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Documents]:
     """A partition's documents, about a shard at a time."""
-    tokenizer, waiting = ByteBpe(vocabulary.value), []
+    tokenizer, waiting = ByteBpe(vocabulary), []
     id_type = np.promote_types(tokenizer.id_type, np.min_scalar_type(end_id))
     for batch, texts in text_batches(batches):
         ids, bounds = tokenizer.encode(texts)

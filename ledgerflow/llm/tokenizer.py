@@ -2,7 +2,6 @@
 
 import json
 import os
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -26,7 +25,7 @@ _BREAK, _PUNCTUATION = byte_class(b" \n"), byte_class(b".,;:!?")
 
 
 def share_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
-    """Check a tokenizer file and broadcast its text. By default it is DEFAULT_VOCABULARY in $TOKENIZER_DIR."""
+    """Check a tokenizer file and broadcast it for ByteBpe. By default it is DEFAULT_VOCABULARY in $TOKENIZER_DIR."""
     definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_text(encoding="utf-8")
     settings = json.loads(definition)
     splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
@@ -35,7 +34,10 @@ def share_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
     reach_out = any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
     if not plain or settings["normalizer"] or reach_out or len(word_edges(specials)) > len(specials.bounds):
         raise ValueError("the tokenizer must be a byte-level BPE whose tokens spell the text exactly")
-    return spark.sparkContext.broadcast(definition)
+    library = Tokenizer.from_str(definition)
+    library.no_truncation()
+    library.no_padding()
+    return spark.sparkContext.broadcast((library, _token_bytes(library)))
 
 
 def word_edges(texts: TextBlock) -> np.ndarray:
@@ -60,11 +62,9 @@ def word_edges(texts: TextBlock) -> np.ndarray:
 class ByteBpe:
     """One task's tokenizer. Token ids are laid end to end, with ``bounds`` as in a TextBlock."""
 
-    def __init__(self, definition: str):
-        self._library = Tokenizer.from_str(definition)
-        self._library.no_truncation()
-        self._library.no_padding()
-        self._spellings = TextBlock.of(self._token_bytes())
+    def __init__(self, vocabulary: Broadcast):
+        self._library, spellings = vocabulary.value
+        self._spellings = TextBlock.of(spellings)
         self._memo: dict[bytes, bytes] = {}
         self.widths = np.diff(self._spellings.bounds)
         self.id_type = np.dtype("<u2" if len(self.widths) <= 1 << 16 else "<u4")
@@ -107,13 +107,14 @@ class ByteBpe:
             self._memo.update(zip(new, found, strict=True))
         return packed
 
-    def _token_bytes(self) -> list[bytes]:
-        """The vocabulary writes printable bytes as themselves, and the others in order from U+0100."""
-        printable = [byte for byte in range(0x21, 0x100) if chr(byte).isprintable()]
-        shifted = dict(enumerate(sorted(set(range(256)).difference(printable)), 0x100))
-        added = {index: token.content for index, token in self._library.get_added_tokens_decoder().items()}
-        spelled = {
-            index: added[index].encode() if index in added else token.translate(shifted).encode("latin-1")
-            for token, index in self._library.get_vocab().items()
-        }
-        return [spelled.get(index, b"") for index in range(max(spelled) + 1)]
+
+def _token_bytes(library: Tokenizer) -> list[bytes]:
+    """The vocabulary writes printable bytes as themselves, and the others in order from U+0100."""
+    printable = [byte for byte in range(0x21, 0x100) if chr(byte).isprintable()]
+    shifted = dict(enumerate(sorted(set(range(256)).difference(printable)), 0x100))
+    added = {index: token.content for index, token in library.get_added_tokens_decoder().items()}
+    spelled = {
+        index: added[index].encode() if index in added else token.translate(shifted).encode("latin-1")
+        for token, index in library.get_vocab().items()
+    }
+    return [spelled.get(index, b"") for index in range(max(spelled) + 1)]
