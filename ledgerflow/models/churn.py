@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.catalog import BETS, DEPOSITS, WITHDRAWALS
+from ledgerflow.catalog import BETS, DEPOSITS, FACT_NAMES, WITHDRAWALS
 from ledgerflow.functions.dates import date_literal
 from ledgerflow.functions.periods import Period
 from ledgerflow.runtime import materialize
@@ -16,14 +16,13 @@ from ledgerflow.sources.tables import Tables, TableSource, facts
 CUTOFF = date(2025, 5, 1)
 # A candidate has bet in this many days up to the cutoff, and churns by not betting in as many after it.
 HORIZON_DAYS = 60
-HISTORY_DAYS = 180
 
 
 def churn_prediction(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Each recent bettor's probability of stopping after the cutoff, beside whether they really did.
 
     A logistic regression learns from the cutoff one horizon earlier, whose outcomes were all known by this
-    one, so no later fact reaches a probability.
+    one, so no later fact reaches a probability. Features cover a player's recent weeks and whole history.
     """
     tables = Tables(spark, data_dir)
     past = materialize(candidates(tables, cutoff - timedelta(days=HORIZON_DAYS)), "churn-training")
@@ -43,26 +42,28 @@ def churn_prediction(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF)
 
 def candidates(tables: TableSource, cutoff: date) -> DataFrame:
     """The stored players with a recent bet at the cutoff: their ``features`` then, and whether they ``churned``."""
-    span = Period(cutoff - timedelta(days=HISTORY_DAYS - 1), cutoff + timedelta(days=HORIZON_DAYS))
+    span = Period(end=cutoff + timedelta(days=HORIZON_DAYS))
     days_ago = F.datediff(date_literal(cutoff), "event_date").alias("days_ago")
     days = facts(tables).where(span.contains("event_date")).groupBy("player_id", "fact", days_ago).count()
 
-    def within(fact: str, length: int) -> Column:
-        return (F.col("fact") == fact) & F.col("days_ago").between(0, length - 1)
+    def ever(fact: str) -> Column:
+        return (F.col("fact") == fact) & (F.col("days_ago") >= 0)
 
-    def days_since(fact: str) -> Column:
-        return F.min(F.when(within(fact, HISTORY_DAYS), F.col("days_ago")).otherwise(HISTORY_DAYS))
+    def within(fact: str, length: int) -> Column:
+        return ever(fact) & (F.col("days_ago") < length)
 
+    since_bet = F.min(F.when(ever(BETS.name), F.col("days_ago")))
+    deposit_recency = F.max(F.when(ever(DEPOSITS.name), F.exp(-F.col("days_ago") / HORIZON_DAYS)).otherwise(0))
     counts = [
-        days_since(BETS.name),
-        days_since(DEPOSITS.name),
-        *(F.count_if(within(BETS.name, length)) for length in (7, 30, HORIZON_DAYS, HISTORY_DAYS)),
+        since_bet,
+        *(F.count_if(within(BETS.name, length)) for length in (7, 30, HORIZON_DAYS)),
         F.sum(F.when(within(BETS.name, HORIZON_DAYS), F.col("count")).otherwise(0)),
         F.count_if(within(DEPOSITS.name, HORIZON_DAYS)),
         F.count_if(within(WITHDRAWALS.name, HORIZON_DAYS)),
+        *(F.count_if(ever(fact)) for fact in FACT_NAMES),
     ]
     activity = days.groupBy("player_id").agg(
-        F.array(days_since(BETS.name) / HORIZON_DAYS, *map(F.log1p, counts)).alias("behaviour"),
+        F.array(since_bet / HORIZON_DAYS, deposit_recency, *map(F.log1p, counts)).alias("behaviour"),
         F.bool_or(within(BETS.name, HORIZON_DAYS)).alias("is_candidate"),
         (~F.bool_or((F.col("fact") == BETS.name) & (F.col("days_ago") < 0))).alias("churned"),
     )

@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerflow.catalog import FACT_NAMES
@@ -13,7 +13,8 @@ from ledgerflow.runtime import small_frame
 from ledgerflow.sources.tables import Tables, facts
 
 LAST_KNOWN_DAY = date(2025, 6, 2)
-HISTORY_DAYS = 26 * 7
+# For the trend and the weekdays, a week counts half as much as the one so many weeks later.
+HALF_LIFE_WEEKS = 13
 LEVEL_DAYS = 4 * 7
 
 
@@ -22,27 +23,38 @@ def daily_volume_forecast(
 ) -> DataFrame:
     """Forecast each fact table's rows per day after a given day, beside the rows that it really has.
 
-    The level of the last four weeks is carried along the trend of the last half year, and scaled by each
-    weekday's usual share.
+    The level of the last four weeks is carried along the trend and scaled by each weekday's usual share. Both are
+    estimated from all known days, with more weight on recent ones.
     """
-    days = [last_known_day + timedelta(days=offset) for offset in range(1 - HISTORY_DAYS, horizon_days + 1)]
-    calendar = small_frame(
-        spark, [(fact, day, 0) for fact in FACT_NAMES for day in days], "fact string, event_date date, rows int"
-    )
-    inside = facts(Tables(spark, data_dir)).where(Period(days[0], days[-1]).contains("event_date"))
-    daily = inside.selectExpr("fact", "event_date", "1 AS rows").union(calendar).groupBy("fact", "event_date").agg(
-        F.sum("rows").alias("actual_rows")
+    last_day = last_known_day + timedelta(days=horizon_days)
+    ends = [(fact, day, 0) for fact in FACT_NAMES for day in (last_known_day, last_day)]
+    rows = facts(Tables(spark, data_dir)).where(Period(end=last_day).contains("event_date"))
+    counted = rows.selectExpr("fact", "event_date AS day", "1 AS rows")
+    active = counted.union(small_frame(spark, ends, "fact string, day date, rows int")).groupBy("fact", "day")
+
+    # Each active day also stands for the quiet days up to the next one. The windows see one row per table and day.
+    table, same_weekday = Window.partitionBy("fact"), Window.partitionBy("fact", F.weekday("event_date"))
+    until = F.coalesce(F.lead("day").over(table.orderBy("day")) - 1, "day")
+    daily = (
+        active.agg(F.sum("rows").alias("rows"))
+        .withColumn("until", until)
+        .withColumn("event_date", F.explode(F.sequence("day", "until")))
+        .selectExpr("fact", "event_date", "if(event_date = day, rows, 0) AS actual_rows")
     )
 
     # Days before a table's first row say nothing about it, and days after the known ones must not.
-    table, same_weekday = Window.partitionBy("fact"), Window.partitionBy("fact", F.weekday("event_date"))
     offset, known = F.datediff("event_date", date_literal(last_known_day)), F.col("known")
     has_begun = F.sum("actual_rows").over(table.orderBy("event_date")) > 0
     history = daily.withColumn("known", F.when(has_begun & (offset <= 0), F.col("actual_rows")))
+    week = F.ceil(offset / 7)
+    weight = F.when(known.isNotNull(), F.pow(F.lit(2), week / HALF_LIFE_WEEKS))
+
+    def mean(value: Column, days: WindowSpec = table) -> Column:
+        return F.try_divide(F.sum(weight * value).over(days), F.sum(weight).over(days))
 
     recent = known.isNotNull() & (offset > -LEVEL_DAYS)
     level, level_offset = (F.avg(F.when(recent, value)).over(table) for value in (known, offset))
-    daily_trend = or_zero(F.regr_slope(known, F.ceil(offset / 7)).over(table)) / 7
-    weekday_share = F.coalesce(F.try_divide(F.avg(known).over(same_weekday), F.avg(known).over(table)), F.lit(1.0))
-    forecast = (level + daily_trend * (offset - level_offset)) * weekday_share
+    weekly_trend = F.try_divide(mean(week * known) - mean(week) * mean(known), mean(week * week) - mean(week) ** 2)
+    weekday_share = F.coalesce(F.try_divide(mean(known, same_weekday), mean(known)), F.lit(1.0))
+    forecast = (level + or_zero(weekly_trend) / 7 * (offset - level_offset)) * weekday_share
     return history.withColumn("forecast_rows", F.greatest(forecast, F.lit(0.0))).where(offset > 0).drop("known")
