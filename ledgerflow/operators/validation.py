@@ -8,8 +8,9 @@ from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Sequence
 from contextlib import AbstractContextManager
 from functools import cache
+from itertools import starmap
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.periods import ALL_TIME, Period
@@ -122,6 +123,40 @@ def violations(parsed: DataFrame, feed: Feed, period: Period = ALL_TIME, batch:
     return union_all(part.select(*columns) for part in found)
 
 
+def early_violations(parsed: DataFrame, feed: Feed, period: Period = ALL_TIME, batch: Sequence[str] = ()) -> DataFrame:
+    """Those ``violations`` that can be a batch's first: each field's first invalid value and each key's first repeat.
+
+    This reads and parses the records once. Each task passes on only the two lowest lines of a key, however many it has.
+    """
+
+    def candidate(check_no: int, check: Field | NoRepeat) -> Column:
+        if isinstance(check, Field):
+            counts, key, turn = F.isnull(check.column) & _applies(check, feed, period), F.lit(""), 1
+        else:
+            value = F.to_json(F.struct(*check.per, _comparable(check))) if check.per else _comparable(check)
+            counts, key, turn = _covered(check, feed, period), value.cast("string"), 2
+        raw_value = F.expr(f"coalesce(raw.`{check.column}`, string(`{check.column}`))").alias("raw_value")
+        numbers = F.lit(check_no).alias("check_no"), F.lit(turn).alias("turn")
+        return F.when(counts, F.struct(key.alias("key"), *numbers, raw_value))
+
+    candidates = parsed.select(*batch, "line", F.inline(F.array(*starmap(candidate, enumerate(feed.checks)))))
+    # The hash only makes the sort quick.
+    same_key = Window.partitionBy("hash", "key", "check_no", *batch).orderBy("line")
+    first_line = F.first("line").over(same_key.rowsBetween(Window.unboundedPreceding, 0))
+    early = (
+        candidates.where("check_no IS NOT NULL")
+        .withColumn("hash", F.xxhash64("key"))
+        .withColumns({"place": F.row_number().over(same_key), "first_line": first_line})
+        .where("place <= 2 AND place = turn")
+        .withColumn("column_name", F.lit([check.column for check in feed.checks])[F.col("check_no")])
+        .withColumn("text", trimmed(F.col("raw_value")))
+    )
+    is_repeat = F.col("turn") == 2
+    problem = F.when(is_repeat, NoRepeat.problem).otherwise(Field.problem).alias("problem")
+    message = F.when(is_repeat, _repeat_message()).otherwise(_message(tuple(feed.fields))).alias("message")
+    return early.select(*batch, "line", "check_no", "column_name", problem, "raw_value", message)
+
+
 def first_violations(found: DataFrame, batch: Sequence[str] = ()) -> DataFrame:
     """Of each batch's violations, the one that stops its load: the first bad record's first failed check."""
     return first_per_key(found, batch, ["line", "check_no"]).where("line IS NOT NULL")
@@ -163,11 +198,15 @@ def _repeats(parsed: DataFrame, check: NoRepeat, feed: Feed, period: Period, bat
         "check_no": F.lit(feed.checks.index(check)),
         "column_name": F.lit(check.column),
         "problem": F.lit(check.problem),
-        "message": F.format_string("repeats line %d", "first_line"),
+        "message": _repeat_message(),
     }
     return later_copies(keyed, key).withColumns(finding)
 
 
+def _repeat_message() -> Column:
+    return F.format_string("repeats line %d", "first_line")
+
+
 def _applies(check: Field | NoRepeat, feed: Feed, period: Period) -> Column:
     return in_period(feed, period) if feed.skips_outside_period(check) else F.lit(True)
 

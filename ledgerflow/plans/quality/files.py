@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.catalog import FEEDS
-from ledgerflow.runtime import materialize
+from ledgerflow.runtime import materialize, scratch_folder
 from ledgerflow.sources import csv_text
 from ledgerflow.sources.archive import Archive
-from ledgerflow.sources.csv_files import FILE, Inbox, declared_headers, log_refusals
+from ledgerflow.sources.csv_files import FILE, Inbox, declared_headers, report_refusals
 
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,13 +33,15 @@ def csv_ragged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return widths.join(headers, list(FILE)).where("field_count <> header_fields").withColumn("problem", problem)
 
 
-def csv_contract_scan(spark: SparkSession, data_dir: str, inbox_dir: str | None = None) -> DataFrame:
-    """Read CSV files against their feeds' declared columns, one row per field; broken files are logged and skipped.
+def csv_contract_scan(
+    spark: SparkSession, data_dir: str, inbox_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Read CSV files against their feeds' declared columns, one row per field; broken files are skipped.
 
-    Without an ``inbox_dir``, the archived files are restored and read.
+    Without an ``inbox_dir``, the archived files are restored and read. Refusals are stored in ``output_dir``.
     """
     inbox = Inbox.scan(spark, inbox_dir or Archive(spark, data_dir).restore_inbox(FEEDS), FEEDS.values())
-    log_refusals(inbox.files)
+    report_refusals(inbox.files, output_dir or scratch_folder(spark, "refusals"))
     cells = inbox.accepted_records().select("*", F.posexplode("header").alias("place", "column_name"))
     raw_value = F.coalesce(F.get("fields", "place"), F.lit(""))
     return cells.select(*FILE, F.col("line").alias("record_no"), "column_name", raw_value.alias("raw_value"))

@@ -5,7 +5,6 @@ leaves them: only the first has the header. Lines end in LF or CRLF.
 """
 
 import logging
-import re
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
@@ -18,15 +17,16 @@ from ledgerflow.errors import BatchRejected
 from ledgerflow.runtime import cached, materialize, small_frame, union_all
 from ledgerflow.sources import csv_text
 from ledgerflow.sources.folders import Folder
-from ledgerflow.specs import Feed, ddl
+from ledgerflow.sources.versioned import SnapshotTable
+from ledgerflow.specs import Feed
 
 log = logging.getLogger(__name__)
 
 _FILE_COLUMNS = {"file_id": "bigint", "feed": "string"}
 FILE = tuple(_FILE_COLUMNS)
 
-_MAX_PIECE_BYTES = 2**42
-_INBOX_FILE = re.compile(r"/feed=([^/]+)/file_id=(-?[0-9]+)/[^/]+$")
+_INBOX_FILE = "/feed=([^/]+)/file_id=(-?[0-9]+)/[^/]+$"
+_LOGGED_REFUSALS, _LOGGED_CHARS = 20, 300
 
 
 class Delivery:
@@ -47,7 +47,7 @@ class Delivery:
         Records carry their ``block`` and ``position`` for ``with_line_numbers``.
         """
         text = F.col("text")
-        opening, *later = (_with_blocks(part, self._pieces).where(csv_text.is_filled(text)) for part in self._parts())
+        opening, *later = (_with_blocks(part).where(csv_text.is_filled(text)) for part in self._parts())
         first_line = opening.select(csv_text.split_fields(text)).first()
         if not first_line or sorted(first_line[0]) != sorted(self.feed.headers.values()):
             return None
@@ -63,7 +63,7 @@ class Delivery:
 
     def numbered_records(self) -> DataFrame:
         """The file's records with their number in ``line``. Raises BatchRejected if its structure is broken."""
-        with _ordered_lines(self._text, self._pieces) as lines:
+        with _ordered_lines(self._text) as lines:
             records = materialize(csv_text.assemble_records(lines).select("record_no", "text"), "csv-records")
         declared = F.lit(list(self.feed.headers.values()))
         file = csv_text.with_refusal(csv_text.describe_files(records), declared).first()
@@ -74,7 +74,7 @@ class Delivery:
     @contextmanager
     def physical_lines(self) -> Iterator[DataFrame]:
         """Every line of the file, whatever it holds: its ``text``, and its number in ``line``."""
-        with _ordered_lines(self._text, self._pieces) as lines:
+        with _ordered_lines(self._text) as lines:
             yield with_line_numbers(lines, first=1).select("line", "text")
 
     def _parts(self) -> list[DataFrame]:
@@ -89,11 +89,10 @@ def with_line_numbers(records: DataFrame, file: Sequence[str] = (), first: int =
     """Number each file's one-line records in ``line``. They must have been cached since they got their ``position``.
 
     Positions are consecutive within a block, so it is enough to shift each block by the records before it.
-    That takes one row per file split, few enough to order in one task and to broadcast.
     """
     blocks = records.groupBy(*file, "block").agg(F.count("*").alias("records"), F.max("position").alias("last"))
     last_line = F.sum("records").over(Window.partitionBy(*file).orderBy("block")) + first - 1
-    shifts = F.broadcast(blocks.select(*file, "block", (last_line - F.col("last")).alias("shift")))
+    shifts = materialize(blocks.select(*file, "block", (last_line - F.col("last")).alias("shift")), "csv-blocks")
     return records.join(shifts, [*file, "block"]).withColumn("line", F.col("position") + F.col("shift"))
 
 
@@ -116,11 +115,12 @@ class Inbox:
         text = _read_text(spark, str(folder))
         paths = text.inputFiles()
         origin = {name: (F.col(name) if paths else F.lit(None)).cast(kind) for name, kind in _FILE_COLUMNS.items()}
-        records = _stored_records(text.withColumns(origin).where(wanted), paths)
+        records = _stored_records(text.withColumns(origin).where(wanted))
 
         # Files come from the listing, because an empty file has no line to be found by.
-        found = {(int(match[2]), match[1]) for match in map(_INBOX_FILE.search, paths) if match}
-        listed = small_frame(spark, found, ddl(_FILE_COLUMNS)).where(wanted)
+        feed, file_id = (F.regexp_extract("path", _INBOX_FILE, group) for group in (1, 2))
+        named = small_frame(spark, zip(paths), "path string").select(file_id.try_cast("bigint"), feed).toDF(*FILE)
+        listed = named.where(wanted).distinct()
         described = listed.join(csv_text.describe_files(records, FILE), list(FILE), "left")
         files = csv_text.with_refusal(described, declared_headers(feeds)).select(*FILE, "header", "refusal")
         return cls(materialize(files, "csv-files"), records)
@@ -137,10 +137,14 @@ def declared_headers(feeds: Collection[Feed]) -> Column:
     return F.create_map(*entries)[F.col("feed")]
 
 
-def log_refusals(files: DataFrame) -> None:
-    """Log why each refused file was refused."""
-    for file in files.where("refusal IS NOT NULL").select(*FILE, "refusal").collect():
-        log.warning("refused %s file %d: %s", file.feed, file.file_id, file.refusal)
+def report_refusals(files: DataFrame, folder: str) -> DataFrame:
+    """Store why each refused file was refused as the table ``refused_files`` in a folder, and log the first few."""
+    table = SnapshotTable(files.sparkSession, f"{folder}/refused_files", {**_FILE_COLUMNS, "refusal": "string"})
+    table.replace(files.where("refusal IS NOT NULL"))
+    refused = table.read()
+    for file in refused.select("feed", "file_id", F.left("refusal", F.lit(_LOGGED_CHARS))).take(_LOGGED_REFUSALS):
+        log.warning("refused %s file %d: %s (all refusals are in %s)", *file, table.folder.path)
+    return refused
 
 
 def _read_text(spark: SparkSession, *paths: str) -> DataFrame:
@@ -148,41 +152,28 @@ def _read_text(spark: SparkSession, *paths: str) -> DataFrame:
     return spark.read.schema("text string").text(list(paths), lineSep="\n")
 
 
-def _with_blocks(text: DataFrame, paths: Collection[str]) -> DataFrame:
-    """Add ``block``, a number that tells a file's splits apart and rises along the file and its pieces."""
-    start = F.col("_metadata.file_block_start")
-    pieces = [path.rpartition("/") for path in paths]
-    if len({folder for folder, _, _ in pieces}) == len(pieces):
-        return text.withColumn("block", start)
+def _with_blocks(text: DataFrame) -> DataFrame:
+    """Add ``block``, a text that tells a file's splits apart and sorts along the file and its pieces."""
+    start = F.lpad(F.hex("_metadata.file_block_start"), 16, "0")
+    return text.withColumn("block", F.concat_ws("\0", "_metadata.file_name", start))
 
-    # One row per listed file, so no larger than the listing itself.
-    names = sorted({name for _, _, name in pieces})
-    offsets = [(name, number * _MAX_PIECE_BYTES) for number, name in enumerate(names)]
-    known = F.broadcast(small_frame(text.sparkSession, offsets, "piece string, piece_offset bigint"))
-    placed = text.withColumns({"block": start, "piece": F.col("_metadata.file_name")}).join(known, "piece", "left")
-    return placed.withColumn("block", F.col("block") + F.col("piece_offset")).drop("piece", "piece_offset")
 
-
-def _ordered_lines(text: DataFrame, paths: Collection[str]) -> AbstractContextManager[DataFrame]:
+def _ordered_lines(text: DataFrame) -> AbstractContextManager[DataFrame]:
     """Add each line's place in its file. Caching makes every later pass see the same file splits."""
-    return cached(_with_blocks(text, paths).withColumn("position", F.monotonically_increasing_id()))
+    return cached(_with_blocks(text).withColumn("position", F.monotonically_increasing_id()))
 
 
-def _stored_records(text: DataFrame, paths: Collection[str]) -> DataFrame:
+def _stored_records(text: DataFrame) -> DataFrame:
     """The numbered records of many files, in scratch space. Only files with line breaks in quotes are shuffled."""
-
-    def stored(records: DataFrame) -> DataFrame:
-        return materialize(records.select(*FILE, "record_no", "text"), "csv-records")
-
-    with _ordered_lines(text.where(csv_text.is_filled(F.col("text"))), paths) as lines:
-        file_ids = lines.where(csv_text.is_unfinished(F.col("text"))).agg(F.collect_set("file_id")).first()[0]
-        spans_lines = F.col("file_id").isin(file_ids)
-        numbered = with_line_numbers(lines.where(~spans_lines), FILE, first=1)
-        records = stored(numbered.withColumnRenamed("line", "record_no"))
-    if file_ids:
-        with _ordered_lines(text.where(spans_lines), paths) as lines:
-            records = records.union(stored(csv_text.assemble_records(lines, FILE)))
-    return records
+    with _ordered_lines(text) as lines:
+        unfinished = lines.where(csv_text.is_unfinished(F.col("text")))
+        tangled = materialize(unfinished.select(*FILE).distinct(), "csv-files")
+        filled = lines.where(csv_text.is_filled(F.col("text"))).withColumn("position", F.monotonically_increasing_id())
+        numbered = with_line_numbers(filled.join(tangled, list(FILE), "left_anti"), FILE, first=1)
+        parts = [numbered.withColumnRenamed("line", "record_no")]
+        if not tangled.isEmpty():
+            parts.append(csv_text.assemble_records(lines.join(tangled, list(FILE), "left_semi"), FILE))
+        return materialize(union_all(part.select(*FILE, "record_no", "text") for part in parts), "csv-records")
 
 
 def _data_fields(records: DataFrame) -> DataFrame:

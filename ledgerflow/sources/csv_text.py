@@ -9,19 +9,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.money import or_zero
 from ledgerflow.functions.text import matches
 from ledgerflow.runtime import materialize, union_all
 
 QUOTE = '"'
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-# A quoted stretch longer than this is taken for an unclosed quote rather than gathered in one task.
-MAX_QUOTED_BYTES = 64 * 1024 * 1024
-
 _OPEN_FIELD = r'"(?:[^"]++|"")*+'
 _FIELD_AND_COMMA = rf'({_OPEN_FIELD}"|[^,]*+),'
 _UNFINISHED_RECORD = rf'(?:(?:{_OPEN_FIELD}"|(?!"))[^,]*+,)*+{_OPEN_FIELD}'
+_STARTS = ("plain", "quoted")
 
 
 def is_filled(line: Column) -> Column:
@@ -69,22 +66,25 @@ def assemble_records(lines: DataFrame, file: Sequence[str] = ()) -> DataFrame:
 
     ``lines`` has the ``file`` columns, ``text``, and its order in ``block`` and ``position``; blocks are the
     unit of work and may start anywhere, even inside quotes. The result has the ``file`` columns,
-    ``record_no``, ``first_position``, ``last_position`` and ``text``, which is null for an unclosed quote.
+    ``record_no``, ``first_position``, ``last_position`` and ``text``. A record of any length is read whole. Only a
+    quote that is still open at the end of its file gives a null text, and the lines after it are never gathered.
     """
-    marked = lines.withColumns({"flips": _flips_quoting(F.col("text")), "filled": is_filled(F.col("text"))})
-    blocks = _block_entries(marked, file)
-    spans_lines = F.col("flips") | F.col("continues")
-
-    one_liners = _number_lines(marked, blocks.where("NOT runaway"), file).where(F.col("filled") & ~spans_lines)
+    scanned = materialize(_scan_blocks(lines, file), "csv-lines")
+    blocks = materialize(_block_entries(scanned, file), "csv-blocks")
+    own_case = F.when(F.col("starts_quoted"), F.col("if_quoted")).otherwise(F.col("if_plain")).alias("own")
+    placed = scanned.join(blocks, [*file, "block"]).select("*", own_case)
+    numbered = placed.withColumn("record_no", F.col("records_before") + F.col("own.begun"))
+    spans_lines = F.col("own.continues") | F.col("own.ends_quoted")
+
+    one_liners = numbered.where(is_filled(F.col("text")) & ~spans_lines)
     ends = [F.col("position").alias(name) for name in ("first_position", "last_position")]
 
-    pieces = _number_lines(marked, blocks.where("starts_quoted OR block_flips > 0"), file).where(spans_lines)
-    in_order = F.sort_array(F.collect_list(F.when(~F.col("runaway"), F.struct("block", "position", "text"))))
-    closed = (F.count_if("flips") == 2) & ~F.bool_or("runaway")
-    joined = pieces.groupBy(*file, "record_no").agg(
+    closed = ~F.col("record_no").eqNullSafe(F.col("unclosed_no"))
+    in_order = F.sort_array(F.collect_list(F.when(closed, F.struct("block", "position", "text"))))
+    joined = numbered.where(spans_lines).groupBy(*file, "record_no").agg(
         F.min(F.struct("block", "position")).position.alias("first_position"),
         F.max(F.struct("block", "position")).position.alias("last_position"),
-        F.when(closed, F.array_join(in_order.text, "\n")).alias("text"),
+        F.when(F.bool_and(closed), F.array_join(in_order.text, "\n")).alias("text"),
     )
     return one_liners.select(*file, "record_no", *ends, "text").unionByName(joined)
 
@@ -167,58 +167,64 @@ def with_refusal(files: DataFrame, declared: Column) -> DataFrame:
     return judge_headers(files, declared).select(*files.columns, refusal.alias("refusal"))
 
 
-def _flips_quoting(line: Column) -> Column:
-    """Whether a line has an odd number of quotes, and so opens or closes a field that spans lines."""
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(QUOTE)))
-    return line.contains(QUOTE) & (quotes % 2 == 1)
+def _so_far(owner: Sequence[str], order: str) -> WindowSpec:
+    return Window.partitionBy(*owner).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+
+
+def _follow_quoting(steps: DataFrame, so_far: WindowSpec) -> DataFrame:
+    """Chain steps that each tell whether they end inside quotes, ``from_plain`` text and ``from_quoted`` text.
+
+    Adds the same two answers for all steps so far, as ``plain_ends_quoted`` and ``quoted_ends_quoted``. A step keeps
+    the state, flips it, or sets it whatever it was, so only the last one that sets it and the flips since then count.
+    """
+    from_plain, from_quoted, flipped = F.col("from_plain"), F.col("from_quoted"), F.col("flipped")
+    counted = steps.withColumn("flipped", F.count_if(from_plain & ~from_quoted).over(so_far) % 2 == 1)
+    settled = F.last(F.when(from_plain == from_quoted, from_plain != flipped), ignorenulls=True).over(so_far)
+    states = {f"{start}_ends_quoted": F.coalesce("settled", F.lit(start == "quoted")) != flipped for start in _STARTS}
+    return counted.withColumn("settled", settled).withColumns(states)
+
 
+def _scan_blocks(lines: DataFrame, file: Sequence[str]) -> DataFrame:
+    """Read each block both ways: ``if_plain`` and ``if_quoted`` at its start.
 
-def _so_far_in_block(file: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*file, "block").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    Each tells whether the line ``continues`` a record or ``ends_quoted``, and how many records the block has ``begun``.
+    """
+    text, so_far = F.col("text"), _so_far([*file, "block"], "position")
+    steps = lines.withColumns(
+        {
+            "from_plain": is_unfinished(text),
+            "from_quoted": ~text.contains(QUOTE) | is_unfinished(F.concat(F.lit(QUOTE), text)),
+        }
+    )
+    in_block = Window.partitionBy(*file, "block").orderBy("position")
+    before = {f"{start}_continues": F.lag(f"{start}_ends_quoted", 1, start == "quoted") for start in _STARTS}
+    followed = _follow_quoting(steps, so_far).withColumns({name: lag.over(in_block) for name, lag in before.items()})
 
+    def case(start: str) -> Column:
+        continues, ends_quoted = F.col(f"{start}_continues"), F.col(f"{start}_ends_quoted")
+        begun = F.count_if(is_filled(text) & ~continues).over(so_far).alias("begun")
+        return F.struct(continues.alias("continues"), ends_quoted.alias("ends_quoted"), begun).alias(f"if_{start}")
 
-def _flipped_since_block_start(file: Sequence[str]) -> Column:
-    earlier_flips = F.count_if("flips").over(_so_far_in_block(file)) - F.col("flips").cast("int")
-    return earlier_flips % 2 == 1
+    return followed.select(*file, "block", "position", "text", *map(case, _STARTS))
 
 
-def _block_entries(marked: DataFrame, file: Sequence[str]) -> DataFrame:
-    """Per block, whether it ``starts_quoted`` and how many ``records_before`` it have begun.
+def _block_entries(scanned: DataFrame, file: Sequence[str]) -> DataFrame:
+    """Per block: whether it ``starts_quoted``, the ``records_before`` it, and its file's ``unclosed_no``, if any.
 
-    Each block counts its records under both possibilities, so only one row per block is read in file order.
+    Only these rows, one per block, are read in file order.
     """
-    filled, flipped = F.col("filled"), F.col("flipped")
-    blocks = (
-        marked.withColumn("bytes", F.octet_length("text") + 1)
-        .withColumn("flipped", _flipped_since_block_start(file))
-        .groupBy(*file, "block")
-        .agg(
-            F.count_if("flips").alias("block_flips"),
-            F.count_if(filled & ~flipped).alias("if_plain"),
-            F.count_if(filled & flipped).alias("if_quoted"),
-            F.sum("bytes").alias("bytes"),
-        )
+    blocks = scanned.groupBy(*file, "block").agg(
+        *(F.max_by(f"if_{start}.ends_quoted", "position").alias(f"from_{start}") for start in _STARTS),
+        *(F.max(f"if_{start}.begun").alias(f"begun_{start}") for start in _STARTS),
     )
-    in_file = Window.partitionBy(*file)
-    earlier = in_file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    same_stretch = in_file.orderBy("flips_before").rangeBetween(0, 0)
-    starts_quoted = F.col("flips_before") % 2 == 1
-    records = F.when(starts_quoted, F.col("if_quoted")).otherwise(F.col("if_plain"))
-    wholly_quoted = starts_quoted & (F.col("block_flips") == 0)
-    quoted_bytes = F.sum(F.when(wholly_quoted, F.col("bytes"))).over(same_stretch)
-    return blocks.withColumn("flips_before", or_zero(F.sum("block_flips").over(earlier))).select(
+    so_far, in_file = _so_far(file, "block"), Window.partitionBy(*file)
+    starts_quoted = F.lag("plain_ends_quoted", 1, False).over(in_file.orderBy("block"))
+    begun = F.when(F.col("starts_quoted"), F.col("begun_quoted")).otherwise(F.col("begun_plain"))
+    stays_open = F.max_by("plain_ends_quoted", "block").over(in_file)
+    return _follow_quoting(blocks, so_far).withColumn("starts_quoted", starts_quoted).select(
         *file,
         "block",
-        "block_flips",
-        starts_quoted.alias("starts_quoted"),
-        or_zero(F.sum(records).over(earlier)).alias("records_before"),
-        (wholly_quoted & (quoted_bytes > MAX_QUOTED_BYTES)).alias("runaway"),
+        "starts_quoted",
+        (F.sum(begun).over(so_far) - begun).alias("records_before"),
+        F.when(stays_open, F.sum(begun).over(in_file)).alias("unclosed_no"),
     )
-
-
-def _number_lines(marked: DataFrame, blocks: DataFrame, file: Sequence[str]) -> DataFrame:
-    """The lines of the given blocks, with their ``record_no`` and whether each ``continues`` a record."""
-    continues = _flipped_since_block_start(file) != F.col("starts_quoted")
-    begun = F.count_if(F.col("filled") & ~F.col("continues")).over(_so_far_in_block(file))
-    located = marked.join(blocks, [*file, "block"]).withColumn("continues", continues)
-    return located.withColumn("record_no", F.col("records_before") + begun)

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from ledgerflow.catalog import FACTS, FEEDS
 from ledgerflow.operators.keys import last_per_key
-from ledgerflow.operators.validation import describe_violation, first_violations, parsed_once, violations
+from ledgerflow.operators.validation import describe_violation, early_violations, first_violations, parsed_once
 from ledgerflow.runtime import for_each_table, materialize, union_all
-from ledgerflow.sources.csv_files import FILE, Inbox, log_refusals
+from ledgerflow.sources.csv_files import FILE, Inbox, report_refusals
 from ledgerflow.sources.csv_text import bind_by_name
 from ledgerflow.sources.tables import with_event_month
 from ledgerflow.sources.versioned import MonthlyTable
@@ -28,15 +28,14 @@ def land_fact_files(spark: SparkSession, inbox_folder: str, output_folder: str)
     inbox = Inbox.scan(spark, inbox_folder, [FEEDS[spec.name] for spec in FACTS])
     bad_values = for_each_table(spark, FACTS, lambda spec: _land(inbox, spec, output_folder)).values()
     refusals = union_all([inbox.files.where("refusal IS NOT NULL").drop("header"), *bad_values])
-    log_refusals(refusals)
-    return refusals
+    return report_refusals(refusals, output_folder)
 
 
 def _land(inbox: Inbox, spec: FactSpec, output_folder: str) -> DataFrame:
     feed = FEEDS[spec.name]
     own = inbox.accepted_records().where(F.col("feed") == feed.name)
     with parsed_once(bind_by_name(own, F.col("header"), feed.headers).drop("header"), feed, eager=True) as parsed:
-        first_errors = first_violations(violations(parsed, feed, batch=FILE), FILE)
+        first_errors = first_violations(early_violations(parsed, feed, batch=FILE), FILE)
         refusals = materialize(first_errors.select(*FILE, describe_violation().alias("refusal")), "refusals")
 
         accepted = parsed.join(refusals, "file_id", "left_anti").select(*spec.columns, "file_id")

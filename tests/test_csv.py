@@ -45,6 +45,7 @@ def write_in_pieces(folder, text: str, lines_per_piece: int):
         ('id,provider_name\n"1",12" Slots\n2,7" Dice\n', ['12" Slots', '7" Dice']),
         ('id,provider_name\n"1","Ends in ""\n"""\n', ['Ends in "\n"']),
         ('id,provider_name\r\n1,"Two\r\n\r\nLines"\r\n2,back\\slash\r\n', ["Two\r\n\r\nLines", "back\\slash"]),
+        ('id,provider_name\n1,12" Slots\n2,"Two\nLines"\n', ['12" Slots', "Two\nLines"]),
         ('id,provider_name\n1,"Looks like\n2,a record"\n', ["Looks like\n2,a record"]),
     ],
 )
@@ -131,12 +132,25 @@ def test_line_numbers_survive_the_loss_of_cached_blocks(spark, tmp_path, setting
         assert bag(with_line_numbers(records).select("line", "id")) == bag((n, str(n)) for n in range(2, 200))
 
 
-def test_a_runaway_quote_is_refused_rather_than_gathered(spark, monkeypatch):
-    monkeypatch.setattr(csv_text, "MAX_QUOTED_BYTES", 50)
-    texts = ["a,b", '1,"opens', *["filler filler"] * 20, 'closes"', '2,"short', "x", 'one"']
-    lines = small_frame(spark, [(n, n, text) for n, text in enumerate(texts)], "block int, position int, text string")
-    records = csv_text.assemble_records(lines).select("record_no", "text")
-    assert dict(records.collect()) == {1: "a,b", 2: None, 3: '2,"short\nx\none"'}
+def test_a_long_field_is_whole_in_blocks_of_any_size_and_an_unclosed_one_is_not_gathered(spark):
+    long_record = "\n".join(['1,"opens', *["filler " * 100_000] * 100, 'closes"'])
+    texts = ["a,b", *long_record.split("\n"), '2,"never', "x", "closed"]
+    lines = small_frame(spark, enumerate(texts), "position int, text string")
+    for block_lines in (1, 1000):
+        records = csv_text.assemble_records(lines.selectExpr("*", f"position DIV {block_lines} AS block"))
+        assert dict(records.selectExpr("record_no", "length(text)").collect()) == {1: 3, 2: len(long_record), 3: None}
+
+
+def test_a_quote_opens_a_field_only_at_its_start(spark):
+    rows, expected = [], []
+    for file_id in range(150):
+        lines = "".join(Random(file_id).choices(['"', '"', ",", "a", "\n"], k=80)).split("\n")
+        rows += [(file_id, n // (1 + file_id % 5), n, line) for n, line in enumerate(lines, start=1)]
+        reader = csv.reader(line + "\n" for line in lines)
+        expected += [(file_id, record_no, reader.line_num) for record_no, _ in enumerate(filter(None, reader), start=1)]
+    lines = small_frame(spark, rows, "file_id int, block int, position int, text string")
+    records = csv_text.assemble_records(lines, ["file_id"])
+    assert bag(records.select("file_id", "record_no", "last_position")) == bag(expected)
 
 
 def test_inbox_reports_every_file(spark, tmp_path):
