@@ -43,6 +43,7 @@ def _payments(name: str, date_column: str) -> FactSpec:
         date_column,
         sort_key=(date_column, "player_id", "currency", "id"),
         foreign_keys=(TO_PLAYER, TO_PROVIDER, _to_rate(date_column)),
+        required=("player_id", "provider_id", "amount", "currency"),
     )
 
 
@@ -106,6 +107,7 @@ BETS = FactSpec(
     "game_date",
     sort_key=("game_date", "player_id", "provider_id", "game_id", "currency", "id"),
     foreign_keys=(TO_PLAYER, TO_PROVIDER, TO_GAME, _to_rate("game_date")),
+    required=("player_id", "amount", "currency", "provider_id", "game_id"),
 )
 
 DIMENSIONS = (PROVIDERS, GAMES, PLAYERS, EXCHANGE_RATES)

@@ -22,11 +22,15 @@ from ledgerflow.sources.archive import Archive, Drop
 from ledgerflow.sources.tables import Tables
 from ledgerflow.warehouse import upkeep
 from ledgerflow.warehouse.daily_run import resume_warehouse, run_warehouse
+from ledgerflow.warehouse.database_backed import reporting_tables
 from ledgerflow.warehouse.journal import SUCCESS, TaskResult
 from ledgerflow.warehouse.loads import load_file
+from ledgerflow.warehouse.quarantine import release_quarantine
+from ledgerflow.warehouse.repair import repair_facts
 from ledgerflow.warehouse.report import write_report
 from ledgerflow.warehouse.store import Warehouse
-from ledgerflow.warehouse.summary import rebuild_summary, summarize, summary_table
+from ledgerflow.warehouse.summary import summarize
+from ledgerflow.warehouse.summary_view import SummaryReceipt, open_summary, publish_summary
 
 # How to read a job's argument from the command line, by its declared type.
 _FROM_TEXT = {int: int, float: float, Decimal: Decimal, date: date.fromisoformat, str: str, str | None: str}
@@ -74,14 +78,20 @@ def _archive(spark: SparkSession, options: argparse.Namespace):
 
 
 def _summary(spark: SparkSession, options: argparse.Namespace):
-    """Rebuild the stored monthly summary."""
-    return rebuild_summary(summary_table(spark, options.warehouse), Tables(spark, options.warehouse))
+    """Publish the monthly summary, or store the months that have changed since."""
+    return SummaryReceipt.of(publish_summary(spark, options.warehouse))
+
+
+def _query(spark: SparkSession, options: argparse.Namespace):
+    """Open the published summary under its name, and show the result of a SQL statement."""
+    open_summary(spark, options.warehouse)
+    spark.sql(options.sql).show(options.rows, truncate=False)
 
 
 def _report(spark: SparkSession, options: argparse.Namespace):
     """Write the finance report for a period from the current tables."""
     period = _period(options)
-    summary = materialize(summarize(Tables(spark, options.warehouse)), "summary")
+    summary = materialize(summarize(reporting_tables(spark, options.warehouse)), "summary")
     return write_report(summary, options.output, period, options.at)
 
 
@@ -91,6 +101,16 @@ def _migrate(spark: SparkSession, options: argparse.Namespace):
     return {"added_columns": upkeep.migrate_dimensions(warehouse), "facts": upkeep.migrate_facts(warehouse)}
 
 
+def _repair(spark: SparkSession, options: argparse.Namespace):
+    """Set aside the stored facts that repeat an id or lack a parent."""
+    return repair_facts(Warehouse(spark, options.warehouse))
+
+
+def _release(spark: SparkSession, options: argparse.Namespace):
+    """Publish the quarantined records whose parents have arrived, and count the outcomes."""
+    return dict(release_quarantine(Warehouse(spark, options.warehouse)).groupBy("outcome").count().collect())
+
+
 def _audit(spark: SparkSession, options: argparse.Namespace):
     """Check that every stored fact lies in its event month's partition."""
     if misfiled := upkeep.audit_layout(Warehouse(spark, options.warehouse)).where("misfiled_rows > 0").collect():
@@ -107,10 +127,10 @@ def _job(spark: SparkSession, options: argparse.Namespace):
     job = JOBS[options.name]
     parameters = inspect.signature(job).parameters
     arguments = {}
-    if "period" in parameters:
+    if (options.date_from, options.date_to, options.lookback_days) != (None, None, None):
+        if "period" not in parameters:
+            raise LedgerError(f"{options.name} takes no period")
         arguments["period"] = _period(options)
-    elif _period(options) != ALL_TIME:
-        raise LedgerError(f"{options.name} takes no period")
     for name, _, text in (setting.partition("=") for setting in options.set):
         try:
             arguments[name] = _FROM_TEXT[parameters[name].annotation](text)
@@ -156,8 +176,13 @@ def _parser() -> argparse.ArgumentParser:
     add(_import, warehouse).add_argument("--source", required=True, help="the folder with <table>.parquet")
     add(_archive, warehouse, feeds, clock)
     add(_summary, warehouse)
+    query = add(_query, warehouse)
+    query.add_argument("sql", nargs="?", default="SELECT * FROM monthly_summary ORDER BY summary_month, country")
+    query.add_argument("--rows", type=int, default=50, help="how many rows to show")
     add(_report, warehouse, period).add_argument("--output", required=True, help="the report's folder")
     add(_migrate, warehouse)
+    add(_repair, warehouse)
+    add(_release, warehouse)
     add(_audit, warehouse)
     add(_superseded, warehouse)
 

@@ -1,12 +1,13 @@
 """Table constraints, and the guard for batches that don't come through a feed."""
 
 from collections.abc import Sequence
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerflow.errors import BatchRejected
+from ledgerflow.errors import BatchRejected, IncompleteBatch
 from ledgerflow.functions.money import total
 from ledgerflow.operators.joins import is_orphan, look_up_parents
 from ledgerflow.runtime import union_all
@@ -15,19 +16,20 @@ from ledgerflow.specs import DimensionSpec, FactSpec, TableSpec, ddl
 
 
 def guard_batch(rows: DataFrame, spec: TableSpec) -> None:
-    """Refuse typed rows that are none, have other columns than declared, or lack a key or date of their own."""
+    """Refuse typed rows that are none, have other columns than declared, lack a required value or repeat a key."""
     declared = {field.name: field.dataType for field in StructType.fromDDL(ddl(spec.columns))}
     if len(rows.columns) != len(declared) or {field.name: field.dataType for field in rows.schema} != declared:
         raise BatchRejected(f"{spec.name} takes ({ddl(spec.columns)}), not {rows.schema.simpleString()}")
 
-    required = (*spec.key, spec.date_column) if isinstance(spec, FactSpec) else spec.key
-    incomplete = F.expr(" OR ".join(f"`{name}` IS NULL" for name in required))
-    per_key = rows.groupBy(*spec.key).agg(F.count("*").alias("copies"), F.bool_or(incomplete).alias("gaps"))
-    source_rows, keys, gaps = per_key.agg(total("copies"), F.count("*"), F.bool_or("gaps")).first()
+    needed = {*spec.key, spec.date_column, *spec.required} if isinstance(spec, FactSpec) else spec.key
+    required = [name for name in spec.columns if name in needed]
+    gaps = [F.expr(" OR ".join(f"`{name}` IS NULL" for name in required)), *map(F.isnull, required)]
+    counts = rows.agg(F.count("*"), F.count_distinct(*spec.key), *map(F.count_if, gaps))
+    source_rows, keys, incomplete_rows, *nulls = counts.first()
     if not source_rows:
         raise BatchRejected("the batch has no rows", 0)
-    if gaps:
-        raise BatchRejected(f"every row needs {' and '.join(required)}", source_rows)
+    if incomplete_rows:
+        raise IncompleteBatch(list(compress(required, nulls)), incomplete_rows, source_rows)
     if keys < source_rows:
         raise BatchRejected(f"{source_rows - keys} rows repeat a key", source_rows)
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from ledgerflow.errors import BatchRejected
 from ledgerflow.operators.constraints import constraint_failures
+from ledgerflow.operators.keys import merge_rows
+from ledgerflow.runtime import materialize
 from ledgerflow.sources.tables import TableSource
 from ledgerflow.sources.versioned import SnapshotTable
 from ledgerflow.specs import LOADED_AT, UPDATED_AT, DimensionSpec
@@ -60,20 +62,33 @@ def upsert(
     """
     add_audit_columns(table, loaded_at)
     stored = table.read()
-    counts = (F.count_if(F.col("change_kind") == kind) for kind in CHANGE_KINDS)
-    changes = compare_with_stored(batch, stored, spec).agg(F.count("*"), *counts).first()
-    receipt = DimensionReceipt(spec.name, loaded_at, *changes)
+    receipt = _receipt(compare_with_stored(batch, stored, spec), spec, loaded_at)
 
     if receipt.inserted_rows or receipt.updated_rows:
         merged = compare_with_stored(batch, stored, spec, "full").select(*_merged_row(spec, loaded_at))
         with table.stage(merged, loaded_at) as staging:
-            if broken := _broken_constraints(staging.rows, spec, parents, loaded_at):
-                raise BatchRejected(f"{spec.name} would break {', '.join(broken)}", receipt.source_rows)
+            _enforce_constraints(staging.rows, spec, parents, receipt)
             before_publish()
             table.publish(staging)
     return receipt
 
 
+def checked_changes(
+    batch: DataFrame, stored: DataFrame, spec: DimensionSpec, parents: TableSource, loaded_at: datetime
+) -> tuple[DataFrame, DimensionReceipt]:
+    """The rows that an upsert would insert or update, as they would be stored, for a store that changes rows in place.
+
+    Raises BatchRejected if the table would then break a constraint.
+    """
+    compared = compare_with_stored(batch, stored, spec).select(*_merged_row(spec, loaded_at), "change_kind")
+    compared = materialize(compared, "changes")
+    receipt = _receipt(compared, spec, loaded_at)
+    changes = compared.where(F.col("change_kind") != UNCHANGED).drop("change_kind")
+    # Only uniqueness concerns the rows that stay as they are.
+    _enforce_constraints(merge_rows(stored, changes, spec.key) if spec.uniques else changes, spec, parents, receipt)
+    return changes, receipt
+
+
 def add_audit_columns(table: SnapshotTable, now: datetime) -> list[str]:
     """Give a table of an older layout its missing audit columns, filled with ``now``, and name them."""
     written = table.written_columns()
@@ -92,8 +107,14 @@ def _merged_row(spec: DimensionSpec, loaded_at: datetime) -> Iterator[Column]:
         yield F.when(takes_sent, sent).otherwise(F.col(f"stored_row.`{name}`")).alias(name)
 
 
-def _broken_constraints(rows: DataFrame, spec: DimensionSpec, parents: TableSource, loaded_at: datetime) -> list[str]:
-    if not (spec.checks or spec.uniques or spec.foreign_keys):
-        return []
-    checks = constraint_failures(rows, spec, parents, written=F.col(UPDATED_AT) == F.lit(loaded_at)).collect()
-    return [f"{check.check_name} ({check.failing_rows} rows)" for check in checks if check.failing_rows]
+def _receipt(compared: DataFrame, spec: DimensionSpec, loaded_at: datetime) -> DimensionReceipt:
+    counts = (F.count_if(F.col("change_kind") == kind) for kind in CHANGE_KINDS)
+    return DimensionReceipt(spec.name, loaded_at, *compared.agg(F.count("*"), *counts).first())
+
+
+def _enforce_constraints(rows: DataFrame, spec: DimensionSpec, parents: TableSource, receipt: DimensionReceipt) -> None:
+    if not spec.constraint_names:
+        return
+    checks = constraint_failures(rows, spec, parents, written=F.col(UPDATED_AT) == F.lit(receipt.loaded_at)).collect()
+    if broken := [f"{check.check_name} ({check.failing_rows} rows)" for check in checks if check.failing_rows]:
+        raise BatchRejected(f"{spec.name} would break {', '.join(broken)}", receipt.source_rows)

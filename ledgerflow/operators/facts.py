@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerflow.errors import LedgerError
 from ledgerflow.functions.dates import in_months
 from ledgerflow.functions.money import total
-from ledgerflow.operators.joins import is_orphan, look_up_parents
+from ledgerflow.operators.joins import is_orphan, tally_by_parents
 from ledgerflow.operators.keys import merge_rows
 from ledgerflow.runtime import union_all
 from ledgerflow.sources.tables import TableSource, with_event_month
@@ -67,10 +67,11 @@ def month_verdicts(
     "moved_id" if an incoming id is stored in another month, else "no_<parent>" for the first foreign key
     that a row of the merged month breaks, else "ok".
     """
-    entries = look_up_parents(_merge_entries(incoming, reach, stored, spec), spec.foreign_keys, parents)
+    entries = _merge_entries(incoming, reach, stored, spec)
+    entries = tally_by_parents(entries, spec.foreign_keys, parents, [LOADED_AT, MONTH, MOVED_ID], ["weight", "sent"])
     orphans = {f"no_{key.name}": total("weight", is_orphan(key)) for key in spec.foreign_keys}
     tallies = entries.groupBy(LOADED_AT, MONTH).agg(
-        F.count("is_incoming").alias("incoming_rows"),
+        total("sent").alias("incoming_rows"),
         F.count_distinct(MOVED_ID).alias(MOVED_ID),
         F.sum("weight").alias("merged_rows"),
         *(count.alias(name) for name, count in orphans.items()),
@@ -111,8 +112,11 @@ def merge_batch(
     stored, reach = table.read(), Reach.of(incoming, spec)
     verdicts = month_verdicts(incoming, reach, stored, spec, parents).collect()
     expected = {month[MONTH]: month.incoming_rows + month.retained_rows for month in verdicts}
+    lacking = {f"no_{key.name}": f" in {key.parent}" for key in spec.foreign_keys}
     failures = {
-        month[MONTH]: f"{month.verdict} ({month.failing_rows} rows)" for month in verdicts if month.verdict != OK
+        month[MONTH]: f"{month.verdict} ({month.failing_rows} rows){lacking.get(month.verdict, '')}"
+        for month in verdicts
+        if month.verdict != OK
     }
 
     def publishable() -> list[date]:
@@ -139,16 +143,19 @@ def merge_batch(
     return receipt
 
 
-def affected_months(stored: DataFrame, incoming: DataFrame, key: Sequence[str], month: str = MONTH) -> list[date]:
-    """The months that hold an incoming row, or a stored row that one of them replaces."""
-    replaced = stored.join(incoming.select(*key), list(key), "left_semi")
-    return sorted(replaced.select(month).union(incoming.select(month)).agg(F.collect_set(month)).first()[0])
+def with_ids_of(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows that share a key with an incoming row. The incoming rows are read twice.
+
+    The key's first column is an id. Ids mostly rise with time, so their range lets Parquet skip most of the history.
+    """
+    least, greatest = incoming.agg(F.min(key[0]), F.max(key[0])).first()
+    return stored.where(F.col(key[0]).between(least, greatest)).join(incoming.select(*key), list(key), "left_semi")
 
 
-def replace_by_key(table: MonthlyTable, incoming: DataFrame, key: Sequence[str]) -> None:
-    """Let each incoming row replace the stored rows of its key, in any month."""
-    if months := affected_months(table.read(), incoming, key, table.month_column):
-        table.replace(merge_rows(table.read(months), incoming, key), months)
+def affected_months(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> list[date]:
+    """The months that hold an incoming row, or a stored row that one of them replaces."""
+    replaced = stored.join(incoming.select(*key), list(key), "left_semi")
+    return sorted(replaced.select(MONTH).union(incoming.select(MONTH)).agg(F.collect_set(MONTH)).first()[0])
 
 
 def apply_changes(table: MonthlyTable, changes: DataFrame, key: Sequence[str], keep: Column) -> None:
@@ -181,7 +188,7 @@ def _merge_entries(incoming: DataFrame, reach: Reach, stored: DataFrame, spec: F
     once = F.lit(1).alias("weight")
     return union_all(
         [
-            incoming.select(LOADED_AT, MONTH, *keys, once, F.lit(True).alias("is_incoming")),
+            incoming.select(LOADED_AT, MONTH, *keys, once, F.lit(1).alias("sent")),
             resent.select(LOADED_AT, MONTH, *keys, taken_back, moved_id),
             touched.select(MONTH, *keys, once),
         ]

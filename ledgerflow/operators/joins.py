@@ -4,6 +4,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from ledgerflow.sources.tables import TableSource
 from ledgerflow.specs import ForeignKey
@@ -21,22 +22,59 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: s
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate for the rows is within the session's broadcast threshold."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(estimate)) <= threshold
+    return _estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def look_up_parents(rows: DataFrame, foreign_keys: Iterable[ForeignKey], parents: TableSource) -> DataFrame:
     """Check several foreign keys in one pass over the rows; ``is_orphan`` then reads the outcome."""
     for key in foreign_keys:
-        pairs = zip(key.parent_columns, key.columns, strict=True)
-        known = parents[key.parent].selectExpr(
-            *(f"`{theirs}` AS `{ours}`" for theirs, ours in pairs), f"true AS `_has_{key.name}`"
-        )
-        rows = rows.join(known, list(key.columns), "left")
+        parent = parents[key.parent].select(*key.parent_columns)
+        rows = _join_parent(rows, key, parent, split_hot_keys=not fits_broadcast(parent))
     return rows
 
 
+def tally_by_parents(
+    rows: DataFrame, foreign_keys: Iterable[ForeignKey], parents: TableSource, by: Sequence[str], sums: Sequence[str]
+) -> DataFrame:
+    """Like ``look_up_parents``, for callers that go on to add up the ``sums`` columns by the given ones.
+
+    Small parents are looked up first. Before each one that is too large to broadcast, the rows are added up per key, so
+    its join shuffles far fewer of them and the busiest key is no larger than the others.
+    """
+    known = {key: parents[key.parent].select(*key.parent_columns) for key in foreign_keys}
+    order = sorted(known, key=lambda key: _estimated_bytes(known[key]))
+    for place, key in enumerate(order):
+        if not fits_broadcast(known[key]):
+            waiting = (column for later in order[place:] for column in later.columns)
+            groups = dict.fromkeys([*waiting, *by, *map(missing_key, order[:place])])
+            rows = rows.groupBy(*groups).agg(*(F.sum(name).alias(name) for name in sums))
+        rows = _join_parent(rows, key, known[key])
+    return rows
+
+
+def missing_key(key: ForeignKey) -> str:
+    """The column that a lookup adds: the row's key as text if it has no parent, and otherwise null."""
+    return f"_no_{key.name}"
+
+
 def is_orphan(*keys: ForeignKey) -> Column:
-    """Whether a row from ``look_up_parents`` lacks its parent under any of these keys. A null key has none."""
-    return F.expr(" OR ".join(f"`_has_{key.name}` IS NULL" for key in keys) or "false")
+    """Whether a row that was looked up lacks its parent under any of these keys. A null key has none."""
+    return F.expr(" OR ".join(f"`{missing_key(key)}` IS NOT NULL" for key in keys) or "false")
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _join_parent(rows: DataFrame, key: ForeignKey, parent: DataFrame, split_hot_keys: bool = False) -> DataFrame:
+    """Columns of one type, or of two integer types, are compared as they are, and any others as text."""
+    ours, theirs = [], []
+    for place, (column, field) in enumerate(zip(key.columns, parent.schema, strict=True)):
+        types = {rows.schema[column].dataType, field.dataType}
+        form = "`{}`" if len(types) == 1 or all(isinstance(each, IntegralType) for each in types) else "string(`{}`)"
+        ours.append(f"{form.format(column)} = _parent_{place}")
+        theirs.append(f"{form.format(field.name)} AS _parent_{place}")
+
+    known = parent.selectExpr(*theirs).distinct()
+    joined = rows.join(known.hint("rebalance") if split_hot_keys else known, F.expr(" AND ".join(ours)), "left")
+    return joined.select(rows["*"], F.when(F.isnull("_parent_0"), F.concat_ws(":", *key.columns)).alias(missing_key(key)))

@@ -9,6 +9,7 @@ from ledgerflow.errors import TableError
 from ledgerflow.functions.dates import month_start
 from ledgerflow.functions.money import total
 from ledgerflow.operators.keys import last_per_key
+from ledgerflow.runtime import materialize
 from ledgerflow.sources.versioned import MonthlyTable
 from ledgerflow.specs import LOADED_AT, MONTH, FactSpec
 
@@ -18,23 +19,28 @@ def collapse_versions(
 ) -> str:
     """Rewrite a table to one version per ``key``, by default its sort key.
 
-    The new table is staged beside the old one and swapped in once its row count is confirmed. Returns
+    Only months with a repeated key are staged, and swapped in once their row count is confirmed. Returns
     "created" if there was no table, "unchanged" if it had nothing to collapse, and otherwise "migrated".
     """
     if not table.exists():
         table.replace(table.empty())
         return "created"
 
-    key = key or spec.sort_key
-    rows = table.read()
-    stored_rows, keys = rows.groupBy(*key).count().agg(total("count"), F.count("*")).first()
-    if stored_rows == keys:
+    key = list(key or spec.sort_key)
+    per_key = table.read().groupBy(*key).agg(F.count("*").alias("copies"))
+    repeated = materialize(per_key.where("copies > 1"), "repeated-keys").alias("repeated")
+    same_key = [F.col(f"stored.`{name}`").eqNullSafe(F.col(f"repeated.`{name}`")) for name in key]
+    if not (surplus := repeated.agg(total(F.col("copies") - 1)).first()[0]):
         return "unchanged"
 
-    with table.stage(last_per_key(rows, key, newest_by)) as staging:
-        if (staged_rows := staging.rows.count()) != keys:
-            raise TableError(f"{spec.name} was staged with {staged_rows} rows instead of {keys}")
-        table.publish(staging)
+    versions = materialize(table.read().alias("stored").join(repeated, same_key, "left_semi"), "versions")
+    months = versions.agg(F.collect_set(MONTH)).first()[0]
+    rows = table.read(months).alias("stored")
+    collapsed = rows.join(repeated, same_key, "left_anti").union(last_per_key(versions, key, newest_by))
+    with table.stage(collapsed) as staging:
+        if (staged_rows := staging.rows.count()) != (expected := rows.count() - surplus):
+            raise TableError(f"{spec.name} was staged with {staged_rows} rows instead of {expected}")
+        table.publish(staging, months)
     return "migrated"
 
 

@@ -12,6 +12,7 @@ from ledgerflow.functions.money import CENTS
 from ledgerflow.runtime import scratch_folder
 from ledgerflow.sources.tables import FACT_ROW, Tables, facts
 from ledgerflow.specs import MONTH
+from ledgerflow.warehouse.repair import removed_rows, repair_facts
 from ledgerflow.warehouse.store import Warehouse
 from ledgerflow.warehouse.upkeep import migrate_facts
 
@@ -42,3 +43,11 @@ def migrate_fact_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.working_copy(Tables(spark, data_dir), FACTS)
     migrate_facts(warehouse)
     return facts(warehouse).select(*FACT_ROW)
+
+
+def repair_fact_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set superseded and orphaned rows of a working copy aside, and return every row with what became of it."""
+    warehouse = Warehouse.working_copy(Tables(spark, data_dir), FACTS)
+    repair_facts(warehouse)
+    removed = facts({spec.name: removed_rows(warehouse, spec).read() for spec in FACTS})
+    return facts(warehouse).select(*FACT_ROW, F.lit("kept").alias("outcome")).union(removed.select(*FACT_ROW, "reason"))

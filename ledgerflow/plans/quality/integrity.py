@@ -8,13 +8,14 @@ from ledgerflow.functions.dates import month_start, utc_date
 from ledgerflow.functions.money import total
 from ledgerflow.functions.text import trimmed
 from ledgerflow.operators.constraints import constraint_failures
+from ledgerflow.operators.facts import with_ids_of
 from ledgerflow.operators.feed_records import WIDEST_FACT_FEED, first_in_batch, valid_feed_records
-from ledgerflow.operators.joins import is_orphan, join_per_key, look_up_parents
+from ledgerflow.operators.joins import join_per_key, missing_key, tally_by_parents
 from ledgerflow.operators.keys import merge_rows
 from ledgerflow.operators.validation import parse, valid_records
-from ledgerflow.runtime import small_frame, union_all
+from ledgerflow.runtime import materialize, small_frame, union_all
 from ledgerflow.sources.archive import BATCH, Archive
-from ledgerflow.sources.tables import FACT_VALUES, Tables, facts, with_event_month
+from ledgerflow.sources.tables import FACT_KEY, FACT_VALUES, Tables, facts, with_event_month
 from ledgerflow.specs import LOADED_AT, MONTH, DimensionSpec, FactSpec, Field
 
 
@@ -23,12 +24,11 @@ def orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
 
     def missing_keys(spec: FactSpec) -> DataFrame:
-        rows = look_up_parents(with_event_month(tables[spec.name], spec), spec.foreign_keys, tables)
-        missing = [
-            F.when(is_orphan(key), F.concat_ws(":", *key.columns)).alias(key.parent) for key in spec.foreign_keys
-        ]
+        counted = with_event_month(tables[spec.name], spec).withColumn("count", F.lit(1))
+        rows = tally_by_parents(counted, spec.foreign_keys, tables, [MONTH], ["count"])
+        missing = [F.col(missing_key(key)).alias(key.parent) for key in spec.foreign_keys]
         # All of a month's sound rows fall into one group, before each group is repeated per parent.
-        groups = rows.groupBy(F.lit(spec.name).alias("fact"), MONTH, *missing).count()
+        groups = rows.groupBy(F.lit(spec.name).alias("fact"), MONTH, *missing).agg(F.sum("count").alias("count"))
         return groups.unpivot(["fact", MONTH, "count"], None, "parent_table", "missing_key")
 
     return union_all(map(missing_keys, FACTS)).groupBy("fact", MONTH, "parent_table").agg(
@@ -56,12 +56,13 @@ def moved_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incoming fact records whose id is already stored in another month, which a monthly merge must refuse."""
     key = ["id", "feed"]
     identity = WIDEST_FACT_FEED.fields_named("id", "event_date")
-    incoming = valid_records(Archive(spark, data_dir)["fact_feed"], identity)
+    records = valid_records(Archive(spark, data_dir)["fact_feed"], identity)
+    incoming = materialize(records.select(*BATCH, "line", "id", "event_date"), "incoming")
     stored = facts(Tables(spark, data_dir)).selectExpr("fact AS feed", "id", f"{MONTH} AS stored_month")
-    whereabouts = stored.groupBy(*key, "stored_month").agg(F.count("*").alias("stored_rows"))
+    resent = with_ids_of(stored, incoming, key)
+    whereabouts = resent.groupBy(*key, "stored_month").agg(F.count("*").alias("stored_rows"))
     return (
-        incoming.withColumn("incoming_month", month_start("event_date"))
-        .join(whereabouts, key)
+        join_per_key(incoming.withColumn("incoming_month", month_start("event_date")), whereabouts, key)
         .where("incoming_month <> stored_month")
         .select(*BATCH, "line", "stored_month", "id", "incoming_month", "stored_rows")
     )
@@ -74,19 +75,20 @@ def repeated_fact_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     migration removes them. Other "versions" go when the id is sent again. An id in "several_months" can't be sent
     again, because the monthly merge refuses it.
     """
-    content = F.xxhash64(*FACT_VALUES)
+    stored = facts(Tables(spark, data_dir))
+    repeated = materialize(stored.groupBy(*FACT_KEY).count().where("count > 1"), "repeated-ids")
+    content = F.struct(*FACT_VALUES)
     kind = (
         F.when(F.min(MONTH) != F.max(MONTH), "several_months")
         .when(F.min(content) != F.max(content), "versions")
         .otherwise("copies")
     )
-    ids = facts(Tables(spark, data_dir)).groupBy("fact", "id").agg(
+    return stored.join(repeated, FACT_KEY, "left_semi").groupBy("fact", "id").agg(
         kind.alias("repeat_kind"),
         F.count("*").alias("stored_rows"),
         F.min("event_date").alias("first_date"),
         F.max("event_date").alias("last_date"),
     )
-    return ids.where("stored_rows > 1")
 
 
 def table_constraints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,15 @@
 """Dimensions that live in a relational database, read and written over JDBC."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.specs import DimensionSpec
+from ledgerflow.runtime import is_local, small_frame
+from ledgerflow.specs import UPDATED_AT, DimensionSpec, ddl
 
 _SETTINGS = "spark.ledgerflow.database"
 _RANGE_TYPES = ("int", "bigint", "date")
@@ -36,19 +38,40 @@ class Database:
     @classmethod
     def in_process(cls, spark: SparkSession) -> "Database":
         """A new in-memory database, on the Derby engine that ships with Spark. No server is involved."""
-        master = spark.sparkContext.master
-        if master != "local" and not master.startswith("local["):
+        if not is_local(spark):
             raise RuntimeError(f"executors can't reach an in-process database; name a shared one in {_SETTINGS}.url")
         # Derby would otherwise leave a log file in the working folder; its errors still arrive as exceptions.
         spark.sparkContext.setSystemProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         return cls(f"jdbc:derby:memory:ledgerflow{uuid4().hex};create=true", connections=2)
 
-    def export(self, rows: DataFrame, spec: DimensionSpec, mode: str = "errorifexists") -> None:
-        """Write a dimension to the table of its name, keeping dates and decimals exact."""
-        options = {**self.options, "numPartitions": str(self.connections), "batchsize": "10000"}
-        if texts := [name for name, data_type in spec.columns.items() if data_type == "string"]:
-            options["createTableColumnTypes"] = ", ".join(f"`{name}` {self.text_type}" for name in texts)
-        rows.select(*spec.stored_columns).write.jdbc(self.url, spec.name, mode, options)
+    def has_table(self, spark: SparkSession, name: str) -> bool:
+        with self._connection(spark) as connection:
+            catalog = connection.getMetaData()
+            stored_name = name.upper() if catalog.storesUpperCaseIdentifiers() else name
+            return catalog.getTables(None, connection.getSchema(), stored_name, None).next()
+
+    def export(self, rows: DataFrame, spec: DimensionSpec) -> None:
+        """Create a dimension's table with an index on its key, keeping dates and decimals exact."""
+        self._write(rows, spec, spec.name, "errorifexists")
+        self._execute(rows.sparkSession, f"CREATE INDEX {spec.name}_by_key ON {spec.name} ({_listed(spec.key)})")
+
+    def merge(self, changes: DataFrame, spec: DimensionSpec) -> None:
+        """Insert or update the given rows, all or nothing.
+
+        Tasks write them to a staging table, where a retried task may leave some twice. One statement then merges them.
+        """
+        spark, staging = changes.sparkSession, f"{spec.name}_{uuid4().hex[:12]}"
+        same_key = _listed(spec.key, 't."{0}" = s."{0}"', " AND ")
+        updates = _listed([*spec.mutable, UPDATED_AT], '"{0}" = s."{0}"')
+        values = _listed(spec.stored_columns, 's."{0}"')
+        with self._scratch_table(spark, spec, f"{staging}_sent"), self._scratch_table(spark, spec, staging):
+            self._write(changes, spec, f"{staging}_sent", "append")
+            self._execute(spark, f"INSERT INTO {staging} SELECT DISTINCT * FROM {staging}_sent")
+            self._execute(
+                spark,
+                f"MERGE INTO {spec.name} t USING {staging} s ON ({same_key}) WHEN MATCHED THEN UPDATE SET {updates} "
+                f"WHEN NOT MATCHED THEN INSERT ({_listed(spec.stored_columns)}) VALUES ({values})",
+            )
 
     def read(self, spark: SparkSession, spec: DimensionSpec) -> DataFrame:
         """Scan a dimension live, in parallel ranges of its leading key column.
@@ -69,3 +92,36 @@ class Database:
                 }
         rows = spark.read.jdbc(self.url, spec.name, properties=options)
         return rows.select(*(F.col(name).cast(data_type) for name, data_type in spec.stored_columns.items()))
+
+    def _write(self, rows: DataFrame, spec: DimensionSpec, table: str, mode: str) -> None:
+        options = {**self.options, "numPartitions": str(self.connections), "batchsize": "10000"}
+        if texts := [name for name, data_type in spec.columns.items() if data_type == "string"]:
+            options["createTableColumnTypes"] = ", ".join(f"`{name}` {self.text_type}" for name in texts)
+        rows.select(*spec.stored_columns).write.jdbc(self.url, table, mode, options)
+
+    def _execute(self, spark: SparkSession, statement: str) -> None:
+        with self._connection(spark) as connection:
+            connection.createStatement().executeUpdate(statement)
+
+    @contextmanager
+    def _scratch_table(self, spark: SparkSession, spec: DimensionSpec, name: str) -> Iterator[None]:
+        self._write(small_frame(spark, [], ddl(spec.stored_columns)), spec, name, "errorifexists")
+        try:
+            yield
+        finally:
+            self._execute(spark, f"DROP TABLE {name}")
+
+    @contextmanager
+    def _connection(self, spark: SparkSession) -> Iterator:
+        properties = getattr(spark._jvm, "java.util.Properties")()
+        for name, value in self.options.items():
+            properties.setProperty(name, value)
+        connection = getattr(spark._jvm, "java.sql.DriverManager").getConnection(self.url, properties)
+        try:
+            yield connection
+        finally:
+            connection.close()
+
+
+def _listed(columns: Iterable[str], form: str = '"{0}"', separator: str = ", ") -> str:
+    return separator.join(map(form.format, columns))

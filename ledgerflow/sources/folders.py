@@ -24,6 +24,10 @@ class Folder:
         """The path in full, with its file system."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
+    def absolute(self) -> "Folder":
+        """The same folder, named so that it doesn't depend on the working directory."""
+        return self if self._path.isAbsolute() else Folder(self.spark, self._files.makeQualified(self._path).toString())
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 

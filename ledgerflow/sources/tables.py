@@ -38,14 +38,18 @@ class Tables:
         self.folder = Folder(spark, folder)
 
     def __getitem__(self, name: str) -> DataFrame:
-        spec = TABLES[name]
-        exported = Folder(self.spark, export_path(self.folder.path, name))
-        if exported.exists():
-            return self.spark.read.schema(ddl(spec.stored_columns)).parquet(exported.path)
-        table = versioned_table(self.folder, spec)
+        if table := self.versioned(name):
+            return table.read()
+        return self.spark.read.schema(ddl(TABLES[name].stored_columns)).parquet(export_path(self.folder.path, name))
+
+    def versioned(self, name: str) -> SnapshotTable | MonthlyTable | None:
+        """The table as a warehouse keeps it, or None if the folder holds an export of it."""
+        if Folder(self.spark, export_path(self.folder.path, name)).exists():
+            return None
+        table = versioned_table(self.folder, TABLES[name])
         if not table.exists():
             raise TableError(f"{self.folder.path} has no table {name}")
-        return table.read()
+        return table
 
 
 def export_path(data_dir: str, name: str) -> str:

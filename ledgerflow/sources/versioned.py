@@ -4,23 +4,31 @@ Rows are written to a staging folder, checked there, and published by renaming t
 ``table_version=N``. Published files are never changed or removed, so a crash can't lose them, and a reader or a
 retried task keeps seeing the version it started with. A table has one writer at a time, and its file system
 must rename folders atomically.
+
+Versions lie under ``_versions``, which Parquet readers skip. A plain read of a table's folder therefore fails rather
+than adding its versions up.
 """
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import cached_property
+from itertools import groupby
+from typing import Self
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from ledgerflow.errors import TableError
-from ledgerflow.runtime import small_frame
+from ledgerflow.runtime import small_frame, union_all
 from ledgerflow.sources.folders import Folder, StagingFolder
 from ledgerflow.specs import MONTH, VERSION, Columns, ddl
 
 # How the names of markers and checksums begin.
 _HIDDEN = ("_", ".")
+_BASE, _NOTE = "base.json", "_note.json"
 
 
 @dataclass(frozen=True)
@@ -31,18 +39,50 @@ class Staging:
     rows: DataFrame
     version: int
 
+    def add_note(self, **facts) -> None:
+        """Keep some facts about the version, which are published with it or not at all."""
+        self.folder.add_file(_NOTE, json.dumps(facts))
+
 
 class _VersionedTable(ABC):
     def __init__(self, spark: SparkSession, path: str, columns: Columns):
         self.spark = spark
-        self.folder = Folder(spark, path)
+        self.folder = Folder(spark, path).absolute()
+        self.history = self.folder / "_versions"
         self.columns = columns
 
     def versions(self) -> list[int]:
-        return sorted(map(int, self.folder.partition_values(VERSION)))
+        """Refuses a folder that holds data in any other layout, which would otherwise be overlooked."""
+        if not self._is_own_folder:
+            raise TableError(f"{self.folder.path} is not a versioned table")
+        return sorted(map(int, self.history.partition_values(VERSION)))
 
     def exists(self) -> bool:
-        return bool(self.versions())
+        return bool(self.versions()) or self._base is not None
+
+    def branch_from(self, source: Self) -> None:
+        """Start a new table with another's current rows, by naming their folders instead of copying them."""
+        self._base = source.current_paths()
+        self.history.add_file(_BASE, json.dumps(self._base))
+
+    def note(self, version: int) -> dict:
+        """What the writer of a version has noted about it."""
+        folder = self._version_folder(version)
+        return json.loads(folder.read_file(_NOTE)) if (folder / _NOTE).exists() else {}
+
+    def discard_staging(self, run: datetime) -> None:
+        """Drop what a run has left staged here. Only that run may ask for it."""
+        StagingFolder(self.history, run).discard()
+
+    def superseded_paths(self) -> list[str]:
+        """Folders that new readers don't need, for a retention policy to expire while nothing writes the table."""
+        current = set(self.current_paths())
+        staged = [(self.history / name).path for name in self.history.names() if name.startswith(StagingFolder.PREFIX)]
+        return [path for path in self._own_paths() if path not in current] + staged
+
+    @abstractmethod
+    def current_paths(self) -> list[str]:
+        """The folders that hold the current rows. They differ after every change."""
 
     def empty(self) -> DataFrame:
         return small_frame(self.spark, [], ddl(self.columns))
@@ -54,7 +94,7 @@ class _VersionedTable(ABC):
         ``run`` is the load time of the run that stages them, so that its retry can clear what a crash left.
         """
         version = max(self.versions(), default=0) + 1
-        folder = StagingFolder(self.folder, run)
+        folder = StagingFolder(self.history, run)
         try:
             writer = self._writer(rows.select(*self.columns))
             writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder.path)
@@ -64,8 +104,16 @@ class _VersionedTable(ABC):
             raise
         folder.discard()
 
+    @cached_property
+    def _is_own_folder(self) -> bool:
+        return all(name.startswith(_HIDDEN) for name in self.folder.names())
+
+    @cached_property
+    def _base(self) -> list[str] | None:
+        return json.loads(self.history.read_file(_BASE)) if (self.history / _BASE).exists() else None
+
     def _version_folder(self, version: int) -> Folder:
-        return self.folder / f"{VERSION}={version}"
+        return self.history / f"{VERSION}={version}"
 
     def _commit(self, staging: Staging) -> None:
         try:
@@ -77,6 +125,10 @@ class _VersionedTable(ABC):
         reader = self.spark.read.schema(ddl(self.columns)).option("basePath", base.path)
         return reader.parquet(*paths).select(*self.columns)
 
+    @abstractmethod
+    def _own_paths(self) -> list[str]:
+        """Every folder of rows that this table has published, oldest first."""
+
     @abstractmethod
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Lay the rows out for this kind of table."""
@@ -85,10 +137,6 @@ class _VersionedTable(ABC):
 class SnapshotTable(_VersionedTable):
     """A table whose newest version holds all of its rows."""
 
-    def __init__(self, spark: SparkSession, path: str, columns: Columns, partition_by: Sequence[str] = ()):
-        super().__init__(spark, path, columns)
-        self.partition_by = partition_by
-
     def read(self) -> DataFrame:
         """The current rows; none if nothing was published yet."""
         current = self._current()
@@ -107,16 +155,17 @@ class SnapshotTable(_VersionedTable):
         with self.stage(rows, run) as staging:
             self.publish(staging)
 
-    def superseded_paths(self) -> list[str]:
-        """Folders that new readers no longer need, for a retention policy to expire."""
-        return [self._version_folder(version).path for version in self.versions()[:-1]]
+    def current_paths(self) -> list[str]:
+        return self._own_paths()[-1:] or self._base or []
+
+    def _own_paths(self) -> list[str]:
+        return [f"{self.history.path}/{VERSION}={version}" for version in self.versions()]
 
     def _current(self) -> Folder | None:
-        versions = self.versions()
-        return self._version_folder(versions[-1]) if versions else None
+        return next((Folder(self.spark, path) for path in self.current_paths()), None)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.partitionBy(*self.partition_by)
+        return rows.write
 
 
 class MonthlyTable(_VersionedTable):
@@ -134,20 +183,18 @@ class MonthlyTable(_VersionedTable):
         self.month_column = month_column
         self._months_by_version: dict[int, list[date]] = {}
 
-    def versions(self) -> list[int]:
-        """Refuses a folder that holds data in any other layout, which would otherwise be overlooked."""
-        if not all(name.startswith((f"{VERSION}=", StagingFolder.PREFIX, *_HIDDEN)) for name in self.folder.names()):
-            raise TableError(f"{self.folder.path} is not a versioned table partitioned by {self.month_column}")
-        return super().versions()
-
     def partitions(self) -> dict[date, str]:
         """The current folder of each month."""
-        return dict(self._month_folders())
+        return {month_of(path): path for path in [*(self._base or []), *self._own_paths()]}
+
+    def current_paths(self) -> list[str]:
+        return list(self.partitions().values())
 
     def read(self, months: Collection[date] | None = None) -> DataFrame:
         """The current rows of the given months, or of all. Other months' folders aren't even listed."""
-        paths = [path for month, path in self.partitions().items() if months is None or month in months]
-        return self._scan(self.folder, paths) if paths else self.empty()
+        paths = sorted(path for month, path in self.partitions().items() if months is None or month in months)
+        by_table = groupby(paths, lambda path: path.rsplit("/", 2)[0])
+        return union_all([self._scan(Folder(self.spark, root), list(some)) for root, some in by_table] or [self.empty()])
 
     def publish(self, staging: Staging, months: Collection[date] | None = None) -> None:
         """Replace the given months, or the whole table, with what is staged for them."""
@@ -164,19 +211,16 @@ class MonthlyTable(_VersionedTable):
         with self.stage(rows, run) as staging:
             self.publish(staging, months)
 
-    def superseded_paths(self) -> list[str]:
-        """Folders that new readers no longer need, for a retention policy to expire."""
-        folders = list(self._month_folders())
-        current = dict(folders)
-        return [path for month, path in folders if path != current[month]]
-
-    def _month_folders(self) -> Iterator[tuple[date, str]]:
-        """Every published month folder, oldest version first. Versions never change, so each is listed once."""
-        for version in self.versions():
-            if version not in self._months_by_version:
-                self._months_by_version[version] = self._months_in(self._version_folder(version))
-            for month in self._months_by_version[version]:
-                yield month, f"{self.folder.path}/{VERSION}={version}/{self.month_column}={month}"
+    def _own_paths(self) -> list[str]:
+        """Versions never change, so each is listed once."""
+        versions = self.versions()
+        for version in set(versions).difference(self._months_by_version):
+            self._months_by_version[version] = self._months_in(self._version_folder(version))
+        return [
+            f"{self.history.path}/{VERSION}={version}/{self.month_column}={month}"
+            for version in versions
+            for month in self._months_by_version[version]
+        ]
 
     def _months_in(self, version: Folder) -> list[date]:
         prefix = f"{self.month_column}="
@@ -190,3 +234,8 @@ class MonthlyTable(_VersionedTable):
         spread = rows.hint("rebalance", self.month_column)
         ordered = spread.sortWithinPartitions(self.month_column, *self.sort_key)
         return ordered.write.partitionBy(self.month_column)
+
+
+def month_of(path: str) -> date:
+    """The month that a folder of a MonthlyTable holds."""
+    return date.fromisoformat(path.rpartition("=")[2])

@@ -26,8 +26,9 @@ def ddl(columns: Columns) -> str:
 
 @dataclass(frozen=True)
 class ForeignKey:
-    """``columns`` must match a row of ``parent``. As in SQL, ``parent_columns`` must be unique there.
+    """``columns`` must match a row of ``parent``. Its ``parent_columns`` may repeat, and null matches nothing.
 
+    Columns of different types are compared as text, so "007" doesn't match 7.
     ``name`` says what is pointed at, such as "player", and appears in verdicts and check names.
     """
 
@@ -86,7 +87,10 @@ class DimensionSpec:
 
 @dataclass(frozen=True, eq=False)
 class FactSpec:
-    """Events with an id and a date, stored by month. ``sort_key`` defaults to the date and the id."""
+    """Events with an id and a date, stored by month. ``sort_key`` defaults to the date and the id.
+
+    A batch with a null id, a null date or a null in a ``required`` column is refused.
+    """
 
     name: str
     columns: Columns
@@ -94,11 +98,12 @@ class FactSpec:
     id_column: str = "id"
     sort_key: tuple[str, ...] = ()
     foreign_keys: tuple[ForeignKey, ...] = ()
+    required: tuple[str, ...] = ()
 
     def __post_init__(self):
         if not self.sort_key:
             object.__setattr__(self, "sort_key", (self.date_column, self.id_column))
-        used = (self.id_column, self.date_column, *self.sort_key, *_pointing_columns(self))
+        used = (self.id_column, self.date_column, *self.sort_key, *self.required, *_pointing_columns(self))
         _check_names(self.name, self.columns, used, _ADDED_TO_ROWS)
         if self.columns[self.date_column].lower() != "date":
             raise ValueError(f"{self.name}.{self.date_column} must be declared as a date")

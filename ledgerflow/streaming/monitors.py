@@ -29,11 +29,12 @@ WEEKLY_LIMIT_USD = Decimal(1000)
 class FeedQuality:
     """A table of counts per fact batch: its invalid, repeated, late and future-dated records."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, state_partitions: int | None = None):
         counts = ("source_rows", "invalid_rows", "repeated_rows", "late_rows", "future_rows")
         columns = {"feed": "string", "batch_at": "timestamp", **dict.fromkeys(counts, "bigint")}
         self.table = SnapshotTable(spark, f"{folder}/counts", columns)
         self.checkpoint_dir = f"{folder}/checkpoint"
+        self.state_partitions = state_partitions
 
     def follow(
         self, records: DataFrame, lookback_days: int = LOOKBACK_DAYS, every: str | None = None
@@ -49,17 +50,22 @@ class FeedQuality:
             F.count_if(F.col("age") >= lookback_days).alias("late_rows"),
             F.count_if(F.col("age") < 0).alias("future_rows"),
         )
-        return start(counts, lambda current, _: self.table.replace(current), self.checkpoint_dir, "complete", every)
+
+        def update(current: DataFrame, _: int) -> None:
+            self.table.replace(current)
+
+        return start(counts, update, self.checkpoint_dir, "complete", every, self.state_partitions)
 
 
 class DepositAlerts:
     """A table with one current row per player and week whose deposits are above a limit."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, state_partitions: int | None = None):
         self.key = ["player_id", "week_start"]
         columns = {"player_id": "bigint", "week_start": "date", "deposit_rows": "bigint", "deposits_usd": USD}
         self.table = MonthlyTable(spark, f"{folder}/alerts", columns, self.key, "week_month")
         self.checkpoint_dir = f"{folder}/checkpoint"
+        self.state_partitions = state_partitions
 
     def follow(
         self,
@@ -78,7 +84,7 @@ class DepositAlerts:
             with cached(changed.withColumn("week_month", month_start("week_start"))) as changes:
                 apply_changes(self.table, changes, self.key, keep=F.col("deposits_usd") > F.lit(limit_usd))
 
-        return start(weeks, update, self.checkpoint_dir, "update", every)
+        return start(weeks, update, self.checkpoint_dir, "update", every, self.state_partitions)
 
 
 def stream_feed_quality(spark: SparkSession, data_dir: str, increments: int = DEFAULT_INCREMENTS) -> DataFrame:

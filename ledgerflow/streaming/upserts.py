@@ -14,15 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.catalog import FACTS, FEEDS, PLAYERS
-from ledgerflow.operators.facts import replace_by_key
+from ledgerflow.operators.facts import affected_months, with_ids_of
 from ledgerflow.operators.feed_records import ARRIVAL_ORDER, parse_fact_records
-from ledgerflow.operators.keys import last_per_key
+from ledgerflow.operators.keys import last_per_key, merge_rows
 from ledgerflow.operators.validation import all_valid, parse
 from ledgerflow.runtime import cached, concurrently, scratch_folder
 from ledgerflow.sources.archive import Archive
 from ledgerflow.sources.tables import FACT_ROW, Tables, TableSource, export_path, facts, in_table_shape
 from ledgerflow.sources.versioned import SnapshotTable
-from ledgerflow.specs import FactSpec
+from ledgerflow.specs import MONTH, FactSpec
 from ledgerflow.streaming.increments import DEFAULT_INCREMENTS, replay_as_stream, start
 from ledgerflow.warehouse.quarantine import INVALID, Quarantine
 from ledgerflow.warehouse.store import Warehouse
@@ -57,9 +57,11 @@ class LiveFacts:
     def _merge(self, spec: FactSpec, parsed: DataFrame) -> None:
         table = self.tables.table(spec.name)
         records = in_table_shape(parsed.where("valid"), spec).select(*table.columns)
-        # Left partitioned by id, the records would keep Spark from splitting a stored id with many copies.
-        with cached(_newer_than_stored(records, table.read()).hint("rebalance"), eager=True) as newer:
-            replace_by_key(table, newer, spec.key)
+        with cached(with_ids_of(table.read(), records, spec.key).select("id", MONTH, *_ORIGIN)) as held:
+            # Left partitioned by id, the records would keep Spark from splitting a stored id with many copies.
+            with cached(_newer_than_stored(records, held).hint("rebalance"), eager=True) as newer:
+                if months := affected_months(held, newer, spec.key):
+                    table.replace(merge_rows(table.read(months), newer, spec.key), months)
 
 
 class LivePlayers:

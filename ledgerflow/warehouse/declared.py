@@ -1,15 +1,18 @@
 """Bulk loads of typed rows, for tables that users declare themselves and that have no CSV feed."""
 
 import logging
+from collections.abc import Iterator
+from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.errors import IncompleteBatch
 from ledgerflow.functions.dates import date_literal, instant_from_micros
-from ledgerflow.functions.money import or_zero
+from ledgerflow.functions.money import or_zero, total
 from ledgerflow.operators.facts import MonthRefused
-from ledgerflow.operators.joins import is_orphan, look_up_parents
+from ledgerflow.operators.joins import is_orphan, tally_by_parents
 from ledgerflow.sources.tables import with_event_month
 from ledgerflow.specs import MONTH
 from ledgerflow.warehouse.store import Receipt, Warehouse
@@ -17,13 +20,37 @@ from ledgerflow.warehouse.store import Receipt, Warehouse
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class BatchAccount:
+    """What became of a typed batch: "loaded", "failed" at some month, or "rejected" for nulls in required columns."""
+
+    batch_at: datetime
+    source_rows: int
+    incomplete_rows: int = 0
+    null_columns: str = ""
+    outcome: str = "loaded"
+
+
 def load_batches(warehouse: Warehouse, name: str, rows: DataFrame) -> list[Receipt]:
     """Load rows as one batch per distinct ``batch_at``, oldest first, each stamped with that time."""
-    arrival = F.unix_micros("batch_at")
-    return [
-        warehouse.load(name, rows.where(arrival == micros).drop("batch_at"), instant_from_micros(micros))
-        for micros in sorted(rows.agg(F.collect_set(arrival)).first()[0])
-    ]
+    return [warehouse.load(name, batch, arrived_at) for arrived_at, batch in _batches(rows)]
+
+
+def try_fact_batches(warehouse: Warehouse, name: str, rows: DataFrame) -> Iterator[BatchAccount]:
+    """Like ``load_batches``, but a batch with a required null or a refused month doesn't stop the later ones.
+
+    Each account is given before the next batch is loaded.
+    """
+    for arrived_at, batch in _batches(rows):
+        try:
+            yield BatchAccount(arrived_at, warehouse.load(name, batch, arrived_at).source_rows)
+        except MonthRefused as error:
+            log.warning("%s", error)
+            yield BatchAccount(arrived_at, error.receipt.source_rows, outcome="failed")
+        except IncompleteBatch as error:
+            log.warning("%s batch of %s rejected: %s", name, arrived_at, error)
+            columns = ",".join(error.null_columns)
+            yield BatchAccount(arrived_at, error.source_rows, error.incomplete_rows, columns, "rejected")
 
 
 def load_and_account(warehouse: Warehouse, name: str, batch: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
@@ -39,8 +66,9 @@ def load_and_account(warehouse: Warehouse, name: str, batch: DataFrame, loaded_a
         log.warning("%s", error)
         receipt = error.receipt
 
-    incoming = look_up_parents(with_event_month(batch, spec), spec.foreign_keys, warehouse).groupBy(MONTH).agg(
-        F.count("*").alias("incoming_rows"), F.count_if(is_orphan(*spec.foreign_keys)).alias("orphan_rows")
+    counted = with_event_month(batch, spec).withColumn("_rows", F.lit(1))
+    incoming = tally_by_parents(counted, spec.foreign_keys, warehouse, [MONTH], ["_rows"]).groupBy(MONTH).agg(
+        F.sum("_rows").alias("incoming_rows"), total("_rows", is_orphan(*spec.foreign_keys)).alias("orphan_rows")
     )
     written = warehouse.table(name).read(receipt.replaced_months).groupBy(MONTH).count()
 
@@ -49,3 +77,9 @@ def load_and_account(warehouse: Warehouse, name: str, batch: DataFrame, loaded_a
     return incoming.join(written, MONTH, "left").select(
         *incoming.columns, outcome.alias("outcome"), or_zero("count").alias("published_rows")
     )
+
+
+def _batches(rows: DataFrame) -> Iterator[tuple[datetime, DataFrame]]:
+    arrival = F.unix_micros("batch_at")
+    for micros in sorted(rows.agg(F.collect_set(arrival)).first()[0]):
+        yield instant_from_micros(micros), rows.where(arrival == micros).drop("batch_at")

@@ -7,38 +7,43 @@ from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerflow.catalog import FEEDS
 from ledgerflow.errors import BatchRejected
 from ledgerflow.functions.periods import ALL_TIME, Period
 from ledgerflow.operators import validation
 from ledgerflow.operators.facts import MonthRefused
 from ledgerflow.runtime import ActionPool
+from ledgerflow.sources.archive import ARCHIVED_FEEDS, Archive
 from ledgerflow.sources.csv_files import Delivery, with_line_numbers
 from ledgerflow.specs import Feed
+from ledgerflow.warehouse.database_backed import DatabaseTables
 from ledgerflow.warehouse.store import Receipt, Warehouse
 
 log = logging.getLogger(__name__)
 
 # A rejected batch has no receipt. That of a partly published one names its failed month.
 LoadResult = Receipt | BatchRejected
+LoadTarget = Warehouse | DatabaseTables
 
 _BATCHES_IN_FLIGHT = 4
 
 
 def load_file(
-    warehouse: Warehouse, feed: Feed, path: str, period: Period = ALL_TIME, loaded_at: datetime | None = None
+    warehouse: LoadTarget, feed: Feed, path: str, period: Period = ALL_TIME, loaded_at: datetime | None = None
 ) -> Receipt:
     """Load one delivered CSV file into its table.
 
     Raises BatchRejected with the file's first error, having changed nothing, or MonthRefused if a fact batch
     was only partly published.
     """
-    with accepted_file(warehouse.spark, path, feed, period) as batch:
+    with accepted_file(warehouse.spark, path, feed, period) as batch, warehouse.changing():
         return warehouse.merge(feed.name, batch, loaded_at)
 
 
 def load_backlog(
-    warehouse: Warehouse, table: str, batches: Mapping[datetime, AbstractContextManager[DataFrame]]
+    warehouse: LoadTarget, table: str, batches: Mapping[datetime, AbstractContextManager[DataFrame]]
 ) -> dict[datetime, LoadResult]:
     """Load several batches, each an ``accepted_file`` or ``accepted_records`` under its load time, oldest first.
 
@@ -62,12 +67,24 @@ def load_backlog(
         return receipt
 
     loads = {}
-    with ActionPool(warehouse.spark, _BATCHES_IN_FLIGHT) as pool:
+    with warehouse.changing(), ActionPool(warehouse.spark, _BATCHES_IN_FLIGHT) as pool:
         for loaded_at in sorted(batches):
             loads[loaded_at] = pool.submit(load, loaded_at, list(loads.values()))
     return {loaded_at: future.result() for loaded_at, future in loads.items()}
 
 
+def load_archived(warehouse: LoadTarget, archive: Archive, table: str) -> dict[datetime, LoadResult]:
+    """Load every archived batch of one feed, oldest first."""
+    feed = FEEDS[table]
+    own_names = dict(zip(ARCHIVED_FEEDS[table].headers, feed.headers, strict=True))
+    records = archive.records(table).withColumnsRenamed(own_names)
+    batches = {
+        arrived_at: accepted_records(records.where(F.col("batch_at") == F.lit(arrived_at)), feed)
+        for arrived_at, _ in archive.arrivals(table)
+    }
+    return load_backlog(warehouse, table, batches)
+
+
 @contextmanager
 def accepted_file(spark: SparkSession, path: str, feed: Feed, period: Period = ALL_TIME) -> Iterator[DataFrame]:
     """Validate a file and hold its typed rows inside the period for the length of a block.
@@ -98,7 +115,7 @@ def accepted_records(records: DataFrame, feed: Feed, period: Period = ALL_TIME)
 
 
 def _rejection(parsed: DataFrame, verdict: Row, feed: Feed, period: Period) -> BatchRejected:
-    first = validation.first_violations(validation.violations(parsed, feed, period))
+    first = validation.first_violations(validation.early_violations(parsed, feed, period))
     return BatchRejected(first.select(validation.describe_violation()).first()[0], verdict.source_rows)
 
 

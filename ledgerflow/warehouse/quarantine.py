@@ -2,23 +2,25 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerflow.catalog import BETS, FACTS, TO_GAME
 from ledgerflow.functions.dates import month_start, utc_date
-from ledgerflow.operators.facts import apply_changes
+from ledgerflow.operators.facts import apply_changes, with_ids_of
 from ledgerflow.operators.feed_records import first_in_batch, parse_fact_records, valid_fact_records
 from ledgerflow.operators.joins import is_orphan, look_up_parents
-from ledgerflow.runtime import concurrently, materialize, union_all
+from ledgerflow.runtime import concurrently, for_each_table, materialize, union_all
+from ledgerflow.sources.archive import SCHEMAS
 from ledgerflow.sources.tables import FACT_KEY, TableSource, facts, in_table_shape
 from ledgerflow.sources.versioned import MonthlyTable
-from ledgerflow.specs import MONTH
+from ledgerflow.specs import LOADED_AT, MONTH, FactSpec
 from ledgerflow.warehouse.store import Warehouse
 
 INVALID, REPEATED, MOVED_ID, ORPHAN = "invalid", "repeated", "moved_id", "orphan"
 SUPERSEDED, PUBLISHED = "superseded", "published"
+OUTDATED, RELEASED = "outdated", "released"
 
 
 class Quarantine:
@@ -35,6 +37,11 @@ class Quarantine:
         apply_changes(self.table, dated, self.key, keep=F.col("reason").isNotNull())
 
 
+def fact_quarantine(warehouse: Warehouse) -> Quarantine:
+    schema = StructType.fromDDL(SCHEMAS["fact_feed"])
+    return Quarantine(warehouse.spark, f"{warehouse.folder.path}/fact_quarantine", schema)
+
+
 def load_with_quarantine(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     """Merge the sound records of the fact feeds, and return every record's parsed ``id`` and ``outcome``.
 
@@ -51,29 +58,64 @@ def load_with_quarantine(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     parsed = parse_fact_records(unsound.withColumn("raw", F.struct(*records.columns)))
     held = materialize(parsed.select("raw", "id", outcome), "held-records")
 
-    quarantine = Quarantine(warehouse.spark, f"{warehouse.folder.path}/fact_quarantine", records.schema)
     updates = union_all([held.selectExpr("raw.*", "outcome AS reason"), verdicts.where(is_sound).select(*place)])
-    published = judged.where(F.col("outcome") == PUBLISHED)
-    merges = [
-        partial(apply_changes, warehouse.table(spec.name), in_table_shape(published, spec), spec.key, F.lit(True))
-        for spec in FACTS
-    ]
-    concurrently(warehouse.spark, partial(quarantine.update, updates), *merges)
+    publish = partial(_publish, warehouse, judged.where(F.col("outcome") == PUBLISHED))
+    concurrently(warehouse.spark, partial(fact_quarantine(warehouse).update, updates), publish)
     return held.select("raw.feed", "raw.batch_at", "raw.line", "id", "outcome").unionByName(verdicts.where(is_sound))
 
 
+def release_quarantine(warehouse: Warehouse) -> DataFrame:
+    """Retry the records that were quarantined as orphans, and return each one's parsed ``id`` and ``outcome``.
+
+    A record is "outdated" if its id has been loaded from a later batch. It stays in quarantine as "moved_id" or
+    "no_<parent>". Of the others, each id's latest is "released" into its table and the rest are "superseded". Records
+    leave the quarantine only after the tables have them, so a retry after a crash loses and doubles nothing.
+    """
+    quarantine = fact_quarantine(warehouse)
+    orphans = valid_fact_records(quarantine.table.read().where(F.col("reason") == ORPHAN))
+    checked, missing_parent = _checked(materialize(orphans, "retried-records"), warehouse)
+    fault = F.when(F.col("last_loaded") > F.col("batch_at"), OUTDATED).when(F.col("moved"), MOVED_ID)
+    outcome = _outcome(fault.otherwise(missing_parent), RELEASED)
+    judged = materialize(checked.select(*orphans.columns, outcome), "judged-records")
+
+    _publish(warehouse, judged.where(F.col("outcome") == RELEASED))
+    verdicts = judged.selectExpr("fact AS feed", "batch_at", "line", "id", "outcome")
+    leaving = verdicts.where(F.col("outcome").isin(OUTDATED, SUPERSEDED, RELEASED)).select(*quarantine.key)
+    quarantine.update(union_all([quarantine.table.empty(), leaving]))
+    return verdicts
+
+
+def _publish(warehouse: Warehouse, records: DataFrame) -> None:
+    def merge(spec: FactSpec) -> None:
+        apply_changes(warehouse.table(spec.name), in_table_shape(records, spec), spec.key, keep=F.lit(True))
+
+    with warehouse.changing():
+        for_each_table(warehouse.spark, FACTS, merge)
+
+
 def _judge_first_copies(records: DataFrame, tables: TableSource) -> DataFrame:
     """Give an outcome to each batch's first valid record of an id. An id has at most one per batch."""
-    stored = facts(tables).groupBy(*FACT_KEY).agg(F.min(MONTH).alias("earliest"), F.max(MONTH).alias("latest"))
-    firsts = first_in_batch(valid_fact_records(records), *FACT_KEY).join(stored, FACT_KEY, "left")
+    firsts = materialize(first_in_batch(valid_fact_records(records), *FACT_KEY), "first-records")
+    checked, missing_parent = _checked(firsts, tables)
+    fault = F.when(F.col("moved"), MOVED_ID).when(missing_parent.isNotNull(), ORPHAN)
+    return checked.select(*firsts.columns, _outcome(fault, PUBLISHED))
 
-    # The bets table has all four foreign keys, and only bets have a game.
-    checked = look_up_parents(firsts.withColumn(BETS.date_column, F.col("event_date")), BETS.foreign_keys, tables)
-    shared_keys = (foreign_key for foreign_key in BETS.foreign_keys if foreign_key != TO_GAME)
-    orphan = is_orphan(*shared_keys) | (is_orphan(TO_GAME) & F.col("game_id").isNotNull())
+
+def _checked(records: DataFrame, tables: TableSource) -> tuple[DataFrame, Column]:
+    """The records with whether their id has ``moved`` and when it was ``last_loaded``, and their first missing parent."""
+    stored = with_ids_of(facts(tables), records, FACT_KEY).groupBy(*FACT_KEY).agg(
+        F.min(MONTH).alias("earliest"), F.max(MONTH).alias("latest"), F.max(LOADED_AT).alias("last_loaded")
+    )
     moved = (F.col("earliest") != F.col(MONTH)) | (F.col("latest") != F.col(MONTH))
+    placed = records.join(stored, FACT_KEY, "left").withColumns({"moved": moved, BETS.date_column: F.col("event_date")})
+
+    # The bets table has all four foreign keys, and only bets have a game.
+    needed = {key: F.col("game_id").isNotNull() if key == TO_GAME else F.lit(True) for key in BETS.foreign_keys}
+    missing = (F.when(needs & is_orphan(key), f"no_{key.name}") for key, needs in needed.items())
+    return look_up_parents(placed, BETS.foreign_keys, tables), F.coalesce(*missing)
+
 
-    fault = F.when(moved, MOVED_ID).when(orphan, ORPHAN)
+def _outcome(fault: Column, winner: str) -> Column:
+    """A record's fault, or else whether it is the latest faultless one of its id."""
     last_sound = F.max(F.when(fault.isNull(), F.col("batch_at"))).over(Window.partitionBy(*FACT_KEY))
-    outcome = F.coalesce(fault, F.when(F.col("batch_at") < last_sound, SUPERSEDED).otherwise(PUBLISHED))
-    return checked.select(*firsts.columns, outcome.alias("outcome")).drop("earliest", "latest")
+    return F.coalesce(fault, F.when(F.col("batch_at") < last_sound, SUPERSEDED).otherwise(winner)).alias("outcome")

@@ -1,7 +1,9 @@
 """A folder of versioned tables, and the loading of typed batches into them."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +18,7 @@ from ledgerflow.sources.folders import Folder
 from ledgerflow.sources.tables import Tables, TableSource, versioned_table, with_event_month
 from ledgerflow.sources.versioned import MonthlyTable, SnapshotTable
 from ledgerflow.specs import FactSpec, TableSpec
+from ledgerflow.warehouse.summary_view import follow_changes
 
 Receipt = DimensionReceipt | FactReceipt
 
@@ -41,9 +44,19 @@ class Warehouse:
 
     @classmethod
     def working_copy(cls, source: Tables, specs: Iterable[TableSpec] = TABLES.values()) -> "Warehouse":
-        """Copy some tables to a new warehouse in scratch space, so that loads leave the source as it is."""
+        """A new warehouse in scratch space that starts with some of the source's tables and never changes them.
+
+        A warehouse's tables are read in place, and only what a load replaces is written. An export is imported.
+        """
         warehouse = cls(source.spark, scratch_folder(source.spark, "warehouse"), specs, outside=source)
-        warehouse.import_tables(source)
+
+        def start(spec: TableSpec) -> None:
+            if original := source.versioned(spec.name):
+                warehouse.table(spec.name).branch_from(original)
+            else:
+                warehouse._import(source, spec)
+
+        for_each_table(source.spark, warehouse.specs.values(), start)
         return warehouse
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -59,12 +72,16 @@ class Warehouse:
 
     def import_tables(self, source: TableSource) -> None:
         """Create or replace every table with the source's rows, unchanged and unchecked."""
+        with self.changing():
+            for_each_table(self.spark, self.specs.values(), partial(self._import, source))
 
-        def copy(spec: TableSpec) -> None:
-            rows = source[spec.name]
-            self.table(spec.name).replace(with_event_month(rows, spec) if isinstance(spec, FactSpec) else rows)
-
-        for_each_table(self.spark, self.specs.values(), copy)
+    @contextmanager
+    def changing(self) -> Iterator[None]:
+        """A block that changes tables. If the session has opened this warehouse's summary, it then shows the changes."""
+        try:
+            yield
+        finally:
+            follow_changes(self.folder)
 
     def load(self, name: str, batch: DataFrame, loaded_at: datetime | None = None) -> Receipt:
         """Check a batch of typed rows and merge it into a table, which is created if absent.
@@ -72,7 +89,8 @@ class Warehouse:
         The batch is read several times, so cache it if it is costly to compute.
         """
         guard_batch(batch, self.specs[name])
-        return self.merge(name, batch, loaded_at)
+        with self.changing():
+            return self.merge(name, batch, loaded_at)
 
     def merge(
         self,
@@ -85,3 +103,7 @@ class Warehouse:
         spec = self.specs[name]
         merge = merge_batch if isinstance(spec, FactSpec) else upsert
         return merge(self.table(name), spec, batch, self, load_time(loaded_at), before_publish)
+
+    def _import(self, source: TableSource, spec: TableSpec) -> None:
+        rows = source[spec.name]
+        self.table(spec.name).replace(with_event_month(rows, spec) if isinstance(spec, FactSpec) else rows)

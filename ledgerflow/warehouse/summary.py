@@ -1,13 +1,10 @@
 """The monthly summary: deposits, withdrawals and bets in USD per month and country."""
 
 from collections.abc import Collection
-from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ledgerflow.errors import EmptySummary
 from ledgerflow.functions.dates import in_months
 from ledgerflow.functions.money import CENTS
 from ledgerflow.functions.periods import ALL_TIME, Period
@@ -21,15 +18,6 @@ SUMMARY_MONTH = "summary_month"
 SUMMARY_KEY = [SUMMARY_MONTH, "country"]
 
 
-@dataclass(frozen=True)
-class SummaryReceipt:
-    """A published summary's size, and the first days of its first and last month."""
-
-    summary_rows: int
-    period_from: date
-    period_to: date
-
-
 def exact_totals(fact_rows: DataFrame, dimensions: TableSource) -> DataFrame:
     """The summary of some facts before it is cut to cents. Unlike the summary, such totals can be added."""
     valued = priced(fact_rows, dimensions["exchange_rates"]).withColumnRenamed(MONTH, SUMMARY_MONTH)
@@ -52,27 +40,8 @@ def summary_table(spark: SparkSession, warehouse_folder: str) -> MonthlyTable:
     return MonthlyTable(spark, f"{warehouse_folder}/{SUMMARY}", columns, ["country"], SUMMARY_MONTH)
 
 
-def rebuild_summary(table: MonthlyTable, tables: TableSource, run: datetime | None = None) -> SummaryReceipt:
-    """Recompute a stored summary and publish it, so that its readers don't have to scan the facts."""
-    table.replace(summarize(tables), run=run)
-    return publish_summary(table.read())
-
-
-def refresh_months(
-    table: MonthlyTable, months: Collection[date], fact_rows: DataFrame, dimensions: TableSource
-) -> None:
-    """Recompute some months of a stored summary. A month whose activity is gone loses its rows."""
-    if months:
-        span = Period(min(months), max(months)).whole_months()
-        chosen = in_months(MONTH, months) & span.contains("event_date")
-        table.replace(cut_to_cents(exact_totals(fact_rows.where(chosen), dimensions)), months)
-
-
-def publish_summary(summary: DataFrame) -> SummaryReceipt:
-    """Make a summary the session's view ``monthly_summary``. An empty one raises EmptySummary."""
-    summary.createOrReplaceTempView(SUMMARY)
-    view = summary.sparkSession.table(SUMMARY)
-    receipt = SummaryReceipt(*view.agg(F.count("*"), F.min(SUMMARY_MONTH), F.max(SUMMARY_MONTH)).first())
-    if not receipt.summary_rows:
-        raise EmptySummary("no fact has both a player and a rate")
-    return receipt
+def summarize_months(months: Collection[date], fact_rows: DataFrame, dimensions: TableSource) -> DataFrame:
+    """The summary of one or more months, read from those months' facts alone."""
+    span = Period(min(months), max(months)).whole_months()
+    chosen = in_months(MONTH, months) & span.contains("event_date")
+    return cut_to_cents(exact_totals(fact_rows.where(chosen), dimensions))

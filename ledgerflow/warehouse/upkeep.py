@@ -12,7 +12,9 @@ from ledgerflow.operators.dimensions import add_audit_columns
 from ledgerflow.operators.maintenance import collapse_versions, misfiled_rows
 from ledgerflow.runtime import for_each_table, union_all
 from ledgerflow.specs import LOADED_AT, UPDATED_AT, DimensionSpec, FactSpec
-from ledgerflow.warehouse.report import REPORT, report_table
+from ledgerflow.warehouse.quarantine import fact_quarantine
+from ledgerflow.warehouse.repair import removed_rows
+from ledgerflow.warehouse.report import REPORT, earlier_reports
 from ledgerflow.warehouse.store import Warehouse
 from ledgerflow.warehouse.summary import summary_table
 
@@ -28,7 +30,8 @@ def migrate_facts(warehouse: Warehouse) -> dict[str, str]:
     def migrate(spec: FactSpec) -> str:
         return collapse_versions(warehouse.table(spec.name), spec, newest_by=NEWEST_VERSION)
 
-    results = for_each_table(warehouse.spark, FACTS, migrate)
+    with warehouse.changing():
+        results = for_each_table(warehouse.spark, FACTS, migrate)
     log.info("fact migration: %s", results)
     return results
 
@@ -64,7 +67,9 @@ def audit_layout(warehouse: Warehouse) -> DataFrame:
 
 
 def superseded_paths(warehouse: Warehouse) -> list[str]:
-    """The folders of replaced table versions. Nothing removes them; that is for a retention policy to decide."""
+    """The folders of replaced versions and abandoned staging. Removing them is for a retention policy to decide."""
     spark, folder = warehouse.spark, warehouse.folder.path
-    outputs = [summary_table(spark, folder), report_table(spark, f"{folder}/{REPORT}")]
-    return [path for table in [*map(warehouse.table, warehouse.specs), *outputs] for path in table.superseded_paths()]
+    tables = [*map(warehouse.table, warehouse.specs), summary_table(spark, folder), fact_quarantine(warehouse).table]
+    tables += [removed_rows(warehouse, spec) for spec in FACTS]
+    replaced = [path for table in tables for path in table.superseded_paths()]
+    return replaced + earlier_reports(spark, f"{folder}/{REPORT}")

@@ -51,7 +51,7 @@ def test_only_new_and_changed_rows_are_written(warehouse):
 def test_loading_a_batch_again_publishes_nothing(warehouse):
     load(warehouse, MONDAY, (1, "north", 1), (2, "south", 1))
     assert load(warehouse, TUESDAY, (1, "north", 1), (2, "south", 1)) == (0, 0, 2)
-    assert warehouse.table("shops").folder.names() == ["table_version=1"]
+    assert warehouse.table("shops").history.names() == ["table_version=1"]
 
 
 def test_two_rows_may_swap_a_unique_value(warehouse):
@@ -74,7 +74,7 @@ def test_a_bad_batch_changes_nothing(warehouse, rows, reason):
     load(warehouse, MONDAY, (1, "north", 1))
     with pytest.raises(BatchRejected, match=reason):
         load(warehouse, TUESDAY, *rows)
-    assert warehouse.table("shops").folder.names() == ["table_version=1"]
+    assert warehouse.table("shops").history.names() == ["table_version=1"]
 
 
 def test_a_faulty_imported_row_does_not_block_later_loads(spark, warehouse):

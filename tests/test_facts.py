@@ -1,8 +1,10 @@
+from dataclasses import replace
 from datetime import UTC, date, datetime
 
 import pytest
 
-from ledgerflow.errors import BatchRejected, TableError
+from ledgerflow.catalog import FACTS
+from ledgerflow.errors import BatchRejected, IncompleteBatch, TableError
 from ledgerflow.operators import facts
 from ledgerflow.operators.facts import FactReceipt, MonthRefused
 from ledgerflow.operators.maintenance import collapse_versions, misfiled_rows
@@ -64,7 +66,7 @@ def test_months_before_the_first_failure_are_published(warehouse):
         load(warehouse, (1, JANUARY, 1), (2, FEBRUARY, UNKNOWN_SHOP), (3, MARCH, 1))
     assert refusal.value.receipt == FactReceipt("sales", TUESDAY, 3, 1, (JANUARY,), FEBRUARY, JANUARY, MARCH)
     assert stored(warehouse) == [(1, JANUARY, 1, TUESDAY)]
-    assert warehouse.table("sales").folder.names() == ["table_version=1"]
+    assert warehouse.table("sales").history.names() == ["table_version=1"]
 
 
 def test_an_id_that_tries_to_move_stays_in_its_published_month(warehouse):
@@ -96,6 +98,28 @@ def test_a_malformed_batch_is_refused_whole(warehouse, rows):
     assert not warehouse.table("sales").exists()
 
 
+def test_a_null_in_a_required_column_refuses_the_batch(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    for spec in FACTS:
+        row = {"id": 1, spec.date_column: JANUARY}
+        with pytest.raises(IncompleteBatch) as refusal:
+            warehouse.load(spec.name, small_frame(spark, [list(map(row.get, spec.columns))], ddl(spec.columns)))
+        assert refusal.value.null_columns == [name for name in spec.columns if name not in row]
+        assert not warehouse.table(spec.name).exists()
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_parents_may_repeat_their_keys_and_hold_them_in_another_type(spark, tmp_path, settings, threshold):
+    settings({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    spec = replace(SALES, columns={**SALES.columns, "shop_id": "string"})
+    warehouse = Warehouse(spark, tmp_path, [spec], outside={"shops": spark.range(10).union(spark.range(10))})
+    rows = [(0, JANUARY, "7"), *((n, FEBRUARY, key) for n, key in enumerate(["7", "x", "007", " 7", None], start=1))]
+    assert sorted(load_and_account(warehouse, "sales", small_frame(spark, rows, ddl(spec.columns))).collect()) == [
+        (JANUARY, 1, 0, "published", 1),
+        (FEBRUARY, 5, 4, "failed", 0),
+    ]
+
+
 def test_each_month_of_a_batch_is_accounted_for(spark, warehouse):
     batch = small_frame(spark, [(1, JANUARY, 1), (2, FEBRUARY, None), (3, MARCH, UNKNOWN_SHOP)], ddl(SALES.columns))
     assert sorted(load_and_account(warehouse, "sales", batch).collect()) == [
@@ -109,7 +133,9 @@ def test_collapsing_versions(warehouse):
     table = warehouse.table("sales")
     assert collapse_versions(table, SALES) == "created"
     store(warehouse, (1, JANUARY, 7), (1, JANUARY, 2, TUESDAY), (1, JANUARY, 2, TUESDAY), (1, FEBRUARY, 3))
+    february = table.partitions()[FEBRUARY]
     assert [collapse_versions(table, SALES) for _ in range(2)] == ["migrated", "unchanged"]
+    assert table.partitions()[FEBRUARY] == february
     assert stored(warehouse) == [(1, JANUARY, 2, TUESDAY), (1, FEBRUARY, 3, MONDAY)]
 
     assert collapse_versions(table, SALES, key=["id"]) == "migrated"

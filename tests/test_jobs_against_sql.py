@@ -9,7 +9,7 @@ from tests.support.results import assert_matches_sql
 
 STATEMENTS = SqlStatements()
 STATED_JOBS = [name for name in JOBS if name in STATEMENTS]
-NEED_ACTIVITY = ["summary_rebuild", "report_export"]
+NEED_ACTIVITY = ["summary_rebuild", "report_export", "database_backed_report"]
 
 
 @pytest.mark.parametrize("job", STATED_JOBS)

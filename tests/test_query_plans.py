@@ -46,6 +46,30 @@ def test_facts_are_added_up_per_player_when_players_are_too_many_to_broadcast(sp
     assert "HashAggregate(keys=[player_id" in plan and "Python" not in plan
 
 
+@pytest.mark.parametrize("name", ["orphan_facts", "month_publish_verdicts"])
+def test_rows_are_counted_per_key_before_a_large_parent_is_joined(spark, odd_dir, settings, name):
+    settings(NOTHING_FITS_A_BROADCAST)
+    result = JOBS[name](spark, odd_dir)
+    assert_matches_sql(result, odd_dir, SqlStatements()[name])
+    below_joins = re.findall(r"Join LeftOuter, \(player_id.*\n(.*)", result._jdf.queryExecution().optimizedPlan().toString())
+    assert len(below_joins) == 3 and all("Aggregate [player_id" in line for line in below_joins)
+
+
+def test_the_first_violations_take_one_scan_of_each_feed(spark, odd_dir):
+    plan = final_plan(JOBS["first_violation"](spark, odd_dir))
+    assert plan.count("FileScan") == 5 and len(re.findall("WindowGroupLimit.*Partial", plan)) == 5
+
+
+def test_lines_are_put_in_order_once_to_number_their_records(spark, odd_dir):
+    plan = final_plan(JOBS["csv_line_numbers"](spark, odd_dir))
+    assert plan.count("FileScan") <= 4 and "Window" not in plan
+
+
+def test_moved_ids_are_looked_for_within_their_range(spark, odd_dir, settings):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    assert final_plan(JOBS["moved_ids"](spark, odd_dir)).count("GreaterThanOrEqual(id,") == 3
+
+
 def test_a_hot_key_is_split_when_rows_are_joined_back_to_their_key(spark, settings):
     settings(
         {

@@ -4,14 +4,17 @@ import csv
 import io
 from collections import defaultdict
 from datetime import timedelta
+from decimal import localcontext
+from operator import itemgetter
 
 import pytest
 
 from ledgerflow.catalog import FEEDS, TABLES
 from ledgerflow.functions.periods import Period
 from ledgerflow.plans.loading.runs import BACKFILL_PERIOD
-from tests.support.results import bag, read_table
-from tests.support.row_model import DATE_COLUMNS, RowModel, parse_record
+from ledgerflow.sql_statements import SqlStatements
+from tests.support.results import as_dicts, bag, read_table, run_sql
+from tests.support.row_model import DATE_COLUMNS, KEYS, RowModel, parse_record
 
 
 def grouped(rows, key) -> dict:
@@ -91,6 +94,69 @@ def test_restart_ends_like_runs_that_never_stopped(data_dir, result):
     assert bag(result) == bag(expected)
 
 
+@pytest.mark.parametrize("job", ["live_summary_view"])
+def test_the_published_summary_shows_every_load(data_dir, result):
+    model = RowModel(data_dir)
+    expected = [("stored", *row) for row in model.summary()]
+    for table in ("deposits", "exchange_rates", "players"):
+        model.replay(table)
+        expected += [(table, *row) for row in model.summary()]
+    assert bag(result) == bag(expected)
+
+
+@pytest.mark.parametrize("job", ["database_backed_report"])
+def test_reports_follow_loads_into_a_database(data_dir, result):
+    def report(stage: str) -> list[tuple]:
+        with localcontext(prec=40):
+            return [
+                (stage, dataset, bucket, *(sum(row[measure] for row in rows) for measure in (2, 3, 4)))
+                for place, dataset in enumerate(["month", "country"])
+                for bucket, rows in grouped(model.summary(), lambda row: str(row[place])).items()
+            ]
+
+    model = RowModel(data_dir)
+    expected = report("stored")
+    for table in ("players", "exchange_rates"):
+        model.replay(table)
+    assert bag(result) == bag(expected + report("loaded"))
+
+
+@pytest.mark.parametrize("job", ["quarantine_release"])
+def test_orphans_are_retried_against_the_loaded_dimensions(data_dir, result):
+    def by_place(name: str) -> dict:
+        rows = as_dicts(run_sql(data_dir, SqlStatements()[name]))
+        return {(row["feed"], row["batch_at"], row["line"]): row for row in rows}
+
+    model, records = RowModel(data_dir), by_place("fact_records")
+    first_outcomes = grouped(by_place("load_facts_with_quarantine").items(), lambda item: item[1]["outcome"])
+    published = {(place[0], row["id"]): records[place] for place, row in first_outcomes["published"]}
+    months = defaultdict(set, {key: {row["event_month"]} for key, row in published.items()})
+    for table, day in DATE_COLUMNS.items():
+        for row in model.tables[table]:
+            months[table, row["id"]].add(row[day].replace(day=1))
+    known = {}
+    for table, key in KEYS.items():
+        model.replay(table)
+        known[table] = set(map(itemgetter(*key), model.tables[table]))
+
+    expected, released = [], set()
+    for place in sorted(dict(first_outcomes["orphan"]), reverse=True):
+        row = records[place]
+        key = (row["feed"], row["id"])
+        faults = {
+            "outdated": published.get(key, row)["batch_at"] > row["batch_at"],
+            "moved_id": months[key] - {row["event_month"]},
+            "no_player": row["player_id"] not in known["players"],
+            "no_provider": row["provider_id"] not in known["providers"],
+            "no_game": row["game_id"] and row["game_id"] not in known["games"],
+            "no_rate": (row["event_date"], row["currency"]) not in known["exchange_rates"],
+            "superseded": key in released,
+        }
+        expected.append((*place, row["id"], next(filter(faults.get, faults), "released")))
+        released |= {key} if expected[-1][-1] == "released" else set()
+    assert bag(result) == bag(expected)
+
+
 @pytest.mark.parametrize("job", ["csv_fact_landing"])
 def test_fact_landing(data_dir, result):
     lines = sorted(read_table(data_dir, "csv_lines"), key=lambda line: (line["file_id"], line["line_no"]))

@@ -1,14 +1,18 @@
 from datetime import date
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from ledgerflow.catalog import EXCHANGE_RATES, PLAYERS
 from ledgerflow.errors import PeriodError
 from ledgerflow.functions.periods import ALL_TIME, Period
 from ledgerflow.plans.reporting import reports, summary
+from ledgerflow.runtime import small_frame
 from ledgerflow.sources.database import Database
 from ledgerflow.sources.tables import Tables
+from ledgerflow.specs import ddl
+from ledgerflow.warehouse.database_backed import DatabaseTables
 from tests.support.datasets import STORED_AT, write_tables
 from tests.support.results import bag
 
@@ -55,6 +59,8 @@ def test_a_report_is_clamped_sums_whole_months_and_replaces_the_last_one(spark,
         ("month", "2025-01-01", 1, *period, Decimal("0.99")),
         ("month", "2025-02-01", 2, *period, 10),
     ]
+    assert bag(spark.read.parquet(f"{tmp_path}/report").select(*rows.columns)) == bag(rows)
+    assert pq.read_table(tmp_path / "report/dataset=month").num_rows == 2
 
 
 @pytest.mark.parametrize("period", [Period.requested("2025-05-01"), Period.requested("2025-03-01", "2025-03-31")])
@@ -90,3 +96,21 @@ def test_dimensions_come_back_from_a_database_unchanged_and_in_parallel(spark, s
     live = database.read(spark, spec)
     assert (live.dtypes, bag(live)) == (rows.dtypes, bag(rows))
     assert live.rdd.getNumPartitions() == database.connections
+
+
+def test_reports_read_a_database_live_and_its_merges_are_all_or_nothing(spark, folder):
+    database = Database.in_process(spark)
+    players = DatabaseTables(spark, database, Tables(spark, folder)).create_missing().create_missing()["players"]
+
+    def move(country: str, *ids: int) -> None:
+        rows = [(player_id, date(2020, 1, 1), "vip", country, STORED_AT, STORED_AT) for player_id in ids]
+        database.merge(small_frame(spark, rows, ddl(PLAYERS.stored_columns)), PLAYERS)
+
+    # A retried task sends its rows again.
+    move("ES", 1, 1, 4, 4)
+    database._execute(spark, 'ALTER TABLE players ADD CHECK ("id" < 9)')
+    with pytest.raises(Exception, match="check constraint"):
+        move("IT", 2, 5, 9)
+    assert sorted(players.select("id", "country").collect()) == [(1, "ES"), (2, "FR"), (3, "AT"), (4, "ES")]
+    chart = reports.dashboard_by_country(spark, folder, ALL_TIME, database)
+    assert [row.country for row in chart.collect()] == ["AT", "FR", "ES"]

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from ledgerflow.errors import TableError
@@ -36,7 +37,7 @@ def test_a_reader_keeps_its_version_while_the_table_moves_on(spark, snapshots, t
     earlier = snapshots.read()
     snapshots.replace(earlier.select((F.col("id") + 10).alias("id")))
     assert (ids(earlier), ids(snapshots.read())) == ([0, 1], [10, 11])
-    assert snapshots.superseded_paths() == [f"{tmp_path}/table_version=1"]
+    assert snapshots.superseded_paths() == [f"{tmp_path}/_versions/table_version=1"]
 
 
 def test_unpublished_rows_are_invisible_and_leave_nothing_behind(spark, snapshots):
@@ -45,7 +46,7 @@ def test_unpublished_rows_are_invisible_and_leave_nothing_behind(spark, snapshot
         assert (staging.rows.count(), ids(snapshots.read())) == (5, [0])
     with pytest.raises(ZeroDivisionError), snapshots.stage(spark.range(5)):
         raise ZeroDivisionError
-    assert snapshots.folder.names() == ["table_version=1"]
+    assert snapshots.history.names() == ["table_version=1"]
 
 
 def test_a_second_writer_is_noticed(spark, snapshots):
@@ -62,7 +63,7 @@ def test_only_the_named_months_are_replaced(spark, monthly, tmp_path):
     assert ids(monthly.read()) == [3, 4]
     assert ids(monthly.read([FEBRUARY])) == ids(monthly.read([date(2030, 1, 1)])) == []
     assert monthly.partitions()[MARCH] == untouched
-    replaced = [f"{tmp_path}/table_version=1/event_month={month}" for month in (JANUARY, FEBRUARY)]
+    replaced = [f"{tmp_path}/_versions/table_version=1/event_month={month}" for month in (JANUARY, FEBRUARY)]
     assert monthly.superseded_paths() == replaced
 
 
@@ -95,3 +96,21 @@ def test_plain_parquet_in_a_tables_folder_is_refused(spark, monthly):
     spark.range(1).write.mode("append").parquet(monthly.folder.path)
     with pytest.raises(TableError, match="not a versioned table"):
         monthly.replace(dated(spark, (1, JANUARY)))
+
+
+def test_a_plain_read_fails_rather_than_adding_versions_up(spark, monthly):
+    for _ in range(2):
+        monthly.replace(dated(spark, (1, JANUARY)))
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(monthly.folder.path)
+
+
+def test_a_branch_writes_only_the_months_that_it_replaces(spark, monthly, tmp_path_factory):
+    monthly.replace(dated(spark, (1, JANUARY), (2, FEBRUARY)))
+    folder = tmp_path_factory.mktemp("branch")
+    MonthlyTable(spark, folder, {"id": "bigint"}).branch_from(monthly)
+    branch = MonthlyTable(spark, folder, {"id": "bigint"})
+    branch.replace(dated(spark, (3, FEBRUARY)), [FEBRUARY])
+    assert (sorted(branch.read().collect()), ids(monthly.read())) == ([(1, JANUARY), (3, FEBRUARY)], [1, 2])
+    assert [file.parent.name for file in folder.rglob("*.parquet")] == [f"event_month={FEBRUARY}"]
+    assert branch.superseded_paths() == []
