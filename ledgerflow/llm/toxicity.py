@@ -52,11 +52,13 @@ class ToxicityFilter:
         """
         known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
         known = materialize(known.agg(F.max(F.col("toxic").cast("int")).alias("toxic")), "labels")
-        texts = docs.select("doc_id", "lang", whole_text().alias("text")).withColumn("digest", F.xxhash64("text"))
+        text = whole_text()
+        measures = F.xxhash64(text).alias("digest"), F.octet_length(text).alias("size")
+        texts = docs.select("doc_id", "lang", text.alias("text"), *measures)
         labelled = texts.join(broadcast_if_few(known), "doc_id")
 
         chosen = F.broadcast(_training_sample(labelled, max_rows, max_bytes))
-        sample = labelled.select("digest", "text").join(chosen, "digest").distinct()
+        sample = texts.select("digest", "text").join(chosen, "digest").distinct()
         weights = docs.sparkSession.sparkContext.broadcast(vars(_train(sample)))
         unseen = labelled.join(chosen, "digest", "left_anti").select("lang", "toxic", _score(weights).alias("score"))
         return cls(weights, materialize(calibrate_thresholds(unseen), "thresholds"))
@@ -106,7 +108,7 @@ def calibrate_thresholds(scored: DataFrame) -> DataFrame:
 def _training_sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
     """The ``digest`` and ``toxic`` of the texts to train on."""
     eligible = labelled.where(F.col("digest") % _CALIBRATION_SHARE != 0)
-    texts = eligible.groupBy("digest", F.octet_length("text").alias("size")).agg(F.max("toxic").alias("toxic"))
+    texts = eligible.groupBy("digest", "size").agg(F.max("toxic").alias("toxic"))
     texts = materialize(texts.where(F.col("size") <= max_bytes // 2), "labelled-texts")
     chosen = []
     for label in (0, 1):

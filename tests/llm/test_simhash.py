@@ -51,7 +51,9 @@ def test_one_whole_row_of_each_group_stays(corpus):
     docs = corpus(ROWS)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert bag(kept.select("doc_id", "locator")) == bag({(row[2], "locator") for row in components(ROWS)})
+    # Two unrelated texts share the id 9007, and each is a group of its own.
+    expected = [9007, *{row[2] for row in components(ROWS)}]
+    assert bag(kept.select("doc_id", "locator")) == bag((doc_id, "locator") for doc_id in expected)
 
 
 @pytest.mark.parametrize("distance", [2, 5])
