@@ -7,7 +7,7 @@ agrees with the chunks' own tokens. The result is exactly that of encoding the w
 nothing are encoded where they are read.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.corpus import StoredRows
-from ledgerflow.llm.text_blocks import BLOCK_BYTES, TextBlock, bounds_of, list_array, per_text, slices_of, text_batches
+from ledgerflow.llm.text_blocks import Batches, TextBlock, bounds_of, list_array, per_text, slices_of, text_batches
 from ledgerflow.llm.tokenizer import ByteBpe, share_vocabulary, word_edges
 from ledgerflow.runtime import materialize
 
@@ -143,7 +143,7 @@ def _cut(bit_filter: Broadcast, chunk_bytes: int, texts: TextBlock) -> tuple[Tex
     return chunks, shared, np.diff(bounds_of(shared)[bounds]) > 0
 
 
-def _pieces(cut, want_shared: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pieces(cut: Callable, want_shared: bool, batches: Batches) -> Batches:
     """Of the documents that share something: either their shared chunks, or the stretches between those."""
     for batch, texts in text_batches(batches):
         chunks, shared, sharing = cut(texts)
@@ -163,25 +163,25 @@ def _pieces(cut, want_shared: bool, batches: Iterator[pa.RecordBatch]) -> Iterat
         )
 
 
-def _encode_once(vocabulary: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encode_once(vocabulary: Broadcast, batches: Batches) -> Batches:
     """Replace each chunk by its packed ids. Equal chunks arrive side by side and are compared by their bytes."""
     tokenizer = ByteBpe(vocabulary)
     for batch in batches:
         distinct = batch["content"].dictionary_encode()
         chunks, packed = TextBlock.of(distinct.dictionary), []
-        for part in slices_of(chunks.bounds, BLOCK_BYTES):
+        for part in slices_of(chunks.bounds):
             ids, bounds = tokenizer.encode(chunks[part])
             packed.append(TextBlock(ids.view(np.uint8), bounds * ids.itemsize).arrow().cast(pa.binary()))
         yield batch.drop_columns("content").append_column("content", pa.concat_arrays(packed).take(distinct.indices))
 
 
-def _stitch(vocabulary: Broadcast, finish, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _stitch(vocabulary: Broadcast, finish: Callable, batches: Batches) -> Batches:
     """Encode what only one document has, put all its pieces in order, and repair the joins."""
     tokenizer = ByteBpe(vocabulary)
     for batch in batches:
         counts = bounds_of(batch["pieces"].value_lengths().to_numpy())
         sizes = bounds_of(batch["pieces"].flatten().field("size").to_numpy())
-        for part in slices_of(sizes[counts], BLOCK_BYTES):
+        for part in slices_of(sizes[counts]):
             pieces, bounds = batch["pieces"][part].flatten(), counts[part.start : part.stop + 1] - counts[part.start]
             contents = TextBlock.of(pieces.field("content"))
             reused = pieces.field("encoded").to_numpy(zero_copy_only=False)
@@ -201,7 +201,7 @@ def _stitch(vocabulary: Broadcast, finish, batches: Iterator[pa.RecordBatch]) ->
             yield finish(tokenizer, batch["owner"][part], token_at[starts], token_bounds, shared_bytes)
 
 
-def _encode_unshared(vocabulary: Broadcast, cut, finish, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encode_unshared(vocabulary: Broadcast, cut: Callable, finish: Callable, batches: Batches) -> Batches:
     tokenizer = ByteBpe(vocabulary)
     for batch, texts in text_batches(batches):
         alone = np.flatnonzero(~cut(texts)[2])

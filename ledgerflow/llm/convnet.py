@@ -7,6 +7,7 @@ maximum, and a logistic layer weighs those maxima.
 
 from dataclasses import dataclass
 from itertools import repeat
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ import pyarrow.compute as pc
 import xxhash
 
 from ledgerflow.llm.label_model import sigmoid
-from ledgerflow.llm.text_blocks import BLOCK_BYTES, TextBlock, bounds_of, byte_class, slices_of
+from ledgerflow.llm.text_blocks import TextBlock, bounds_of, byte_class, slices_of
 
 WIDTHS = (1, 2, 3)
 FILTERS = 8
@@ -90,7 +91,7 @@ class ConvNet:
     def train(cls, texts: TextBlock, labels: np.ndarray, epochs: int = 2, seed: int = 0) -> "ConvNet":
         """Fit all weights by backpropagation. Without texts, everything scores low."""
         random = np.random.default_rng(seed)
-        each = [rows for part in slices_of(texts.bounds, BLOCK_BYTES) for rows in HashedTexts.of(texts[part]).split()]
+        each = [rows for part in slices_of(texts.bounds) for rows in HashedTexts.of(texts[part]).split()]
         # Near copies would make the rare words that they share look like evidence.
         unlike = list({(_signature(rows), label): i for i, (rows, label) in enumerate(zip(each, labels))}.values())
         each, labels = [each[i] for i in unlike], labels[unlike].astype(np.float32)
@@ -100,19 +101,17 @@ class ConvNet:
         present = [np.unique(rows[:-_PADDING]) for rows in each]
         # A text's own label must not show in the evidence that the filters learn to read.
         evidence = [_evidence(present, labels, np.setdiff1d(np.arange(len(each)), fold)) for fold in folds]
-        dense, sparse = _Adam([net.taps, net.biases, net.output, net.intercept]), np.full(_NO_WORD + 1, 1e-3, np.float32)
-        batches = sum(-(-len(fold) // _BATCH_TEXTS) for fold in folds)
+        dense, sparse = _Adam([net.taps, net.biases, net.output, net.intercept]), _RowAdagrad(net.embeddings)
+        batches = sum(ceil(len(fold) / _BATCH_TEXTS) for fold in folds)
         for _ in range(max(epochs, _MIN_STEPS // max(batches, 1))):
             for fold, known in zip(folds, evidence, strict=True):
                 net.embeddings[:, 0] = known
-                for batch in np.array_split(random.permutation(fold), -(-len(fold) // _BATCH_TEXTS)):
+                for batch in np.array_split(random.permutation(fold), ceil(len(fold) / _BATCH_TEXTS)):
                     some = HashedTexts.joined([each[i] for i in batch])
                     some.rows[random.random(some.rows.shape) < _ROW_DROPOUT] = _NO_WORD
-                    *gradients, (rows, row_gradients) = net.gradients(some, labels[batch])
+                    *gradients, by_rows = net.gradients(some, labels[batch])
                     dense.step(gradients)
-                    np.add.at(sparse, rows, (row_gradients**2).mean(axis=1))
-                    np.subtract.at(net.embeddings, rows, _EMBEDDING_RATE * row_gradients / np.sqrt(sparse[rows, None]))
-                    net.embeddings[_NO_WORD] = 0
+                    sparse.step(*by_rows)
         net.embeddings[:, 0] = _evidence(present, labels, np.arange(len(each)))
         return net
 
@@ -177,6 +176,17 @@ class _Adam:
             weights -= rate * mean / (np.sqrt(square) + 1e-6)
 
 
+class _RowAdagrad:
+    def __init__(self, embeddings: np.ndarray):
+        self._embeddings = embeddings
+        self._squares = np.full(len(embeddings), 1e-3, np.float32)
+
+    def step(self, rows: np.ndarray, gradients: np.ndarray) -> None:
+        np.add.at(self._squares, rows, (gradients**2).mean(axis=1))
+        np.subtract.at(self._embeddings, rows, _EMBEDDING_RATE * gradients / np.sqrt(self._squares[rows, None]))
+        self._embeddings[_NO_WORD] = 0
+
+
 def _taps() -> list[tuple[int, slice, int]]:
     """For each matrix of ``taps``: its index, the filters that it feeds, and its word's place in their window."""
     return [

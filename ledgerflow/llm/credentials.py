@@ -7,6 +7,8 @@ beside an identifier or an endpoint or the other way round. An interval join fin
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,22 +25,29 @@ LINK_DISTANCE = 300
 
 @dataclass(frozen=True)
 class PartKind:
-    """A kind of credential part. Matches that fail ``accepts`` are dropped; ``strong`` ones need no partner."""
+    """A kind of credential part. Matches that fail ``accepts`` are dropped; ``strong`` ones need no partner.
+
+    Every match holds one of the ``marks``, if there are any, so a plain search rules most texts out quickly.
+    """
 
     name: str
     role: str
     pattern: str
+    marks: tuple[str, ...] = ()
     strong: bool = False
     accepts: Callable[[Column], Column] = lambda value: F.lit(True)
 
 
 _ASSIGNED = r"""["']?\x20*+[:=]\x20*+["']?"""
 _SECRET_NAME = f"(?i:password|passwd|secret|token|api_?key){_ASSIGNED}"
-_SECRET_CHAR = "[A-Za-z0-9+/_.=-]"
 
 
-def _setting(names: str, value: str) -> str:
-    return f"(?<![A-Za-z0-9])(?i:{names}){_ASSIGNED}{value}"
+def _setting(name: str, role: str, keys: str, value: str) -> PartKind:
+    return PartKind(name, role, f"(?<![A-Za-z0-9])(?i:{keys}){_ASSIGNED}{value}", (":", "="))
+
+
+def _has_long_value(assignment: Column) -> Column:
+    return assignment.rlike(f"""^{_SECRET_NAME}[^"']{{6}}""")
 
 
 def _looks_random(value: Column) -> Column:
@@ -46,21 +55,17 @@ def _looks_random(value: Column) -> Column:
 
 
 KINDS = (
-    PartKind(
-        "assign", SECRET, f"{_SECRET_NAME}{_SECRET_CHAR}+", True, lambda value: value.rlike(f"^{_SECRET_NAME}[^\"']{{6}}")
-    ),
-    PartKind("access", IDENTIFIER, "AKIA[A-Z0-9]{16,}", True),
-    PartKind("hex", SECRET, "[0-9a-f]{24,}", True),
-    PartKind(
-        "account",
-        IDENTIFIER,
-        _setting("user(?:_?name)?|login|uid|(?:client|account|app|tenant|key)[_-]?s?id", "[A-Za-z0-9@._-]{2,}"),
+    PartKind("assign", SECRET, f"{_SECRET_NAME}[A-Za-z0-9+/_.=-]+", (":", "="), strong=True, accepts=_has_long_value),
+    PartKind("access", IDENTIFIER, "AKIA[A-Z0-9]{16,}", ("AKIA",), strong=True),
+    PartKind("hex", SECRET, "[0-9a-f]{24,}", strong=True),
+    _setting(
+        "account", IDENTIFIER, "user(?:_?name)?|login|uid|(?:client|account|app|tenant|key)[_-]?s?id", r"[\w@.-]{2,}"
     ),
-    PartKind("passphrase", SECRET, _setting("pwd?|pass(?:phrase|code)?|key|auth|credentials?", r"""[^\s"',;]{4,}""")),
+    _setting("passphrase", SECRET, "pwd?|pass(?:phrase|code)?|key|auth|credentials?", r"""[^\s"',;]{4,}"""),
     PartKind("opaque", SECRET, "(?<![A-Za-z0-9+/_.:-])[A-Za-z0-9+/_-]{20,}+={0,2}", accepts=_looks_random),
-    PartKind("url_login", SECRET, r"(?<=://)[^\s/:@]++:[^\s/@]++(?=@)"),
-    PartKind("url", ENDPOINT, r"""(?<![A-Za-z0-9+])[a-z][a-z0-9+]{1,20}+://[^\s"'<>]++"""),
-    PartKind("host", ENDPOINT, _setting("host(?:name)?|server|endpoint", "[A-Za-z0-9._-]{3,}+(?::[0-9]++)?")),
+    PartKind("url_login", SECRET, r"(?<=://)[^\s/:@]++:[^\s/@]++(?=@)", ("://",)),
+    PartKind("url", ENDPOINT, r"""(?<![A-Za-z0-9+])[a-z][a-z0-9+]{1,20}+://[^\s"'<>]++""", ("://",)),
+    _setting("host", ENDPOINT, "host(?:name)?|server|endpoint", "[A-Za-z0-9._-]{3,}+(?::[0-9]++)?"),
 )
 
 # What ends a scope: an empty line, a section header of a settings file, a document separator or a code fence.
@@ -84,7 +89,8 @@ def find_secrets(docs: DataFrame, keep: Sequence[str] = ("doc_id",), distance: i
     marked = _mark_linked(parts.select("row", "index", "part.*"), distance)
 
     def span(part: Column, linked: Column) -> Column:
-        return F.struct(*(part[name].alias(name) for name in ("start", "end", "kind", "strong")), linked.alias("linked"))
+        fields = (part[name].alias(name) for name in ("start", "end", "kind", "strong"))
+        return F.struct(*fields, linked.alias("linked"))
 
     entry = F.struct("index", span(F.struct("start", "end", "kind", "strong"), F.col("linked")).alias("span"))
     regrouped = marked.groupBy("row").agg(F.sort_array(F.collect_list(entry))["span"].alias("spans"))
@@ -113,9 +119,7 @@ def _parts(text: Column) -> Column:
         )
 
     def of_kind(rank: int, kind: PartKind) -> Column:
-        # Most texts have no settings or addresses at all, which a plain search shows quickly.
-        marks = [":", "="] if _ASSIGNED in kind.pattern else ["://"] if "://" in kind.pattern else [""]
-        found = matches(text, kind.pattern, text.contains(marks[0]) | text.contains(marks[-1]))
+        found = matches(text, kind.pattern, reduce(or_, map(text.contains, kind.marks)) if kind.marks else None)
         return tagged(F.filter(found, lambda match: kind.accepts(match.value)), rank, kind.name, kind.role, kind.strong)
 
     def numbered(events: Column) -> Column:

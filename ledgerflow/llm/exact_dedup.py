@@ -47,35 +47,30 @@ class StreamingDeduplicator:
         self.folder = Folder(spark, folder)
         self.digest_bytes = digest_bytes
         self.state_partitions = state_partitions
+        self._log = self.folder / "arrivals"
         self._documents = f"doc_id {id_type}, text string"
         self._arrivals = f"doc_id {id_type}, locator {LOCATOR}, sha256 binary"
         self._sightings = f"{self._arrivals}, first_id {id_type}, repeated boolean, variant string"
 
     def catch_up(self, increments: int = 1) -> None:
         """Handle the files that are new, in at most so many increments. After a stop, it goes on where it was."""
-        arrivals, checkpoints = self.folder / "arrivals", self.folder / "checkpoints"
-        for folder in (arrivals, self.folder / "sightings"):
-            folder.create()
-        # A stream refuses a path that names one file, but takes a pattern that matches it.
-        parent, _, name = self.source.rstrip("/").rpartition("/")
-        files = self.spark.readStream.schema(self._documents).parquet(f"{parent}/{{{name}}}")
-        digests = files.select("doc_id", locator(files).alias("locator"), per_text(_sha256, "binary").alias("sha256"))
-        log = digests.writeStream.option("checkpointLocation", (checkpoints / "digests").path)
-        log.trigger(availableNow=True).start(arrivals.path, "parquet").awaitTermination()
+        self._log_arrivals()
+        logged = sum(name.startswith("part-") for name in self._log.names())
+        reader = self.spark.readStream.option("maxFilesPerTrigger", ceil(logged / increments) or 1)
+        arrivals = reader.schema(self._arrivals).parquet(self._log.path)
+        stream = arrivals.withColumn("digest", F.substring("sha256", 1, self.digest_bytes))
 
-        logged = sum(name.startswith("part-") for name in arrivals.names())
-        reader = self.spark.readStream.schema(self._arrivals).option("maxFilesPerTrigger", ceil(logged / increments) or 1)
-        stream = reader.parquet(arrivals.path).withColumn("digest", F.substring("sha256", 1, self.digest_bytes))
         # An increment's time comes first, so that a later one never displaces a digest's first document.
         timed = stream.withColumn("arrival", F.struct(F.current_timestamp().alias("at"), "doc_id", "locator"))
         state = timed.groupBy("digest").agg(F.min("arrival").alias("first"), F.count("*").alias("seen"))
-        both = union_all([stream, state])
-        start(both, self._record, (checkpoints / "state").path, "update", None, self.state_partitions).awaitTermination()
+        checkpoint = f"{self.folder.path}/checkpoints/state"
+        query = start(union_all([stream, state]), self._record, checkpoint, "update", None, self.state_partitions)
+        query.awaitTermination()
 
     def sightings(self) -> DataFrame:
         """Every document so far with its ``increment``, and whether it ``repeated`` the text of ``first_id``.
 
-        ``first_id`` is the stable identifier of the digest. A text that shares only the digest with it is in ``variant``.
+        ``first_id`` is the digest's stable identifier. A text that shares only the digest with it is in ``variant``.
         """
         return self.spark.read.schema(f"{self._sightings}, increment bigint").parquet((self.folder / "sightings").path)
 
@@ -99,6 +94,17 @@ class StreamingDeduplicator:
             "locator",
         )
 
+    def _log_arrivals(self) -> None:
+        """Read each new file once, and log its documents' digests and locators."""
+        for folder in (self._log, self.folder / "sightings"):
+            folder.create()
+        # A stream refuses a path that names one file, but takes a pattern that matches it.
+        parent, _, name = self.source.rstrip("/").rpartition("/")
+        files = self.spark.readStream.schema(self._documents).parquet(f"{parent}/{{{name}}}")
+        digests = files.select("doc_id", locator(files).alias("locator"), per_text(_sha256, "binary").alias("sha256"))
+        writer = digests.writeStream.option("checkpointLocation", f"{self.folder.path}/checkpoints/digests")
+        writer.trigger(availableNow=True).start(self._log.path, "parquet").awaitTermination()
+
     def _record(self, increment: DataFrame, number: int) -> None:
         """Write what became of an increment's documents. It brings them together with their digests' new state."""
         rows = materialize(increment, "dedup-increment")
@@ -110,7 +116,8 @@ class StreamingDeduplicator:
         matched = materialize(salted_lookup(documents, known, ["digest"]), "dedup-matches")
         is_hit = F.coalesce(F.col("first.locator") != F.col("locator"), F.lit(False))
 
-        new = matched.where(~is_hit).selectExpr("doc_id", "locator", "sha256", "doc_id AS first_id", "false AS repeated")
+        firsts = matched.where(~is_hit)
+        new = firsts.selectExpr("doc_id", "locator", "sha256", "doc_id AS first_id", "false AS repeated")
         draft = self.folder / f"sightings/_draft-{uuid4().hex}"
         union_all([new, *self._compare(matched.where(is_hit))]).write.parquet(draft.path)
         draft.move_to(target)

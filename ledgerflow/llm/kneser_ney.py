@@ -6,7 +6,6 @@ two bytes of a context choose its shard, and the two shortest orders are in all
 position needs. Scoring makes one pass per shard, and never shuffles the texts or their n-grams.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from math import ceil
@@ -17,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.text_blocks import TextBlock, per_text, text_batches
+from ledgerflow.llm.text_blocks import Batches, TextBlock, per_text, text_batches
 from ledgerflow.runtime import materialize, scratch_folder, union_all
 
 ORDER = 4
@@ -104,7 +103,7 @@ def _grams(texts: TextBlock, order: int) -> np.ndarray:
     return grams.view("<i8").ravel()
 
 
-def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_grams(order: int, batches: Batches) -> Batches:
     """A partition's counts, added up as far as a bounded buffer allows."""
 
     def added(parts: list[pa.StructArray]) -> list[pa.RecordBatch]:
@@ -153,7 +152,8 @@ def _entries(grams: DataFrame, discounts: list[float], shards: int) -> DataFrame
     def entry(key: Column, value: str) -> Column:
         return F.struct((key + F.shiftleft(n, 56)).alias("key"), F.col(value).cast("float").alias("value"))
 
-    both = F.array_compact(F.array(entry(F.col("gram"), "own"), F.when(F.col("leads"), entry(context + _CONTEXT, "left"))))
+    once_per_context = F.when(F.col("leads"), entry(context + _CONTEXT, "left"))
+    both = F.array_compact(F.array(entry(F.col("gram"), "own"), once_per_context))
     home = (F.shiftright(context.bitwiseAND(0xFFFF) * _SHARD_FACTOR, 8) % shards).cast("int")
     homes = F.when(n <= _IN_EVERY_SHARD, F.sequence(F.lit(0), F.lit(shards - 1))).otherwise(F.array(home))
     return shares.select(F.explode(homes).alias("shard"), both.alias("both")).select("shard", F.inline("both"))

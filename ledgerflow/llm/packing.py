@@ -5,7 +5,7 @@ bucket lengths that waste the fewest tokens, and each bucket is then cut into ba
 """
 
 from collections import deque
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from itertools import accumulate
 
 import numpy as np
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.corpus import shuffle_partitions
-from ledgerflow.llm.text_blocks import text_batches
+from ledgerflow.llm.text_blocks import Batches, text_batches
 from ledgerflow.llm.tokenizer import ByteBpe, share_vocabulary
 from ledgerflow.runtime import materialize
 
@@ -27,7 +27,7 @@ def token_counts(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
     """Each row's ``doc_id`` and ``n_tokens``: those of its whole text and one to end it, so 1 if it's null or empty."""
     vocabulary = share_vocabulary(docs.sparkSession, tokenizer_path)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Batches) -> Batches:
         tokenizer = ByteBpe(vocabulary)
         for batch, texts in text_batches(batches):
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": np.diff(tokenizer.encode(texts)[1]) + 1})

@@ -6,6 +6,7 @@ and its probabilities train a logistic span classifier, which is applied as a co
 """
 
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -42,12 +43,13 @@ class PiiDetector:
     @classmethod
     def fit(cls, docs: DataFrame, threshold: float = 0.5) -> "PiiDetector":
         """Learn from every candidate of every document. Their combinations number a few thousand at most."""
-        candidates = docs.select(F.inline(_candidates(whole_text())))
+        candidates = docs.select(F.inline(_candidates()))
         patterns = sorted(candidates.groupBy("kind", "certain", "features").count().collect())
-        return cls({kind.name: _train(kind, [row for row in patterns if row.kind == kind.name]) for kind in KINDS}, threshold)
+        trained = {kind.name: _train(kind, [row for row in patterns if row.kind == kind.name]) for kind in KINDS}
+        return cls(trained, threshold)
 
-    def spans(self, text: Column) -> Column:
-        """A text's personal data by kind and start: ``kind``, ``start``, ``end``, ``certain`` and ``probability``.
+    def spans(self) -> Column:
+        """The personal data in ``text`` by kind and start: ``kind``, ``start``, ``end``, ``certain``, ``probability``.
 
         A span that isn't certain needs at least one vote in favour, and a probability above the threshold.
         """
@@ -60,20 +62,23 @@ class PiiDetector:
             odds = F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
             return candidate.withField("probability", 1 / (1 + F.exp(-odds))).dropFields("features", "supported")
 
-        worthy = F.filter(_candidates(text), lambda candidate: candidate.certain | candidate.supported)
-        return F.filter(F.transform(worthy, classified), lambda span: span.certain | (span.probability > self.threshold))
+        worthy = F.filter(_candidates(), lambda candidate: candidate.certain | candidate.supported)
+        judged = F.transform(worthy, classified)
+        return F.filter(judged, lambda span: span.certain | (span.probability > self.threshold))
 
     def find(self, docs: DataFrame) -> DataFrame:
         """Add each document's ``spans``, in place of any column of that name."""
-        return docs.withColumn("spans", self.spans(whole_text()))
+        return docs.withColumn("spans", self.spans())
 
     def redact(self, docs: DataFrame) -> DataFrame:
         """The documents with each span masked in ``text``. Null texts and all other columns stay as they are."""
-        return docs.withColumn("text", masked(F.col("text").cast("string"), self.spans(whole_text())))
+        return docs.withColumn("text", masked(F.col("text").cast("string"), self.spans()))
 
 
-def _candidates(text: Column) -> Column:
-    """A text's candidates, with ``features``: a constant 1, then the votes, then the traits."""
+@cache
+def _candidates() -> Column:
+    """The candidates in ``text``, with ``features``: a constant 1, then the votes, then the traits. Built once."""
+    text = whole_text()
     needs = list(dict.fromkeys(kind.needs for kind in KINDS))
 
     def of_kind(kind: PiiKind, present: Column) -> Column:

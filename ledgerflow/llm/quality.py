@@ -40,8 +40,8 @@ def judge_quality(docs: DataFrame, model: KneserNeyModel | None = None, band_wid
     few words or too many repeated ones. Any other is kept if its perplexity is within the band, ends included, or its
     language has none. By default the model is fitted on all the documents.
 
-    Texts are judged whole; a null or empty one has no words and fails. A null ``lang`` is a language of its own. Repeated
-    rows and null ids each get their row, no documents give no rows, and other columns are ignored.
+    Texts are judged whole; a null or empty one has no words and fails. A null ``lang`` is a language of its own.
+    Repeated rows and null ids each get their row, no documents give no rows, and other columns are ignored.
     """
     rows = StoredRows.of(docs).located("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), "text")
     model = model or KneserNeyModel.fit(rows)
@@ -61,7 +61,7 @@ def judge_quality(docs: DataFrame, model: KneserNeyModel | None = None, band_wid
 
 
 def language_bands(scored: DataFrame) -> DataFrame:
-    """Per ``lang``: the ``median`` and robust ``deviation`` of log2 ``perplexity``, and the ``usual_symbols`` of a text.
+    """Per ``lang``: the ``median`` and robust ``deviation`` of log2 ``perplexity``, and a text's ``usual_symbols``.
 
     The quartiles come from a fine histogram of all documents, so a large language is counted in many tasks.
     """
@@ -104,7 +104,8 @@ def _in_repeated_window(words: TextBlock, bounds: np.ndarray) -> np.ndarray:
     starts = np.flatnonzero(np.arange(len(codes)) + REPEAT_WINDOW <= bounds[1:][groups])
     groups = groups[starts]
     for offset in range(REPEAT_WINDOW):
-        _, groups, sizes = np.unique(groups * len(codes) + codes[starts + offset], return_inverse=True, return_counts=True)
+        extended = groups * len(codes) + codes[starts + offset]
+        _, groups, sizes = np.unique(extended, return_inverse=True, return_counts=True)
         repeated = sizes[groups] > 1
         starts, groups = starts[repeated], groups[repeated]
     covered = np.zeros(len(codes), bool)

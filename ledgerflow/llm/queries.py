@@ -107,6 +107,20 @@ def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(found, F.filter("spans", lambda span: span.certain), ["email", "ip", "card", "phone"])
 
 
+JOBS = (
+    toxicity_scores,
+    url_verdicts,
+    secret_findings,
+    packed_batches,
+    near_duplicate_groups,
+    bpe_round_trip,
+    exact_duplicate_groups,
+    quality_verdicts,
+    token_file_round_trip,
+    personal_data_findings,
+)
+
+
 def _span_report(found: DataFrame, base: Column, kinds: list[str]) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")

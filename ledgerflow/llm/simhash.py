@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.corpus import StoredRows, salted_lookup, shuffle_partitions
-from ledgerflow.llm.text_blocks import TextBlock, per_text
+from ledgerflow.llm.text_blocks import Batches, TextBlock, per_text
 from ledgerflow.llm.vantage_tree import VantageTree
 from ledgerflow.operators.graphs import connected_components
 from ledgerflow.runtime import materialize
@@ -105,7 +105,7 @@ def _simhash(text: bytes, shingle_words: int) -> bytes:
     return np.packbits(2 * votes > len(hashes)).tobytes()
 
 
-def _route(top: VantageTree, max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _route(top: VantageTree, max_distance: int, batches: Batches) -> Batches:
     """Of two linked fingerprints in different shards, only that of the earlier shard needs to travel."""
     for batch in batches:
         signed = batch["fingerprint"].to_numpy()
@@ -119,7 +119,7 @@ def _route(top: VantageTree, max_distance: int, batches: Iterator[pa.RecordBatch
         yield routes.filter(shards >= home[rows])
 
 
-def _search_shards(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _search_shards(max_distance: int, batches: Batches) -> Batches:
     tree = grown_for = None
     for (shard, visiting), runs in groupby(_runs(batches), itemgetter(0)):
         arrays = map(itemgetter(1), runs)
@@ -134,7 +134,7 @@ def _search_shards(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iter
                 yield pa.record_batch({"source": source, "target": target})
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, bool], np.ndarray]]:
+def _runs(batches: Batches) -> Iterator[tuple[tuple[int, bool], np.ndarray]]:
     """The fingerprints of sorted batches, in runs of one shard's residents or visitors."""
     for batch in batches:
         shards, visiting, prints = (column.to_numpy(zero_copy_only=False) for column in batch.columns)

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 # A task works on about this much text at once. A longer text is never cut; it makes a longer block.
 BLOCK_BYTES = 1 << 20
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def byte_class(members: bytes | range) -> np.ndarray:
     """A table that tells for each byte whether it is a member."""
@@ -23,7 +25,7 @@ def bounds_of(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
-def slices_of(bounds: np.ndarray, size: int) -> Iterator[slice]:
+def slices_of(bounds: np.ndarray, size: int = BLOCK_BYTES) -> Iterator[slice]:
     """Cut consecutive items into runs of about ``size``."""
     firsts = np.flatnonzero(np.diff(bounds[:-1] // size, prepend=-1))
     return (slice(*ends) for ends in pairwise([*firsts.tolist(), len(bounds) - 1]))
@@ -94,15 +96,15 @@ def per_text(compute: Callable[[TextBlock], pa.Array], data_type: str, text: Col
 
     def by_block(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in map(TextBlock.of, batches):
-            for part in slices_of(texts.bounds, BLOCK_BYTES):
+            for part in slices_of(texts.bounds):
                 yield compute(texts[part])
 
     return F.arrow_udf(by_block, data_type)(text)
 
 
-def text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, TextBlock]]:
+def text_batches(batches: Batches) -> Iterator[tuple[pa.RecordBatch, TextBlock]]:
     """A partition's rows in runs of about one block of ``text``, each with that block."""
     for batch in batches:
         texts = TextBlock.of(batch["text"])
-        for part in slices_of(texts.bounds, BLOCK_BYTES):
+        for part in slices_of(texts.bounds):
             yield batch[part], texts[part]

@@ -13,7 +13,7 @@ a lost executor leaves behind are never read.
 """
 
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby, pairwise
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.corpus import shuffle_partitions
 from ledgerflow.llm.rans import FrequencyTable
-from ledgerflow.llm.text_blocks import bounds_of, list_array, slices_of, text_batches
+from ledgerflow.llm.text_blocks import Batches, bounds_of, list_array, slices_of, text_batches
 from ledgerflow.llm.tokenizer import ByteBpe, share_vocabulary
 from ledgerflow.runtime import materialize
 from ledgerflow.sources.folders import Folder
@@ -149,9 +149,7 @@ def _file_system(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
-def _tokenized(
-    vocabulary: Broadcast, end_id: int, shard_tokens: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[Documents]:
+def _tokenized(vocabulary: Broadcast, end_id: int, shard_tokens: int, batches: Batches) -> Iterator[Documents]:
     """A partition's documents, about a shard at a time."""
     tokenizer, waiting = ByteBpe(vocabulary), []
     id_type = np.promote_types(tokenizer.id_type, np.min_scalar_type(end_id))
@@ -166,7 +164,7 @@ def _tokenized(
         yield Documents.joined(waiting)
 
 
-def _write_partition(uri: str, tokenize, block_tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_partition(uri: str, tokenize: Callable, block_tokens: int, batches: Batches) -> Batches:
     """Write shards, and give a row for each block. Its ``start`` counts from the beginning of the partition."""
     files, folder = _file_system(uri)
     part, attempt, start = TaskContext.get().partitionId(), uuid4().hex[:12], 0
@@ -196,7 +194,7 @@ def _write_partition(uri: str, tokenize, block_tokens: int, batches: Iterator[pa
         start += len(shard.ids)
 
 
-def _read_blocks(uri: str, with_ids: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_blocks(uri: str, with_ids: bool, batches: Batches) -> Batches:
     files, folder = _file_system(uri)
     entries = (entry for batch in batches for entry in batch.to_pylist())
     for (name, table_size), blocks in groupby(entries, itemgetter("file", "table_size")):

@@ -1,4 +1,5 @@
 import os
+from hashlib import sha256
 from itertools import pairwise
 from pathlib import Path
 from random import Random
@@ -8,14 +9,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ledgerflow.llm.__main__ import main
 from ledgerflow.llm.chunked_bpe import chunks_of, decoded, encode_documents, repair_joins
 from ledgerflow.llm.text_blocks import TextBlock, bounds_of
 from ledgerflow.llm.tokenizer import ByteBpe, share_vocabulary
 from ledgerflow.runtime import small_frame
-from tests.llm.corpora import ODD_ROWS, by_id, prose
+from tests.llm.corpora import ODD_ROWS, by_id, documents, prose, write_parts
 from tests.support.results import bag
 
-PIECES = [*" \n\t\r.!'sa1é宝🎲\x85\xa0 　\x1c", "the", "'ll", "  ", "<|endoftext|>", "<|"]
+PIECES = [*" \n\t\r.!'sa1é宝🎲\x85\xa0\u2003\u3000\x1c", "the", "'ll", "  ", "<|endoftext|>", "<|"]
 TEXTS = st.lists(st.lists(st.sampled_from(PIECES) | st.text(max_size=2), max_size=30).map("".join), max_size=6)
 
 
@@ -53,7 +55,8 @@ def test_a_passage_falls_into_the_same_chunks_wherever_it_stands():
     passage = prose(0, 2000)
     alone = chunks_of(TextBlock.of([passage]), 128)[0].values()
     assert chunks_of(TextBlock.of(["first", passage]), 128)[0].values()[1:] == alone
-    assert len(set(alone) - set(chunks_of(TextBlock.of([f"a prefix {passage} more"]), 128)[0].values())) <= 3 < len(alone)
+    embedded = chunks_of(TextBlock.of([f"a prefix {passage} more"]), 128)[0].values()
+    assert len(set(alone) - set(embedded)) <= 3 < len(alone)
 
 
 @pytest.mark.parametrize("chunk_bytes", [24, 512])
@@ -66,6 +69,16 @@ def test_reused_chunks_give_the_ids_of_whole_texts(corpus, token_ids, chunk_byte
     assert all(row["shared_bytes"] > len(passage.encode()) / 2 for row in found if row["doc_id"] in range(20))
 
 
+def test_the_job_writes_the_digests_of_ids_and_text(spark, token_ids, tmp_path):
+    def digests(text: str) -> tuple:
+        ids = token_ids(text)
+        return len(ids), sha256(",".join(map(str, ids)).encode()).hexdigest(), sha256(text.encode()).hexdigest()
+
+    write_parts(tmp_path / "documents.parquet", documents(ODD_ROWS))
+    main(["bpe_round_trip", "--data", str(tmp_path), "--output", f"{tmp_path}/result"])
+    assert bag(spark.read.parquet(f"{tmp_path}/result").drop("shared_bytes")) == by_id(ODD_ROWS, digests)
+
+
 def test_any_ids_are_decoded_as_the_library_decodes_them(spark, vocabulary, library):
     lists = [[], [50256, 172, 253], *(Random(n).choices(range(400), k=20) for n in range(50))]
     rows = small_frame(spark, [(None,), *zip(lists)], "ids array<int>").coalesce(1)

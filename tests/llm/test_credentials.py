@@ -48,8 +48,9 @@ def test_weak_parts_are_reported_only_beside_a_complementary_one(corpus):
         "postgres://bob:hunter2@db.example.org/x": ["url", "url_login"],
         "host: db.example.org password=hunter2": ["host", "assign"],
     }
+    pairs = [("user=bob", OPAQUE, ["account", "opaque"]), (OPAQUE, "uid=77", ["opaque", "account"])]
     for shift in (0, 1, 150, 293, 299):
-        for first, second, kinds in [("user=bob", OPAQUE, ["account", "opaque"]), (OPAQUE, "uid=77", ["opaque", "account"])]:
+        for first, second, kinds in pairs:
             cases[" " * shift + first + " " * LINK_DISTANCE + second] = kinds
             cases[" " * shift + first + " " * (LINK_DISTANCE + 1) + second] = []
     found = find_secrets(corpus([(None, text) for text in cases]), ["text", "spans"]).collect()

@@ -39,7 +39,7 @@ def test_state_survives_a_crash_and_equal_digests_are_not_trusted(spark, tmp_pat
     expected += [(doc_id, 2000, 3, doc_id == 2000) for doc_id in (0, 1000, 2000)]
     assert bag(restarted.groups().select("doc_id", "keep_id", "group_size", "kept")) == bag(expected)
     sightings = {row.doc_id: row for row in restarted.sightings().collect()}
-    assert [(sightings[n].first_id, sightings[n].repeated) for n in (1000, 0, 2000)] == [(1000, False), *[(1000, True)] * 2]
+    assert all((sightings[n].first_id, sightings[n].repeated) == (1000, n != 1000) for n in (1000, 0, 2000))
     assert any(row.variant for row in sightings.values())
     assert all(row.first_id % 1000 == row.doc_id % 1000 for row in sightings.values() if row.repeated)
     assert list(tmp_path.rglob("*.changelog"))

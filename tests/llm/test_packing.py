@@ -11,27 +11,32 @@ from ledgerflow.runtime import small_frame
 from tests.llm.corpora import ODD_ROWS, by_id
 from tests.support.results import bag
 
+HISTOGRAMS = st.dictionaries(st.integers(1, 60), st.integers(1, 9) | st.just(10**15), min_size=1, max_size=9)
+
 
 def padded_size(histogram: dict[int, int], limits) -> int:
     return sum(count * min(limit for limit in limits if limit >= length) for length, count in histogram.items())
 
 
 def lengths(spark, rows):
-    return small_frame(spark, [(*row, "x", "y") for row in rows], "doc_id bigint, n_tokens int, slot string, cell string")
+    schema = "doc_id bigint, n_tokens int, slot string, cell string"
+    return small_frame(spark, [(*row, "x", "y") for row in rows], schema)
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.dictionaries(st.integers(1, 60), st.integers(1, 9) | st.just(10**15), min_size=1, max_size=9), st.integers(1, 5))
+@given(HISTOGRAMS, st.integers(1, 5))
 def test_no_other_buckets_pad_less(histogram, buckets):
     *shorter, longest = sorted(histogram)
-    best = min(padded_size(histogram, (*some, longest)) for some in combinations(shorter, min(buckets - 1, len(shorter))))
+    choices = combinations(shorter, min(buckets - 1, len(shorter)))
+    best = min(padded_size(histogram, (*some, longest)) for some in choices)
     limits = optimal_buckets(histogram, buckets)
     assert len(limits) <= buckets and padded_size(histogram, limits) == best
 
 
 def test_every_token_is_placed_once_in_batches_within_the_budget(spark, request):
     random = Random(0)
-    rows = [(n, random.randint(1, 150)) for n in range(500)] + [(None, 7)] * 300 + [(1, 128), (2, 20_000), (3, 0), (4, None)]
+    rows = [(n, random.randint(1, 150)) for n in range(500)] + [(None, 7)] * 300
+    rows += [(1, 128), (2, 20_000), (3, 0), (4, None)]
     packed = pack_batches(lengths(spark, rows), max_length=64, buckets=4, token_budget=300).collect()
     expected = [(doc_id, first, min(64, n - first)) for doc_id, n in rows for first in range(0, n or 0, 64)]
     assert bag(row[:3] for row in packed) == bag(expected)
@@ -42,7 +47,8 @@ def test_every_token_is_placed_once_in_batches_within_the_budget(spark, request)
     for row in packed:
         batches[row.batch_id, row.bucket_length].append(row.slot)
     assert sorted(batch_id for batch_id, _ in batches) == list(range(len(batches)))
-    assert all(sorted(slots) == list(range(len(slots))) and len(slots) * size <= 300 for (_, size), slots in batches.items())
+    assert all(sorted(slots) == list(range(len(slots))) for slots in batches.values())
+    assert all(len(slots) * size <= 300 for (_, size), slots in batches.items())
     assert sum(len(slots) < 300 // size for (_, size), slots in batches.items()) <= len(limits)
 
     request.getfixturevalue("settings")({"spark.sql.shuffle.partitions": "3"})

@@ -59,8 +59,8 @@ def test_the_classifier_adds_what_labelers_agree_on_and_leaves_the_rest(corpus):
         "iban DE89 3704 0044 0532 0130 00, lives at 12 Made Up Street": "iban [IBAN], lives at [ADDRESS]",
         "+1 192.168.100.200 end": "[PHONE] end",
     }
-    harmless = ["the Apache License", "Saint John Hotel", "invoice 000-45-6789", "order 1234567890123456", prose(1), "", None]
-    cases |= {text: text for text in harmless}
+    harmless = ["the Apache License", "Saint John Hotel", "invoice 000-45-6789", "order 1234567890123456"]
+    cases |= {text: text for text in [*harmless, prose(1), "", None]}
     docs = corpus([(None, text) for text in cases] * 5)
     detector = PiiDetector.fit(docs)
     clean = detector.redact(docs)

@@ -5,7 +5,6 @@ from dataclasses import astuple
 import numpy as np
 import pytest
 
-from ledgerflow.llm import toxicity
 from ledgerflow.llm.convnet import ConvNet, HashedTexts
 from ledgerflow.llm.queries import toxicity_scores
 from ledgerflow.llm.text_blocks import TextBlock
@@ -55,16 +54,18 @@ def test_gradients_match_finite_differences():
 
 def test_odd_rows_are_scored_whole_by_a_net_from_a_bounded_sample(spark, corpus, monkeypatch):
     sizes, train = [], ConvNet.train
-    monkeypatch.setattr(toxicity.ConvNet, "train", lambda texts, labels: sizes.append(len(texts)) or train(texts, labels))
+    monkeypatch.setattr(ConvNet, "train", lambda texts, labels: sizes.append(len(texts)) or train(texts, labels))
     training = [(n, prose(n, 30) + "Rotter! " * (n % 2) + prose(-n, 30)) for n in range(400)]
     labels = [(n, n % 2) for n in range(400)] + [(1, 0), (None, 1), (9001, None)]
-    fitted = ToxicityFilter.fit(corpus(training + ODD_ROWS), small_frame(spark, labels, "doc_id bigint, toxic int"), 300)
+    labels = small_frame(spark, labels, "doc_id bigint, toxic int")
+    fitted = ToxicityFilter.fit(corpus(training + ODD_ROWS), labels, max_rows=300)
     assert sizes == [300]
 
     docs = corpus([*ODD_ROWS, (1, f"{LONG_TEXT} “ROTTER”"), (2, "you rotter", None)])
     scored = fitted.score(docs).collect()
     assert all(0 <= row.score <= 1 for row in scored)
-    assert bag((row.doc_id, row.rejected) for row in scored) == bag([(1, True), (2, True), *((r[0], False) for r in ODD_ROWS)])
+    expected = [(1, True), (2, True), *((row[0], False) for row in ODD_ROWS)]
+    assert bag((row.doc_id, row.rejected) for row in scored) == bag(expected)
     assert bag(fitted.drop_toxic(docs)) == bag(corpus(ODD_ROWS))
 
 

@@ -8,7 +8,8 @@ from tests.support.results import assert_matches_sql, bag, final_plan
 
 
 def judge(spark, pages, rules):
-    rows = small_frame(spark, [(*page, "x", "y") for page in pages], "page_id bigint, url string, host string, key string")
+    schema = "page_id bigint, url string, host string, key string"
+    rows = small_frame(spark, [(*page, "x", "y") for page in pages], schema)
     return judge_urls(rows, small_frame(spark, rules, "host string, path string, verdict string"))
 
 
@@ -24,7 +25,8 @@ def test_deeply_nested_rules_match_a_search_of_all_rules(spark):
         return host, "/" + "".join(random.choices("x/é\U0010ffff", k=random.randrange(5)))
 
     def verdict(host: str, path: str) -> tuple:
-        fits = [(len(h + p), len(h), v, h + p) for h, p, v in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        above = [rule for rule in rules if f".{host}".endswith(f".{rule[0]}")]
+        fits = [(len(h + p), len(h), v, h + p) for h, p, v in above if path.startswith(p)]
         return max(fits)[:1:-1] if fits else (None, "allow")
 
     rules = [(*place(), random.choice(["allow", "block"])) for _ in range(400)]
