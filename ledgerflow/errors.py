@@ -32,6 +32,6 @@ class IncompleteBatch(BatchRejected):
     """A batch has ``incomplete_rows``, each with a null in one of the required ``null_columns``."""
 
     def __init__(self, null_columns: list[str], incomplete_rows: int, source_rows: int):
-        super().__init__(f"every row needs {' and '.join(null_columns)}, but {incomplete_rows} don't have that", source_rows)
+        super().__init__(f"every row needs {' and '.join(null_columns)}; {incomplete_rows} fall short", source_rows)
         self.null_columns = null_columns
         self.incomplete_rows = incomplete_rows

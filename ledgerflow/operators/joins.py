@@ -28,8 +28,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def look_up_parents(rows: DataFrame, foreign_keys: Iterable[ForeignKey], parents: TableSource) -> DataFrame:
     """Check several foreign keys in one pass over the rows; ``is_orphan`` then reads the outcome."""
     for key in foreign_keys:
-        parent = parents[key.parent].select(*key.parent_columns)
-        rows = _join_parent(rows, key, parent, split_hot_keys=not fits_broadcast(parent))
+        rows = _join_parent(rows, key, parents[key.parent].select(*key.parent_columns))
     return rows
 
 
@@ -66,7 +65,7 @@ def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def _join_parent(rows: DataFrame, key: ForeignKey, parent: DataFrame, split_hot_keys: bool = False) -> DataFrame:
+def _join_parent(rows: DataFrame, key: ForeignKey, parent: DataFrame) -> DataFrame:
     """Columns of one type, or of two integer types, are compared as they are, and any others as text."""
     ours, theirs = [], []
     for place, (column, field) in enumerate(zip(key.columns, parent.schema, strict=True)):
@@ -75,6 +74,8 @@ def _join_parent(rows: DataFrame, key: ForeignKey, parent: DataFrame, split_hot_
         ours.append(f"{form.format(column)} = _parent_{place}")
         theirs.append(f"{form.format(field.name)} AS _parent_{place}")
 
-    known = parent.selectExpr(*theirs).distinct()
-    joined = rows.join(known.hint("rebalance") if split_hot_keys else known, F.expr(" AND ".join(ours)), "left")
-    return joined.select(rows["*"], F.when(F.isnull("_parent_0"), F.concat_ws(":", *key.columns)).alias(missing_key(key)))
+    # Few keys are made distinct without a shuffle. Many get the rebalance that ``join_per_key`` explains.
+    keys = parent.selectExpr(*theirs)
+    known = keys.coalesce(1).distinct() if fits_broadcast(parent) else keys.distinct().hint("rebalance")
+    missing = F.when(F.isnull("_parent_0"), F.concat_ws(":", *key.columns)).alias(missing_key(key))
+    return rows.join(known, F.expr(" AND ".join(ours)), "left").select(rows["*"], missing)

@@ -98,7 +98,7 @@ class _VersionedTable(ABC):
         try:
             writer = self._writer(rows.select(*self.columns))
             writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder.path)
-            yield Staging(folder, self._scan(folder, [folder.path]), version)
+            yield Staging(folder, self._scan(folder.path, [folder.path]), version)
         except Exception:
             folder.discard()
             raise
@@ -121,8 +121,8 @@ class _VersionedTable(ABC):
         except FileExistsError as error:
             raise TableError(f"another writer has changed {self.folder.path} in the meantime") from error
 
-    def _scan(self, base: Folder, paths: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(ddl(self.columns)).option("basePath", base.path)
+    def _scan(self, base: str, paths: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(ddl(self.columns)).option("basePath", base)
         return reader.parquet(*paths).select(*self.columns)
 
     @abstractmethod
@@ -139,13 +139,13 @@ class SnapshotTable(_VersionedTable):
 
     def read(self) -> DataFrame:
         """The current rows; none if nothing was published yet."""
-        current = self._current()
-        return self._scan(current, [current.path]) if current else self.empty()
+        paths = self.current_paths()
+        return self._scan(paths[0], paths) if paths else self.empty()
 
     def written_columns(self) -> list[str]:
         """The columns that the files hold, which an older layout makes fewer than the declared ones."""
-        current = self._current()
-        return self.spark.read.parquet(current.path).columns if current else list(self.columns)
+        paths = self.current_paths()
+        return self.spark.read.parquet(*paths).columns if paths else list(self.columns)
 
     def publish(self, staging: Staging) -> None:
         self._commit(staging)
@@ -161,9 +161,6 @@ class SnapshotTable(_VersionedTable):
     def _own_paths(self) -> list[str]:
         return [f"{self.history.path}/{VERSION}={version}" for version in self.versions()]
 
-    def _current(self) -> Folder | None:
-        return next((Folder(self.spark, path) for path in self.current_paths()), None)
-
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write
 
@@ -194,7 +191,7 @@ class MonthlyTable(_VersionedTable):
         """The current rows of the given months, or of all. Other months' folders aren't even listed."""
         paths = sorted(path for month, path in self.partitions().items() if months is None or month in months)
         by_table = groupby(paths, lambda path: path.rsplit("/", 2)[0])
-        return union_all([self._scan(Folder(self.spark, root), list(some)) for root, some in by_table] or [self.empty()])
+        return union_all([self._scan(root, list(some)) for root, some in by_table] or [self.empty()])
 
     def publish(self, staging: Staging, months: Collection[date] | None = None) -> None:
         """Replace the given months, or the whole table, with what is staged for them."""

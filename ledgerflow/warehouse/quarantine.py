@@ -102,7 +102,7 @@ def _judge_first_copies(records: DataFrame, tables: TableSource) -> DataFrame:
 
 
 def _checked(records: DataFrame, tables: TableSource) -> tuple[DataFrame, Column]:
-    """The records with whether their id has ``moved`` and when it was ``last_loaded``, and their first missing parent."""
+    """Add whether each record's id has ``moved`` and when it was ``last_loaded``; also name its missing parent."""
     stored = with_ids_of(facts(tables), records, FACT_KEY).groupBy(*FACT_KEY).agg(
         F.min(MONTH).alias("earliest"), F.max(MONTH).alias("latest"), F.max(LOADED_AT).alias("last_loaded")
     )

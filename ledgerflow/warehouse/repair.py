@@ -16,7 +16,7 @@ from ledgerflow.warehouse.store import Warehouse
 
 
 def removed_rows(warehouse: Warehouse, spec: FactSpec) -> MonthlyTable:
-    """The quarantine of a table's stored rows, each with its ``reason`` and the table version that it was ``removed_in``."""
+    """A table's quarantined rows, each with its ``reason`` and the table version that it was ``removed_in``."""
     columns = {**spec.stored_columns, "reason": "string", "removed_in": "int"}
     return MonthlyTable(warehouse.spark, f"{warehouse.folder.path}/{spec.name}_removed", columns, spec.sort_key)
 

@@ -77,7 +77,7 @@ class Warehouse:
 
     @contextmanager
     def changing(self) -> Iterator[None]:
-        """A block that changes tables. If the session has opened this warehouse's summary, it then shows the changes."""
+        """A block that changes tables. The session's view of this warehouse's summary then shows the changes."""
         try:
             yield
         finally:

@@ -51,7 +51,8 @@ def test_rows_are_counted_per_key_before_a_large_parent_is_joined(spark, odd_dir
     settings(NOTHING_FITS_A_BROADCAST)
     result = JOBS[name](spark, odd_dir)
     assert_matches_sql(result, odd_dir, SqlStatements()[name])
-    below_joins = re.findall(r"Join LeftOuter, \(player_id.*\n(.*)", result._jdf.queryExecution().optimizedPlan().toString())
+    plan = result._jdf.queryExecution().optimizedPlan().toString()
+    below_joins = re.findall(r"Join LeftOuter, \(player_id.*\n(.*)", plan)
     assert len(below_joins) == 3 and all("Aggregate [player_id" in line for line in below_joins)
 
 
@@ -67,7 +68,8 @@ def test_lines_are_put_in_order_once_to_number_their_records(spark, odd_dir):
 
 def test_moved_ids_are_looked_for_within_their_range(spark, odd_dir, settings):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
-    assert final_plan(JOBS["moved_ids"](spark, odd_dir)).count("GreaterThanOrEqual(id,") == 3
+    scans = re.findall(r"FileScan.*(?:deposit|withdrawal|game)_date.*", final_plan(JOBS["moved_ids"](spark, odd_dir)))
+    assert len(scans) == 3 and all("GreaterThanOrEqual(id," in scan for scan in scans)
 
 
 def test_a_hot_key_is_split_when_rows_are_joined_back_to_their_key(spark, settings):

@@ -99,7 +99,8 @@ def test_a_repair_that_crashed_is_repeated_without_doubling_rows(warehouse, load
     untouched = table.current_paths()[1:]
 
     assert [repair_facts(warehouse)["deposits"] for _ in range(2)] == [2, 0]
-    assert bag(removed_rows(warehouse, DEPOSITS).read().select("id", "reason")) == bag([(1, "superseded"), (2, "no_player")])
+    removed = removed_rows(warehouse, DEPOSITS).read()
+    assert bag(removed.select("id", "reason")) == bag([(1, "superseded"), (2, "no_player")])
     assert bag(table.read().select("id")) == bag([(1,), (3,), (4,)]) and table.current_paths()[1:] == untouched
     load("deposits", id=5, deposit_date=APRIL)
 
@@ -119,4 +120,5 @@ def test_a_release_publishes_the_latest_orphan_and_overwrites_no_newer_row(spark
     outcomes = [dict(release_quarantine(warehouse).select("line", "outcome").collect()) for _ in range(2)]
     assert outcomes == [{2: "superseded", 3: "released", 4: "outdated", 6: "no_player"}, {6: "no_player"}]
     assert bag(warehouse["deposits"].where("id >= 10").select("id", "amount")) == bag([(10, 2), (11, 3)])
-    assert bag(fact_quarantine(warehouse).table.read().select("id", "reason")) == bag([("12", "orphan"), ("x", "invalid")])
+    held = fact_quarantine(warehouse).table.read()
+    assert bag(held.select("id", "reason")) == bag([("12", "orphan"), ("x", "invalid")])

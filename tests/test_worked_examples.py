@@ -112,12 +112,13 @@ def test_only_the_last_valid_changed_rates_restate_facts(run):
 
 
 def test_a_player_who_moves_back_restates_nothing(run):
+    sent = [(FIRST_BATCH, 2, "fr"), (FIRST_BATCH, 3, "FR", "2"), (SECOND_BATCH, 2, "DE", "2")]
     found = run(
         "country_restatement",
         players=[{"id": 1}, {"id": 2}],
         deposits=[deposit(1, "5"), deposit(2, "6"), deposit(1, player_id=2)],
         game_transactions=[bet(32, "2")],
-        player_feed=[sent_player(FIRST_BATCH, 2, "fr"), sent_player(FIRST_BATCH, 3, "FR", "2"), sent_player(SECOND_BATCH, 2, "DE", "2")],
+        player_feed=[sent_player(*record) for record in sent],
     )
     assert found == [(JANUARY, "DE", "FR", 1, 11, 0, 0), (FEBRUARY, "DE", "FR", 1, 0, 0, 2)]
 
@@ -140,7 +141,8 @@ def test_trends_count_quiet_months_and_start_each_year_anew(run):
 
 def test_a_version_opens_only_when_a_batchs_first_record_differs(run):
     sent = [(FIRST_BATCH, 2, "de"), (FIRST_BATCH, 3, "ES"), (SECOND_BATCH, 2, "FR"), (THIRD_BATCH, 2, "DE")]
-    assert run("player_history", "version_no country valid_from valid_to", player_feed=[sent_player(*s) for s in sent]) == [
+    records = [sent_player(*record) for record in sent]
+    assert run("player_history", "version_no country valid_from valid_to", player_feed=records) == [
         (1, "DE", STORED_AT, SECOND_BATCH),
         (2, "FR", SECOND_BATCH, THIRD_BATCH),
         (3, "DE", THIRD_BATCH, None),
@@ -161,7 +163,8 @@ def test_turnover_is_low_only_below_the_recent_deposits(run):
 def test_outliers_exceed_twenty_times_the_lower_of_two_medians(run):
     six = [deposit(1, amount) for amount in ("1", "1", "2", "3", "40", "40.01")]
     too_few = [deposit(1, amount, player_id=2) for amount in ("1", "1", "1", "999")]
-    assert run("deposit_outliers", "amount median_amount group_rows", deposits=six + too_few) == [(Decimal("40.01"), 2, 6)]
+    found = run("deposit_outliers", "amount median_amount group_rows", deposits=six + too_few)
+    assert found == [(Decimal("40.01"), 2, 6)]
 
 
 def test_retention_counts_calendar_months_and_no_bet_before_registration(run):
