@@ -9,7 +9,7 @@ from ledgerflow.errors import TableError
 from ledgerflow.functions.dates import month_start
 from ledgerflow.functions.money import total
 from ledgerflow.operators.keys import last_per_key
-from ledgerflow.runtime import materialize
+from ledgerflow.runtime import concurrently, materialize
 from ledgerflow.sources.versioned import MonthlyTable
 from ledgerflow.specs import LOADED_AT, MONTH, FactSpec
 
@@ -26,19 +26,20 @@ def collapse_versions(
         table.replace(table.empty())
         return "created"
 
-    key = list(key or spec.sort_key)
-    per_key = table.read().groupBy(*key).agg(F.count("*").alias("copies"))
-    repeated = materialize(per_key.where("copies > 1"), "repeated-keys").alias("repeated")
-    same_key = [F.col(f"stored.`{name}`").eqNullSafe(F.col(f"repeated.`{name}`")) for name in key]
-    if not (surplus := repeated.agg(total(F.col("copies") - 1)).first()[0]):
+    # Only hashes are shuffled to find the few rows that may be versions. Their keys then decide.
+    key = key or spec.sort_key
+    key_hash = F.xxhash64(*key)
+    repeated = table.read().groupBy(key_hash.alias("_hash")).count().where("count > 1").select("_hash")
+    suspects = materialize(table.read().join(repeated.hint("rebalance"), key_hash == F.col("_hash")), "versions")
+    months, surplus = suspects.agg(F.collect_set(MONTH), F.count("*") - F.count_distinct(F.struct(*key))).first()
+    if not surplus:
         return "unchanged"
 
-    versions = materialize(table.read().alias("stored").join(repeated, same_key, "left_semi"), "versions")
-    months = versions.agg(F.collect_set(MONTH)).first()[0]
-    rows = table.read(months).alias("stored")
-    collapsed = rows.join(repeated, same_key, "left_anti").union(last_per_key(versions, key, newest_by))
-    with table.stage(collapsed) as staging:
-        if (staged_rows := staging.rows.count()) != (expected := rows.count() - surplus):
+    rows = table.read(months)
+    others = rows.join(suspects.select("_hash"), key_hash == F.col("_hash"), "left_anti")
+    with table.stage(others.union(last_per_key(suspects.drop("_hash"), key, newest_by))) as staging:
+        staged_rows, stored_rows = concurrently(table.spark, staging.rows.count, rows.count)
+        if staged_rows != (expected := stored_rows - surplus):
             raise TableError(f"{spec.name} was staged with {staged_rows} rows instead of {expected}")
         table.publish(staging, months)
     return "migrated"
