@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ledgerflow.errors import TableError
 from ledgerflow.functions.dates import month_start
-from ledgerflow.functions.money import total
 from ledgerflow.operators.keys import last_per_key
 from ledgerflow.runtime import concurrently, materialize
 from ledgerflow.sources.versioned import MonthlyTable
