@@ -7,7 +7,7 @@ Records hold text columns named as the feed's fields, and their number in ``line
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Sequence
 from contextlib import AbstractContextManager
-from functools import cache
+from functools import cache, lru_cache
 from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,7 +17,7 @@ from ledgerflow.functions.periods import ALL_TIME, Period
 from ledgerflow.functions.rules import Rule
 from ledgerflow.functions.text import caseless_key, trimmed
 from ledgerflow.operators.keys import first_per_key, later_copies
-from ledgerflow.runtime import cached, union_all
+from ledgerflow.runtime import cached, materialize, union_all
 from ledgerflow.specs import Feed, Field, NoRepeat
 
 
@@ -104,57 +104,22 @@ def violations(parsed: DataFrame, feed: Feed, period: Period = ALL_TIME, batch:
     Gives ``line``, ``check_no`` (the check's place in the feed), ``column_name``, ``problem`` ("invalid" or
     "repeated"), the untouched ``raw_value`` and a ``message``. A repeat without ``raw`` shows its parsed value.
     """
-    failed = (
-        F.when(F.isnull(field.column) & _applies(field, feed, period), feed.checks.index(field))
-        for field in feed.fields
-    )
-    suspects = F.explode(F.when(~all_valid(feed.headers), F.array(*failed))).alias("check_no")
-    check_no = F.col("check_no")
-    invalid = (
-        parsed.select(*batch, "line", "raw", suspects)
-        .where("check_no IS NOT NULL")
-        .withColumn("column_name", F.lit([check.column for check in feed.checks])[check_no])
-        .withColumn("raw_value", F.array(*(f"raw.`{check.column}`" for check in feed.checks))[check_no])
-        .withColumn("text", trimmed(F.col("raw_value")))
-    )
-    found = [invalid.withColumns({"problem": F.lit(Field.problem), "message": _message(tuple(feed.fields))})]
-    found += [_repeats(parsed, check, feed, period, batch) for check in feed.no_repeats]
-    columns = (*batch, "line", "check_no", "column_name", "problem", "raw_value", "message")
-    return union_all(part.select(*columns) for part in found)
+    candidates = materialize(_candidates(parsed, feed, period, batch), "violations")
+    repeats = later_copies(candidates.where("is_key"), ["key", "check_no", *batch])
+    return _worded(union_all([candidates.where("NOT is_key"), repeats]), feed, batch)
 
 
 def early_violations(parsed: DataFrame, feed: Feed, period: Period = ALL_TIME, batch: Sequence[str] = ()) -> DataFrame:
     """Those ``violations`` that can be a batch's first: each field's first invalid value and each key's first repeat.
 
-    This reads and parses the records once. Each task passes on only the two lowest lines of a key, however many it has.
+    Nothing is written, and each task passes on only the two lowest lines of a key, however many it has.
     """
-
-    def candidate(check_no: int, check: Field | NoRepeat) -> Column:
-        if isinstance(check, Field):
-            counts, key, turn = F.isnull(check.column) & _applies(check, feed, period), F.lit(""), 1
-        else:
-            value = F.to_json(F.struct(*check.per, _comparable(check))) if check.per else _comparable(check)
-            counts, key, turn = _covered(check, feed, period), value.cast("string"), 2
-        raw_value = F.expr(f"coalesce(raw.`{check.column}`, string(`{check.column}`))").alias("raw_value")
-        numbers = F.lit(check_no).alias("check_no"), F.lit(turn).alias("turn")
-        return F.when(counts, F.struct(key.alias("key"), *numbers, raw_value))
-
-    candidates = parsed.select(*batch, "line", F.inline(F.array(*starmap(candidate, enumerate(feed.checks)))))
     # The hash only makes the sort quick.
+    candidates = _candidates(parsed, feed, period, batch).withColumn("hash", F.xxhash64("key"))
     same_key = Window.partitionBy("hash", "key", "check_no", *batch).orderBy("line")
     first_line = F.first("line").over(same_key.rowsBetween(Window.unboundedPreceding, 0))
-    early = (
-        candidates.where("check_no IS NOT NULL")
-        .withColumn("hash", F.xxhash64("key"))
-        .withColumns({"place": F.row_number().over(same_key), "first_line": first_line})
-        .where("place <= 2 AND place = turn")
-        .withColumn("column_name", F.lit([check.column for check in feed.checks])[F.col("check_no")])
-        .withColumn("text", trimmed(F.col("raw_value")))
-    )
-    is_repeat = F.col("turn") == 2
-    problem = F.when(is_repeat, NoRepeat.problem).otherwise(Field.problem).alias("problem")
-    message = F.when(is_repeat, _repeat_message()).otherwise(_message(tuple(feed.fields))).alias("message")
-    return early.select(*batch, "line", "check_no", "column_name", problem, "raw_value", message)
+    placed = candidates.withColumns({"place": F.row_number().over(same_key), "first_line": first_line})
+    return _worded(placed.where("place <= 2 AND place = if(is_key, 2, 1)"), feed, batch)
 
 
 def first_violations(found: DataFrame, batch: Sequence[str] = ()) -> DataFrame:
@@ -190,21 +155,33 @@ def _by_rule(fields: Iterable[Field], expression: Callable[[Rule], Column]) -> C
     return F.coalesce(*(F.when(F.col("column_name").isin(names), expression(rule)) for rule, names in columns.items()))
 
 
-def _repeats(parsed: DataFrame, check: NoRepeat, feed: Feed, period: Period, batch: Sequence[str]) -> DataFrame:
-    key = ["key", *check.per, *batch]
-    covered = where_parsed(parsed, _covered(check, feed, period), check.columns).withColumn("key", _comparable(check))
-    keyed = covered.selectExpr(*key, "line", f"coalesce(raw.`{check.column}`, string(`{check.column}`)) AS raw_value")
-    finding = {
-        "check_no": F.lit(feed.checks.index(check)),
-        "column_name": F.lit(check.column),
-        "problem": F.lit(check.problem),
-        "message": _repeat_message(),
-    }
-    return later_copies(keyed, key).withColumns(finding)
+def _candidates(parsed: DataFrame, feed: Feed, period: Period, batch: Sequence[str]) -> DataFrame:
+    """In one pass, a row for each invalid field, and one that ``is_key`` for each value that must not repeat."""
+    return parsed.select(*batch, "line", _findings(feed, period)).where("check_no IS NOT NULL")
+
+
+@lru_cache
+def _findings(feed: Feed, period: Period) -> Column:
+    def finding(check_no: int, check: Field | NoRepeat) -> Column:
+        if is_key := isinstance(check, NoRepeat):
+            value = F.to_json(F.struct(*check.per, _comparable(check))) if check.per else _comparable(check)
+            counts, key = _covered(check, feed, period), value.cast("string")
+        else:
+            counts, key = F.isnull(check.column) & _applies(check, feed, period), F.lit("")
+        raw_value = F.expr(f"coalesce(raw.`{check.column}`, string(`{check.column}`))").alias("raw_value")
+        kind = F.lit(check_no).alias("check_no"), F.lit(is_key).alias("is_key")
+        return F.when(counts, F.struct(key.alias("key"), *kind, raw_value))
+
+    return F.inline(F.array(*starmap(finding, enumerate(feed.checks))))
 
 
-def _repeat_message() -> Column:
-    return F.format_string("repeats line %d", "first_line")
+def _worded(found: DataFrame, feed: Feed, batch: Sequence[str]) -> DataFrame:
+    column_name = F.lit([check.column for check in feed.checks])[F.col("check_no")]
+    named = found.withColumns({"column_name": column_name, "text": trimmed(F.col("raw_value"))})
+    problem = F.when(F.col("is_key"), NoRepeat.problem).otherwise(Field.problem).alias("problem")
+    repeat = F.when(F.col("is_key"), F.format_string("repeats line %d", "first_line"))
+    message = repeat.otherwise(_message(tuple(feed.fields))).alias("message")
+    return named.select(*batch, "line", "check_no", "column_name", problem, "raw_value", message)
 
 
 def _applies(check: Field | NoRepeat, feed: Feed, period: Period) -> Column:
