@@ -75,6 +75,8 @@ def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[Non
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # Each store would otherwise reserve several megabytes of disk, however little it holds.
+        "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
         _PARTITIONS: str(max(context.defaultParallelism, least)),
     }
     before = {name: spark.conf.get(name, None) for name in defaults}
