@@ -210,17 +210,13 @@ def _evidence(present: list[np.ndarray], labels: np.ndarray, texts: np.ndarray)
     among its rows, which lets words that merely accompany the telling ones fade.
     """
     positive = [present[i] for i in texts if labels[i]]
-    if not positive:
-        return np.zeros(_NO_WORD + 1, np.float32)
-    seen = np.zeros(_NO_WORD + 1, np.float32)
+    seen = np.full(_NO_WORD + 1, _DOUBT, np.float32)
     for i in texts:
         seen[present[i]] += 1
-    rows, which = np.unique(np.concatenate(positive), return_inverse=True)
-    owners = np.repeat(np.arange(len(positive)), [len(each) for each in positive])
-    chance = np.full(len(rows), 0.01)
+    chance = np.full_like(seen, _UNEXPLAINED)
     for _ in range(_EVIDENCE_STEPS):
-        explained = -np.expm1(np.bincount(owners, np.log1p(-chance)[which], len(positive)))
-        chance *= np.bincount(which, 1 / (explained + _UNEXPLAINED)[owners]) / (seen[rows] + _DOUBT)
-    evidence = np.zeros(_NO_WORD + 1, np.float32)
-    evidence[rows] = np.sqrt(chance)
-    return evidence
+        credit = np.zeros_like(seen)
+        for rows in positive:
+            np.add.at(credit, rows, 1 / (1 + _UNEXPLAINED - (1 - chance.take(rows)).prod()))
+        chance *= credit / seen
+    return np.sqrt(chance)
