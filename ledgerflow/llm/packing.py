@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.corpus import shuffle_partitions
 from ledgerflow.llm.text_blocks import Batches, text_batches
-from ledgerflow.llm.tokenizer import ByteBpe, share_vocabulary
+from ledgerflow.llm.tokenizer import ENCODING_BLOCK_BYTES, ByteBpe, share_vocabulary
 from ledgerflow.runtime import materialize
 
 MAX_LENGTH = 4096
@@ -29,7 +29,7 @@ def token_counts(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
 
     def count(batches: Batches) -> Batches:
         tokenizer = ByteBpe(vocabulary)
-        for batch, texts in text_batches(batches):
+        for batch, texts in text_batches(batches, ENCODING_BLOCK_BYTES):
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": np.diff(tokenizer.encode(texts)[1]) + 1})
 
     rows = docs.select("doc_id", "text")

@@ -73,11 +73,6 @@ class TextBlock:
         cuts = np.append(np.column_stack([starts, ends]).ravel(), len(self.data))
         return TextBlock(self.data, cuts).take(np.arange(0, 2 * len(starts), 2))
 
-    def distinct(self) -> tuple[list[bytes], np.ndarray]:
-        """The different strings, and which of them each one is."""
-        coded = self.arrow().dictionary_encode()
-        return coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
-
     def runs(self, members: np.ndarray) -> tuple["TextBlock", np.ndarray]:
         """The longest runs of a ``byte_class``, such as words, and the bounds of each text among them."""
         inside = np.concatenate([[False], members.take(self.data), [False]])
@@ -102,9 +97,9 @@ def per_text(compute: Callable[[TextBlock], pa.Array], data_type: str, text: Col
     return F.arrow_udf(by_block, data_type)(text)
 
 
-def text_batches(batches: Batches) -> Iterator[tuple[pa.RecordBatch, TextBlock]]:
+def text_batches(batches: Batches, size: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, TextBlock]]:
     """A partition's rows in runs of about one block of ``text``, each with that block."""
     for batch in batches:
         texts = TextBlock.of(batch["text"])
-        for part in slices_of(texts.bounds):
+        for part in slices_of(texts.bounds, size):
             yield batch[part], texts[part]

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.corpus import shuffle_partitions
 from ledgerflow.llm.rans import FrequencyTable
 from ledgerflow.llm.text_blocks import Batches, bounds_of, list_array, slices_of, text_batches
-from ledgerflow.llm.tokenizer import ByteBpe, share_vocabulary
+from ledgerflow.llm.tokenizer import ENCODING_BLOCK_BYTES, ByteBpe, share_vocabulary
 from ledgerflow.runtime import materialize
 from ledgerflow.sources.folders import Folder
 
@@ -153,7 +153,7 @@ def _tokenized(vocabulary: Broadcast, end_id: int, shard_tokens: int, batches: B
     """A partition's documents, about a shard at a time."""
     tokenizer, waiting = ByteBpe(vocabulary), []
     id_type = np.promote_types(tokenizer.id_type, np.min_scalar_type(end_id))
-    for batch, texts in text_batches(batches):
+    for batch, texts in text_batches(batches, ENCODING_BLOCK_BYTES):
         ids, bounds = tokenizer.encode(texts)
         ended = np.insert(ids.astype(id_type, copy=False), bounds[1:], end_id)
         waiting.append(Documents(batch["doc_id"], ended, bounds + np.arange(len(bounds))))

@@ -2,10 +2,13 @@
 
 import json
 import os
+import re
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -13,10 +16,22 @@ from tokenizers import Tokenizer
 from ledgerflow.llm.text_blocks import TextBlock, bounds_of, byte_class
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
+# The larger a block, the more of its words are repeats.
+ENCODING_BLOCK_BYTES = 4 << 20
 
-# How many words' ids a task remembers, at about 150 bytes each.
+# How many words' ids a task remembers.
 _MEMO_WORDS = 400_000
 
+# Words that the split pattern leaves whole: Latin, Greek or Cyrillic letters after an optional space.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏα-ωА-я]*$"
+# No UTF-8 text holds this byte, so no merge crosses it.
+_SEPARATOR = 0xFF
+_WORDS_PER_STRING = 128
+
+# The vocabulary writes printable bytes as themselves, and the others in order from U+0100.
+_UNPRINTABLE = [byte for byte in range(256) if byte <= 0x20 or not chr(byte).isprintable()]
+_LETTER_OF_BYTE = np.array([0x100 + _UNPRINTABLE.index(b) if b in _UNPRINTABLE else b for b in range(256)], "<u2")
+
 _VISIBLE = byte_class(range(0x21, 0x7F))
 _LETTER = byte_class(range(0x41, 0x5B)) | byte_class(range(0x61, 0x7B))
 # Lead bytes under which Unicode has no white space.
@@ -27,17 +42,13 @@ _BREAK, _PUNCTUATION = byte_class(b" \n"), byte_class(b".,;:!?")
 def share_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
     """Check a tokenizer file and broadcast it for ByteBpe. By default it is DEFAULT_VOCABULARY in $TOKENIZER_DIR."""
     definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_text(encoding="utf-8")
-    settings = json.loads(definition)
-    splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
-    plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
-    specials = TextBlock.of([token["content"].encode() for token in added])
-    reach_out = any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-    if not plain or settings["normalizer"] or reach_out or len(word_edges(specials)) > len(specials.bounds):
-        raise ValueError("the tokenizer must be a byte-level BPE whose tokens spell the text exactly")
     library = Tokenizer.from_str(definition)
     library.no_truncation()
     library.no_padding()
-    return spark.sparkContext.broadcast((library, _token_bytes(library)))
+    spellings = _token_bytes(library) if _can_encode_by_word(json.loads(definition)) else []
+    if [token for token in spellings if _SEPARATOR in token] != [bytes([_SEPARATOR])]:
+        raise ValueError("the tokenizer must be a byte-level BPE whose tokens spell the text exactly")
+    return spark.sparkContext.broadcast((library, spellings))
 
 
 def word_edges(texts: TextBlock) -> np.ndarray:
@@ -65,15 +76,15 @@ class ByteBpe:
     def __init__(self, vocabulary: Broadcast):
         self._library, spellings = vocabulary.value
         self._spellings = TextBlock.of(spellings)
-        self._memo: dict[bytes, bytes] = {}
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
         self.widths = np.diff(self._spellings.bounds)
         self.id_type = np.dtype("<u2" if len(self.widths) <= 1 << 16 else "<u4")
 
     def encode(self, texts: TextBlock) -> tuple[np.ndarray, np.ndarray]:
         """The ids and bounds that the library gives the whole texts, without special tokens added."""
         edges = word_edges(texts)
-        words, which = TextBlock(texts.data, edges).distinct()
-        encoded = TextBlock.of(self._encode_words(words)).take(which)
+        words = TextBlock(texts.data, edges).arrow().dictionary_encode()
+        encoded = TextBlock.of(self._packed_ids(words.dictionary).take(words.indices))
         bounds = encoded.bounds[np.searchsorted(edges, texts.bounds)]
         return encoded.data.view(self.id_type), bounds // self.id_type.itemsize
 
@@ -90,31 +101,63 @@ class ByteBpe:
         except pa.ArrowInvalid:
             return pa.array([text.decode(errors="replace") for text in texts.values()], pa.string())
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        packed = list(map(self._memo.get, words))
-        if unknown := [index for index, ids in enumerate(packed) if ids is None]:
-            new = [words[index] for index in unknown]
-            [encoding] = self._library.encode_batch_fast(
-                [list(map(bytes.decode, new))], is_pretokenized=True, add_special_tokens=False
-            )
-            ids = np.array(encoding.ids, self.id_type)
-            bounds = np.searchsorted(bounds_of(self.widths[ids]), bounds_of(list(map(len, new))))
-            found = TextBlock(ids.view(np.uint8), bounds * ids.itemsize).values()
-            for index, each in zip(unknown, found, strict=True):
-                packed[index] = each
-            if len(self._memo) > _MEMO_WORDS:
-                self._memo.clear()
-            self._memo.update(zip(new, found, strict=True))
-        return packed
+    def _packed_ids(self, words: pa.Array) -> pa.Array:
+        """The ids of some distinct words. Only those that the task hasn't met before go to the library."""
+        if len(self._known_words) > _MEMO_WORDS:
+            self._known_words = self._known_ids = words[:0]
+        places = np.full(len(words) + 1, -1)
+        places[pc.index_in(self._known_words, words).fill_null(-1).to_numpy()] = np.arange(len(self._known_words))
+        new = np.flatnonzero(places[:-1] < 0)
+        is_plain = np.asarray(pc.match_substring_regex(words.take(new).view(pa.large_string()), _PLAIN_WORD))
+        plain, others = words.take(new[is_plain]), words.take(new[~is_plain])
+
+        places[np.concatenate([new[is_plain], new[~is_plain]])] = len(self._known_words) + np.arange(len(new))
+        self._known_words = pa.concat_arrays([self._known_words, plain, others])
+        self._known_ids = pa.concat_arrays([self._known_ids, self._merged(plain), self._split_and_merged(others)])
+        return self._known_ids.take(places[:-1])
+
+    def _merged(self, plain_words: pa.Array) -> pa.Array:
+        """The library's cost per string is high, so plain words go to its bare model many to a string."""
+        words = TextBlock.of(plain_words)
+        text = _LETTER_OF_BYTE[np.insert(words.data, words.bounds[1:], _SEPARATOR)].tobytes().decode("utf-16-le")
+        cuts = [*(words.bounds + np.arange(len(words) + 1))[::_WORDS_PER_STRING], len(text)]
+        strings = [text[first:last] for first, last in pairwise(cuts)]
+        ids = self._ids_of(Tokenizer(self._library.model), strings)
+        return self._by_word(ids[ids != self._library.token_to_id(chr(_LETTER_OF_BYTE[_SEPARATOR]))], words)
+
+    def _split_and_merged(self, words: pa.Array) -> pa.Array:
+        ids = self._ids_of(self._library, words.view(pa.large_string()).to_numpy(zero_copy_only=False).tolist())
+        return self._by_word(ids, TextBlock.of(words))
+
+    def _ids_of(self, library: Tokenizer, strings: list[str]) -> np.ndarray:
+        """As one sequence, the strings are encoded on one thread, which is all that a task is given."""
+        [encoding] = library.encode_batch_fast([strings], is_pretokenized=True, add_special_tokens=False)
+        return np.array(encoding.ids, self.id_type)
+
+    def _by_word(self, ids: np.ndarray, words: TextBlock) -> pa.Array:
+        bounds = np.searchsorted(bounds_of(self.widths[ids]), words.bounds)
+        return TextBlock(ids.view(np.uint8), bounds * ids.itemsize).arrow()
+
+
+def _can_encode_by_word(settings: dict) -> bool:
+    """Whether a tokenizer only splits by the byte-level pattern and merges, and no special token spans a word edge."""
+    splitter, model, added = settings["pre_tokenizer"] or {}, settings["model"], settings["added_tokens"]
+    specials = TextBlock.of([token["content"] for token in added])
+    obstacles = [
+        splitter.get("type") != "ByteLevel" or splitter["add_prefix_space"] or not splitter.get("use_regex", True),
+        settings["normalizer"] or model.get("dropout") or model.get("ignore_merges"),
+        any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added),
+        any(re.match(_PLAIN_WORD, token["content"]) for token in added),
+        len(word_edges(specials)) > len(specials.bounds),
+    ]
+    return not any(obstacles)
 
 
 def _token_bytes(library: Tokenizer) -> list[bytes]:
-    """The vocabulary writes printable bytes as themselves, and the others in order from U+0100."""
-    printable = [byte for byte in range(0x21, 0x100) if chr(byte).isprintable()]
-    shifted = dict(enumerate(sorted(set(range(256)).difference(printable)), 0x100))
+    byte_of_letter = {letter: byte for byte, letter in enumerate(_LETTER_OF_BYTE.tolist())}
     added = {index: token.content for index, token in library.get_added_tokens_decoder().items()}
     spelled = {
-        index: added[index].encode() if index in added else token.translate(shifted).encode("latin-1")
+        index: added[index].encode() if index in added else token.translate(byte_of_letter).encode("latin-1")
         for token, index in library.get_vocab().items()
     }
     return [spelled.get(index, b"") for index in range(max(spelled) + 1)]
