@@ -28,8 +28,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 
     ``rules`` has a ``host``, a ``path`` and a ``verdict``. A rule fits its host and all subdomains if the URL's path
     starts with the rule's. The longest rule wins; among equally long ones the longer host, and then "block". Without a
-    fitting rule, ``rule`` is null and the verdict is ``default``. A rule's null path is empty; a rule without a host or
-    a verdict is ignored.
+    fitting rule, ``rule`` is null and the verdict is ``default``. A rule's null path is empty; a rule without a
+    verdict, or whose host is missing or holds a "/", is ignored.
 
     The host runs from the first "://" to "/", "?" or "#", with A to Z lower-cased. A ``url`` that is null or has no
     "://" has an empty host and path. URLs of any length are judged whole. Repeated rows and null ids each get their
@@ -39,11 +39,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     urls = materialize(pages.select("page_id", ascii_lower(host).alias("host"), path.alias("path")), "urls")
     listed = materialize(_canonical(rules), "url-rules")
 
-    places = urls.select("host", "path").distinct().withColumn("key", _host_key(F.col("host")))
+    # The path doesn't matter to the first sweep, but it spreads a large host over many ranges.
+    places = urls.select("host", "path").distinct().withColumn("key", _path_key(_host_key(F.col("host"))))
     under_hosts = enclosing_prefixes(places, listed.select(F.col("host_key").alias("key"), "host_key").distinct())
     sites = under_hosts.select("host", "path", F.inline("stack"))
-    paths = sites.select("host", "path", _path_key("host_key", "path").alias("key"))
-    prefixes = listed.select(_path_key("host_key", "path").alias("key"), "length", "host_length", "verdict", "rule")
+    paths = sites.select("host", "path", _path_key("host_key").alias("key"))
+    prefixes = listed.select(_path_key("host_key").alias("key"), "length", "host_length", "verdict", "rule")
     fitting = enclosing_prefixes(paths, prefixes).where(F.size("stack") > 0)
 
     winners = fitting.groupBy("host", "path").agg(F.max(F.element_at("stack", -1)).alias("winner"))
@@ -103,7 +104,7 @@ def _range_finder(keys: DataFrame) -> Callable[[Column], Column]:
 
 def _canonical(rules: DataFrame) -> DataFrame:
     """One rule per host and path, with its keys and what it is ranked by."""
-    usable = rules.where("host <> '' AND verdict IS NOT NULL")
+    usable = rules.where(F.col("host").rlike("^[^/]+$") & F.col("verdict").isNotNull())
     place = ascii_lower(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path")
     rule = F.concat("host", "path")
     return usable.groupBy(*place).agg(F.max("verdict").alias("verdict")).select(
@@ -121,5 +122,5 @@ def _host_key(host: Column) -> Column:
     return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "."), F.lit(".")).cast("binary")
 
 
-def _path_key(host_key: str, path: str) -> Column:
-    return F.concat(host_key, F.lit(b"/"), F.col(path).cast("binary"))
+def _path_key(host_key: Column | str) -> Column:
+    return F.concat(host_key, F.lit(b"/"), F.col("path").cast("binary"))
