@@ -21,8 +21,9 @@ def whole_text(column: str = "text") -> Column:
 
 
 def ascii_lower(text: Column) -> Column:
-    """Lower-case A to Z and no other letter."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
+    """Lower-case A to Z and no other letter. For a text that has no others, ``lower`` is much faster."""
+    only_ascii = F.octet_length(text) == F.length(text)
+    return F.when(only_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -6,17 +6,14 @@ alone never makes two documents equal. The state is a streaming aggregate, so th
 each task before they meet.
 """
 
-import hashlib
 from math import ceil
 from urllib.parse import unquote
 from uuid import uuid4
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.corpus import LOCATOR, StoredRows, ascii_lower, broadcast_if_few, locator, salted_lookup, whole_text
-from ledgerflow.llm.text_blocks import TextBlock, per_text
 from ledgerflow.runtime import materialize, scratch_folder, union_all
 from ledgerflow.sources.folders import Folder
 from ledgerflow.streaming.increments import start
@@ -101,7 +98,8 @@ class StreamingDeduplicator:
         # A stream refuses a path that names one file, but takes a pattern that matches it.
         parent, _, name = self.source.rstrip("/").rpartition("/")
         files = self.spark.readStream.schema(self._documents).parquet(f"{parent}/{{{name}}}")
-        digests = files.select("doc_id", locator(files).alias("locator"), per_text(_sha256, "binary").alias("sha256"))
+        sha256 = F.unhex(F.sha2(ascii_lower(whole_text()), 256)).alias("sha256")
+        digests = files.select("doc_id", locator(files).alias("locator"), sha256)
         writer = digests.writeStream.option("checkpointLocation", f"{self.folder.path}/checkpoints/digests")
         writer.trigger(availableNow=True).start(self._log.path, "parquet").awaitTermination()
 
@@ -163,7 +161,3 @@ def _groups(stored: StoredRows, increments: int) -> DataFrame:
     deduplicator = StreamingDeduplicator(spark, stored.path, scratch_folder(spark, "dedup"), id_type)
     deduplicator.catch_up(increments)
     return deduplicator.groups()
-
-
-def _sha256(texts: TextBlock) -> pa.Array:
-    return pa.array([hashlib.sha256(text.lower()).digest() for text in texts.values()], pa.binary())
