@@ -6,6 +6,7 @@ maximum, and a logistic layer weighs those maxima.
 """
 
 from dataclasses import dataclass
+from io import BytesIO
 from itertools import repeat
 from math import ceil
 
@@ -115,6 +116,19 @@ class ConvNet:
         net.embeddings[:, 0] = _evidence(present, labels, np.arange(len(each)))
         return net
 
+    def to_bytes(self) -> bytes:
+        """The weights in at most 7 MB, with each embedding coordinate rounded to 255 levels."""
+        steps = np.abs(self.embeddings).max(axis=0).clip(min=1e-6) / 127
+        levels, file = np.rint(self.embeddings / steps).astype(np.int8), BytesIO()
+        np.savez_compressed(file, **vars(self) | {"embeddings": levels, "steps": steps})
+        return file.getvalue()
+
+    @classmethod
+    def from_bytes(cls, content: bytes) -> "ConvNet":
+        arrays = dict(np.load(BytesIO(content)))
+        arrays["embeddings"] = arrays["embeddings"] * arrays.pop("steps")
+        return cls(**arrays)
+
     def scores(self, texts: HashedTexts) -> np.ndarray:
         """Each text's probability of label 1."""
         pooled = np.maximum.reduceat(self._convolve(texts), texts.bounds[:-1], axis=1).T

@@ -42,13 +42,9 @@ _BREAK, _PUNCTUATION = byte_class(b" \n"), byte_class(b".,;:!?")
 def share_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
     """Check a tokenizer file and broadcast it for ByteBpe. By default it is DEFAULT_VOCABULARY in $TOKENIZER_DIR."""
     definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_text(encoding="utf-8")
-    library = Tokenizer.from_str(definition)
-    library.no_truncation()
-    library.no_padding()
-    spellings = _token_bytes(library) if _can_encode_by_word(json.loads(definition)) else []
-    if [token for token in spellings if _SEPARATOR in token] != [bytes([_SEPARATOR])]:
+    if not _can_encode_by_word(json.loads(definition)):
         raise ValueError("the tokenizer must be a byte-level BPE whose tokens spell the text exactly")
-    return spark.sparkContext.broadcast((library, spellings))
+    return spark.sparkContext.broadcast({"definition": definition})
 
 
 def word_edges(texts: TextBlock) -> np.ndarray:
@@ -74,8 +70,11 @@ class ByteBpe:
     """One task's tokenizer. Token ids are laid end to end, with ``bounds`` as in a TextBlock."""
 
     def __init__(self, vocabulary: Broadcast):
-        self._library, spellings = vocabulary.value
-        self._spellings = TextBlock.of(spellings)
+        # A worker keeps a broadcast value between its tasks, and so loads the vocabulary once.
+        shared = vocabulary.value
+        if "loaded" not in shared:
+            shared["loaded"] = _load(shared["definition"])
+        self._library, self._spellings = shared["loaded"]
         self._known_words = self._known_ids = pa.array([], pa.large_binary())
         self.widths = np.diff(self._spellings.bounds)
         self.id_type = np.dtype("<u2" if len(self.widths) <= 1 << 16 else "<u4")
@@ -143,7 +142,9 @@ def _can_encode_by_word(settings: dict) -> bool:
     """Whether a tokenizer only splits by the byte-level pattern and merges, and no special token spans a word edge."""
     splitter, model, added = settings["pre_tokenizer"] or {}, settings["model"], settings["added_tokens"]
     specials = TextBlock.of([token["content"] for token in added])
+    separator = chr(_LETTER_OF_BYTE[_SEPARATOR])
     obstacles = [
+        [token for token in model["vocab"] if separator in token] != [separator],
         splitter.get("type") != "ByteLevel" or splitter["add_prefix_space"] or not splitter.get("use_regex", True),
         settings["normalizer"] or model.get("dropout") or model.get("ignore_merges"),
         any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added),
@@ -153,11 +154,15 @@ def _can_encode_by_word(settings: dict) -> bool:
     return not any(obstacles)
 
 
-def _token_bytes(library: Tokenizer) -> list[bytes]:
+def _load(definition: str) -> tuple[Tokenizer, TextBlock]:
+    """The library's tokenizer, and the bytes that each id spells."""
+    library = Tokenizer.from_str(definition)
+    library.no_truncation()
+    library.no_padding()
     byte_of_letter = {letter: byte for byte, letter in enumerate(_LETTER_OF_BYTE.tolist())}
     added = {index: token.content for index, token in library.get_added_tokens_decoder().items()}
     spelled = {
         index: added[index].encode() if index in added else token.translate(byte_of_letter).encode("latin-1")
         for token, index in library.get_vocab().items()
     }
-    return [spelled.get(index, b"") for index in range(max(spelled) + 1)]
+    return library, TextBlock.of([spelled.get(index, b"") for index in range(max(spelled) + 1)])

@@ -7,6 +7,7 @@ chooses the threshold, which Spark calibrates on all labelled documents that the
 from dataclasses import dataclass
 from itertools import accumulate, takewhile
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
@@ -31,7 +32,7 @@ _INERTIA = 5
 
 @dataclass(frozen=True)
 class ToxicityFilter:
-    """A trained network's weights, of a fixed 25 MB, and a table of each calibrated ``lang`` with its ``threshold``."""
+    """A trained network's weights, of 7 MB at most, and a table of each calibrated ``lang`` with its ``threshold``."""
 
     weights: Broadcast
     thresholds: DataFrame
@@ -57,9 +58,9 @@ class ToxicityFilter:
         texts = docs.select("doc_id", "lang", text.alias("text"), *measures)
         labelled = texts.join(broadcast_if_few(known), "doc_id")
 
-        chosen = F.broadcast(_training_sample(labelled, max_rows, max_bytes))
+        chosen = F.broadcast(training_sample(labelled, max_rows, max_bytes))
         sample = texts.select("digest", "text").join(chosen, "digest").distinct()
-        weights = docs.sparkSession.sparkContext.broadcast(vars(_train(sample)))
+        weights = docs.sparkSession.sparkContext.broadcast(_trained_weights(sample))
         unseen = labelled.join(chosen, "digest", "left_anti").select("lang", "toxic", _score(weights).alias("score"))
         return cls(weights, materialize(calibrate_thresholds(unseen), "thresholds"))
 
@@ -105,8 +106,8 @@ def calibrate_thresholds(scored: DataFrame) -> DataFrame:
     return options.groupBy("lang").agg(F.min("option")["threshold"].alias("threshold"))
 
 
-def _training_sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
-    """The ``digest`` and ``toxic`` of the texts to train on."""
+def training_sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
+    """The ``digest`` and ``toxic`` of the texts to train on, chosen from rows that also give their ``size``."""
     eligible = labelled.where(F.col("digest") % _CALIBRATION_SHARE != 0)
     texts = eligible.groupBy("digest", "size").agg(F.max("toxic").alias("toxic"))
     texts = materialize(texts.where(F.col("size") <= max_bytes // 2), "labelled-texts")
@@ -118,10 +119,28 @@ def _training_sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> Data
     return small_frame(labelled.sparkSession, chosen, "digest bigint, toxic int")
 
 
-def _train(sample: DataFrame) -> ConvNet:
-    rows = sample.toArrow().sort_by("digest")
-    return ConvNet.train(TextBlock.of(rows["text"].combine_chunks()), rows["toxic"].to_numpy())
+def _trained_weights(sample: DataFrame) -> bytes:
+    """Train in a task, so that only the weights reach the session's own process."""
+
+    def train(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("digest")
+        net = ConvNet.train(TextBlock.of(rows["text"].combine_chunks()), rows["toxic"].to_numpy())
+        return pa.table({"weights": [net.to_bytes()]})
+
+    trained = sample.groupBy().applyInArrow(train, "weights binary").collect()
+    return trained[0].weights if trained else ConvNet.train(TextBlock.of([]), np.zeros(0)).to_bytes()
+
+
+class _Scorer:
+    """Scores blocks of text, unpacking the weights once per task."""
+
+    def __init__(self, weights: Broadcast):
+        self._weights, self._net = weights, None
+
+    def __call__(self, texts: TextBlock) -> pa.Array:
+        self._net = self._net or ConvNet.from_bytes(self._weights.value)
+        return pa.array(self._net.scores(HashedTexts.of(texts)))
 
 
 def _score(weights: Broadcast) -> Column:
-    return per_text(lambda texts: pa.array(ConvNet(**weights.value).scores(HashedTexts.of(texts))), "double")
+    return per_text(_Scorer(weights), "double")

@@ -8,7 +8,7 @@ import pytest
 from ledgerflow.llm.convnet import ConvNet, HashedTexts
 from ledgerflow.llm.queries import toxicity_scores
 from ledgerflow.llm.text_blocks import TextBlock
-from ledgerflow.llm.toxicity import ToxicityFilter, calibrate_thresholds
+from ledgerflow.llm.toxicity import ToxicityFilter, calibrate_thresholds, training_sample
 from ledgerflow.runtime import small_frame
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, prose
 from tests.support.results import bag, read_table
@@ -52,14 +52,17 @@ def test_gradients_match_finite_differences():
         assert (loss() - before) / 1e-7 == pytest.approx(gradient.flat[place], rel=1e-3)
 
 
-def test_odd_rows_are_scored_whole_by_a_net_from_a_bounded_sample(spark, corpus, monkeypatch):
-    sizes, train = [], ConvNet.train
-    monkeypatch.setattr(ConvNet, "train", lambda texts, labels: sizes.append(len(texts)) or train(texts, labels))
+def test_the_training_sample_has_distinct_texts_within_both_bounds(spark):
+    rows = [(digest, 100 if digest % 2 else 1, digest % 2) for digest in range(1000)] * 2
+    sample = training_sample(small_frame(spark, rows, "digest bigint, size int, toxic int"), 300, 2000).collect()
+    assert len(set(sample)) == len(sample) and bag(row[1:] for row in sample) == {(0,): 150, (1,): 10}
+
+
+def test_odd_rows_are_scored_whole(spark, corpus):
     training = [(n, prose(n, 30) + "Rotter! " * (n % 2) + prose(-n, 30)) for n in range(400)]
     labels = [(n, n % 2) for n in range(400)] + [(1, 0), (None, 1), (9001, None)]
     labels = small_frame(spark, labels, "doc_id bigint, toxic int")
     fitted = ToxicityFilter.fit(corpus(training + ODD_ROWS), labels, max_rows=300)
-    assert sizes == [300]
 
     docs = corpus([*ODD_ROWS, (1, f"{LONG_TEXT} “ROTTER”"), (2, "you rotter", None)])
     scored = fitted.score(docs).collect()
