@@ -25,9 +25,10 @@ _COPIES_PER_SALT = 100
 class StreamingDeduplicator:
     """Deduplicates the Parquet files under ``source`` as they arrive, remembering everything in ``folder``.
 
-    Texts are equal if they are identical once A to Z are lower-cased, whatever their length; null is empty. Files must
-    stay in place and unchanged. A shorter digest than the 32 bytes of SHA-256 makes the state smaller and leaves the
-    results as they are. It is fixed by the first run, as is ``state_partitions``.
+    Texts are equal if they are identical once A to Z are lower-cased, whatever their length; null is empty. The source
+    is a file or a folder, which may be partitioned by other columns than ``doc_id`` and ``text``. Files must stay in
+    place and unchanged. A shorter digest than the 32 bytes of SHA-256 makes the state smaller and leaves the results as
+    they are. It is fixed by the first run, as is ``state_partitions``.
     """
 
     def __init__(
@@ -95,9 +96,7 @@ class StreamingDeduplicator:
         """Read each new file once, and log its documents' digests and locators."""
         for folder in (self._log, self.folder / "sightings"):
             folder.create()
-        # A stream refuses a path that names one file, but takes a pattern that matches it.
-        parent, _, name = self.source.rstrip("/").rpartition("/")
-        files = self.spark.readStream.schema(self._documents).parquet(f"{parent}/{{{name}}}")
+        files = self.spark.readStream.schema(self._documents).parquet(_stream_path(Folder(self.spark, self.source)))
         sha256 = F.unhex(F.sha2(ascii_lower(whole_text()), 256)).alias("sha256")
         digests = files.select("doc_id", locator(files).alias("locator"), sha256)
         writer = digests.writeStream.option("checkpointLocation", f"{self.folder.path}/checkpoints/digests")
@@ -155,6 +154,11 @@ def drop_exact_duplicates(docs: DataFrame, increments: int = 2) -> DataFrame:
     return stored.without(_groups(stored, increments).where("NOT kept"))
 
 
+def _stream_path(source: Folder) -> str:
+    """A stream refuses a path that names one file. Empty braces make that a pattern which matches only the file."""
+    return source.path if source.is_folder() else source.path + "{}"
+
+
 def _groups(stored: StoredRows, increments: int) -> DataFrame:
     spark = stored.rows.sparkSession
     id_type = dict(stored.rows.dtypes)["doc_id"]

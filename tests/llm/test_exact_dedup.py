@@ -1,3 +1,4 @@
+import pyarrow.parquet as pq
 import pytest
 
 from ledgerflow.llm.exact_dedup import StreamingDeduplicator, drop_exact_duplicates, exact_duplicates
@@ -20,6 +21,19 @@ def test_one_whole_row_of_each_text_stays(corpus):
     assert bag(kept.select("doc_id", "kept")) == bag((doc_id, "kept") for doc_id in ids)
 
 
+@pytest.mark.parametrize("partitioned", [True, False], ids=["partitioned folder", "single file"])
+def test_a_source_is_streamed_in_place_and_its_neighbours_are_not(spark, tmp_path, partitioned):
+    table, source = documents([(1, "same", "en"), (2, "SAME", "fr"), (3, "other", "en")]), str(tmp_path / "web,books")
+    if partitioned:
+        pq.write_to_dataset(table, source, ["lang"])
+    else:
+        pq.write_table(table, source)
+    write_parts(tmp_path / "books", documents([(4, "other")]), 1)
+
+    kept = drop_exact_duplicates(spark.read.parquet(source), increments=1)
+    assert bag(kept.select("doc_id", "lang")) == bag([(2, "fr"), (3, "en")])
+
+
 def test_state_survives_a_crash_and_equal_digests_are_not_trusted(spark, tmp_path, monkeypatch):
     def arrive(name: str, rows: list[tuple]) -> StreamingDeduplicator:
         source = write_parts(tmp_path / "source", documents(rows), 1, name)
