@@ -2,6 +2,7 @@
 
 Each sequence is padded to the length of its bucket. A dynamic programme over the histogram of all lengths finds the
 bucket lengths that waste the fewest tokens, and each bucket is then cut into batches that fit a token budget.
+``pack_batches`` plans them from token counts alone, and ``padded_batches`` fills the same batches with token ids.
 """
 
 from collections import deque
@@ -10,7 +11,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.corpus import shuffle_partitions
@@ -22,6 +23,8 @@ MAX_LENGTH = 4096
 BUCKETS = 16
 TOKEN_BUDGET = 65_536
 
+_SEQUENCE = ("doc_id", "token_start", "n_tokens")
+
 
 def token_counts(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Each row's ``doc_id`` and ``n_tokens``: those of its whole text and one to end it, so 1 if it's null or empty."""
@@ -53,19 +56,86 @@ def pack_batches(
     Repeated rows and null ids are packed like any other. Rows whose count is null or 0 have no sequence, no documents
     give no rows, and other columns are ignored.
     """
+    _check_room(max_length, buckets, token_budget)
+    documents = materialize(lengths.select("doc_id", "n_tokens").where("n_tokens > 0"), "token-counts")
+    return _place(_sequences(documents, max_length).select(*_SEQUENCE), max_length, buckets, token_budget, seed)
+
+
+def padded_batches(
+    tokens: DataFrame,
+    max_length: int = MAX_LENGTH,
+    buckets: int = BUCKETS,
+    token_budget: int = TOKEN_BUDGET,
+    seed: int = 0,
+    pad_id: int = 0,
+) -> DataFrame:
+    """Pack documents, given as ``doc_id`` and token ``ids``, into the batches that ``pack_batches`` plans for them.
+
+    The result has one row per batch: its ``batch_id``, its ``bucket_length``, and arrays in slot order of ``doc_id``,
+    ``token_start``, ``n_tokens`` and ``input_ids``, the sequence's ids followed by ``pad_id`` up to the bucket length.
+    The token budget bounds a row's size.
+
+    Repeated rows and null ids are packed like any other. Rows whose ids are null or empty have no sequence, no
+    documents give no rows, and other columns are ignored.
+    """
+    _check_room(max_length, buckets, token_budget)
+    sized = tokens.select("doc_id", "ids", F.array_size("ids").alias("n_tokens"))
+    documents = materialize(sized.where("n_tokens > 0"), "token-ids")
+    own_ids = F.slice("ids", F.col("token_start").cast("int") + 1, F.col("n_tokens").cast("int")).alias("ids")
+    sequences = _sequences(documents, max_length).select(*_SEQUENCE, own_ids)
+    placed = _place(sequences, max_length, buckets, token_budget, seed)
+
+    def padded(row: Column) -> Column:
+        return F.concat(row.ids, F.array_repeat(F.lit(pad_id), (F.col("bucket_length") - row.n_tokens).cast("int")))
+
+    rows = F.sort_array(F.collect_list(F.struct("slot", *sequences.columns))).alias("rows")
+    return placed.groupBy("batch_id", "bucket_length").agg(rows).select(
+        "batch_id",
+        "bucket_length",
+        *(F.col(f"rows.{name}") for name in _SEQUENCE),
+        F.transform("rows", padded).alias("input_ids"),
+    )
+
+
+def optimal_buckets(histogram: Mapping[int, int], buckets: int) -> list[int]:
+    """The ascending bucket lengths, ``buckets`` at most, that pad sequences of the counted lengths the least.
+
+    With a last bucket that takes the lengths after the i-th up to the j-th, the padded size is
+    ``best[i] - below[i] * length[j] + below[j] * length[j]``. Each i is thus a line in ``length[j]``, and their lower
+    envelope gives each step of the programme in linear time.
+    """
+    lengths = [0, *sorted(histogram)]
+    below = list(accumulate((histogram[length] for length in lengths[1:]), initial=0))
+    best = [count * length for count, length in zip(below, lengths, strict=True)]
+    choices = []
+    for _ in range(min(buckets, len(histogram)) - 1):
+        best, previous = _with_another_bucket(best, below, lengths)
+        choices.append(previous)
+
+    ends = accumulate(reversed(choices), lambda end, previous: previous[end], initial=len(histogram))
+    return sorted({lengths[end] for end in ends} - {0})
+
+
+def _check_room(max_length: int, buckets: int, token_budget: int) -> None:
     if not 0 < max_length <= token_budget or buckets < 1:
         raise ValueError("packing needs a bucket, and a budget that holds a sequence of the greatest length")
-    documents = materialize(lengths.select("doc_id", "n_tokens").where("n_tokens > 0"), "token-counts")
+
+
+def _sequences(documents: DataFrame, max_length: int) -> DataFrame:
+    """Repeat each document for each of its sequences, with that one's ``token_start`` and ``n_tokens``."""
     starts = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n_tokens") - 1, F.lit(max_length)))
     size = F.least(F.col("n_tokens") - F.col("token_start"), F.lit(max_length))
-    sequences = documents.withColumn("token_start", starts).select("doc_id", "token_start", size.alias("n_tokens"))
+    return documents.withColumn("token_start", starts).withColumn("n_tokens", size)
+
 
+def _place(sequences: DataFrame, max_length: int, buckets: int, token_budget: int, seed: int) -> DataFrame:
+    """Add each sequence's ``bucket_length``, ``batch_id`` and ``slot``. Further columns only break ties."""
     # At most max_length rows.
     limits = optimal_buckets(dict(sequences.groupBy("n_tokens").count().collect()), buckets) or [max_length]
     bucket_length = F.filter(F.lit(limits), lambda limit: limit >= F.col("n_tokens"))[0]
     # Ranges of the shuffle order cut each bucket into cells, which are numbered side by side.
-    draw = F.xxhash64(*sequences.columns, F.lit(seed))
-    cell = F.shiftright(draw, 64 - shuffle_partitions(lengths.sparkSession).bit_length())
+    draw = F.xxhash64(*_SEQUENCE, F.lit(seed))
+    cell = F.shiftright(draw, 64 - shuffle_partitions(sequences.sparkSession).bit_length())
     placed = sequences.withColumns({"bucket_length": bucket_length, "draw": draw, "cell": cell})
 
     capacity = F.expr(f"{token_budget} DIV bucket_length")
@@ -84,25 +154,6 @@ def pack_batches(
     )
 
 
-def optimal_buckets(histogram: Mapping[int, int], buckets: int) -> list[int]:
-    """The ascending bucket lengths, ``buckets`` at most, that pad sequences of the counted lengths the least.
-
-    With a last bucket that takes the lengths after the i-th up to the j-th, the padded size is
-    ``best[i] - below[i] * length[j] + below[j] * length[j]``. Each i is thus a line in ``length[j]``, and their lower
-    envelope gives each step of the programme in linear time.
-    """
-    lengths = [0, *sorted(histogram)]
-    below = list(accumulate((histogram[length] for length in lengths[1:]), initial=0))
-    best = [count * length for count, length in zip(below, lengths, strict=True)]
-    choices = []
-    for _ in range(min(buckets, len(histogram)) - 1):
-        best, previous = _with_another_bucket(best, below, lengths)
-        choices.append(previous)
-
-    ends = accumulate(reversed(choices), lambda end, previous: previous[end], initial=len(histogram))
-    return sorted({lengths[end] for end in ends} - {0})
-
-
 def _with_another_bucket(best: list[int], below: list[int], lengths: list[int]) -> tuple[list[int], list[int]]:
     """The least padded size up to each length, and where the bucket before the new one then ends."""
 

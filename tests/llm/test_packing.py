@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ledgerflow.llm.packing import optimal_buckets, pack_batches, token_counts
+from ledgerflow.llm.packing import optimal_buckets, pack_batches, padded_batches, token_counts
 from ledgerflow.runtime import small_frame
 from tests.llm.corpora import ODD_ROWS, by_id
 from tests.support.results import bag
@@ -55,6 +55,27 @@ def test_every_token_is_placed_once_in_batches_within_the_budget(spark, request)
     assert bag(pack_batches(lengths(spark, rows[::-1]), 64, 4, 300)) == bag(packed)
 
 
+def test_padded_batches_hold_every_token_where_the_plan_puts_it(spark):
+    random = Random(1)
+    sizes = [*((n, random.randint(1, 40)) for n in range(60)), (7, 9), (7, 9), (None, 5), (61, 5000), (62, 0)]
+    rows = [(doc_id, random.choices(range(1000), k=size)) for doc_id, size in sizes]
+    rows += [rows[0], (63, None)]
+    tokens = small_frame(spark, [(*row, "x") for row in rows], "doc_id bigint, ids array<int>, n_tokens string")
+    batches = padded_batches(tokens, max_length=16, buckets=3, token_budget=100, pad_id=-1).collect()
+
+    places, contents = [], []
+    for batch in batches:
+        for slot, (doc_id, first, size, ids) in enumerate(zip(*batch[2:], strict=True)):
+            assert ids[size:] == [-1] * (batch.bucket_length - size)
+            places.append((doc_id, first, size, batch.bucket_length, batch.batch_id, slot))
+            contents.append((doc_id, first, *ids[:size]))
+    pieces = ((doc_id, at, *ids[at : at + 16]) for doc_id, ids in rows if ids for at in range(0, len(ids), 16))
+    assert bag(contents) == bag(pieces)
+    counts = lengths(spark, [(doc_id, len(ids or ())) for doc_id, ids in rows])
+    assert bag(places) == bag(pack_batches(counts, max_length=16, buckets=3, token_budget=100))
+    assert padded_batches(tokens.limit(0)).collect() == []
+
+
 def test_whole_texts_are_counted_with_their_end(corpus, token_ids):
     assert bag(token_counts(corpus(ODD_ROWS))) == by_id(ODD_ROWS, lambda text: [len(token_ids(text)) + 1])
 
