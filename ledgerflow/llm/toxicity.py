@@ -10,7 +10,7 @@ from itertools import accumulate, takewhile
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.convnet import ConvNet, HashedTexts
@@ -64,6 +64,18 @@ class ToxicityFilter:
         unseen = labelled.join(chosen, "digest", "left_anti").select("lang", "toxic", _score(weights).alias("score"))
         return cls(weights, materialize(calibrate_thresholds(unseen), "thresholds"))
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ToxicityFilter":
+        """The filter that ``save`` stored in a folder."""
+        weights = bytes(spark.read.parquet(f"{folder}/weights").first().weights)
+        return cls(spark.sparkContext.broadcast(weights), spark.read.parquet(f"{folder}/thresholds"))
+
+    def save(self, folder: str) -> None:
+        """Store the filter, so that later deliveries are judged alike. A stored one is never overwritten."""
+        self.thresholds.write.parquet(f"{folder}/thresholds")
+        weights = small_frame(self.thresholds.sparkSession, [(self.weights.value,)], "weights binary")
+        weights.write.parquet(f"{folder}/weights")
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Give each row its ``doc_id``, a ``score`` from 0 to 1, its ``threshold``, and whether it is ``rejected``.
 

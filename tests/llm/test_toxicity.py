@@ -58,7 +58,7 @@ def test_the_training_sample_has_distinct_texts_within_both_bounds(spark):
     assert len(set(sample)) == len(sample) and bag(row[1:] for row in sample) == {(0,): 150, (1,): 10}
 
 
-def test_odd_rows_are_scored_whole(spark, corpus):
+def test_odd_rows_are_scored_whole_and_alike_by_a_stored_filter(spark, corpus, tmp_path):
     training = [(n, prose(n, 30) + "Rotter! " * (n % 2) + prose(-n, 30)) for n in range(400)]
     labels = [(n, n % 2) for n in range(400)] + [(1, 0), (None, 1), (9001, None)]
     labels = small_frame(spark, labels, "doc_id bigint, toxic int")
@@ -71,6 +71,9 @@ def test_odd_rows_are_scored_whole(spark, corpus):
     assert bag((row.doc_id, row.rejected) for row in scored) == bag(expected)
     assert bag(fitted.drop_toxic(docs)) == bag(corpus(ODD_ROWS))
 
+    fitted.save(str(tmp_path))
+    assert bag(ToxicityFilter.load(spark, str(tmp_path)).score(docs)) == bag(scored)
+
 
 def test_each_language_gets_the_threshold_that_its_labels_support(spark):
     rows = [("harsh", 0, 0.705), ("harsh", 1, 0.9), ("mild", 0, 0.1), ("mild", 1, 0.3), ("even", 1, 1.0)] * 20
