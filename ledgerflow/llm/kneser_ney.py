@@ -1,192 +1,286 @@
 """An interpolated modified Kneser-Ney language model (Chen and Goodman, 1998), counted and estimated by Spark.
 
-Its symbols are UTF-8 bytes, so it needs no vocabulary, treats all scripts alike, and an n-gram is exactly one integer.
-No n-gram is pruned. The model is stored as a table of shards, each a sorted array of hashes with their values. The last
-two bytes of a context choose its shard, and the two shortest orders are in all of them, so one shard holds all that a
-position needs. Scoring makes one pass per shard, and never shuffles the texts or their n-grams.
+Its symbols are words, split at ASCII white space, with their case and punctuation. Words and n-grams are known by
+64-bit hashes, and none is pruned. The model grows with the corpus, so it is never broadcast or collected: ranges of the
+hashes cut it into shards, and each block of texts asks the shards for its distinct n-grams. A frequent word thus costs
+one record per block, and can't crowd a task. Records travel packed, many to a row.
+
+A passage counts once however often it is copied. Otherwise the model would learn copied texts by heart, and a good text
+would look like spam for having copies.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from ledgerflow.llm.text_blocks import Batches, TextBlock, per_text, text_batches
+from ledgerflow.llm.text_blocks import Batches, TextBlock, byte_class, text_batches
 from ledgerflow.runtime import materialize, scratch_folder, union_all
 
-ORDER = 4
-# About the most entries in one shard, at 12 bytes each. One shard is broadcast at a time.
+ORDER = 2
+# An n-gram counts once for each different run of so many words that leads up to it.
+LEAD_WORDS = 3
+# About the most n-grams of one order in a shard. A task holds one shard at a time.
 SHARD_ENTRIES = 8_000_000
 
-# Two bytes that UTF-8 never uses.
-BEGIN, END = 0xFE, 0xFF
+IN_WORD = ~byte_class(b" \t\n\v\f\r")
+# What stands in place of a word's hash before and after a text.
+BEGIN, END = 1, 2
 # For counts of 1, 2 and more, where the corpus is too small or too odd to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 _MAX_ORDER = 7
-_IN_EVERY_SHARD = 2
-_CONTEXT = 1 << 60
-_WAITING_GRAMS = 2_000_000
-# Odd multipliers: one that makes a hash without collisions, and one that mixes two bytes.
-_HASH_FACTOR, _SHARD_FACTOR = np.uint64(0x9E3779B97F4A7C15), 40_503
+_BLOCK_BYTES = 4 << 20
+# Spark reads thousands of rows at once, so a row has to stay small.
+_ROW_RECORDS = 256
+_PACKED = "shard int, first bigint, records binary"
+# A run of words has three values: its discounted count as an n-gram and, as a context, the sums of the counts and of
+# the discounts of the n-grams that continue it.
+_ENTRY = np.dtype([("key", "<u8"), ("value", "<f4", (3,))])
+_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """A stored model. Its ``table`` has one row for each shard."""
+    """A stored model. Its ``table`` holds each shard's entries, and ``vocabulary`` counts the words and the end."""
 
     table: DataFrame
     order: int
     shards: int
+    vocabulary: int
 
     @classmethod
     def fit(
         cls, docs: DataFrame, order: int = ORDER, shard_entries: int = SHARD_ENTRIES, path: str | None = None
     ) -> "KneserNeyModel":
-        """Count every n-gram of every ``text``, and store the model at ``path`` or in scratch space."""
+        """Count every word n-gram of every ``text``, and store the model at ``path`` or in scratch space."""
         if not 1 <= order <= _MAX_ORDER:
             raise ValueError(f"the order must be from 1 to {_MAX_ORDER}")
-        partial_counts = docs.select("text").mapInArrow(partial(_count_grams, order), "gram bigint, count bigint")
-        longest = materialize(partial_counts.groupBy("gram").agg(F.sum("count").alias("count")), "n-grams")
-
-        # A shorter n-gram counts once for each different byte that precedes it.
-        levels = [longest.withColumn("n", F.lit(order))]
-        for n in range(order - 1, 0, -1):
-            suffix = F.col("gram").bitwiseAND((1 << 8 * n) - 1).alias("gram")
-            levels.append(levels[-1].groupBy(suffix).count().withColumn("n", F.lit(n)))
-        grams = materialize(union_all(levels), "n-grams")
-
-        # Each n-gram has an entry, and at most one more for its context.
-        shards = max(ceil(2 * grams.count() / shard_entries), 1)
-        entries = _entries(grams, _discounts(grams, order), shards)
-        arrays = entries.groupBy("shard").applyInArrow(_sorted_arrays, "shard int, hashes binary, values binary")
+        # A word takes two bytes at least, with its separator.
+        shards = _parts(docs, 2 * shard_entries)
+        passages = docs.select("text").mapInArrow(partial(_passages, order, shards), _PACKED)
+        counts = passages.groupBy("shard").applyInArrow(lambda rows: _count_grams(order, shards, rows), _PACKED)
+
+        levels = []
+        for n in range(order, 0, -1):
+            grams = materialize(_added_up(counts, _counted(n), shards), "n-grams")
+            having = _counts_of_counts(grams, n)
+            levels.append(grams.mapInArrow(partial(_entries, n, _discounts(having), shards), _PACKED))
+            counts = grams.mapInArrow(partial(_count_suffixes, n, shards), _PACKED)
+
+        facts = {"order": order, "shards": shards, "vocabulary": sum(having.values())}
         path = path or scratch_folder(docs.sparkSession, "language-model")
-        arrays.withColumns({"order": F.lit(order), "shards": F.lit(shards)}).write.parquet(path)
-        return cls(docs.sparkSession.read.parquet(path), order, shards)
+        union_all(levels).withColumns({name: F.lit(value) for name, value in facts.items()}).write.parquet(path)
+        return cls(docs.sparkSession.read.parquet(path), **facts)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "KneserNeyModel":
         table = spark.read.parquet(path)
-        return cls(table, *(table.select("order", "shards").first() or (ORDER, 1)))
+        return cls(table, *(table.select("order", "shards", "vocabulary").first() or (ORDER, 1, 0)))
 
     def perplexities(self, docs: DataFrame, key: str) -> DataFrame:
-        """For each value of the unique ``key``, its text's ``symbols`` (bytes and the end) and their ``perplexity``.
+        """For each value of the unique ``key``, its text's ``symbols`` (words and the end) and their ``perplexity``.
 
-        A model of no documents gives all 256 bytes the same probability.
+        All unknown words count as one more word of the vocabulary, so a model of no documents gives a perplexity of 1.
+        The documents are read more than once, and must be the same each time.
         """
-        passes = []
-        for shard in range(self.shards):
-            stored = self.table.where(F.col("shard") == shard).select("hashes", "values").first() or (b"", b"")
-            arrays = docs.sparkSession.sparkContext.broadcast(tuple(stored))
-            bits = per_text(partial(_surprise, arrays, self.order, shard, self.shards), "double").alias("bits")
-            symbols = (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).alias("symbols")
-            passes.append(materialize(docs.select(key, symbols, bits), "surprise"))
-            arrays.destroy()
-        totals = union_all(passes).groupBy(key, "symbols").agg(F.sum("bits").alias("bits"))
-        return totals.select(key, "symbols", F.pow(F.lit(2), F.col("bits") / F.col("symbols")).alias("perplexity"))
-
-
-def _grams(texts: TextBlock, order: int) -> np.ndarray:
-    """The n-gram that ends at each byte and at each text's end."""
-    symbols = np.insert(texts.data, texts.bounds[1:], END)
-    firsts = texts.bounds[:-1] + np.arange(len(texts))
-    grams = np.zeros((len(symbols), 8), np.uint8)
-    for back in range(order):
-        grams[:, back] = symbols
+        order, shards, vocabulary = self.order, self.shards, self.vocabulary
+        block = F.pmod(F.xxhash64(key), F.lit(_parts(docs, _BLOCK_BYTES)))
+        texts = docs.select(F.col(key).alias("key"), "text", block.alias("block"))
+        blocks, entries = texts.groupBy("block"), self.table.select("shard", "records").groupBy("shard")
+
+        addressed = f"{_PACKED}, block bigint"
+        questions = blocks.applyInArrow(lambda rows: _ask(order, shards, rows), addressed)
+        answers = questions.groupBy("shard").cogroup(entries).applyInArrow(_answer, addressed)
+        scores = blocks.cogroup(answers.groupBy("block")).applyInArrow(
+            lambda rows, found: _score(order, vocabulary, rows, found),
+            texts.select("key", F.lit(0).cast("bigint").alias("symbols"), F.lit(0.0).alias("perplexity")).schema,
+        )
+        return scores.withColumnRenamed("key", key)
+
+
+def _parts(docs: DataFrame, size: int) -> int:
+    """How many parts of about ``size`` bytes the texts make."""
+    [total] = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 2)).first()
+    return ceil((total or 1) / size)
+
+
+def _grams(texts: TextBlock, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-gram that ends at each word and at each text's end, as a row of hashes, and each text's bounds."""
+    words, bounds = texts.runs(IN_WORD)
+    coded = words.arrow().dictionary_encode()
+    hashes = np.fromiter(map(xxh3_64_intdigest, TextBlock.of(coded.dictionary).values()), np.uint64)
+    symbols = np.insert(hashes[coded.indices.to_numpy()], bounds[1:], END)
+    bounds = bounds + np.arange(len(bounds))
+    grams = np.empty((len(symbols), order), np.uint64)
+    for place in reversed(range(order)):
+        grams[:, place] = symbols
         symbols = np.roll(symbols, 1)
-        symbols[firsts] = BEGIN
-    return grams.view("<i8").ravel()
-
-
-def _count_grams(order: int, batches: Batches) -> Batches:
-    """A partition's counts, added up as far as a bounded buffer allows."""
-
-    def added(parts: list[pa.StructArray]) -> list[pa.RecordBatch]:
-        totals = pa.table(pa.concat_arrays(parts).flatten(), ["gram", "count"]).group_by("gram", use_threads=False)
-        return totals.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"}).to_batches()
-
-    waiting = []
-    for _, texts in text_batches(batches):
-        waiting.append(pa.array(_grams(texts, order)).value_counts())
-        if sum(map(len, waiting)) >= _WAITING_GRAMS:
-            yield from added(waiting)
-            waiting = []
-    if waiting:
-        yield from added(waiting)
-
-
-def _discounts(grams: DataFrame, order: int) -> list[float]:
-    """Three discounts per order, from how many n-grams have a count of 1 to 4."""
-    having = {(n, count): size for n, count, size in grams.where("count <= 4").groupBy("n", "count").count().collect()}
-
-    def estimate(n: int) -> tuple[float, ...]:
-        if not all((n, count) in having for count in (1, 2, 3, 4)):
-            return FALLBACK_DISCOUNTS
-        y = having[n, 1] / (having[n, 1] + 2 * having[n, 2])
-        found = tuple(count - (count + 1) * y * having[n, count + 1] / having[n, count] for count in (1, 2, 3))
-        return found if min(found) > 0 else FALLBACK_DISCOUNTS
-
-    return [discount for n in range(1, order + 1) for discount in estimate(n)]
-
-
-def _entries(grams: DataFrame, discounts: list[float], shards: int) -> DataFrame:
-    """Each n-gram's discounted share of its context, and the share that each context leaves to the order below."""
-    n, count, context = F.col("n").cast("bigint"), F.col("count"), F.shiftright("gram", 8)
-    discount = F.lit(discounts)[(3 * (n - 1) + F.least(count, F.lit(3)) - 1).cast("int")]
-    # A context has at most 256 continuations.
-    siblings = Window.partitionBy("n", context)
-    total = F.sum(count).over(siblings)
-    shares = grams.select(
-        "n",
-        "gram",
-        ((count - discount) / total).alias("own"),
-        (F.sum(discount).over(siblings) / total).alias("left"),
-        (F.col("gram") == F.min("gram").over(siblings)).alias("leads"),
-    )
-
-    def entry(key: Column, value: str) -> Column:
-        return F.struct((key + F.shiftleft(n, 56)).alias("key"), F.col(value).cast("float").alias("value"))
-
-    once_per_context = F.when(F.col("leads"), entry(context + _CONTEXT, "left"))
-    both = F.array_compact(F.array(entry(F.col("gram"), "own"), once_per_context))
-    home = (F.shiftright(context.bitwiseAND(0xFFFF) * _SHARD_FACTOR, 8) % shards).cast("int")
-    homes = F.when(n <= _IN_EVERY_SHARD, F.sequence(F.lit(0), F.lit(shards - 1))).otherwise(F.array(home))
-    return shares.select(F.explode(homes).alias("shard"), both.alias("both")).select("shard", F.inline("both"))
-
-
-def _sorted_arrays(entries: pa.Table) -> pa.Table:
-    hashes = entries["key"].to_numpy().view(np.uint64) * _HASH_FACTOR
-    order = np.argsort(hashes)
-    arrays = hashes[order].astype("<u8").tobytes(), entries["value"].to_numpy()[order].astype("<f4").tobytes()
-    return pa.table({"shard": entries["shard"][:1], "hashes": [arrays[0]], "values": [arrays[1]]})
-
-
-def _surprise(arrays: Broadcast, order: int, shard: int, shards: int, texts: TextBlock) -> pa.Array:
-    """The bits that each text costs at the positions that belong to one shard."""
-    hashes, values = np.frombuffer(arrays.value[0], "<u8"), np.frombuffer(arrays.value[1], "<f4")
-
-    def look_up(keys: np.ndarray, missing: float) -> np.ndarray | float:
-        if not len(hashes):
-            return missing
-        wanted = keys.view(np.uint64) * _HASH_FACTOR
-        places = np.searchsorted(hashes, wanted).clip(max=len(hashes) - 1)
-        return np.where(hashes[places] == wanted, values[places].astype(float), missing)
-
-    def probabilities(grams: np.ndarray, n: int) -> np.ndarray:
-        if n == 0:
-            return np.full(len(grams), 1 / 256)
-        suffixes, which = np.unique(grams & ((1 << 8 * (n - 1)) - 1), return_inverse=True)
-        left = look_up((grams >> 8) + _CONTEXT + (n << 56), 1.0)
-        return look_up(grams + (n << 56), 0.0) + left * probabilities(suffixes, n - 1)[which]
-
-    coded = pa.array(_grams(texts, order)).dictionary_encode()
-    distinct = coded.dictionary.to_numpy()
-    here = ((distinct >> 8 & 0xFFFF) * _SHARD_FACTOR >> 8) % shards == shard
-    bits = np.zeros(len(distinct))
-    bits[here] = -np.log2(probabilities(distinct[here], order))
-    return pa.array(np.add.reduceat(bits.take(coded.indices.to_numpy()), texts.bounds[:-1] + np.arange(len(texts))))
+        symbols[bounds[:-1]] = BEGIN
+    return grams, bounds
+
+
+def _keys(grams: np.ndarray) -> np.ndarray:
+    """One hash for each run of words."""
+    keys = np.zeros(len(grams), np.uint64)
+    for words in grams.T:
+        keys = (keys + words) * _HASH_FACTOR
+        keys ^= keys >> 32
+    return keys
+
+
+def _counted(n: int) -> np.dtype:
+    return np.dtype([("words", "<u8", (n,)), ("value", "<i8")])
+
+
+def _key_of(records: np.ndarray) -> np.ndarray:
+    return records["key"] if records.dtype == _ENTRY else _keys(records["words"])
+
+
+def _records(kind: np.dtype, names: np.ndarray, values: np.ndarray | int) -> np.ndarray:
+    records = np.empty(len(names), kind)
+    records[kind.names[0]], records["value"] = names, values
+    return records
+
+
+def _summed(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and for each one record with the sum of its values."""
+    keys = _key_of(records)
+    order = np.argsort(keys)
+    keys = keys[order]
+    firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    distinct = records.take(order[firsts])
+    values = records["value"].take(order, axis=0)
+    distinct["value"] = np.add.reduceat(values, firsts, dtype=np.promote_types(values.dtype, np.int64))
+    return keys[firsts], distinct
+
+
+def _packed(shards: int, keys: np.ndarray, records: np.ndarray) -> pa.Table:
+    """Records in the order of their keys, as rows of one ``shard`` each that tell the number of their ``first``."""
+    homes = ((keys >> 32) * shards >> 32).astype(np.int32)
+    firsts = np.union1d(np.flatnonzero(np.diff(homes)) + 1, np.arange(0, len(keys), _ROW_RECORDS))
+    return pa.table({"shard": homes[firsts], "first": firsts, "records": _cut(records, firsts)})
+
+
+def _cut(records: np.ndarray, firsts: np.ndarray) -> pa.Array:
+    bounds = np.append(firsts, len(records)) * (records.nbytes // len(records))
+    return TextBlock(records.ravel().view(np.uint8), bounds).arrow().cast(pa.binary())
+
+
+def _unpacked(rows: pa.Table | pa.RecordBatch, kind: np.dtype | str) -> np.ndarray:
+    return np.frombuffer(b"".join(rows["records"].to_pylist()), kind)
+
+
+def _passages(order: int, shards: int, batches: Batches) -> Batches:
+    """Every n-gram, after one hash for the words that lead up to it."""
+    for _, texts in text_batches(batches, _BLOCK_BYTES):
+        words, _ = _grams(texts, LEAD_WORDS + order)
+        passages = np.column_stack([_keys(words[:, :LEAD_WORDS]), words[:, LEAD_WORDS:]])
+        yield from _packed(shards, *_summed(_records(_counted(order + 1), passages, 1))).to_batches()
+
+
+def _suffixes(shards: int, grams: np.ndarray) -> pa.Table:
+    """Count what is left of distinct n-grams without their first word."""
+    words = grams["words"][:, 1:]
+    return _packed(shards, *_summed(_records(_counted(words.shape[1]), words, 1)))
+
+
+def _count_grams(order: int, shards: int, passages: pa.Table) -> pa.Table:
+    _, distinct = _summed(_unpacked(passages, _counted(order + 1)))
+    return _suffixes(shards, distinct)
+
+
+def _added_up(counts: DataFrame, kind: np.dtype, shards: int) -> DataFrame:
+    return counts.groupBy("shard").applyInArrow(lambda rows: _packed(shards, *_summed(_unpacked(rows, kind))), _PACKED)
+
+
+def _stored_grams(n: int, batches: Batches) -> Iterator[np.ndarray]:
+    """Counted n-grams, a million at most at a time."""
+    step = 1_000_000 // _ROW_RECORDS
+    for batch in batches:
+        for first in range(0, len(batch), step):
+            yield _unpacked(batch.slice(first, step), _counted(n))
+
+
+def _count_suffixes(n: int, shards: int, batches: Batches) -> Batches:
+    """A shorter n-gram counts once for each different word that precedes it."""
+    for grams in _stored_grams(n, batches):
+        yield from _suffixes(shards, grams).to_batches()
+
+
+def _counts_of_counts(grams: DataFrame, n: int) -> dict[int, int]:
+    """How many n-grams have a count of 1 to 4, and under 5 how many have more."""
+
+    def tally(batches: Batches) -> Batches:
+        for some in _stored_grams(n, batches):
+            yield pa.record_batch(pa.array(some["value"].clip(max=5)).value_counts().flatten(), ["count", "grams"])
+
+    return dict(grams.mapInArrow(tally, "count bigint, grams bigint").groupBy("count").sum("grams").collect())
+
+
+def _discounts(having: dict[int, int]) -> tuple[float, ...]:
+    """An order's three discounts, from how many of its n-grams have a count of 1 to 4."""
+    if not all(count in having for count in (1, 2, 3, 4)):
+        return FALLBACK_DISCOUNTS
+    y = having[1] / (having[1] + 2 * having[2])
+    found = tuple(count - (count + 1) * y * having[count + 1] / having[count] for count in (1, 2, 3))
+    return found if min(found) > 0 else FALLBACK_DISCOUNTS
+
+
+def _entries(n: int, discounts: tuple[float, ...], shards: int, batches: Batches) -> Batches:
+    """The entries of n-grams and of their contexts. Several for one key are added up when its shard is read."""
+    for grams in _stored_grams(n, batches):
+        words, counts = grams["words"], grams["value"]
+        taken, none = np.take(discounts, counts.clip(max=3) - 1), np.zeros(len(grams))
+        for runs, values in (words, [counts - taken, none, none]), (words[:, :-1], [none, counts, taken]):
+            yield from _packed(shards, *_summed(_records(_ENTRY, _keys(runs), np.column_stack(values)))).to_batches()
+
+
+def _needed(order: int, rows: pa.Table) -> tuple[pa.Array, np.ndarray]:
+    """For each order from 1 up, the keys of all positions' n-grams and then of their contexts; each text's bounds."""
+    grams, bounds = _grams(TextBlock.of(rows["text"].combine_chunks()), order)
+    keys = [_keys(runs) for n in range(1, order + 1) for runs in (grams[:, -n:], grams[:, -n:-1])]
+    return pa.array(np.concatenate(keys)), bounds
+
+
+def _ask(order: int, shards: int, rows: pa.Table) -> pa.Table:
+    """The distinct keys that a block of texts needs."""
+    keys = np.sort(_needed(order, rows)[0].unique().to_numpy())
+    questions = _packed(shards, keys, keys.astype("<u8"))
+    return questions.append_column("block", pa.repeat(rows["block"][0], len(questions)))
+
+
+def _answer(questions: pa.Table, stored: pa.Table) -> pa.Table:
+    """Replace each key that a shard is asked for by its three values, which are 0 if it was never seen."""
+    if not len(questions):
+        return questions
+    asked = TextBlock.of(questions["records"].combine_chunks())
+    wanted = asked.data.view("<u8")
+    values = np.zeros((len(wanted), 3), "<f4")
+    if len(stored):
+        keys, entries = _summed(_unpacked(stored, _ENTRY))
+        places = np.searchsorted(keys, wanted).clip(max=len(keys) - 1)
+        values[:] = entries["value"].take(places, axis=0) * (keys[places] == wanted)[:, None]
+    answers = _cut(values, asked.bounds[:-1] // wanted.itemsize)
+    return questions.set_column(questions.schema.get_field_index("records"), "records", answers)
+
+
+def _score(order: int, vocabulary: int, rows: pa.Table, answers: pa.Table) -> pa.Table:
+    """A block's perplexities, from the values of its distinct keys in their order."""
+    keys, bounds = _needed(order, rows)
+    coded = keys.dictionary_encode()
+    values = np.empty((3, len(coded.dictionary)))
+    values[:, np.argsort(coded.dictionary.to_numpy())] = _unpacked(answers.sort_by("first"), "<f4").reshape(-1, 3).T
+    own, total, spare = values
+
+    probability = np.full(bounds[-1], 1 / (vocabulary + 1))
+    for gram, context in coded.indices.to_numpy().reshape(order, 2, -1):
+        np.divide(own[gram] + spare[context] * probability, total[context], out=probability, where=total[context] > 0)
+    symbols, bits = np.diff(bounds), np.add.reduceat(-np.log2(probability), bounds[:-1])
+    return pa.table({"key": rows["key"], "symbols": symbols, "perplexity": np.exp2(bits / symbols)})

@@ -1,7 +1,7 @@
 """Quality rules: plain measures of a text, and a band of usual perplexities for each language.
 
-Gibberish surprises a language model of the corpus, and templates and keyword spam bore it, so a document is rejected on
-either side of its language's band.
+Jumbled words surprise a word model of the corpus, and spam with a vocabulary of its own bores it, so a document is
+rejected on either side of its language's band. Perplexities spread unevenly, so each end of a band is set on its own.
 """
 
 import numpy as np
@@ -10,26 +10,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.corpus import StoredRows, salted_lookup
-from ledgerflow.llm.kneser_ney import KneserNeyModel
+from ledgerflow.llm.kneser_ney import IN_WORD, KneserNeyModel
 from ledgerflow.llm.text_blocks import TextBlock, byte_class, per_text
 from ledgerflow.runtime import materialize
 
 MIN_WORDS = 10
 REPEAT_WINDOW = 5
 MAX_REPEATED_PERCENT = 20
-# How many standard deviations of log perplexity a band reaches to each side of its language's median.
+# How far a band reaches to each side of its language's median log perplexity, in standard deviations of that side.
 BAND_WIDTH = 3.5
 # A language with fewer documents has no band.
 MIN_LANGUAGE_DOCS = 30
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-_IN_WORD = ~byte_class(b" \t\n\v\f\r")
 _SYMBOL = byte_class(b"#*$%&|<>")
 _BINS_PER_BIT = 1000
 # Many copies of one text can make a language look more uniform than any is.
 _LEAST_DEVIATION = 0.02
-_QUARTILES_APART = 1.349
+_MEDIAN_TO_QUARTILE = 0.6745
+# From n documents, one quartile gives a deviation with a relative standard error of 1.79 / sqrt(n). The top of its 95%
+# confidence interval is used, so that a small language doesn't lose texts to a band that is narrow by chance.
+_DEVIATION_MARGIN = 1.96 * 1.79
 
 
 def judge_quality(docs: DataFrame, model: KneserNeyModel | None = None, band_width: float = BAND_WIDTH) -> DataFrame:
@@ -53,26 +55,30 @@ def judge_quality(docs: DataFrame, model: KneserNeyModel | None = None, band_wid
 
     banded = salted_lookup(scored, language_bands(scored.where("NOT base_failed")), ["lang"])
     # The mean surprise of a short text varies more by chance alone.
-    reach = band_width * F.col("deviation") * F.sqrt(F.greatest(F.col("usual_symbols") / F.col("symbols"), F.lit(1.0)))
-    lower, upper = (F.pow(F.lit(2), F.col("median") + side * reach) for side in (-1, 1))
+    reach = band_width * F.sqrt(F.greatest(F.col("usual_symbols") / F.col("symbols"), F.lit(1.0)))
+    lower = F.pow(F.lit(2), F.col("median") - reach * F.col("deviation_below"))
+    upper = F.pow(F.lit(2), F.col("median") + reach * F.col("deviation_above"))
     kept = ~F.col("base_failed") & F.coalesce(F.col("perplexity").between(lower, upper), F.lit(True))
     band = lower.alias("min_perplexity"), upper.alias("max_perplexity")
     return banded.select("doc_id", *MEASURES, "base_failed", kept.alias("kept"), "perplexity", *band)
 
 
 def language_bands(scored: DataFrame) -> DataFrame:
-    """Per ``lang``: the ``median`` and robust ``deviation`` of log2 ``perplexity``, and a text's ``usual_symbols``.
+    """Per ``lang``: the ``median`` of log2 ``perplexity``, its spread to each side, and a text's ``usual_symbols``.
 
-    The quartiles come from a fine histogram of all documents, so a large language is counted in many tasks.
+    ``deviation_below`` and ``deviation_above`` each come from their own side's quartile. The quartiles come from a fine
+    histogram of all documents, so a large language is counted in many tasks.
     """
     bits = (F.round(F.log2("perplexity") * _BINS_PER_BIT) / _BINS_PER_BIT).alias("bits")
     bins = scored.groupBy("lang", bits).agg(F.count("*").alias("docs"), F.sum(F.log("symbols")).alias("log_symbols"))
     language = Window.partitionBy("lang")
     ranked = bins.withColumn("share", F.sum("docs").over(language.orderBy("bits")) / F.sum("docs").over(language))
     low, median, high = (F.min(F.when(F.col("share") >= share, F.col("bits"))) for share in (0.25, 0.5, 0.75))
+    scale = F.exp(_DEVIATION_MARGIN / F.sqrt(F.sum("docs"))) / _MEDIAN_TO_QUARTILE
     bands = ranked.groupBy("lang").agg(
         median.alias("median"),
-        F.greatest((high - low) / _QUARTILES_APART, F.lit(_LEAST_DEVIATION)).alias("deviation"),
+        F.greatest((median - low) * scale, F.lit(_LEAST_DEVIATION)).alias("deviation_below"),
+        F.greatest((high - median) * scale, F.lit(_LEAST_DEVIATION)).alias("deviation_above"),
         F.round(F.exp(F.sum("log_symbols") / F.sum("docs"))).alias("usual_symbols"),
         F.sum("docs").alias("docs"),
     )
@@ -80,7 +86,7 @@ def language_bands(scored: DataFrame) -> DataFrame:
 
 
 def _measure(texts: TextBlock) -> pa.Array:
-    words, bounds = texts.runs(_IN_WORD)
+    words, bounds = texts.runs(IN_WORD)
 
     def count(flags: np.ndarray, within: np.ndarray) -> np.ndarray:
         return np.diff(np.searchsorted(np.flatnonzero(flags), within))

@@ -5,19 +5,21 @@ from random import Random
 
 import pytest
 
-from ledgerflow.llm.kneser_ney import BEGIN, END, FALLBACK_DISCOUNTS, KneserNeyModel
-from ledgerflow.llm.quality import MEASURES, judge_quality
+from ledgerflow.llm.kneser_ney import BEGIN, END, FALLBACK_DISCOUNTS, LEAD_WORDS, KneserNeyModel
+from ledgerflow.llm.quality import MEASURES, judge_quality, language_bands
 from ledgerflow.llm.queries import quality_verdicts
+from ledgerflow.runtime import small_frame
 from tests.llm.corpora import ODD_ROWS, by_id, prose
 from tests.support.results import bag, read_table
 
 
 class PlainKneserNey:
-    """The model by its textbook definition."""
+    """The model by its textbook definition, over the distinct passages of the texts."""
 
     def __init__(self, texts: list[str], order: int):
         self.order = order
-        counts = Counter(gram for text in texts for gram in self.grams(text))
+        passages = {passage for text in texts for passage in self.grams(text, LEAD_WORDS)}
+        counts = Counter(passage[LEAD_WORDS:] for passage in passages)
         self.following, self.discounts = defaultdict(dict), {}
         for n in range(order, 0, -1):
             for gram, count in counts.items():
@@ -28,12 +30,13 @@ class PlainKneserNey:
             self.discounts[n] = (0, *(found if min(found) > 0 else FALLBACK_DISCOUNTS))
             counts = Counter(gram[1:] for gram in counts)
 
-    def grams(self, text: str) -> list[bytes]:
-        padded = bytes([BEGIN] * (self.order - 1)) + text.encode() + bytes([END])
-        return [padded[first : first + self.order] for first in range(len(padded) - self.order + 1)]
+    def grams(self, text: str, lead: int = 0) -> list[tuple]:
+        size = lead + self.order
+        padded = (*[BEGIN] * (size - 1), *text.encode().split(), END)
+        return [padded[first : first + size] for first in range(len(padded) - size + 1)]
 
-    def probability(self, gram: bytes) -> float:
-        lower = self.probability(gram[1:]) if len(gram) > 1 else 1 / 256
+    def probability(self, gram: tuple) -> float:
+        lower = self.probability(gram[1:]) if len(gram) > 1 else 1 / (len(self.following[()]) + 1)
         if not (seen := self.following.get(gram[:-1])):
             return lower
         count, discounts = seen.get(gram[-1], 0), self.discounts[len(gram)]
@@ -55,11 +58,12 @@ def measures(text: str) -> tuple:
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
-@pytest.mark.parametrize(("order", "shard_entries"), [(2, 10**6), (4, 3000)])
+@pytest.mark.parametrize(("order", "shard_entries"), [(2, 10**6), (4, 3000), (4, 100)])
 def test_perplexities_match_the_textbook_however_the_model_is_sharded(spark, corpus, tmp_path, order, shard_entries):
-    training = ["", *(prose(n, 40) for n in range(25))]
+    training = ["", *(prose(n, 40) for n in range(40)), prose(1, 50)]
     plain = PlainKneserNey(training, order)
-    assert sum(plain.probability(b"bac"[1 - order :] + bytes([byte])) for byte in range(256)) == pytest.approx(1)
+    context = plain.grams(training[1])[5][:-1]
+    assert sum(plain.probability((*context, word)) for word in [*plain.following[()], b"unknown"]) == pytest.approx(1)
 
     KneserNeyModel.fit(corpus(list(enumerate(training))), order, shard_entries, f"{tmp_path}/model")
     model = KneserNeyModel.load(spark, f"{tmp_path}/model")
@@ -82,6 +86,21 @@ def test_measures_are_exact_and_each_language_has_its_own_band(corpus):
     assert [kept[doc_id] for doc_id in (1, 2, 3, 4, 5, 9001)] == [60, 60, 0, 0, 1, 0]
 
 
+def test_the_model_sees_the_whole_word_before(corpus):
+    texts = [prose(n, 3) + pair for n in range(20) for pair in ("baking bread", "making noise")]
+    model = KneserNeyModel.fit(corpus(list(enumerate(texts))))
+    found = model.perplexities(corpus([(1, "baking bread"), (2, "making bread")]), "doc_id")
+    usual, swapped = found.orderBy("doc_id").collect()
+    assert swapped.perplexity > 2 * usual.perplexity
+
+
+def test_each_end_of_a_band_follows_its_own_side(spark):
+    rows = [("en", 2.0**bits, 100) for bits in (4, 6, 8, 8.5, 9)] * 10
+    [band] = language_bands(small_frame(spark, rows, "lang string, perplexity double, symbols int")).collect()
+    assert band.median == 8
+    assert band.deviation_below == pytest.approx(4 * band.deviation_above)
+
+
 def test_good_sample_documents_stay_and_most_junk_goes(spark, sample_dir):
     good = {row["doc_id"]: row["quality"] for row in read_table(sample_dir, "labels")}
     rows = [row for row in quality_verdicts(spark, sample_dir).collect() if row.doc_id in good and row.n_words >= 10]
@@ -90,5 +109,13 @@ def test_good_sample_documents_stay_and_most_junk_goes(spark, sample_dir):
     assert outcomes[0, False] >= 2 * outcomes[0, True]
 
 
+def test_the_band_catches_most_junk_that_passes_the_base_rule(spark, large_sample_dir):
+    good = {row["doc_id"]: row["quality"] for row in read_table(large_sample_dir, "labels")}
+    rows = quality_verdicts(spark, large_sample_dir).where("NOT base_failed").collect()
+    outcomes = Counter((good.get(row.doc_id), row.kept) for row in rows)
+    assert outcomes[0, False] >= 5 * outcomes[0, True]
+    assert outcomes[1, False] <= 0.02 * outcomes[1, True]
+
+
 def test_no_documents(corpus):
     assert judge_quality(corpus([])).collect() == []
