@@ -36,21 +36,30 @@ def matches(text: Column, pattern: str, only_if: Column | None = None) -> Column
     """The leftmost non-overlapping matches of a pattern that never matches the empty text.
 
     Each has its ``start``, ``end`` and ``value``, and up to CONTEXT_CHARS of the text ``before`` and ``after`` it,
-    as far as the neighbouring matches. ``only_if`` is a cheap condition without which nothing can match.
+    neighbouring matches included. ``only_if`` is a cheap condition without which nothing can match.
     """
 
     def place(values: Column, gaps: Column) -> Column:
-        def match(end: Column, i: Column) -> Column:
+        def edges(gap: Column, i: Column) -> Column:
+            tail = F.right(F.concat_ws("", F.get(values, i - 1), gap), F.lit(CONTEXT_CHARS))
+            head = F.left(F.concat_ws("", gap, F.get(values, i)), F.lit(CONTEXT_CHARS))
+            return F.struct(tail.alias("tail"), head.alias("head"))
+
+        def match(pieces: Column, end: Column, i: Column) -> Column:
+            # No match is empty, so CONTEXT_CHARS pieces always fill a context.
+            earlier = F.sequence(F.greatest(i - CONTEXT_CHARS + 1, F.lit(0)), i)
+            later = F.sequence(i + 1, F.least(i + CONTEXT_CHARS, F.size(values)))
             return F.struct(
                 (end - F.length(values[i])).alias("start"),
                 end.alias("end"),
                 values[i].alias("value"),
-                F.right(gaps[i], F.lit(CONTEXT_CHARS)).alias("before"),
-                F.left(gaps[i + 1], F.lit(CONTEXT_CHARS)).alias("after"),
+                _context(lambda j: pieces[j]["tail"], i, earlier, F.right).alias("before"),
+                _context(lambda j: pieces[j]["head"], i + 1, later, F.left).alias("after"),
             )
 
         steps = F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value))
-        return F.transform(running(steps, lambda left, right: left + right), match)
+        ends = running(steps, lambda left, right: left + right)
+        return let(F.transform(gaps, edges), lambda pieces: F.transform(ends, lambda end, i: match(pieces, end, i)))
 
     def locate(values: Column) -> Column:
         return F.when(F.size(values) > 0, let(F.split(text, pattern), lambda gaps: place(values, gaps)))
@@ -92,3 +101,9 @@ def masked(text: Column, spans: Column) -> Column:
 
     in_order = F.sort_array(F.transform(spans, by_position))
     return let(in_order, lambda ordered: F.when(F.size(ordered) > 0, mask_all(ordered)).otherwise(text))
+
+
+def _context(piece: Callable[[Column], Column], nearest: Column, reach: Column, cut: Callable[..., Column]) -> Column:
+    """The nearest piece of text if it fills a context, or else all pieces within reach, joined and cut to size."""
+    joined = cut(F.concat_ws("", F.transform(reach, piece)), F.lit(CONTEXT_CHARS))
+    return F.when(F.length(piece(nearest)) == CONTEXT_CHARS, piece(nearest)).otherwise(joined)

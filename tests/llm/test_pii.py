@@ -6,10 +6,12 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerflow.llm.label_model import estimate_reliabilities, fit_logistic, sigmoid
 from ledgerflow.llm.pii import PiiDetector
 from ledgerflow.llm.queries import personal_data_findings
+from ledgerflow.llm.spans import CONTEXT_CHARS, matches
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, by_id, documents, prose, write_parts
 from tests.support.results import bag
 
@@ -70,6 +72,21 @@ def test_the_classifier_adds_what_labelers_agree_on_and_leaves_the_rest(corpus):
     assert names["known"] < names["known_family"]
 
 
+def test_two_numbers_after_one_cue_are_both_masked(corpus):
+    docs = corpus([(1, "call 030 1234567 or 040 7654321")])
+    assert PiiDetector.fit(docs).redact(docs).first().text == "call [LOCAL_PHONE] or [LOCAL_PHONE]"
+
+
+def test_a_context_reaches_across_neighbouring_matches(corpus):
+    random, pattern = Random(0), "[0-9]|x+"
+    texts = ["7" * 120, *("".join(random.choices(["1", "23", " ", "🎲", "x" * 30, "-" * 47], k=n)) for n in range(60))]
+    found = corpus(list(enumerate(texts))).select("text", matches(F.col("text"), pattern))
+    for text, spans in found.collect():
+        around = [(text[: match.start()], text[match.end() :]) for match in re.finditer(pattern, text)]
+        expected = [(before[-CONTEXT_CHARS:], after[:CONTEXT_CHARS]) for before, after in around]
+        assert [(span.before, span.after) for span in spans] == expected
+
+
 def test_no_documents(corpus):
     docs = corpus([])
     assert PiiDetector.fit(docs).find(docs).collect() == []
