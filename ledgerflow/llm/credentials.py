@@ -1,8 +1,9 @@
 """Secret scanning that links the parts of a credential, in Spark's own functions.
 
 Some strings are secrets on sight. Many more are only suspicious: a user name, a random-looking token, the address of
-a database. Such a weak candidate is reported only if a complementary part lies near it in the same scope, a secret
-beside an identifier or an endpoint or the other way round. An interval join finds those neighbours.
+a database. Such a weak candidate is reported only if a complementary part lies in the same scope, a secret with an
+identifier or an endpoint or the other way round. Parts link across their whole scope. If a caller asks for a greatest
+distance between them, an interval join finds the neighbours.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,7 +11,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.corpus import whole_text
@@ -19,9 +20,6 @@ from ledgerflow.runtime import materialize
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
 
-# How many code points may lie between two parts of one credential.
-LINK_DISTANCE = 300
-
 
 @dataclass(frozen=True)
 class PartKind:
@@ -72,12 +70,12 @@ KINDS = (
 _SCOPE_END = r"\n[\x20\t\r]*+(?:(?=\n)|\[[^\]\n]*+\]|---|```)"
 
 
-def find_secrets(docs: DataFrame, keep: Sequence[str] = ("doc_id",), distance: int = LINK_DISTANCE) -> DataFrame:
+def find_secrets(docs: DataFrame, keep: Sequence[str] = ("doc_id",), distance: int | None = None) -> DataFrame:
     """Give each document's ``keep`` columns and its ``spans``, by start and then in the order of KINDS.
 
     A span has a ``start``, an ``end``, a ``kind``, and tells whether it is ``strong`` and whether it is ``linked`` to a
-    complementary part at most ``distance`` away in its scope. Spans are one or both. Spans of different kinds can
-    overlap.
+    complementary part in its scope: anywhere in it, or at most ``distance`` code points away if that is given. Spans
+    are one or both. Spans of different kinds can overlap.
 
     Texts are scanned whole, and a null or empty one has no spans. Every row is scanned on its own, whether or not its
     id is null or repeated. No documents give no rows. Other columns are ignored, and ``spans`` replaces a kept one.
@@ -86,7 +84,8 @@ def find_secrets(docs: DataFrame, keep: Sequence[str] = ("doc_id",), distance: i
     # Writing fixes the row numbers, whatever is retried later.
     scanned = materialize(found.withColumn("row", F.monotonically_increasing_id()), "credential-parts")
     parts = scanned.where(F.size("parts") > 1).select("row", F.posexplode("parts").alias("index", "part"))
-    marked = _mark_linked(parts.select("row", "index", "part.*"), distance)
+    parts = parts.select("row", "index", "part.*")
+    marked = _mark_linked_in_scope(parts) if distance is None else _mark_linked_within(parts, distance)
 
     def span(part: Column, linked: Column) -> Column:
         fields = (part[name].alias(name) for name in ("start", "end", "kind", "strong"))
@@ -101,7 +100,7 @@ def find_secrets(docs: DataFrame, keep: Sequence[str] = ("doc_id",), distance: i
     return every.select(F.col("kept").withField("spans", reported).alias("kept")).select("kept.*")
 
 
-def redact_secrets(docs: DataFrame, distance: int = LINK_DISTANCE) -> DataFrame:
+def redact_secrets(docs: DataFrame, distance: int | None = None) -> DataFrame:
     """The documents with every span of ``find_secrets`` masked in ``text``. Null texts and other columns stay."""
     packed = docs.select(F.struct("*").alias("document"), "text")
     found = find_secrets(packed, ["document"], distance)
@@ -134,8 +133,14 @@ def _parts(text: Column) -> Column:
     return let(F.concat(*(of_kind(rank, kind) for rank, kind in enumerate(KINDS))), in_scopes).alias("parts")
 
 
-def _mark_linked(parts: DataFrame, distance: int) -> DataFrame:
-    """Tell for each part whether it is ``linked``.
+def _mark_linked_in_scope(parts: DataFrame) -> DataFrame:
+    """Tell for each part whether it is ``linked``: all are where a scope has a secret and a part of another role."""
+    scope, is_secret = Window.partitionBy("row", "scope"), F.col("role") == SECRET
+    return parts.withColumn("linked", F.bool_or(is_secret).over(scope) & F.bool_or(~is_secret).over(scope))
+
+
+def _mark_linked_within(parts: DataFrame, distance: int) -> DataFrame:
+    """Tell for each part whether it is ``linked`` to one at most ``distance`` away.
 
     Positions are cut into cells as wide as the distance, and parts meet only in the cells that they reach. Matches
     of one kind don't overlap, so a cell holds a bounded number of parts however many the document has.

@@ -4,11 +4,12 @@ import re
 from hashlib import sha256
 from random import Random
 
-from ledgerflow.llm.credentials import LINK_DISTANCE, find_secrets, redact_secrets
+from ledgerflow.llm.credentials import find_secrets, redact_secrets
 from ledgerflow.llm.queries import secret_findings
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, by_id, documents, write_parts
 from tests.support.results import as_tuples, bag, final_plan
 
+LINK_DISTANCE = 300
 ACCESS = "AKIA" + "MADEUP00" * 2
 OPAQUE = "Made0Up1For2The3Test4/Only5+NotARealKey6"
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
@@ -48,12 +49,27 @@ def test_weak_parts_are_reported_only_beside_a_complementary_one(corpus):
         "postgres://bob:hunter2@db.example.org/x": ["url", "url_login"],
         "host: db.example.org password=hunter2": ["host", "assign"],
     }
+    found = find_secrets(corpus([(None, text) for text in cases]), ["text", "spans"]).collect()
+    assert {row.text: [span.kind for span in row.spans] for row in found} == cases
+
     pairs = [("user=bob", OPAQUE, ["account", "opaque"]), (OPAQUE, "uid=77", ["opaque", "account"])]
     for shift in (0, 1, 150, 293, 299):
         for first, second, kinds in pairs:
             cases[" " * shift + first + " " * LINK_DISTANCE + second] = kinds
             cases[" " * shift + first + " " * (LINK_DISTANCE + 1) + second] = []
-    found = find_secrets(corpus([(None, text) for text in cases]), ["text", "spans"]).collect()
+    found = find_secrets(corpus([(None, text) for text in cases]), ["text", "spans"], LINK_DISTANCE).collect()
+    assert {row.text: [span.kind for span in row.spans] for row in found} == cases
+
+
+def test_parts_link_across_their_whole_scope_and_no_further(corpus):
+    settings = "retries = 3\n" * 500
+    cases = {
+        f"[a]\nuser=bob\n{settings}pwd=hunter2": ["account", "passphrase"],
+        f"[a]\npwd=hunter2\n{settings}host=db.example.org": ["passphrase", "host"],
+        f"[a]\nuser=bob\n{settings}host=db.example.org": [],
+        f"[a]\nuser=bob\n{settings}[b]\npwd=hunter2": [],
+    }
+    found = find_secrets(corpus([(None, text) for text in cases]), ["text"]).collect()
     assert {row.text: [span.kind for span in row.spans] for row in found} == cases
 
 
