@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.exact_dedup import drop_exact_duplicates
-from ledgerflow.llm.packing import pack_batches, token_counts
+from ledgerflow.llm.packing import document_tokens, padded_sequences
 from ledgerflow.llm.pii import PiiDetector
 from ledgerflow.llm.queries import read_table, toxicity_filter
 from ledgerflow.llm.simhash import drop_near_duplicates
@@ -44,8 +44,11 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per training sequence, with its bucket and batch. Every row has one at least, for its end token."""
-    return pack_batches(token_counts(docs))
+    """One row per training sequence, with its bucket, its batch and its padded token ids.
+
+    Every row has one at least, for its end token.
+    """
+    return padded_sequences(document_tokens(docs))
 
 
 STAGES = [

@@ -2,7 +2,8 @@
 
 Each sequence is padded to the length of its bucket. A dynamic programme over the histogram of all lengths finds the
 bucket lengths that waste the fewest tokens, and each bucket is then cut into batches that fit a token budget.
-``pack_batches`` plans them from token counts alone, and ``padded_batches`` fills the same batches with token ids.
+``pack_batches`` plans them from token counts alone. ``padded_sequences`` fills the same batches with token ids, a row
+for each sequence, and ``padded_batches`` gathers those into a row for each batch.
 """
 
 from collections import deque
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.corpus import shuffle_partitions
-from ledgerflow.llm.text_blocks import Batches, text_batches
+from ledgerflow.llm.text_blocks import Batches, list_array, text_batches
 from ledgerflow.llm.tokenizer import ENCODING_BLOCK_BYTES, ByteBpe, share_vocabulary
 from ledgerflow.runtime import materialize
 
@@ -39,6 +40,21 @@ def token_counts(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
     return rows.mapInArrow(count, f"doc_id {rows.dtypes[0][1]}, n_tokens bigint")
 
 
+def document_tokens(docs: DataFrame, tokenizer_path: str | None = None, end_id: int = 0) -> DataFrame:
+    """Each row's ``doc_id`` and ``ids``: those of its whole text, none if it's null or empty, and then ``end_id``."""
+    vocabulary = share_vocabulary(docs.sparkSession, tokenizer_path)
+
+    def encode(batches: Batches) -> Batches:
+        tokenizer = ByteBpe(vocabulary)
+        for batch, texts in text_batches(batches, ENCODING_BLOCK_BYTES):
+            ids, bounds = tokenizer.encode(texts)
+            ended = list_array(np.insert(ids.astype(np.int32), bounds[1:], end_id), bounds + np.arange(len(bounds)))
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ended})
+
+    rows = docs.select("doc_id", "text")
+    return rows.mapInArrow(encode, f"doc_id {rows.dtypes[0][1]}, ids array<int>")
+
+
 def pack_batches(
     lengths: DataFrame,
     max_length: int = MAX_LENGTH,
@@ -61,7 +77,7 @@ def pack_batches(
     return _place(_sequences(documents, max_length).select(*_SEQUENCE), max_length, buckets, token_budget, seed)
 
 
-def padded_batches(
+def padded_sequences(
     tokens: DataFrame,
     max_length: int = MAX_LENGTH,
     buckets: int = BUCKETS,
@@ -69,11 +85,9 @@ def padded_batches(
     seed: int = 0,
     pad_id: int = 0,
 ) -> DataFrame:
-    """Pack documents, given as ``doc_id`` and token ``ids``, into the batches that ``pack_batches`` plans for them.
+    """The rows that ``pack_batches`` plans for documents given as ``doc_id`` and token ``ids``, with ``input_ids``.
 
-    The result has one row per batch: its ``batch_id``, its ``bucket_length``, and arrays in slot order of ``doc_id``,
-    ``token_start``, ``n_tokens`` and ``input_ids``, the sequence's ids followed by ``pad_id`` up to the bucket length.
-    The token budget bounds a row's size.
+    Those are the sequence's ids followed by ``pad_id`` up to the bucket length.
 
     Repeated rows and null ids are packed like any other. Rows whose ids are null or empty have no sequence, no
     documents give no rows, and other columns are ignored.
@@ -84,17 +98,32 @@ def padded_batches(
     own_ids = F.slice("ids", F.col("token_start").cast("int") + 1, F.col("n_tokens").cast("int")).alias("ids")
     sequences = _sequences(documents, max_length).select(*_SEQUENCE, own_ids)
     placed = _place(sequences, max_length, buckets, token_budget, seed)
+    padding = F.array_repeat(F.lit(pad_id), (F.col("bucket_length") - F.col("n_tokens")).cast("int"))
+    return placed.withColumn("input_ids", F.concat("ids", padding)).drop("ids")
 
-    def padded(row: Column) -> Column:
-        return F.concat(row.ids, F.array_repeat(F.lit(pad_id), (F.col("bucket_length") - row.n_tokens).cast("int")))
 
-    rows = F.sort_array(F.collect_list(F.struct("slot", *sequences.columns))).alias("rows")
-    return placed.groupBy("batch_id", "bucket_length").agg(rows).select(
-        "batch_id",
-        "bucket_length",
-        *(F.col(f"rows.{name}") for name in _SEQUENCE),
-        F.transform("rows", padded).alias("input_ids"),
-    )
+def padded_batches(
+    tokens: DataFrame,
+    max_length: int = MAX_LENGTH,
+    buckets: int = BUCKETS,
+    token_budget: int = TOKEN_BUDGET,
+    seed: int = 0,
+    pad_id: int = 0,
+) -> DataFrame:
+    """Pack documents, given as ``doc_id`` and token ``ids``, into the batches that ``pack_batches`` plans for them.
+
+    The result has one row per batch: its ``batch_id``, its ``bucket_length``, and arrays in slot order of ``doc_id``,
+    ``token_start``, ``n_tokens`` and ``input_ids``, the sequence's ids followed by ``pad_id`` up to the bucket length.
+    The token budget bounds a row's size.
+
+    Repeated rows and null ids are packed like any other. Rows whose ids are null or empty have no sequence, no
+    documents give no rows, and other columns are ignored.
+    """
+    sequences = padded_sequences(tokens, max_length, buckets, token_budget, seed, pad_id)
+    columns = (*_SEQUENCE, "input_ids")
+    rows = F.sort_array(F.collect_list(F.struct("slot", *columns))).alias("rows")
+    batches = sequences.groupBy("batch_id", "bucket_length").agg(rows)
+    return batches.select("batch_id", "bucket_length", *(F.col(f"rows.{name}") for name in columns))
 
 
 def optimal_buckets(histogram: Mapping[int, int], buckets: int) -> list[int]:

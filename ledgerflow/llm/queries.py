@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.chunked_bpe import encode_documents
 from ledgerflow.llm.credentials import find_secrets
 from ledgerflow.llm.exact_dedup import exact_duplicates
-from ledgerflow.llm.packing import pack_batches, token_counts
+from ledgerflow.llm.packing import document_tokens, padded_sequences
 from ledgerflow.llm.pii import PiiDetector
 from ledgerflow.llm.quality import judge_quality
 from ledgerflow.llm.simhash import near_duplicates
@@ -60,8 +60,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_batches(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
-    """Every sequence of every document, with its length bucket and its place in a batch."""
-    return pack_batches(token_counts(read_table(spark, data_dir), tokenizer_path))
+    """Every sequence of every document, with its length bucket, its place in a batch and its padded token ids."""
+    return padded_sequences(document_tokens(read_table(spark, data_dir), tokenizer_path))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

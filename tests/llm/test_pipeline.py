@@ -1,8 +1,10 @@
 """The insults and the address here are made up for the tests."""
 
 import pyarrow as pa
+import pytest
 
 import corpus_pipeline
+from ledgerflow.llm.queries import packed_batches
 from ledgerflow.runtime import materialize
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, prose, write_parts
 from tests.support.results import bag
@@ -38,5 +40,15 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     assert bag(pack(spark, docs, folder).where("token_start = 0").select("doc_id")) == bag(docs.select("doc_id"))
 
 
+@pytest.mark.parametrize(("job", "address"), [(corpus_pipeline.run, "[EMAIL]"), (packed_batches, "jo@example.org")])
+def test_the_result_holds_every_token_of_the_texts_that_are_left(spark, tmp_path, token_ids, job, address):
+    rows = [(1, prose(1) + "mail jo@example.org"), (2, prose(2, 5000)), (3, None)]
+    found = {}
+    for row in sorted(job(spark, write_folder(tmp_path, rows, {})).collect()):
+        assert row.input_ids[row.n_tokens :] == [0] * (row.bucket_length - row.n_tokens)
+        found.setdefault(row.doc_id, []).extend(row.input_ids[: row.n_tokens])
+    assert found == {n: [*token_ids((text or "").replace("jo@example.org", address)), 0] for n, text in rows}
+
+
 def test_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(tmp_path, [], {})).collect() == []
