@@ -3,25 +3,45 @@
 Its symbols are words, split at ASCII white space, with their case and punctuation. Words and n-grams are known by
 64-bit hashes, and none is pruned. The model grows with the corpus, so it is never broadcast or collected: ranges of the
 hashes cut it into shards, and each block of texts asks the shards for its distinct n-grams. A frequent word thus costs
-one record per block, and can't crowd a task. Records travel packed, many to a row.
+one record per block, and can't crowd a task.
+
+A text's n-grams take several times the room of the text. A large corpus is therefore counted a few shards at a time,
+and scored a few blocks at a time, and each such pass frees its shuffle files before the next begins.
 
 A passage counts once however often it is copied. Otherwise the model would learn copied texts by heart, and a good text
 would look like spam for having copies.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from math import ceil
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from ledgerflow.llm.text_blocks import Batches, TextBlock, byte_class, text_batches
-from ledgerflow.runtime import materialize, scratch_folder, union_all
+from ledgerflow.llm.corpus import BROADCAST_ROWS
+from ledgerflow.llm.packed_records import (
+    PACKED,
+    ascending,
+    packed,
+    refilled,
+    run_starts,
+    shard_of,
+    summed,
+    unpacked,
+    unpacked_values,
+)
+from ledgerflow.llm.text_blocks import Batches, TextBlock, byte_class, slices_of, text_batches
+from ledgerflow.runtime import concurrently, freeing_shuffles, materialize, scratch_folder, small_frame, union_all
+from ledgerflow.sources.folders import Folder, ScratchTable
 
 ORDER = 2
 # An n-gram counts once for each different run of so many words that leads up to it.
@@ -36,53 +56,75 @@ BEGIN, END = 1, 2
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 _MAX_ORDER = 7
+_MAX_BUCKETS = 100_000
 _BLOCK_BYTES = 4 << 20
-# Spark reads thousands of rows at once, so a row has to stay small.
-_ROW_RECORDS = 256
-_PACKED = "shard int, first bigint, records binary"
-# A run of words has three values: its discounted count as an n-gram and, as a context, the sums of the counts and of
-# the discounts of the n-grams that continue it.
-_ENTRY = np.dtype([("key", "<u8"), ("value", "<f4", (3,))])
-_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+# Each pass reads all texts, so their number is bounded. A small corpus has fewer, of about so many shards or blocks.
+_COUNTING_PASSES, _PASS_SHARDS = 6, 4
+_SCORING_PASSES, _PASS_BLOCKS = 5, 24
+# The model fills the disk as it is counted, so each pass takes this much of the shards of the one before.
+_PASS_DECAY = 7 / 8
+
+# The kinds of records, each about a run of ``length`` words. Their fields after the run's key are:
+_PASSAGE = "passage"  # its words but the last, and a hash of the words that lead up to it
+_COUNTED = "counted"  # its words but the last, and a part of its count
+_GRAM = "gram"  # its count
+_CONTEXT = "context"  # the sum of the counts of the n-grams that continue it, and how many are 1, 2 and more
+_QUESTION = "question"  # none
+# How many n-grams have a count, which is the key. The greatest stands for all above it too.
+_TALLY, _GREATEST_TALLIED = "tally", 5
+
+_HASH_FACTOR = 0x9E3779B97F4A7C15
+# A lead is only compared with the other leads of its n-gram.
+_LEAD_BITS = 48
+_BYTE_MASKS = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
+# Words up to this size are hashed all together, from as much text at a time as stays in a processor's cache.
+_SHORT_WORD_BYTES, _HASHING_BYTES = 32, 256 << 10
 
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """A stored model. Its ``table`` holds each shard's entries, and ``vocabulary`` counts the words and the end."""
+    """A stored model. Its ``table`` holds each shard's counts, and ``vocabulary`` counts the words and the end.
+
+    ``discounts`` has three values for each order from 1 up.
+    """
 
     table: DataFrame
     order: int
     shards: int
     vocabulary: int
+    discounts: Sequence[Sequence[float]]
 
     @classmethod
     def fit(
         cls, docs: DataFrame, order: int = ORDER, shard_entries: int = SHARD_ENTRIES, path: str | None = None
     ) -> "KneserNeyModel":
-        """Count every word n-gram of every ``text``, and store the model at ``path`` or in scratch space."""
+        """Count every word n-gram of every ``text``, and store the model at a new ``path`` or in scratch space.
+
+        The documents are read more than once, and must be the same each time.
+        """
         if not 1 <= order <= _MAX_ORDER:
             raise ValueError(f"the order must be from 1 to {_MAX_ORDER}")
+        spark = docs.sparkSession
+        folder = Folder(spark, path or scratch_folder(spark, "language-model")).absolute()
+        if folder.exists():
+            raise FileExistsError(folder.path)
         # A word takes two bytes at least, with its separator.
         shards = _parts(docs, 2 * shard_entries)
-        passages = docs.select("text").mapInArrow(partial(_passages, order, shards), _PACKED)
-        counts = passages.groupBy("shard").applyInArrow(lambda rows: _count_grams(order, shards, rows), _PACKED)
-
-        levels = []
-        for n in range(order, 0, -1):
-            grams = materialize(_added_up(counts, _counted(n), shards), "n-grams")
-            having = _counts_of_counts(grams, n)
-            levels.append(grams.mapInArrow(partial(_entries, n, _discounts(having), shards), _PACKED))
-            counts = grams.mapInArrow(partial(_count_suffixes, n, shards), _PACKED)
+        frequent = _frequent_grams(docs, order, shards, shard_entries)
+        with _counts_table(folder, shards) as table, freeing_shuffles(spark):
+            having = _count_into(table, docs.select("text"), order, shards, frequent)
 
-        facts = {"order": order, "shards": shards, "vocabulary": sum(having.values())}
-        path = path or scratch_folder(docs.sparkSession, "language-model")
-        union_all(levels).withColumns({name: F.lit(value) for name, value in facts.items()}).write.parquet(path)
-        return cls(docs.sparkSession.read.parquet(path), **facts)
+        facts = (order, shards, sum(having[0].values()), [_discounts(counts) for counts in having])
+        schema = "order int, shards int, vocabulary bigint, discounts array<array<double>>"
+        small_frame(spark, [facts], schema).write.parquet((folder / "facts").path)
+        return cls.load(spark, folder.path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "KneserNeyModel":
-        table = spark.read.parquet(path)
-        return cls(table, *(table.select("order", "shards", "vocabulary").first() or (ORDER, 1, 0)))
+        folder = Folder(spark, path).absolute()
+        facts = spark.read.parquet((folder / "facts").path).first()
+        with _counts_table(folder, facts.shards) as table:
+            return cls(spark.table(table), *facts)
 
     def perplexities(self, docs: DataFrame, key: str) -> DataFrame:
         """For each value of the unique ``key``, its text's ``symbols`` (words and the end) and their ``perplexity``.
@@ -90,138 +132,272 @@ class KneserNeyModel:
         All unknown words count as one more word of the vocabulary, so a model of no documents gives a perplexity of 1.
         The documents are read more than once, and must be the same each time.
         """
-        order, shards, vocabulary = self.order, self.shards, self.vocabulary
-        block = F.pmod(F.xxhash64(key), F.lit(_parts(docs, _BLOCK_BYTES)))
-        texts = docs.select(F.col(key).alias("key"), "text", block.alias("block"))
-        blocks, entries = texts.groupBy("block"), self.table.select("shard", "records").groupBy("shard")
-
-        addressed = f"{_PACKED}, block bigint"
+        blocks = _parts(docs, _BLOCK_BYTES)
+        passes = min(_SCORING_PASSES, ceil(blocks / _PASS_BLOCKS))
+        texts = docs.select(F.col(key).alias("key"), "text", F.pmod(F.xxhash64(key), F.lit(blocks)).alias("block"))
+        parts = (texts.where(F.col("block") % passes == part) for part in range(passes))
+        with freeing_shuffles(docs.sparkSession):
+            scores = [materialize(self._scored(part), "perplexities") for part in parts]
+        return union_all(scores).withColumnRenamed("key", key)
+
+    def _scored(self, texts: DataFrame) -> DataFrame:
+        order, shards, vocabulary, discounts = self.order, self.shards, self.vocabulary, self.discounts
+        blocks, addressed = texts.groupBy("block"), f"{PACKED}, block bigint"
         questions = blocks.applyInArrow(lambda rows: _ask(order, shards, rows), addressed)
-        answers = questions.groupBy("shard").cogroup(entries).applyInArrow(_answer, addressed)
-        scores = blocks.cogroup(answers.groupBy("block")).applyInArrow(
-            lambda rows, found: _score(order, vocabulary, rows, found),
+        asked = questions.groupBy("shard").cogroup(self.table.groupBy("shard"))
+        answers = asked.applyInArrow(lambda rows, stored: _answer(order, rows, stored), addressed)
+        return blocks.cogroup(answers.groupBy("block")).applyInArrow(
+            lambda rows, found: _score(vocabulary, discounts, rows, found),
             texts.select("key", F.lit(0).cast("bigint").alias("symbols"), F.lit(0.0).alias("perplexity")).schema,
         )
-        return scores.withColumnRenamed("key", key)
 
 
-def _parts(docs: DataFrame, size: int) -> int:
-    """How many parts of about ``size`` bytes the texts make."""
-    [total] = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 2)).first()
-    return ceil((total or 1) / size)
-
-
-def _grams(texts: TextBlock, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram that ends at each word and at each text's end, as a row of hashes, and each text's bounds."""
-    words, bounds = texts.runs(IN_WORD)
-    coded = words.arrow().dictionary_encode()
-    hashes = np.fromiter(map(xxh3_64_intdigest, TextBlock.of(coded.dictionary).values()), np.uint64)
-    symbols = np.insert(hashes[coded.indices.to_numpy()], bounds[1:], END)
-    bounds = bounds + np.arange(len(bounds))
-    grams = np.empty((len(symbols), order), np.uint64)
-    for place in reversed(range(order)):
-        grams[:, place] = symbols
-        symbols = np.roll(symbols, 1)
-        symbols[bounds[:-1]] = BEGIN
-    return grams, bounds
-
-
-def _keys(grams: np.ndarray) -> np.ndarray:
-    """One hash for each run of words."""
-    keys = np.zeros(len(grams), np.uint64)
-    for words in grams.T:
-        keys = (keys + words) * _HASH_FACTOR
-        keys ^= keys >> 32
-    return keys
+@dataclass(frozen=True)
+class _Symbols:
+    """The ``hashes`` of some texts' words and ends, within each text's ``bounds``, and the place ``before`` each.
 
+    One BEGIN follows them all. It is what comes before each text, and before itself.
+    """
 
-def _counted(n: int) -> np.dtype:
-    return np.dtype([("words", "<u8", (n,)), ("value", "<i8")])
+    hashes: np.ndarray
+    before: np.ndarray
+    bounds: np.ndarray
 
+    @classmethod
+    def of(cls, texts: TextBlock) -> "_Symbols":
+        parts = (_hashed(texts[part]) for part in slices_of(texts.bounds, _HASHING_BYTES))
+        hashes, sizes = zip(*parts, strict=True)
+        bounds = np.cumsum(np.concatenate([[0], *sizes]))
+        before = np.arange(-1, bounds[-1])
+        before[bounds] = bounds[-1]
+        return cls(np.concatenate([*hashes, [np.uint64(BEGIN)]]), before, bounds)
+
+    def keys(self, length: int) -> np.ndarray:
+        """The key of the run of so many symbols that ends at each place."""
+        keys = _mixed(self.hashes) if length else np.zeros_like(self.hashes)
+        for _ in range(1, length):
+            keys = _mixed(keys[self.before] + self.hashes)
+        return keys
+
+    def preceding(self, places: np.ndarray, length: int) -> np.ndarray:
+        """So many symbols before each of some places, a line for each in reading order."""
+        words = np.empty((length, len(places)), np.uint64)
+        for line in reversed(words):
+            places = self.before[places]
+            line[:] = self.hashes[places]
+        return words
+
+
+def _hashed(texts: TextBlock) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of each text's words and end, and how many they are. Words are taken eight bytes at a time."""
+    spaced = b" ".join([b"", *texts.values(), b" " * 8])
+    inside = np.frombuffer(spaced.translate(IN_WORD.tobytes()), bool)
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    starts, sizes = edges[::2] + 1, edges[1::2] - edges[::2]
+    eights = np.ndarray(len(spaced) - 8, "<u8", spaced, strides=(1,))
+
+    def extended(hashes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        hashes = _mixed(_mixed(_mixed(hashes + (eights[starts] & _BYTE_MASKS.take(np.minimum(sizes, 8))))))
+        if len(longer := np.flatnonzero(sizes > 8)):
+            hashes[longer] = extended(hashes[longer], starts[longer] + 8, sizes[longer] - 8)
+        return hashes
+
+    hashes = extended(sizes.view(np.uint64) * _HASH_FACTOR, starts, np.minimum(sizes, _SHORT_WORD_BYTES))
+    long = np.flatnonzero(sizes > _SHORT_WORD_BYTES)
+    words = (spaced[start : start + size] for start, size in zip(starts[long], sizes[long], strict=True))
+    hashes[long] = np.fromiter(map(xxh3_64_intdigest, words), np.uint64)
+    firsts = np.searchsorted(starts, texts.bounds + np.arange(len(texts.bounds)))
+    return np.insert(hashes, firsts[1:], END), np.diff(firsts) + 1
+
+
+def _mixed(numbers: np.ndarray) -> np.ndarray:
+    mixed = numbers * _HASH_FACTOR
+    mixed ^= mixed >> 32
+    return mixed
+
+
+def _keys(words: np.ndarray) -> np.ndarray:
+    """One hash for each run of words, given as a line for each place in the runs."""
+    keys = np.zeros(words.shape[1], np.uint64)
+    for line in words:
+        keys = _mixed(keys + line)
+    return keys
 
-def _key_of(records: np.ndarray) -> np.ndarray:
-    return records["key"] if records.dtype == _ENTRY else _keys(records["words"])
 
+def _last_words(keys: np.ndarray, context_keys: np.ndarray) -> np.ndarray:
+    """The last step of ``_keys`` can be undone, so an n-gram's last word needn't travel with it."""
+    return (keys ^ keys >> 32) * pow(_HASH_FACTOR, -1, 1 << 64) - context_keys
 
-def _records(kind: np.dtype, names: np.ndarray, values: np.ndarray | int) -> np.ndarray:
-    records = np.empty(len(names), kind)
-    records[kind.names[0]], records["value"] = names, values
-    return records
 
+def _parts(docs: DataFrame, size: int) -> int:
+    """How many parts of about ``size`` bytes the texts make."""
+    [total] = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 2)).first()
+    return ceil((total or 1) / size)
 
-def _summed(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in order, and for each one record with the sum of its values."""
-    keys = _key_of(records)
-    order = np.argsort(keys)
-    keys = keys[order]
-    firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    distinct = records.take(order[firsts])
-    values = records["value"].take(order, axis=0)
-    distinct["value"] = np.add.reduceat(values, firsts, dtype=np.promote_types(values.dtype, np.int64))
-    return keys[firsts], distinct
 
+@contextmanager
+def _counts_table(model: Folder, shards: int) -> Iterator[str]:
+    """Name a model's counts for the length of a block. They are bucketed by shard, so scoring never shuffles them."""
+    name = f"language_model_{uuid4().hex}"
+    layout = f"USING parquet OPTIONS (compression 'zstd') CLUSTERED BY (shard) INTO {min(shards, _MAX_BUCKETS)} BUCKETS"
+    model.spark.sql(f"CREATE TABLE {name} ({PACKED}) {layout} LOCATION :path", {"path": (model / "counts").path})
+    try:
+        yield name
+    finally:
+        model.spark.sql(f"DROP TABLE {name}")
 
-def _packed(shards: int, keys: np.ndarray, records: np.ndarray) -> pa.Table:
-    """Records in the order of their keys, as rows of one ``shard`` each that tell the number of their ``first``."""
-    homes = ((keys >> 32) * shards >> 32).astype(np.int32)
-    firsts = np.union1d(np.flatnonzero(np.diff(homes)) + 1, np.arange(0, len(keys), _ROW_RECORDS))
-    return pa.table({"shard": homes[firsts], "first": firsts, "records": _cut(records, firsts)})
 
+def _frequent_grams(docs: DataFrame, order: int, shards: int, shard_entries: int) -> pa.Array:
+    """The keys of the n-grams that would crowd their shard. They decide where counting is done, and no count."""
+    if shards == 1:
+        return pa.array([], pa.uint64())
+    least = shard_entries / 64
 
-def _cut(records: np.ndarray, firsts: np.ndarray) -> pa.Array:
-    bounds = np.append(firsts, len(records)) * (records.nbytes // len(records))
-    return TextBlock(records.ravel().view(np.uint8), bounds).arrow().cast(pa.binary())
+    def candidates(batches: Batches) -> Batches:
+        for _, texts in text_batches(batches, _BLOCK_BYTES):
+            keys, counts = np.unique(_Symbols.of(texts).keys(order).view(np.int64), return_counts=True)
+            many = counts > max(1, least * len(texts.data) / (2 * shard_entries * shards))
+            yield pa.record_batch({"key": keys[many], "count": counts[many]})
 
+    found = docs.select("text").mapInArrow(candidates, "key bigint, count bigint")
+    totals = found.groupBy("key").agg(F.sum("count").alias("count")).where(F.col("count") > least)
+    keys = [row.key for row in totals.orderBy(F.desc("count")).limit(BROADCAST_ROWS).collect()]
+    return pa.array(keys, pa.int64()).view(pa.uint64())
 
-def _unpacked(rows: pa.Table | pa.RecordBatch, kind: np.dtype | str) -> np.ndarray:
-    return np.frombuffer(b"".join(rows["records"].to_pylist()), kind)
 
+def _count_into(table: str, texts: DataFrame, order: int, shards: int, frequent: pa.Array) -> list[dict[int, int]]:
+    """Fill a model's table. For each order from 1 up, tell how many n-grams have each of the tallied counts."""
+    spark, kind = texts.sparkSession, F.col("kind")
+    sums = ScratchTable(small_frame(spark, [], PACKED), "n-gram-sums")
 
-def _passages(order: int, shards: int, batches: Batches) -> Batches:
-    """Every n-gram, after one hash for the words that lead up to it."""
-    for _, texts in text_batches(batches, _BLOCK_BYTES):
-        words, _ = _grams(texts, LEAD_WORDS + order)
-        passages = np.column_stack([_keys(words[:, :LEAD_WORDS]), words[:, LEAD_WORDS:]])
-        yield from _packed(shards, *_summed(_records(_counted(order + 1), passages, 1))).to_batches()
+    def store(records: DataFrame) -> None:
+        """Finished n-grams go to the table, and the other records are added to the sums so far."""
+        nonlocal sums
+        with sums as earlier, ScratchTable(records, "n-grams") as new:
+            unfinished = earlier.union(new.where(kind != _GRAM)).groupBy("kind", "length", "shard")
+            added = unfinished.applyInArrow(lambda rows: _add_up(shards, rows), PACKED)
+            insert = partial(new.where(kind == _GRAM).write.insertInto, table)
+            sums, _ = concurrently(spark, partial(ScratchTable, added, "n-gram-sums"), insert)
 
+    for homes in _counting_passes(shards):
+        passages = texts.mapInArrow(partial(_passages, order, shards, homes, frequent), PACKED)
+        store(passages.groupBy("shard").applyInArrow(lambda rows: _count(order, shards, frequent, rows), PACKED))
+    for n in range(order if len(frequent) else order - 1, 0, -1):
+        counted = sums.rows.where((kind == _COUNTED) & (F.col("length") == n))
+        store(counted.groupBy("shard").applyInArrow(lambda rows: _finish(shards, _added_up(rows)), PACKED))
 
-def _suffixes(shards: int, grams: np.ndarray) -> pa.Table:
-    """Count what is left of distinct n-grams without their first word."""
-    words = grams["words"][:, 1:]
-    return _packed(shards, *_summed(_records(_counted(words.shape[1]), words, 1)))
+    with sums as final:
+        final.where(kind == _CONTEXT).write.insertInto(table)
+        tallies = final.where(kind == _TALLY).toArrow()
+    return [dict(unpacked(_rows_of(tallies, _TALLY, n), 2).T.tolist()) for n in range(1, order + 1)]
 
 
-def _count_grams(order: int, shards: int, passages: pa.Table) -> pa.Table:
-    _, distinct = _summed(_unpacked(passages, _counted(order + 1)))
-    return _suffixes(shards, distinct)
+def _counting_passes(shards: int) -> list[range]:
+    """The shards that each pass counts."""
+    shares = np.cumsum(_PASS_DECAY ** np.arange(min(_COUNTING_PASSES, ceil(shards / _PASS_SHARDS))))
+    return [range(*ends) for ends in pairwise([0, *map(round, shards * shares / shares[-1])])]
 
 
-def _added_up(counts: DataFrame, kind: np.dtype, shards: int) -> DataFrame:
-    return counts.groupBy("shard").applyInArrow(lambda rows: _packed(shards, *_summed(_unpacked(rows, kind))), _PACKED)
+def _sharded(kind: str, length: int, shards: int, records: np.ndarray) -> pa.Table:
+    return packed(kind, length, shard_of(records[0], shards), records)
 
 
-def _stored_grams(n: int, batches: Batches) -> Iterator[np.ndarray]:
-    """Counted n-grams, a million at most at a time."""
-    step = 1_000_000 // _ROW_RECORDS
-    for batch in batches:
-        for first in range(0, len(batch), step):
-            yield _unpacked(batch.slice(first, step), _counted(n))
+def _rows_of(rows: pa.Table, kind: str, length: int) -> pa.Table:
+    return rows.filter(pc.and_(pc.equal(rows["kind"], kind), pc.equal(rows["length"], length)))
 
 
-def _count_suffixes(n: int, shards: int, batches: Batches) -> Batches:
-    """A shorter n-gram counts once for each different word that precedes it."""
-    for grams in _stored_grams(n, batches):
-        yield from _suffixes(shards, grams).to_batches()
+def _is_among(keys: np.ndarray, known: pa.Array) -> np.ndarray:
+    return pc.is_in(keys, known).to_numpy(zero_copy_only=False)
 
 
-def _counts_of_counts(grams: DataFrame, n: int) -> dict[int, int]:
-    """How many n-grams have a count of 1 to 4, and under 5 how many have more."""
+def _with_leads(order: int, shards: int, homes: range, texts: TextBlock) -> np.ndarray:
+    """A passage for each n-gram of the texts that belongs to one of some shards."""
+    symbols = _Symbols.of(texts)
+    keys = symbols.keys(order)[:-1]
+    owners = shard_of(keys, shards)
+    places = np.flatnonzero((owners >= homes.start) & (owners < homes.stop))
+    words = symbols.preceding(places, LEAD_WORDS + order - 1)
+    return np.stack([keys[places], *words[LEAD_WORDS:], _keys(words[:LEAD_WORDS]) >> 64 - _LEAD_BITS])
 
-    def tally(batches: Batches) -> Batches:
-        for some in _stored_grams(n, batches):
-            yield pa.record_batch(pa.array(some["value"].clip(max=5)).value_counts().flatten(), ["count", "grams"])
 
-    return dict(grams.mapInArrow(tally, "count bigint, grams bigint").groupBy("count").sum("grams").collect())
+def _passages(order: int, shards: int, homes: range, frequent: pa.Array, batches: Batches) -> Batches:
+    """The passages of some shards. Those of a frequent n-gram are spread over all these shards by their leads."""
+    for _, texts in text_batches(batches, _BLOCK_BYTES):
+        parts = slices_of(texts.bounds, _HASHING_BYTES)
+        passages = np.concatenate([_with_leads(order, shards, homes, texts[part]) for part in parts], axis=1)
+        # The upper half of a key orders the shards, and the lead in the lower half brings copies together.
+        passages = passages.take(ascending(passages[0] ^ passages[-1] >> _LEAD_BITS - 32)[1], axis=1)
+        keys, leads = passages[0], passages[-1]
+        new = np.ones(len(keys), bool)
+        new[1:] = (keys[1:] != keys[:-1]) | (leads[1:] != leads[:-1])
+
+        spread = _is_among(keys, frequent)
+        yield from _sharded(_PASSAGE, order, shards, passages.compress(new & ~spread, axis=1)).to_batches()
+        common = passages.compress(new & spread, axis=1)
+        owners = homes.start + common[-1] % len(homes)
+        yield from packed(_PASSAGE, order, np.sort(owners), common.take(np.argsort(owners), axis=1)).to_batches()
+
+
+def _distinct_leads(passages: np.ndarray) -> np.ndarray:
+    """One record for each n-gram, in the order of their keys, with its number of different leads."""
+    keys, order = ascending(passages[0])
+    firsts = run_starts(keys)
+    # Above its lead, a number has room to tell so many n-grams apart, and so many are sorted at a time.
+    pairs = _ranks(firsts, len(keys)).view(np.uint64) << _LEAD_BITS | passages[-1].take(order)
+    for start, end in pairwise([*firsts[:: 1 << 64 - _LEAD_BITS], len(keys)]):
+        pairs[start:end].sort()
+    through = np.cumsum(np.append(True, pairs[1:] != pairs[:-1]))
+    counts = np.diff(through[firsts], append=through[-1] + 1).view(np.uint64)
+    return np.stack([keys[firsts], *passages[1:-1].take(order[firsts], axis=1), counts])
+
+
+def _ranks(firsts: np.ndarray, size: int) -> np.ndarray:
+    """The number of the run that each of so many places is in."""
+    steps = np.zeros(size, np.int64)
+    steps[firsts[1:]] = 1
+    return np.cumsum(steps, out=steps)
+
+
+def _count(order: int, shards: int, frequent: pa.Array, rows: pa.Table) -> pa.Table:
+    """Count a shard's distinct passages. It has all those of its rare n-grams, and some of each frequent one's."""
+    grams = _distinct_leads(unpacked(rows, order + 1))
+    spread = _is_among(grams[0], frequent)
+    partly_counted = _sharded(_COUNTED, order, shards, grams.compress(spread, axis=1))
+    return pa.concat_tables([partly_counted, _finish(shards, grams.compress(~spread, axis=1))])
+
+
+def _finish(shards: int, grams: np.ndarray) -> pa.Table:
+    """Fully counted n-grams, and what they add to the tally, to their contexts and to the order below."""
+    n, keys, words, counts = len(grams) - 1, grams[0], grams[1:-1], grams[-1]
+    contexts = _keys(words)
+    tallied, having = np.unique(counts.clip(max=_GREATEST_TALLIED), return_counts=True)
+    parts = [
+        _sharded(_GRAM, n, shards, np.stack([keys, counts])),
+        _sharded(_TALLY, n, shards, np.stack([tallied, having.astype(np.uint64)])),
+        _sharded(_CONTEXT, n - 1, shards, summed([contexts], [counts, counts == 1, counts == 2, counts > 2])),
+    ]
+    if n > 1:
+        # A shorter n-gram counts once for each different word that precedes it.
+        suffixes = np.stack([*words[1:], _last_words(keys, contexts)])
+        shorter = summed([_keys(suffixes), *suffixes[:-1]], [np.ones(len(keys), bool)])
+        parts.append(_sharded(_COUNTED, n - 1, shards, shorter))
+    return pa.concat_tables(parts)
+
+
+def _named(rows: pa.Table) -> tuple[str, int]:
+    return rows["kind"][0].as_py(), rows["length"][0].as_py()
+
+
+def _added_up(rows: pa.Table) -> np.ndarray:
+    """One record for each key of some rows of one kind and length."""
+    kind, length = _named(rows)
+    names, values = {_COUNTED: (length, 1), _CONTEXT: (1, 4), _TALLY: (1, 1)}[kind]
+    records = unpacked(rows, names + values)
+    return summed(records[:names], records[names:])
+
+
+def _add_up(shards: int, rows: pa.Table) -> pa.Table:
+    return _sharded(*_named(rows), shards, _added_up(rows))
 
 
 def _discounts(having: dict[int, int]) -> tuple[float, ...]:
@@ -233,54 +409,58 @@ def _discounts(having: dict[int, int]) -> tuple[float, ...]:
     return found if min(found) > 0 else FALLBACK_DISCOUNTS
 
 
-def _entries(n: int, discounts: tuple[float, ...], shards: int, batches: Batches) -> Batches:
-    """The entries of n-grams and of their contexts. Several for one key are added up when its shard is read."""
-    for grams in _stored_grams(n, batches):
-        words, counts = grams["words"], grams["value"]
-        taken, none = np.take(discounts, counts.clip(max=3) - 1), np.zeros(len(grams))
-        for runs, values in (words, [counts - taken, none, none]), (words[:, :-1], [none, counts, taken]):
-            yield from _packed(shards, *_summed(_records(_ENTRY, _keys(runs), np.column_stack(values)))).to_batches()
-
-
-def _needed(order: int, rows: pa.Table) -> tuple[pa.Array, np.ndarray]:
-    """For each order from 1 up, the keys of all positions' n-grams and then of their contexts; each text's bounds."""
-    grams, bounds = _grams(TextBlock.of(rows["text"].combine_chunks()), order)
-    keys = [_keys(runs) for n in range(1, order + 1) for runs in (grams[:, -n:], grams[:, -n:-1])]
-    return pa.array(np.concatenate(keys)), bounds
-
-
 def _ask(order: int, shards: int, rows: pa.Table) -> pa.Table:
-    """The distinct keys that a block of texts needs."""
-    keys = np.sort(_needed(order, rows)[0].unique().to_numpy())
-    questions = _packed(shards, keys, keys.astype("<u8"))
+    """The distinct keys that a block of texts needs, from the empty context up to the n-grams of the model's order."""
+    symbols, parts = _Symbols.of(TextBlock.of(rows["text"].combine_chunks())), []
+    for length in range(order + 1):
+        keys = np.sort(symbols.keys(length))
+        parts.append(_sharded(_QUESTION, length, shards, keys[None, run_starts(keys)]))
+    questions = pa.concat_tables(parts)
     return questions.append_column("block", pa.repeat(rows["block"][0], len(questions)))
 
 
-def _answer(questions: pa.Table, stored: pa.Table) -> pa.Table:
-    """Replace each key that a shard is asked for by its three values, which are 0 if it was never seen."""
+def _answer(order: int, questions: pa.Table, stored: pa.Table) -> pa.Table:
+    """Replace each key that a shard is asked for by its count and, if it can be a context, its four values as one."""
     if not len(questions):
         return questions
-    asked = TextBlock.of(questions["records"].combine_chunks())
-    wanted = asked.data.view("<u8")
-    values = np.zeros((len(wanted), 3), "<f4")
-    if len(stored):
-        keys, entries = _summed(_unpacked(stored, _ENTRY))
-        places = np.searchsorted(keys, wanted).clip(max=len(keys) - 1)
-        values[:] = entries["value"].take(places, axis=0) * (keys[places] == wanted)[:, None]
-    answers = _cut(values, asked.bounds[:-1] // wanted.itemsize)
-    return questions.set_column(questions.schema.get_field_index("records"), "records", answers)
-
-
-def _score(order: int, vocabulary: int, rows: pa.Table, answers: pa.Table) -> pa.Table:
+    parts = []
+    for length in range(order + 1):
+        asked = _rows_of(questions, _QUESTION, length)
+        [keys] = unpacked(asked, 1)
+        values = [_look_up(keys, unpacked(_rows_of(stored, _GRAM, length), 2))]
+        if length < order:
+            values.append(_look_up(keys, unpacked(_rows_of(stored, _CONTEXT, length), 5)))
+        parts.append(refilled(asked, np.concatenate(values)))
+    return pa.concat_tables(parts)
+
+
+def _look_up(keys: np.ndarray, records: np.ndarray) -> np.ndarray:
+    """The values of each key's record, which are 0 if it has none."""
+    if not records.size:
+        return np.zeros((len(records) - 1, len(keys)), np.uint64)
+    # The records come in long ascending runs, which a stable sort only has to merge.
+    order = np.argsort(records[0], kind="stable")
+    found = records.take(order.take(np.searchsorted(records[0, order], keys), mode="clip"), axis=1)
+    return found[1:] * (found[0] == keys)
+
+
+def _score(vocabulary: int, discounts: Sequence[Sequence[float]], rows: pa.Table, answers: pa.Table) -> pa.Table:
     """A block's perplexities, from the values of its distinct keys in their order."""
-    keys, bounds = _needed(order, rows)
-    coded = keys.dictionary_encode()
-    values = np.empty((3, len(coded.dictionary)))
-    values[:, np.argsort(coded.dictionary.to_numpy())] = _unpacked(answers.sort_by("first"), "<f4").reshape(-1, 3).T
-    own, total, spare = values
-
-    probability = np.full(bounds[-1], 1 / (vocabulary + 1))
-    for gram, context in coded.indices.to_numpy().reshape(order, 2, -1):
-        np.divide(own[gram] + spare[context] * probability, total[context], out=probability, where=total[context] > 0)
-    symbols, bits = np.diff(bounds), np.add.reduceat(-np.log2(probability), bounds[:-1])
-    return pa.table({"key": rows["key"], "symbols": symbols, "perplexity": np.exp2(bits / symbols)})
+    symbols = _Symbols.of(TextBlock.of(rows["text"].combine_chunks()))
+
+    def answered(length: int) -> np.ndarray:
+        found = _rows_of(answers, _QUESTION, length).sort_by("first")
+        return unpacked_values(found, 5 if length < len(discounts) else 1).view(np.int64)
+
+    probability = np.full(symbols.bounds[-1], 1 / (vocabulary + 1))
+    values, places = answered(0), np.zeros_like(symbols.before)
+    for n, taken in enumerate(discounts, 1):
+        context = places[symbols.before[:-1]]
+        total = np.float32(values[1])[context]
+        spare = np.float32((np.float32(taken)[:, None] * values[2:]).sum(axis=0))[context]
+        values, (keys, order) = answered(n), ascending(symbols.keys(n))
+        places[order] = _ranks(run_starts(keys), len(keys))
+        own = np.float32(values[0] - np.take([0, *taken], values[0], mode="clip"))[places[:-1]]
+        np.divide(own + spare * probability, total, out=probability, where=total > 0)
+    sizes, bits = np.diff(symbols.bounds), np.add.reduceat(-np.log2(probability), symbols.bounds[:-1])
+    return pa.table({"key": rows["key"], "symbols": sizes, "perplexity": np.exp2(bits / sizes)})

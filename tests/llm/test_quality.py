@@ -1,10 +1,12 @@
 import math
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 from random import Random
 
 import pytest
 
+from ledgerflow.llm import kneser_ney
 from ledgerflow.llm.kneser_ney import BEGIN, END, FALLBACK_DISCOUNTS, LEAD_WORDS, KneserNeyModel
 from ledgerflow.llm.quality import MEASURES, judge_quality, language_bands
 from ledgerflow.llm.queries import quality_verdicts
@@ -73,6 +75,38 @@ def test_perplexities_match_the_textbook_however_the_model_is_sharded(spark, cor
     assert dict(found.collect()) == pytest.approx(dict(enumerate(map(plain.perplexity, texts))), rel=1e-5)
 
 
+def test_passes_frequent_pairs_and_long_words_change_no_perplexity(corpus, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "_BLOCK_BYTES", 500)
+    texts = [f"{prose(n, 20)}of the {'w' * n}a {'w' * n}b {prose(n + 100, 5)}of the" for n in range(60)]
+    texts += [texts[0]] * 20
+    docs = corpus(list(enumerate(texts)))
+    model = KneserNeyModel.fit(docs, shard_entries=1500)
+    assert model.shards > kneser_ney._PASS_SHARDS and len("".join(texts)) > 500 * kneser_ney._PASS_BLOCKS
+    found = model.perplexities(docs, "doc_id").orderBy("doc_id").collect()
+    expected = list(map(PlainKneserNey(texts, 2).perplexity, texts))
+    assert [row.perplexity for row in found] == pytest.approx(expected, rel=1e-5)
+
+
+def test_a_model_is_compact_and_its_fit_leaves_nothing_else_on_disk(spark, corpus, tmp_path):
+    def size(files) -> int:
+        return sum(file.stat().st_size for file in files)
+
+    def shuffle_files() -> set[Path]:
+        folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+        return {file for folder in folders for file in Path(folder).rglob("shuffle_*")}
+
+    random, words = Random(0), 200_000
+    docs = corpus([(n, " ".join(map(str, random.choices(range(5000), k=1000)))) for n in range(words // 1000)])
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = shuffle_files() | set(scratch.glob("*"))
+    KneserNeyModel.fit(docs, path=f"{tmp_path}/Jo's model")
+    assert 4 * words < size((tmp_path / "Jo's model").rglob("*.parquet")) < 8 * words
+    assert size(shuffle_files() - earlier) < words // 10
+    assert set(scratch.glob("*")) <= earlier
+    with pytest.raises(FileExistsError):
+        KneserNeyModel.fit(docs, path=f"{tmp_path}/Jo's model")
+
+
 def test_measures_are_exact_and_each_language_has_its_own_band(corpus):
     random = Random(0)
     noise = ["".join(random.choices("qwxzyQWXZY1234567890  ", k=400)) for _ in range(61)]
