@@ -62,7 +62,8 @@ class StreamingDeduplicator:
         timed = stream.withColumn("arrival", F.struct(F.current_timestamp().alias("at"), "doc_id", "locator"))
         state = timed.groupBy("digest").agg(F.min("arrival").alias("first"), F.count("*").alias("seen"))
         checkpoint = f"{self.folder.path}/checkpoints/state"
-        query = start(union_all([stream, state]), self._record, checkpoint, "update", None, self.state_partitions)
+        both = union_all([stream, state])
+        query = start(both, self._record, checkpoint, "update", None, self.state_partitions, close_stores=True)
         query.awaitTermination()
 
     def sightings(self) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.corpus import shuffle_partitions
-from ledgerflow.llm.text_blocks import Batches, list_array, text_batches
+from ledgerflow.llm.text_blocks import Batches, list_array, releasing_memory, text_batches
 from ledgerflow.llm.tokenizer import ENCODING_BLOCK_BYTES, ByteBpe, share_vocabulary
 from ledgerflow.runtime import materialize
 
@@ -31,6 +31,7 @@ def token_counts(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
     """Each row's ``doc_id`` and ``n_tokens``: those of its whole text and one to end it, so 1 if it's null or empty."""
     vocabulary = share_vocabulary(docs.sparkSession, tokenizer_path)
 
+    @releasing_memory
     def count(batches: Batches) -> Batches:
         tokenizer = ByteBpe(vocabulary)
         for batch, texts in text_batches(batches, ENCODING_BLOCK_BYTES):
@@ -44,6 +45,7 @@ def document_tokens(docs: DataFrame, tokenizer_path: str | None = None, end_id:
     """Each row's ``doc_id`` and ``ids``: those of its whole text, none if it's null or empty, and then ``end_id``."""
     vocabulary = share_vocabulary(docs.sparkSession, tokenizer_path)
 
+    @releasing_memory
     def encode(batches: Batches) -> Batches:
         tokenizer = ByteBpe(vocabulary)
         for batch, texts in text_batches(batches, ENCODING_BLOCK_BYTES):

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import wraps
 from itertools import pairwise
 
 import numpy as np
@@ -86,9 +87,26 @@ class TextBlock:
         return np.searchsorted(self.bounds, positions, "right") - 1
 
 
+def releasing_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Make a task hand the memory that it has freed back to the system when it ends.
+
+    Spark keeps its Python workers, and their allocators would hold on to it through all later stages.
+    """
+
+    @wraps(task)
+    def run(batches: Iterator) -> Iterator:
+        yield from task(batches)
+        # NumPy and the tokenizers library allocate from the same heap as the system pool.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return run
+
+
 def per_text(compute: Callable[[TextBlock], pa.Array], data_type: str, text: Column | str = "text") -> Column:
     """A column that ``compute`` fills with one value for each text of a block."""
 
+    @releasing_memory
     def by_block(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in map(TextBlock.of, batches):
             for part in slices_of(texts.bounds):

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -12,6 +14,13 @@ def test_the_job_matches_its_sql(spark, sample_dir):
     assert_matches_sql(exact_duplicate_groups(spark, sample_dir), sample_dir, SqlStatements()["exact_duplicate_groups"])
 
 
+def test_no_state_store_stays_open(spark, corpus):
+    local = Path(getattr(spark._jvm, "org.apache.spark.util.Utils").getLocalDir(spark._jsc.sc().conf()))
+    earlier = set(local.glob("StateStoreId*"))
+    assert drop_exact_duplicates(corpus([(1, "one"), (2, "ONE"), (3, "two")])).count() == 2
+    assert set(local.glob("StateStoreId*")) <= earlier
+
+
 def test_one_whole_row_of_each_text_stays(corpus):
     rows = [*ODD_ROWS, (1, "É"), (2, "é"), (3, "ONE"), (4, LONG_TEXT), (5, LONG_TEXT + "!"), *[(6, "hot")] * 500]
     docs = corpus(rows).where("n_chars IS DISTINCT FROM -1")
