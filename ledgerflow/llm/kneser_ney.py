@@ -23,15 +23,19 @@ from uuid import uuid4
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from ledgerflow.llm.corpus import BROADCAST_ROWS
 from ledgerflow.llm.packed_records import (
     PACKED,
     ascending,
+    in_shards,
+    located,
+    occurrences,
     packed,
+    possibly_frequent,
     refilled,
     run_starts,
     shard_of,
@@ -39,8 +43,25 @@ from ledgerflow.llm.packed_records import (
     unpacked,
     unpacked_values,
 )
-from ledgerflow.llm.text_blocks import Batches, TextBlock, byte_class, slices_of, text_batches
-from ledgerflow.runtime import concurrently, freeing_shuffles, materialize, scratch_folder, small_frame, union_all
+from ledgerflow.llm.text_blocks import (
+    Batches,
+    TextBlock,
+    freeze_imports,
+    gathered,
+    gathered_texts,
+    slices_of,
+    text_batches,
+)
+from ledgerflow.llm.word_hashes import HASH_FACTOR, HASHING_BYTES, Words, mixed
+from ledgerflow.runtime import (
+    concurrently,
+    freeing_shuffles,
+    materialize,
+    scratch_folder,
+    small_batches,
+    small_frame,
+    union_all,
+)
 from ledgerflow.sources.folders import Folder, ScratchTable
 
 ORDER = 2
@@ -49,7 +70,6 @@ LEAD_WORDS = 3
 # About the most n-grams of one order in a shard. A task holds one shard at a time.
 SHARD_ENTRIES = 8_000_000
 
-IN_WORD = ~byte_class(b" \t\n\v\f\r")
 # What stands in place of a word's hash before and after a text.
 BEGIN, END = 1, 2
 # For counts of 1, 2 and more, where the corpus is too small or too odd to estimate them.
@@ -58,6 +78,8 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _MAX_ORDER = 7
 _MAX_BUCKETS = 100_000
 _BLOCK_BYTES = 4 << 20
+# A task drops the copies among so many bytes of passages before it sends them.
+_PASSAGE_BYTES = 16 << 20
 # Each pass reads all texts, so their number is bounded. A small corpus has fewer, of about so many shards or blocks.
 _COUNTING_PASSES, _PASS_SHARDS = 6, 4
 _SCORING_PASSES, _PASS_BLOCKS = 5, 24
@@ -73,12 +95,8 @@ _QUESTION = "question"  # none
 # How many n-grams have a count, which is the key. The greatest stands for all above it too.
 _TALLY, _GREATEST_TALLIED = "tally", 5
 
-_HASH_FACTOR = 0x9E3779B97F4A7C15
 # A lead is only compared with the other leads of its n-gram.
 _LEAD_BITS = 48
-_BYTE_MASKS = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
-# Words up to this size are hashed all together, from as much text at a time as stays in a processor's cache.
-_SHORT_WORD_BYTES, _HASHING_BYTES = 32, 256 << 10
 
 
 @dataclass(frozen=True)
@@ -108,11 +126,12 @@ class KneserNeyModel:
         folder = Folder(spark, path or scratch_folder(spark, "language-model")).absolute()
         if folder.exists():
             raise FileExistsError(folder.path)
-        # A word takes two bytes at least, with its separator.
-        shards = _parts(docs, 2 * shard_entries)
-        frequent = _frequent_grams(docs, order, shards, shard_entries)
-        with _counts_table(folder, shards) as table, freeing_shuffles(spark):
-            having = _count_into(table, docs.select("text"), order, shards, frequent)
+        with small_batches(spark):
+            # A word takes two bytes at least, with its separator.
+            shards = _parts(docs, 2 * shard_entries)
+            frequent = _frequent_grams(docs, order, shards, shard_entries)
+            with _counts_table(folder, shards) as table, freeing_shuffles(spark):
+                having = _count_into(table, docs.select("text"), order, shards, frequent)
 
         facts = (order, shards, sum(having[0].values()), [_discounts(counts) for counts in having])
         schema = "order int, shards int, vocabulary bigint, discounts array<array<double>>"
@@ -132,11 +151,11 @@ class KneserNeyModel:
         All unknown words count as one more word of the vocabulary, so a model of no documents gives a perplexity of 1.
         The documents are read more than once, and must be the same each time.
         """
-        blocks = _parts(docs, _BLOCK_BYTES)
-        passes = min(_SCORING_PASSES, ceil(blocks / _PASS_BLOCKS))
-        texts = docs.select(F.col(key).alias("key"), "text", F.pmod(F.xxhash64(key), F.lit(blocks)).alias("block"))
-        parts = (texts.where(F.col("block") % passes == part) for part in range(passes))
-        with freeing_shuffles(docs.sparkSession):
+        with small_batches(docs.sparkSession), freeing_shuffles(docs.sparkSession):
+            blocks = _parts(docs, _BLOCK_BYTES)
+            passes = min(_SCORING_PASSES, ceil(blocks / _PASS_BLOCKS))
+            texts = docs.select(F.col(key).alias("key"), "text", F.pmod(F.xxhash64(key), F.lit(blocks)).alias("block"))
+            parts = (texts.where(F.col("block") % passes == part) for part in range(passes))
             scores = [materialize(self._scored(part), "perplexities") for part in parts]
         return union_all(scores).withColumnRenamed("key", key)
 
@@ -165,7 +184,7 @@ class _Symbols:
 
     @classmethod
     def of(cls, texts: TextBlock) -> "_Symbols":
-        parts = (_hashed(texts[part]) for part in slices_of(texts.bounds, _HASHING_BYTES))
+        parts = (_hashed(texts[part]) for part in slices_of(texts.bounds, HASHING_BYTES))
         hashes, sizes = zip(*parts, strict=True)
         bounds = np.cumsum(np.concatenate([[0], *sizes]))
         before = np.arange(-1, bounds[-1])
@@ -174,59 +193,32 @@ class _Symbols:
 
     def keys(self, length: int) -> np.ndarray:
         """The key of the run of so many symbols that ends at each place."""
-        keys = _mixed(self.hashes) if length else np.zeros_like(self.hashes)
+        keys = mixed(self.hashes) if length else np.zeros_like(self.hashes)
         for _ in range(1, length):
-            keys = _mixed(keys[self.before] + self.hashes)
+            keys = keys.take(self.before)
+            keys += self.hashes
+            mixed(keys, out=keys)
         return keys
 
-    def preceding(self, places: np.ndarray, length: int) -> np.ndarray:
-        """So many symbols before each of some places, a line for each in reading order."""
-        words = np.empty((length, len(places)), np.uint64)
-        for line in reversed(words):
-            places = self.before[places]
-            line[:] = self.hashes[places]
-        return words
-
 
 def _hashed(texts: TextBlock) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of each text's words and end, and how many they are. Words are taken eight bytes at a time."""
-    spaced = b" ".join([b"", *texts.values(), b" " * 8])
-    inside = np.frombuffer(spaced.translate(IN_WORD.tobytes()), bool)
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    starts, sizes = edges[::2] + 1, edges[1::2] - edges[::2]
-    eights = np.ndarray(len(spaced) - 8, "<u8", spaced, strides=(1,))
-
-    def extended(hashes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        hashes = _mixed(_mixed(_mixed(hashes + (eights[starts] & _BYTE_MASKS.take(np.minimum(sizes, 8))))))
-        if len(longer := np.flatnonzero(sizes > 8)):
-            hashes[longer] = extended(hashes[longer], starts[longer] + 8, sizes[longer] - 8)
-        return hashes
-
-    hashes = extended(sizes.view(np.uint64) * _HASH_FACTOR, starts, np.minimum(sizes, _SHORT_WORD_BYTES))
-    long = np.flatnonzero(sizes > _SHORT_WORD_BYTES)
-    words = (spaced[start : start + size] for start, size in zip(starts[long], sizes[long], strict=True))
-    hashes[long] = np.fromiter(map(xxh3_64_intdigest, words), np.uint64)
-    firsts = np.searchsorted(starts, texts.bounds + np.arange(len(texts.bounds)))
-    return np.insert(hashes, firsts[1:], END), np.diff(firsts) + 1
-
-
-def _mixed(numbers: np.ndarray) -> np.ndarray:
-    mixed = numbers * _HASH_FACTOR
-    mixed ^= mixed >> 32
-    return mixed
+    """The hashes of each text's words and end, and how many they are."""
+    words = Words.of(texts)
+    return np.insert(words.hashes(), words.bounds[1:], END), np.diff(words.bounds) + 1
 
 
 def _keys(words: np.ndarray) -> np.ndarray:
     """One hash for each run of words, given as a line for each place in the runs."""
     keys = np.zeros(words.shape[1], np.uint64)
     for line in words:
-        keys = _mixed(keys + line)
+        keys += line
+        mixed(keys, out=keys)
     return keys
 
 
 def _last_words(keys: np.ndarray, context_keys: np.ndarray) -> np.ndarray:
     """The last step of ``_keys`` can be undone, so an n-gram's last word needn't travel with it."""
-    return (keys ^ keys >> 32) * pow(_HASH_FACTOR, -1, 1 << 64) - context_keys
+    return (keys ^ keys >> 32) * pow(HASH_FACTOR, -1, 1 << 64) - context_keys
 
 
 def _parts(docs: DataFrame, size: int) -> int:
@@ -254,9 +246,10 @@ def _frequent_grams(docs: DataFrame, order: int, shards: int, shard_entries: int
     least = shard_entries / 64
 
     def candidates(batches: Batches) -> Batches:
-        for _, texts in text_batches(batches, _BLOCK_BYTES):
-            keys, counts = np.unique(_Symbols.of(texts).keys(order).view(np.int64), return_counts=True)
-            many = counts > max(1, least * len(texts.data) / (2 * shard_entries * shards))
+        for texts in gathered_texts(batches, _BLOCK_BYTES):
+            keys, times = _Symbols.of(texts).keys(order), max(1, least * len(texts.data) / (2 * shard_entries * shards))
+            keys, counts = occurrences([keys.take(possibly_frequent(keys, times))]).view(np.int64)
+            many = counts > times
             yield pa.record_batch({"key": keys[many], "count": counts[many]})
 
     found = docs.select("text").mapInArrow(candidates, "key bigint, count bigint")
@@ -312,19 +305,23 @@ def _is_among(keys: np.ndarray, known: pa.Array) -> np.ndarray:
 
 def _with_leads(order: int, shards: int, homes: range, texts: TextBlock) -> np.ndarray:
     """A passage for each n-gram of the texts that belongs to one of some shards."""
-    symbols = _Symbols.of(texts)
-    keys = symbols.keys(order)[:-1]
-    owners = shard_of(keys, shards)
-    places = np.flatnonzero((owners >= homes.start) & (owners < homes.stop))
-    words = symbols.preceding(places, LEAD_WORDS + order - 1)
-    return np.stack([keys[places], *words[LEAD_WORDS:], _keys(words[:LEAD_WORDS]) >> 64 - _LEAD_BITS])
+    words, reach = Words.of(texts), LEAD_WORDS + order - 1
+    # With as many BEGINs before each text as a passage reaches back, all passages are windows of one array.
+    marks = np.tile([END, *[BEGIN] * reach], len(words.bounds))
+    symbols = np.insert(words.hashes(), np.repeat(words.bounds, reach + 1), marks)
+    runs = sliding_window_view(symbols, reach + 1).T
+    keys = _keys(runs[LEAD_WORDS:])
+    places = np.flatnonzero(in_shards(keys, homes, shards) & (runs[-1] != BEGIN))
+    before = np.stack([line.take(places) for line in runs[:-1]])
+    return np.stack([keys.take(places), *before[LEAD_WORDS:], _keys(before[:LEAD_WORDS]) >> 64 - _LEAD_BITS])
 
 
 def _passages(order: int, shards: int, homes: range, frequent: pa.Array, batches: Batches) -> Batches:
     """The passages of some shards. Those of a frequent n-gram are spread over all these shards by their leads."""
-    for _, texts in text_batches(batches, _BLOCK_BYTES):
-        parts = slices_of(texts.bounds, _HASHING_BYTES)
-        passages = np.concatenate([_with_leads(order, shards, homes, texts[part]) for part in parts], axis=1)
+    freeze_imports()
+    parts = (_with_leads(order, shards, homes, texts) for _, texts in text_batches(batches, HASHING_BYTES))
+    for block in gathered(parts, _PASSAGE_BYTES):
+        passages = np.concatenate(block, axis=1)
         # The upper half of a key orders the shards, and the lead in the lower half brings copies together.
         passages = passages.take(ascending(passages[0] ^ passages[-1] >> _LEAD_BITS - 32)[1], axis=1)
         keys, leads = passages[0], passages[-1]
@@ -370,16 +367,17 @@ def _finish(shards: int, grams: np.ndarray) -> pa.Table:
     """Fully counted n-grams, and what they add to the tally, to their contexts and to the order below."""
     n, keys, words, counts = len(grams) - 1, grams[0], grams[1:-1], grams[-1]
     contexts = _keys(words)
-    tallied, having = np.unique(counts.clip(max=_GREATEST_TALLIED), return_counts=True)
+    having = np.bincount(counts.view(np.int64).clip(max=_GREATEST_TALLIED))
+    tallied = np.flatnonzero(having)
     parts = [
         _sharded(_GRAM, n, shards, np.stack([keys, counts])),
-        _sharded(_TALLY, n, shards, np.stack([tallied, having.astype(np.uint64)])),
+        _sharded(_TALLY, n, shards, np.stack([tallied, having[tallied]]).view(np.uint64)),
         _sharded(_CONTEXT, n - 1, shards, summed([contexts], [counts, counts == 1, counts == 2, counts > 2])),
     ]
     if n > 1:
         # A shorter n-gram counts once for each different word that precedes it.
         suffixes = np.stack([*words[1:], _last_words(keys, contexts)])
-        shorter = summed([_keys(suffixes), *suffixes[:-1]], [np.ones(len(keys), bool)])
+        shorter = occurrences([_keys(suffixes), *suffixes[:-1]])
         parts.append(_sharded(_COUNTED, n - 1, shards, shorter))
     return pa.concat_tables(parts)
 
@@ -411,6 +409,7 @@ def _discounts(having: dict[int, int]) -> tuple[float, ...]:
 
 def _ask(order: int, shards: int, rows: pa.Table) -> pa.Table:
     """The distinct keys that a block of texts needs, from the empty context up to the n-grams of the model's order."""
+    freeze_imports()
     symbols, parts = _Symbols.of(TextBlock.of(rows["text"].combine_chunks())), []
     for length in range(order + 1):
         keys = np.sort(symbols.keys(length))
@@ -440,7 +439,7 @@ def _look_up(keys: np.ndarray, records: np.ndarray) -> np.ndarray:
         return np.zeros((len(records) - 1, len(keys)), np.uint64)
     # The records come in long ascending runs, which a stable sort only has to merge.
     order = np.argsort(records[0], kind="stable")
-    found = records.take(order.take(np.searchsorted(records[0, order], keys), mode="clip"), axis=1)
+    found = records.take(order.take(located(keys, records[0].take(order))), axis=1)
     return found[1:] * (found[0] == keys)
 
 
@@ -455,12 +454,12 @@ def _score(vocabulary: int, discounts: Sequence[Sequence[float]], rows: pa.Table
     probability = np.full(symbols.bounds[-1], 1 / (vocabulary + 1))
     values, places = answered(0), np.zeros_like(symbols.before)
     for n, taken in enumerate(discounts, 1):
-        context = places[symbols.before[:-1]]
-        total = np.float32(values[1])[context]
-        spare = np.float32((np.float32(taken)[:, None] * values[2:]).sum(axis=0))[context]
+        context = places.take(symbols.before[:-1])
+        total = np.float32(values[1]).take(context)
+        spare = np.float32(sum(map(np.multiply, np.float32(taken), values[2:]))).take(context)
         values, (keys, order) = answered(n), ascending(symbols.keys(n))
         places[order] = _ranks(run_starts(keys), len(keys))
-        own = np.float32(values[0] - np.take([0, *taken], values[0], mode="clip"))[places[:-1]]
+        own = np.float32(values[0] - np.take([0, *taken], values[0], mode="clip")).take(places[:-1])
         np.divide(own + spare * probability, total, out=probability, where=total > 0)
     sizes, bits = np.diff(symbols.bounds), np.add.reduceat(-np.log2(probability), symbols.bounds[:-1])
     return pa.table({"key": rows["key"], "symbols": sizes, "perplexity": np.exp2(bits / sizes)})

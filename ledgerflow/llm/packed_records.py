@@ -1,8 +1,8 @@
 """Records of unsigned 64-bit numbers that travel through Spark many to a row.
 
 In a task, records are an array with one line per field. The first field is a hash, the key, whose range decides the
-record's shard. A row holds the differences between keys, and all fields byte by byte, so that Spark's compression is
-left with little of sorted keys and small counts.
+record's shard. A row holds the differences between keys, and all fields byte by byte, without the upper bytes that are
+zero throughout. Little of sorted keys and small counts is thus left to copy, sort and compress.
 """
 
 from collections.abc import Sequence
@@ -14,16 +14,28 @@ import pyarrow as pa
 from ledgerflow.llm.text_blocks import TextBlock, bounds_of
 
 # ``kind`` and ``length`` tell sets of records apart, and ``first`` is the number of a row's first record in its set.
-PACKED = "kind string, length int, shard int, first bigint, size int, records binary"
+# A row's keys start from its ``base``, and ``widths`` has the bytes of each field. If null, these are 0 and all eight.
+PACKED = "kind string, length int, shard int, first bigint, size int, base bigint, widths binary, records binary"
 
-# Spark reads thousands of rows at once, so a row has to stay small.
-_ROW_NUMBERS = 1024
+# The greatest number that fits in so many bytes.
+BYTE_MASKS = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
+
+# Spark reads many rows at once, so a row has to stay small.
+_ROW_NUMBERS = 4096
+# After so many steps from the start of its slot, a key is found by bisection.
+_SLOT_STEPS = 4
 
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return (keys >> 32) * shards >> 32
 
 
+def in_shards(keys: np.ndarray, homes: range, shards: int) -> np.ndarray:
+    """Whether each key's shard is one of some ``homes``."""
+    start, stop = (((home << 32) + shards - 1) // shards << 32 for home in (homes.start, homes.stop))
+    return (keys >= start) & (keys <= stop - 1)
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """Where each run of equal values begins."""
     return np.flatnonzero(np.append(len(values) > 0, values[1:] != values[:-1]))
@@ -48,21 +60,56 @@ def ascending(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys, places
 
 
+def located(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Each key's place among some ``known`` hashes in order. An unknown key gets the place of a neighbour.
+
+    Hashes spread evenly, so a table of equal slots leads to within a step or two, much faster than bisection does.
+    """
+    low, high = known[0], known[-1]
+    keys = keys.clip(low, high)
+    shift = max(int(high - low).bit_length() - len(known).bit_length(), 0)
+    slots = bounds_of(np.bincount((known - low >> shift).view(np.int64)))
+    places = slots.take((keys - low >> shift).view(np.int64))
+    behind = np.flatnonzero(known.take(places) < keys)
+    for _ in range(_SLOT_STEPS):
+        places[behind] += 1
+        behind = behind.compress(known.take(places.take(behind)) < keys.take(behind))
+    places[behind] = np.searchsorted(known, keys.take(behind))
+    return places
+
+
+def possibly_frequent(keys: np.ndarray, times: float) -> np.ndarray:
+    """The places of all hashes that occur more than so many ``times``, and of a few others, found without sorting."""
+    slots = (keys >> 61 - int(len(keys) / times).bit_length()).view(np.int64)
+    return np.flatnonzero((np.bincount(slots) > times).take(slots))
+
+
 def summed(names: Sequence[np.ndarray], values: Sequence[np.ndarray]) -> np.ndarray:
     """One record for each distinct key, in their order: the ``names``, of which the key is the first, and the sums."""
     keys, order = ascending(names[0])
+    lasts = np.flatnonzero(np.append(keys[1:] != keys[:-1], len(keys) > 0))
+    through = (np.cumsum(value.take(order), dtype=np.uint64).take(lasts) for value in values)
+    sums = (np.diff(total, prepend=np.uint64(0)) for total in through)
+    return np.stack([keys.take(lasts), *(name.take(order.take(lasts)) for name in names[1:]), *sums])
+
+
+def occurrences(names: Sequence[np.ndarray]) -> np.ndarray:
+    """Like ``summed``, with how often each key occurs. Keys alone are sorted without their places."""
+    if len(names) > 1:
+        return summed(names, [np.ones(len(names[0]), bool)])
+    keys = np.sort(names[0])
     firsts = run_starts(keys)
-    sums = (np.add.reduceat(value.take(order), firsts, dtype=np.uint64) for value in values)
-    return np.stack([keys[firsts], *(name[order[firsts]] for name in names[1:]), *sums])
+    return np.stack([keys.take(firsts), np.diff(firsts, append=len(keys)).view(np.uint64)])
 
 
 def packed(kind: str, length: int, homes: np.ndarray, records: np.ndarray) -> pa.Table:
     """Records in their order, as rows that each go to one of their ``homes``."""
-    firsts = np.union1d(run_starts(homes), np.arange(0, len(homes), _ROW_NUMBERS // len(records)))
+    runs, size = pairwise([*run_starts(homes).tolist(), len(homes)]), _ROW_NUMBERS // len(records)
+    firsts = np.array([first for start, end in runs for first in range(start, end, size)], np.int64)
     bounds = np.append(firsts, len(homes))
-    coded = records.astype("<u8", order="C")
-    coded[0, 1:] -= records[0, :-1]
-    coded[0, firsts] = records[0, firsts]
+    steps = np.empty(len(homes), np.uint64)
+    np.subtract(records[0, 1:], records[0, :-1], out=steps[1:])
+    steps[firsts] = 0
     return pa.table(
         {
             "kind": pa.repeat(kind, len(firsts)),
@@ -70,42 +117,57 @@ def packed(kind: str, length: int, homes: np.ndarray, records: np.ndarray) -> pa
             "shard": homes[firsts].astype(np.int32),
             "first": firsts,
             "size": np.diff(bounds).astype(np.int32),
-            "records": _encoded(coded, bounds),
+            "base": records[0, firsts].view(np.int64),
+            **_encoded([steps, *records[1:]], bounds),
         }
     )
 
 
-def refilled(rows: pa.Table, values: np.ndarray) -> pa.Table:
+def refilled(rows: pa.Table, values: Sequence[np.ndarray]) -> pa.Table:
     """The same rows with some values in place of each record. ``unpacked_values`` reads them."""
-    encoded = _encoded(values, bounds_of(rows["size"].to_numpy()))
-    return rows.set_column(rows.schema.get_field_index("records"), "records", encoded)
+    for name, column in _encoded(values, bounds_of(rows["size"].to_numpy())).items():
+        rows = rows.set_column(rows.schema.get_field_index(name), name, column)
+    return rows
 
 
 def unpacked(rows: pa.Table, fields: int) -> np.ndarray:
     """The records of some rows, in the order of the rows."""
-    records, sizes = unpacked_values(rows, fields), rows["size"].to_numpy()
-    keys = np.cumsum(records[0], out=records[0])
-    keys -= np.repeat(np.append(np.uint64(0), keys[np.cumsum(sizes) - 1])[:-1], sizes)
+    records, bounds = unpacked_values(rows, fields), bounds_of(rows["size"].to_numpy())
+    records[0, bounds[:-1]] += rows["base"].fill_null(0).to_numpy().view(np.uint64)
+    for start, end in pairwise(bounds.tolist()):
+        keys = records[0, start:end]
+        np.add.accumulate(keys, out=keys)
     return records
 
 
 def unpacked_values(rows: pa.Table, fields: int) -> np.ndarray:
     """The numbers in some rows, as they are stored."""
     bounds = bounds_of(rows["size"].to_numpy())
-    records = np.empty((fields, bounds[-1]), "<u8")
-    planes = _byte_planes(records)
+    records = np.zeros((fields, bounds[-1]), "<u8")
+    planes = list(map(_byte_planes, records))
     chunks = map(TextBlock.of, rows["records"].chunks)
     contents = (chunk.data[start:end] for chunk in chunks for start, end in pairwise(chunk.bounds.tolist()))
-    for (start, end), content in zip(pairwise(bounds.tolist()), contents, strict=True):
-        planes[:, :, start:end] = content.reshape(fields, 8, -1)
+    all_widths = rows["widths"].fill_null(bytes([8] * fields)).to_pylist()
+    for (start, end), widths, content in zip(pairwise(bounds.tolist()), all_widths, contents, strict=True):
+        lines = content.reshape(-1, end - start)
+        for field, width in zip(planes, widths, strict=True):
+            # An assignment would copy along the few bytes of a number; this copies along the many records.
+            np.positive(lines[:width], out=field[:width, start:end], order="C")
+            lines = lines[width:]
     return records
 
 
-def _encoded(records: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    planes = _byte_planes(records)
-    return pa.array([planes[:, :, start:end].copy().tobytes() for start, end in pairwise(bounds.tolist())], pa.binary())
+def _encoded(fields: Sequence[np.ndarray], bounds: np.ndarray) -> dict[str, pa.Array]:
+    planes = list(map(_byte_planes, fields))
+    greatest = np.column_stack([np.maximum.reduceat(field, bounds[:-1]) for field in fields])
+    all_widths = list(map(bytes, np.searchsorted(BYTE_MASKS, greatest).tolist()))
+    contents = [
+        b"".join([field[:width, start:end].copy() for field, width in zip(planes, widths, strict=True)])
+        for (start, end), widths in zip(pairwise(bounds.tolist()), all_widths, strict=True)
+    ]
+    return {"widths": pa.array(all_widths, pa.binary()), "records": pa.array(contents, pa.binary())}
 
 
-def _byte_planes(records: np.ndarray) -> np.ndarray:
-    """A view by field, byte and record."""
-    return records.view(np.uint8).reshape(*records.shape, 8).transpose(0, 2, 1)
+def _byte_planes(field: np.ndarray) -> np.ndarray:
+    """A view by byte and record."""
+    return field[:, None].view(np.uint8).T

@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.corpus import StoredRows, salted_lookup
-from ledgerflow.llm.kneser_ney import IN_WORD, KneserNeyModel
-from ledgerflow.llm.text_blocks import TextBlock, byte_class, per_text
-from ledgerflow.runtime import materialize
+from ledgerflow.llm.kneser_ney import KneserNeyModel
+from ledgerflow.llm.packed_records import ascending, possibly_frequent
+from ledgerflow.llm.text_blocks import TextBlock, per_text, slices_of
+from ledgerflow.llm.word_hashes import HASH_FACTOR, HASHING_BYTES, Words
+from ledgerflow.runtime import materialize, small_batches
 
 MIN_WORDS = 10
 REPEAT_WINDOW = 5
@@ -24,7 +26,9 @@ MIN_LANGUAGE_DOCS = 30
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-_SYMBOL = byte_class(b"#*$%&|<>")
+_SYMBOLS = b"#*$%&|<>"
+# White space, and the bytes that only continue a code point.
+_NO_WORD_CHARS = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 _BINS_PER_BIT = 1000
 # Many copies of one text can make a language look more uniform than any is.
 _LEAST_DEVIATION = 0.02
@@ -51,7 +55,8 @@ def judge_quality(docs: DataFrame, model: KneserNeyModel | None = None, band_wid
     measured = rows.select("locator", "doc_id", "lang", measures).select("locator", "doc_id", "lang", "measures.*")
     failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words")
     scored = measured.withColumn("base_failed", failed).join(model.perplexities(rows, "locator"), "locator")
-    scored = materialize(scored.drop("locator"), "quality")
+    with small_batches(docs.sparkSession):
+        scored = materialize(scored.drop("locator"), "quality")
 
     banded = salted_lookup(scored, language_bands(scored.where("NOT base_failed")), ["lang"])
     # The mean surprise of a short text varies more by chance alone.
@@ -86,34 +91,58 @@ def language_bands(scored: DataFrame) -> DataFrame:
 
 
 def _measure(texts: TextBlock) -> pa.Array:
-    words, bounds = texts.runs(IN_WORD)
+    parts = [_counts(texts[part]) for part in slices_of(texts.bounds, HASHING_BYTES)]
+    return pa.StructArray.from_arrays(list(np.concatenate(parts, axis=1)), MEASURES)
 
-    def count(flags: np.ndarray, within: np.ndarray) -> np.ndarray:
-        return np.diff(np.searchsorted(np.flatnonzero(flags), within))
 
-    word_bytes = words.bounds[bounds]
-    lines = ([line for line in text.split(b"\n") if line.strip()] for text in texts.values())
+def _counts(texts: TextBlock) -> np.ndarray:
+    """A line for each of the MEASURES."""
+    words, values = Words.of(texts), texts.values()
+    lines = (list(filter(bytes.strip, text.split(b"\n"))) for text in values)
     columns = (
-        np.diff(bounds),
-        np.diff(word_bytes) - count(words.data & 0xC0 == 0x80, word_bytes),
-        count(_SYMBOL.take(texts.data), texts.bounds),
-        np.array([len(each) - len(set(each)) for each in lines], np.int64),
-        count(_in_repeated_window(words, bounds), bounds),
+        np.diff(words.bounds),
+        [len(text.translate(None, _NO_WORD_CHARS)) for text in values],
+        [len(text) - len(text.translate(None, _SYMBOLS)) for text in values],
+        [len(each) - len(set(each)) for each in lines],
+        np.diff(np.searchsorted(np.flatnonzero(_in_repeated_window(words)), words.bounds)),
     )
-    return pa.StructArray.from_arrays(columns, MEASURES)
+    return np.stack(columns)
 
 
-def _in_repeated_window(words: TextBlock, bounds: np.ndarray) -> np.ndarray:
-    """Windows grow a word at a time, and only those that still occur twice in their text are followed further."""
-    codes = words.arrow().dictionary_encode().indices.to_numpy()
-    groups = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    starts = np.flatnonzero(np.arange(len(codes)) + REPEAT_WINDOW <= bounds[1:][groups])
-    groups = groups[starts]
+def _in_repeated_window(words: Words) -> np.ndarray:
+    """Windows grow a word at a time, and only those that still occur twice in their text are followed further.
+
+    Hashes only rule out windows beforehand. Those that are left are compared by their words.
+    """
+    owners = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
+
+    def covered(starts: np.ndarray) -> np.ndarray:
+        flags = np.zeros(len(owners), bool)
+        flags[starts + np.arange(REPEAT_WINDOW)[:, None]] = True
+        return flags
+
+    starts = _possible_repeats(words.hashes(), owners)
+    compared, codes = np.flatnonzero(covered(starts)), np.zeros(len(owners), np.int32)
+    codes[compared] = words.take(compared).arrow().dictionary_encode().indices.to_numpy()
+    groups = owners[starts]
     for offset in range(REPEAT_WINDOW):
         extended = groups * len(codes) + codes[starts + offset]
         _, groups, sizes = np.unique(extended, return_inverse=True, return_counts=True)
         repeated = sizes[groups] > 1
         starts, groups = starts[repeated], groups[repeated]
-    covered = np.zeros(len(codes), bool)
-    covered[starts[:, None] + np.arange(REPEAT_WINDOW)] = True
-    return covered
+    return covered(starts)
+
+
+def _possible_repeats(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Where the windows start whose hash, of their words and the number of their text, is another window's too."""
+    windows = max(len(hashes) - REPEAT_WINDOW + 1, 0)
+    keys = owners[:windows].astype(np.uint64)
+    for offset in range(REPEAT_WINDOW):
+        keys += hashes[offset : offset + windows]
+        keys *= HASH_FACTOR
+    starts = possibly_frequent(keys, 1)
+    starts = starts.compress(owners.take(starts) == owners.take(starts + REPEAT_WINDOW - 1))
+    keys, order = ascending(keys.take(starts))
+    same = np.zeros(len(keys) + 1, bool)
+    same[1:-1] = keys[1:] == keys[:-1]
+    return starts.take(order.compress(same[1:] | same[:-1]))

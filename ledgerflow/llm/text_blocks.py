@@ -1,6 +1,7 @@
 """Whole texts as NumPy bytes, a block at a time, for the steps that Spark's own functions can't express."""
 
-from collections.abc import Callable, Iterator
+import gc
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import wraps
 from itertools import pairwise
@@ -15,6 +16,9 @@ BLOCK_BYTES = 1 << 20
 
 Batches = Iterator[pa.RecordBatch]
 
+# More objects than a task has at its start, and fewer than NumPy, Arrow and PySpark make when they are imported.
+_MANY_OBJECTS = 30_000
+
 
 def byte_class(members: bytes | range) -> np.ndarray:
     """A table that tells for each byte whether it is a member."""
@@ -103,6 +107,13 @@ def releasing_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator
     return run
 
 
+def freeze_imports() -> None:
+    """Exempt a worker's imported modules from garbage collection, which Spark runs after each task, however short."""
+    if len(gc.get_objects()) > _MANY_OBJECTS:
+        gc.collect()
+        gc.freeze()
+
+
 def per_text(compute: Callable[[TextBlock], pa.Array], data_type: str, text: Column | str = "text") -> Column:
     """A column that ``compute`` fills with one value for each text of a block."""
 
@@ -121,3 +132,22 @@ def text_batches(batches: Batches, size: int = BLOCK_BYTES) -> Iterator[tuple[pa
         texts = TextBlock.of(batch["text"])
         for part in slices_of(texts.bounds, size):
             yield batch[part], texts[part]
+
+
+def gathered(arrays: Iterable[np.ndarray | pa.Array], size: int) -> Iterator[list]:
+    """Consecutive arrays in lists of about ``size`` bytes."""
+    held, held_bytes = [], 0
+    for array in arrays:
+        held.append(array)
+        held_bytes += array.nbytes
+        if held_bytes >= size:
+            yield held
+            held, held_bytes = [], 0
+    if held:
+        yield held
+
+
+def gathered_texts(batches: Batches, size: int) -> Iterator[TextBlock]:
+    """A partition's ``text`` in blocks of about ``size``, however small its batches are."""
+    parts = (texts.arrow() for _, texts in text_batches(batches, min(size, BLOCK_BYTES)))
+    return (TextBlock.of(pa.concat_arrays(block)) for block in gathered(parts, size))

@@ -4,12 +4,15 @@ from collections import Counter, defaultdict
 from pathlib import Path
 from random import Random
 
+import numpy as np
 import pytest
 
-from ledgerflow.llm import kneser_ney
+from ledgerflow.llm import kneser_ney, quality
 from ledgerflow.llm.kneser_ney import BEGIN, END, FALLBACK_DISCOUNTS, LEAD_WORDS, KneserNeyModel
 from ledgerflow.llm.quality import MEASURES, judge_quality, language_bands
 from ledgerflow.llm.queries import quality_verdicts
+from ledgerflow.llm.text_blocks import TextBlock
+from ledgerflow.llm.word_hashes import Words
 from ledgerflow.runtime import small_frame
 from tests.llm.corpora import ODD_ROWS, by_id, prose
 from tests.support.results import bag, read_table
@@ -120,6 +123,18 @@ def test_measures_are_exact_and_each_language_has_its_own_band(corpus):
     assert [kept[doc_id] for doc_id in (1, 2, 3, 4, 5, 9001)] == [60, 60, 0, 0, 1, 0]
 
 
+@pytest.mark.parametrize("colliding", [False, True])
+def test_measures_are_exact_even_if_all_words_have_one_hash(monkeypatch, colliding):
+    if colliding:
+        monkeypatch.setattr(Words, "hashes", lambda words: np.zeros(len(words.starts), np.uint64))
+    # The garbled texts are made up for the test.
+    random, pieces = Random(0), ["a ", "a ", "b\t", "é\n", "<&", "\r\n", "\v\f", "\x00\x1c", "w" * 31, "🎲 "]
+    texts = ["", *("".join(random.choices(pieces, k=n)) for n in range(400)), "a b c", "d e", "a b c d e", " ", ""]
+    found = quality._measure(TextBlock.of(texts)).to_pylist()
+    assert [tuple(row.values()) for row in found] == [measures(text)[:-1] for text in texts]
+    assert quality._measure(TextBlock.of([None, " "])).to_pylist() == [dict.fromkeys(MEASURES, 0)] * 2
+
+
 def test_the_model_sees_the_whole_word_before(corpus):
     texts = [prose(n, 3) + pair for n in range(20) for pair in ("baking bread", "making noise")]
     model = KneserNeyModel.fit(corpus(list(enumerate(texts))))

@@ -4,7 +4,8 @@ from weakref import ref
 import numpy as np
 import pyarrow as pa
 
-from ledgerflow.llm.text_blocks import releasing_memory
+from ledgerflow.llm.text_blocks import gathered_texts, releasing_memory
+from ledgerflow.runtime import small_batches
 
 
 def test_a_task_hands_memory_back_once_it_has_let_go_of_its_arrays(monkeypatch):
@@ -21,3 +22,22 @@ def test_a_task_hands_memory_back_once_it_has_let_go_of_its_arrays(monkeypatch):
 
     assert list(task(iter([1, 2]))) == [1, 2]
     assert released == [("default_memory_pool", True), ("system_memory_pool", True)]
+
+
+def test_small_batches_are_gathered_into_blocks_of_whole_texts():
+    texts = [b"w" * size for size in (*range(100), 5000, 1)]
+    blocks = list(gathered_texts(iter(pa.table({"text": [*texts, None]}).to_batches(3)), 2000))
+    assert [text for block in blocks for text in block.values()] == [*texts, b""]
+    assert len(blocks) == 4
+
+
+def test_long_rows_reach_python_a_few_at_a_time_only_within_the_block(spark):
+    def batch_sizes() -> list[int]:
+        texts = spark.range(0, 100, 1, 1).selectExpr("repeat('w', 50000 + int(id)) AS text")
+        sizes = texts.mapInArrow(lambda batches: (pa.record_batch({"n": [len(each)]}) for each in batches), "n bigint")
+        return [row.n for row in sizes.collect()]
+
+    with small_batches(spark):
+        within = batch_sizes()
+    assert sum(within) == 100 and max(within) <= 25
+    assert batch_sizes() == [100]
